@@ -1,0 +1,116 @@
+"""Dense linear algebra on Arrow tables of bounded size: the only Python that runs on executors.
+
+The module travels with the tasks, so executors need NumPy and PyArrow but no copy of this package.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def solve_systems(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ``system`` by its solution, ``features``.
+
+    A system is the upper triangle of a positive definite matrix, row by row, followed by the right-hand side.
+    """
+    for batch in batches:
+        systems = _matrix(batch["system"], rank * (rank + 3) // 2)
+        solutions = _solve(systems[:, :-rank], systems[:, -rank:])
+        yield batch.drop_columns("system").append_column("features", _vectors(solutions))
+
+
+def regress_groups(
+    rows: pa.Table, keys: Sequence[str], rank: int, penalty: float | str, per_row: bool, background: pa.Table | None
+) -> pa.Table:
+    """Regress ``score`` on ``fixed`` for each key, and give every row its key's ``features`` and ``observations``.
+
+    ``penalty`` is a number or a column, and is multiplied by the key's observations if ``per_row`` is set. With a
+    ``background``, which holds each model's ``gram`` of all fixed vectors, the feedback is implicit: the target
+    is 1 and ``score`` is extra weight.
+    """
+    group = _group_numbers(rows, keys)
+    fixed, score = np.ascontiguousarray(_matrix(rows["fixed"], rank).T), rows["score"].to_numpy()
+    weighted, target = (fixed, score) if background is None else (fixed * score, score + 1)
+    upper_rows, upper_columns = np.triu_indices(rank)
+    grams = np.column_stack([np.bincount(group, weighted[i] * fixed[j]) for i, j in zip(upper_rows, upper_columns)])
+    right_sides = np.column_stack([np.bincount(group, target * component) for component in fixed])
+
+    observations = np.bincount(group)
+    example = np.empty(len(observations), dtype=np.intp)
+    example[group] = np.arange(len(group))
+    penalties = rows[penalty].to_numpy()[example] if isinstance(penalty, str) else np.full(len(example), penalty)
+    grams[:, upper_rows == upper_columns] += (penalties * observations if per_row else penalties)[:, None]
+    for model in [] if background is None else background.to_pylist():
+        gram = model.pop("gram")
+        grams[np.all([rows[name].to_numpy()[example] == value for name, value in model.items()], axis=0)] += gram
+
+    solutions = _solve(grams, right_sides)
+    return rows.append_column("features", _vectors(solutions[group])).append_column("observations", [observations[group]])
+
+
+def best_in_tile(victims: pa.Table, subnets: pa.Table, keys: Sequence[str], k: int, decimals: int | None) -> pa.Table:
+    """Each victim's ``k`` highest dot products with one block of subnets, ties to the smaller subnet.
+
+    Subnets in a victim's ``skip`` list, and scores under its ``floor``, are left out. ``sort_score`` is the score
+    as it is compared: to ``decimals`` places, if given.
+    """
+    subnets = subnets.sort_by("subnet")
+    names = subnets["subnet"].combine_chunks()
+    rank = len(victims["features"][0])
+    components = np.ascontiguousarray(_matrix(subnets["features"], rank).T)
+    skipped = pc.index_in(pc.list_flatten(victims["skip"]), names).fill_null(-1).to_numpy()
+    skip_lists = np.split(skipped, np.cumsum(pc.list_value_length(victims["skip"]).fill_null(0).to_numpy())[:-1])
+
+    lists = []
+    for vector, floor, skip in zip(_matrix(victims["features"], rank), victims["floor"].to_numpy(), skip_lists):
+        # Added term by term: a matrix product may sum in another order for another shape of tile.
+        scores = sum(weight * component for weight, component in zip(vector, components))
+        sort_scores = scores if decimals is None else np.round(scores, decimals) + 0.0
+        eligible = sort_scores >= floor
+        eligible[skip[skip >= 0]] = False
+        best = _first_k(sort_scores, np.flatnonzero(eligible), k)
+        lists.append((best, scores[best], sort_scores[best], np.arange(1, len(best) + 1, dtype=np.int32)))
+
+    owners = victims.select(keys).take(np.repeat(np.arange(len(lists)), [len(best) for best, *_ in lists]))
+    best, scores, sort_scores, ranks = map(np.concatenate, zip(*lists))
+    entries = {"subnet": names.take(best), "score": scores, "sort_score": sort_scores, "rank": ranks}
+    return pa.table(dict(zip(keys, owners.columns)) | entries)
+
+
+def _first_k(scores: np.ndarray, positions: np.ndarray, k: int) -> np.ndarray:
+    if len(positions) > k:
+        candidates = scores[positions]
+        positions = positions[candidates >= np.partition(candidates, -k)[-k]]
+    return positions[np.argsort(-scores[positions], kind="stable")[:k]]
+
+
+def _group_numbers(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Number the distinct keys from 0, without gaps."""
+    numbers = np.zeros(len(rows), dtype=np.int64)
+    for key in keys:
+        encoded = rows[key].combine_chunks().dictionary_encode()
+        combined = pa.array(numbers * len(encoded.dictionary) + encoded.indices.to_numpy())
+        numbers = combined.dictionary_encode().indices.to_numpy().astype(np.int64)
+    return numbers
+
+
+def _solve(triangles: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
+    count, rank = right_sides.shape
+    upper_rows, upper_columns = np.triu_indices(rank)
+    matrices = np.empty((count, rank, rank))
+    matrices[:, upper_rows, upper_columns] = matrices[:, upper_columns, upper_rows] = triangles
+    return np.linalg.solve(matrices, right_sides[:, :, None])[:, :, 0]
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _vectors(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
