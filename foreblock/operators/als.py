@@ -1,11 +1,12 @@
 """Matrix factorisation by alternating least squares, with one independent model per target day.
 
-All days are fitted in the same pass, since the day is just another key. Each rating carries the current vector of
-one of its two entities. Half an iteration is a single shuffle: ratings meet at their other entity, which is solved
-for, and leave carrying its new vector. There are no joins in the loop and no vectors outside the cluster.
+All days are fitted in the same pass, since the day is just another key. Each model's ratings are split once, by
+subnet, into shards of bounded size. An iteration is then two shuffles. First each shard receives the vectors of its
+victims, refits its subnets, and sums its part of every victim's normal equations. Then those parts meet by victim
+and are solved. A victim with very many ratings is spread over all shards and costs one row from each.
 
-An entity with too many ratings for one task isn't gathered. Its ratings stay where they are, and its regression
-is built from partial sums.
+A subnet with too many ratings for one shard is spread over extra shards, and is solved from partial sums in the
+same way as the victims.
 """
 
 import math
@@ -13,22 +14,25 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from foreblock.functions.vectors import dot, squared_length
-from foreblock.operators.factors import FactorModel, constant_vector, seeded_vector, with_vectors
-from foreblock.operators.kernels import regress_groups
+from foreblock.functions.sequences import each_of
+from foreblock.functions.vectors import squared_length
+from foreblock.kernels.als import ShardKernel
+from foreblock.operators.factors import FactorModel, constant_vector, seeded_vector
 from foreblock.operators.keys import OTHER_SIDE, PER_DAY, SUBNET, VICTIM
 from foreblock.operators.records import union_all
-from foreblock.operators.regression import gram_columns, moments, solve
+from foreblock.operators.regression import gram_columns, moments
 from foreblock.operators.skew import heavy_keys, tasks_for
+from foreblock.operators.tiles import apply_to_matches, schema_of
 from foreblock.session import rows_per_shard
 from foreblock.sources.workspace import loop_storage, materialize
 
+_ITERATIONS_PER_PLAN = 3
+
 
 class Objective(Enum):
     """What a fit minimises.
@@ -61,32 +65,12 @@ class AlsParams:
             raise ValueError(f"the penalty must be positive, got {self.penalty}")
 
 
-@dataclass(frozen=True)
-class Fit:
-    """The ratings after an iteration, each with its victim's vector (``features``) and its subnet's (``fixed``)."""
-
-    rows: DataFrame
-    params: AlsParams
-    by: Sequence[str]
-
-    def victims(self) -> DataFrame:
-        return _vectors(self.rows, [*self.by, VICTIM], "features", self.params.rank)
-
-    def subnets(self) -> DataFrame:
-        return _vectors(self.rows, [*self.by, SUBNET], "fixed", self.params.rank)
-
-    def model(self) -> FactorModel:
-        return FactorModel(self.victims(), self.subnets(), self.params.rank, self.by)
-
-    def errors(self) -> DataFrame:
-        """Each training rating's ``squared_error``."""
-        error = F.col("score") - dot(F.col("features"), F.col("fixed"))
-        return self.rows.select(*self.by, (error * error).alias("squared_error"))
-
-
-def fit(ratings: DataFrame, params: AlsParams, start: DataFrame | None = None, by: Sequence[str] = PER_DAY) -> Fit:
-    """The last of :func:`iterate`."""
-    return deque(iterate(ratings, params, start, by), maxlen=1).pop()
+def fit(
+    ratings: DataFrame, params: AlsParams, start: DataFrame | None = None, by: Sequence[str] = PER_DAY
+) -> FactorModel:
+    """The last model of :func:`iterate`."""
+    _, model = deque(iterate(ratings, params, start, by), maxlen=1).pop()
+    return model
 
 
 def iterate(
@@ -94,106 +78,149 @@ def iterate(
     params: AlsParams,
     start: DataFrame | None = None,
     by: Sequence[str] = PER_DAY,
-    store: Callable[[DataFrame], DataFrame] | None = None,
-) -> Iterator[Fit]:
+    keep_all: bool = False,
+) -> Iterator[tuple[int, FactorModel]]:
     """Refit all subnets and then all victims, again and again, for materialized ratings of distinct pairs.
 
     Victims begin with their vector in ``start`` and the constant vector if it has none, or without ``start`` with
-    a seeded one. A yielded fit can be read until the next is asked for, unless ``store`` keeps them all.
+    a seeded one. The state is stored every few iterations and at the end, and then yielded with its iteration's
+    number. It can be read until the next is asked for. With ``keep_all``, every state is stored and stays.
     """
-    refitter = _Refitter(ratings, params, by)
-    store = store or loop_storage(ratings.sparkSession)
-    rows = ratings.select(*by, VICTIM, SUBNET, F.col("score").cast("double"))
-    if start is None:
-        rows = rows.withColumn("features", seeded_vector(F.col(VICTIM), params.rank, params.seed))
-    else:
-        rows = with_vectors(rows, start, default=constant_vector(params.rank))
-    for _ in range(params.iterations):
-        rows = refitter.refit(rows, SUBNET)
-        rows = store(refitter.refit(store(rows) if refitter.rereads_input(VICTIM) else rows, VICTIM))
-        yield Fit(rows, params, by)
+    shards = _Shards(ratings, params, by)
+    store_victims, store_subnets = (materialize if keep_all else loop_storage(ratings.sparkSession) for _ in range(2))
+    interval = 1 if keep_all or shards.has_split_subnets else _ITERATIONS_PER_PLAN
+    victims = shards.start(start)
+    for iteration in range(1, params.iterations + 1):
+        split_subnets = store_subnets(shards.refit_split_subnets(victims)) if shards.has_split_subnets else None
+        earlier, victims = victims, shards.refit_victims(victims, split_subnets)
+        # Counted back from the last but one, from which the final subnet vectors are computed.
+        if iteration == params.iterations or (params.iterations - 1 - iteration) % interval == 0:
+            victims = store_victims(victims)
+            yield iteration, shards.model(earlier, split_subnets, victims)
 
 
 def ridge_loss_curve(ratings: DataFrame, params: AlsParams, start: DataFrame | None = None) -> DataFrame:
     """Each day's ``rmse`` and ridge ``objective`` after every ``iteration``."""
     if params.objective is not Objective.RIDGE:
         raise ValueError("the loss curve is defined for the ridge objective")
-    by = [*PER_DAY, "iteration"]
-    fits = enumerate(iterate(ratings, params, start, store=materialize), start=1)
-    history = Fit(union_all(each.rows.withColumn("iteration", F.lit(number)) for number, each in fits), params, by)
-    vectors = history.victims().drop(VICTIM).unionByName(history.subnets().drop(SUBNET))
+    models, by = dict(iterate(ratings, params, start, keep_all=True)), [*PER_DAY, "iteration"]
+
+    def over_time(side: Callable[[FactorModel], DataFrame]) -> DataFrame:
+        return materialize(union_all(side(each).withColumn("iteration", F.lit(number)) for number, each in models.items()))
+
+    history = FactorModel(over_time(lambda model: model.victims), over_time(lambda model: model.subnets), params.rank, by)
+    predictions = history.predict(ratings.withColumn("iteration", each_of(models)))
+    errors = predictions.select(*by, ((F.col("score") - F.col("predicted")) ** 2).alias("squared_error"))
+    vectors = history.victims.drop(VICTIM).unionByName(history.subnets.drop(SUBNET))
     lengths = vectors.select(*by, squared_length(F.col("features")).alias("squared_length"))
-    terms = history.errors().unionByName(lengths, allowMissingColumns=True)
-    return terms.groupBy(*by).agg(
-        F.sqrt(F.avg("squared_error")).alias("rmse"),
-        (F.sum("squared_error") + params.penalty * F.sum("squared_length")).alias("objective"),
+    return (
+        errors.unionByName(lengths, allowMissingColumns=True)
+        .groupBy(*by)
+        .agg(
+            F.sqrt(F.avg("squared_error")).alias("rmse"),
+            (F.sum("squared_error") + params.penalty * F.sum("squared_length")).alias("objective"),
+        )
     )
 
 
-class _Refitter:
-    """Half an iteration, planned once from the sizes of the ratings' entities."""
+class _Shards:
+    """The ratings in shards, and the steps between them.
+
+    Shards from 0 up hold whole subnets, and those below 0 hold the pieces of split ones. Vectors and partial sums
+    are rows of (``by``, ``shard``, entity, ``values``), with one row for each shard in which the entity occurs.
+    """
 
     def __init__(self, ratings: DataFrame, params: AlsParams, by: Sequence[str]):
-        spark, count = ratings.sparkSession, ratings.count()
         self._params = params
         self._by = list(by)
-        self._tasks = tasks_for(spark, count)
-        self._buckets = self._tasks * max(1, math.ceil(count / self._tasks / rows_per_shard(spark)))
-        may_be_heavy = count > rows_per_shard(spark)
-        self._heavy = {side: heavy_keys(ratings, [*by, side]) if may_be_heavy else None for side in OTHER_SIDE}
-
-    def rereads_input(self, side: str) -> bool:
-        return self._params.objective is Objective.IMPLICIT or self._heavy[side] is not None
-
-    def refit(self, rows: DataFrame, side: str) -> DataFrame:
-        """Solve for ``side``. The ``features`` that the rows bring become ``fixed``, and its own take their place."""
-        rows = rows.selectExpr(*self._by, VICTIM, SUBNET, "score", "features AS fixed")
-        keys, heavy = [*self._by, side], self._heavy[side]
-        background = self._background(rows, OTHER_SIDE[side])
-        if heavy is None:
-            return self._refit_gathered(rows, keys, background)
-        light = self._refit_gathered(rows.join(heavy, keys, "left_anti"), keys, background)
-        return light.unionByName(self._refit_in_place(rows.join(heavy, keys, "left_semi"), keys, background))
-
-    def _refit_gathered(self, rows: DataFrame, keys: list[str], background: pa.Table | None) -> DataFrame:
-        """Gather whole entities into buckets of about one shard's size, and solve each bucket in one call."""
-        rank, penalty, per_row = self._params.rank, self._params.penalty, self._params.objective is Objective.WEIGHTED
-        schema = StructType(list(rows.schema)).add("features", ArrayType(DoubleType())).add("observations", LongType())
-        return (
-            rows.withColumn("bucket", F.expr(f"pmod(hash({', '.join(keys)}), {self._buckets})"))
-            .repartitionById(self._tasks, "bucket")
-            .groupBy("bucket")
-            .applyInArrow(
-                lambda bucket: regress_groups(bucket.drop_columns("bucket"), keys, rank, penalty, per_row, background),
-                schema,
-            )
+        self._keys = [*by, "shard"]
+        self._kernel = ShardKernel(
+            self._by,
+            params.rank,
+            params.penalty,
+            penalty_per_rating=params.objective is Objective.WEIGHTED,
+            implicit=params.objective is Objective.IMPLICIT,
         )
-
-    def _refit_in_place(self, rows: DataFrame, keys: list[str], background: pa.Table | None) -> DataFrame:
-        """Solve heavy entities from partial sums. Their number is bounded, so their vectors are broadcast."""
-        rank, penalty = self._params.rank, self._params.penalty
-        if self._params.objective is Objective.WEIGHTED:
-            penalty = f"double({penalty}) * observations"
-        if background is None:
-            sums = moments(rows, keys, rank, target="score", x="fixed")
+        self._count = _shards_per_model(ratings, by)
+        heavy = heavy_keys(ratings, [*by, SUBNET]) if self._count > 1 else None
+        self.has_split_subnets = heavy is not None
+        shard = self._hashed(SUBNET)
+        if heavy is not None:
+            ratings = ratings.join(heavy, [*by, SUBNET], "left")
+            shard = F.when(F.col("_shards").isNull(), shard).otherwise(-1 - self._hashed(VICTIM))
+        self._ratings = ratings.select(*by, shard.alias("shard"), VICTIM, SUBNET, F.col("score").cast("double"))
+        kernel, packed_schema = self._kernel, schema_of(self._ratings, self._keys, "ratings binary")
+        groups = self._ratings.groupBy(*self._keys)
+        self._packed = materialize(groups.applyInArrow(lambda rows: kernel.pack(rows), packed_schema))
+
+    def start(self, saved: DataFrame | None) -> DataFrame:
+        rank, victims = self._params.rank, self._ratings.select(*self._keys, VICTIM).distinct()
+        if saved is None:
+            victims = victims.withColumn("values", seeded_vector(F.col(VICTIM), rank, self._params.seed))
         else:
-            sums = (
-                moments(rows, keys, rank, target="1 + score", weight="score", x="fixed")
-                .join(rows.sparkSession.createDataFrame(background), self._by)
-                .withColumns({name: F.col(name) + F.col("gram")[i] for i, name in enumerate(gram_columns(rank))})
-            )
-        return rows.join(F.broadcast(solve(sums, [*keys, "observations"], rank, penalty)), keys)
-
-    def _background(self, rows: DataFrame, fixed_side: str) -> pa.Table | None:
-        """For implicit feedback, one row per model: the moments of all fixed vectors, which cover unrated pairs."""
-        if self._params.objective is not Objective.IMPLICIT:
-            return None
-        rank = self._params.rank
-        sums = moments(_vectors(rows, [*self._by, fixed_side], "fixed", rank), self._by, rank, target="0")
-        return sums.select(*self._by, F.array(*gram_columns(rank)).alias("gram")).toArrow()
-
-
-def _vectors(rows: DataFrame, keys: Sequence[str], column: str, rank: int) -> DataFrame:
-    """One copy of each entity's vector. Taken by component, since an array would force a sort."""
-    features = ", ".join(f"first({column}[{i}])" for i in range(rank))
-    return rows.groupBy(*keys).agg(F.expr(f"array({features}) AS features"))
+            known = victims.join(saved, saved.drop("features").columns, "left")
+            victims = known.select(*victims.columns, F.coalesce("features", constant_vector(rank)).alias("values"))
+        if not self._kernel.implicit:
+            return victims
+        grams = moments(self._once_each(victims, VICTIM), self._by, rank, target="0")
+        grams = grams.select(*self._by, F.array(*gram_columns(rank)).alias("values"))
+        return victims.unionByName(grams, allowMissingColumns=True)
+
+    def refit_split_subnets(self, victims: DataFrame) -> DataFrame:
+        return self._solve(self._sums_in_split_shards(victims, SUBNET), SUBNET)
+
+    def refit_victims(self, victims: DataFrame, split_subnets: DataFrame | None) -> DataFrame:
+        sums = self._in_whole_shards(victims, self._kernel.victim_sums, VICTIM)
+        if split_subnets is not None:
+            sums = sums.unionByName(self._sums_in_split_shards(split_subnets, VICTIM))
+        return self._solve(sums, VICTIM)
+
+    def model(self, earlier_victims: DataFrame, split_subnets: DataFrame | None, victims: DataFrame) -> FactorModel:
+        """Whole subnets' vectors never leave their shards during an iteration, so they are computed once more."""
+        subnets = self._in_whole_shards(earlier_victims, self._kernel.subnet_vectors, SUBNET)
+        subnets = subnets.select(*self._by, SUBNET, F.col("values").alias("features"))
+        if split_subnets is not None:
+            subnets = subnets.unionByName(self._once_each(split_subnets, SUBNET))
+        return FactorModel(self._once_each(victims, VICTIM), subnets, self._params.rank, self._by)
+
+    def _in_whole_shards(self, victims: DataFrame, kernel: Callable, side: str) -> DataFrame:
+        whole = F.col("shard") >= 0
+        delivered = self._routed(victims, VICTIM, "shard", F.col("shard")).where(whole)
+        return apply_to_matches(self._packed.where(whole), delivered, self._keys, kernel, self._schema(side))
+
+    def _sums_in_split_shards(self, vectors: DataFrame, side: str) -> DataFrame:
+        split, fixed_side = F.col("shard") < 0, OTHER_SIDE[side]
+        kernel = partial(self._kernel.partial_sums, fixed_side=fixed_side, side=side)
+        sums = apply_to_matches(self._packed.where(split), vectors.where(split), self._keys, kernel, self._schema(side))
+        grams = vectors.where(F.col(fixed_side).isNull()).drop(fixed_side)
+        return sums.unionByName(grams, allowMissingColumns=True) if self._kernel.implicit else sums
+
+    def _solve(self, sums: DataFrame, side: str) -> DataFrame:
+        kernel, groups = self._kernel, self._routed(sums, side, "group", self._hashed(side)).groupBy(*self._by, "group")
+        return groups.applyInArrow(lambda rows: kernel.combine(rows.drop_columns("group"), side), self._schema(side))
+
+    def _routed(self, rows: DataFrame, side: str, name: str, destination: Column) -> DataFrame:
+        """Send each entity's row to its destination, and each part of a Gram matrix to all of them."""
+        if self._kernel.implicit:
+            everywhere = F.sequence(F.lit(0), F.lit(self._count - 1))
+            destination = F.explode(F.when(F.col(side).isNull(), everywhere).otherwise(F.array(destination)))
+        return rows.withColumn(name, destination)
+
+    def _once_each(self, vectors: DataFrame, side: str) -> DataFrame:
+        entities = vectors.where(F.col(side).isNotNull()).groupBy(*self._by, side)
+        return entities.agg(F.first("values").alias("features"))
+
+    def _hashed(self, side: str) -> Column:
+        return F.pmod(F.xxhash64(side), F.lit(self._count)).cast("int")
+
+    def _schema(self, side: str) -> str:
+        return schema_of(self._ratings, [*self._keys, side], "values array<double>")
+
+
+def _shards_per_model(ratings: DataFrame, by: Sequence[str]) -> int:
+    """Enough shards for those of the largest model to fit a task, and for all models together to fill the cluster."""
+    spark = ratings.sparkSession
+    total, largest = ratings.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    if not total:
+        return 1
+    return math.ceil(largest / min(rows_per_shard(spark), total / tasks_for(spark, total)))

@@ -14,12 +14,12 @@ RELATED_SUBNETS = Threshold(min_shared=5, min_similarity=0.6)
 
 def related_subnets(pairs: DataFrame, threshold: Threshold = RELATED_SUBNETS) -> DataFrame:
     """The pairs of subnets that attack largely the same victims, from distinct, materialized victim-subnet pairs."""
-    return SetJoin(pairs, SUBNET, VICTIM, threshold).pairs().withColumnsRenamed({"a": "subnet_a", "b": "subnet_b"})
+    return SetJoin(pairs, SUBNET, threshold).pairs().withColumnsRenamed({"a": "subnet_a", "b": "subnet_b"})
 
 
 def campaign_components(pairs: DataFrame, threshold: Threshold = RELATED_SUBNETS) -> DataFrame:
     """Group subnets that a chain of :func:`related_subnets` connects. A campaign is named by its smallest subnet."""
-    components = connected_components(SetJoin(pairs, SUBNET, VICTIM, threshold).links())
+    components = connected_components(SetJoin(pairs, SUBNET, threshold).links())
     members = materialize(components.select(F.col("node").alias(SUBNET), F.col("component").alias("campaign")))
     sizes = (
         pairs.select(*PAIR)

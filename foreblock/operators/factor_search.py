@@ -8,16 +8,18 @@ brings back only scores that do. The lists are exact.
 The work is done in tiles of one block and a bounded number of victims. Only a tile's winners become rows.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from foreblock.functions.sequences import each_between
 from foreblock.functions.vectors import direction_cell, dot, length
-from foreblock.operators.kernels import best_in_tile
+from foreblock.kernels.search import best_in_tile
 from foreblock.operators.ranking import number_rows, top_k, worst_first
 from foreblock.operators.skew import broadcast_if_small, salted_join
-from foreblock.session import rows_per_shard, shuffle_partitions, vectors_per_block
+from foreblock.operators.tiles import apply_to_matches, schema_of
+from foreblock.session import parallelism, rows_per_shard, vectors_per_block
 from foreblock.sources.workspace import materialize
 
 _MAX_VICTIMS_PER_TILE = 512
@@ -125,7 +127,7 @@ class _Search:
 
     def _search(self, visits: DataFrame) -> DataFrame:
         """The best entries for each visit of a victim to a block. A block is copied once per shard of its visitors."""
-        victim_keys, k, decimals = self._victim_keys, self._k, self._decimals
+        victim_keys, k = self._victim_keys, self._k
         block = [*self._model_keys, "block"]
         victims_per_tile = max(1, min(_MAX_VICTIMS_PER_TILE, rows_per_shard(self._spark) // k))
         demand = broadcast_if_small(visits.groupBy(*block).agg(F.ceil(F.count("*") / victims_per_tile).alias("shards")))
@@ -138,9 +140,7 @@ class _Search:
             *block, "subnet", "features", each_between(0, F.col("shards") - 1).alias("shard")
         )
         # A tile has few bytes but much work, so Spark is told the partition count and doesn't coalesce by size.
-        partitions = max(shuffle_partitions(self._spark), self._spark.sparkContext.defaultParallelism)
-        left, right = (side.repartition(partitions, *block, "shard").groupBy(*block, "shard") for side in (visitors, copies))
-        schema = StructType([*self._victims.select(*victim_keys).schema, *StructType.fromDDL(_ENTRY_SCHEMA)])
-        return left.cogroup(right).applyInArrow(
-            lambda victims, subnets: best_in_tile(victims, subnets, victim_keys, k, decimals), schema
-        )
+        tile = [*block, "shard"]
+        sides = (side.repartition(parallelism(self._spark), *tile) for side in (visitors, copies))
+        kernel = partial(best_in_tile, keys=victim_keys, k=k, decimals=self._decimals)
+        return apply_to_matches(*sides, tile, kernel, schema_of(self._victims, victim_keys, _ENTRY_SCHEMA))

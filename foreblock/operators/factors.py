@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreblock.functions.vectors import components, dot
-from foreblock.operators.keys import OTHER_SIDE, PER_DAY, SUBNET, VICTIM
+from foreblock.functions.vectors import components
+from foreblock.operators.keys import PER_DAY, SUBNET, VICTIM
 from foreblock.operators.regression import gram_column, moments, rhs_columns, solve
-from foreblock.operators.skew import Salting
+from foreblock.operators.skew import Salting, saltings_by_side
 
 # Every component of a vector without a history starts at this value.
 START_VALUE = 0.1
@@ -26,11 +26,10 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted``, the dot product, to materialized pairs. It is null if either side has no vector."""
-        rows = pairs
+        rows, saltings = pairs, saltings_by_side(pairs, self.by)
         for side, vectors in ((VICTIM, self.victims), (SUBNET, self.subnets)):
-            salting = Salting(pairs, [*self.by, side], across=[OTHER_SIDE[side]])
-            rows = salting.join(rows, vectors.withColumnRenamed("features", f"{side}_vector"), "left")
-        predicted = dot(F.col(f"{VICTIM}_vector"), F.col(f"{SUBNET}_vector"))
+            rows = saltings[side].join(rows, vectors.withColumnRenamed("features", f"{side}_vector"), "left")
+        predicted = F.expr(" + ".join(f"{VICTIM}_vector[{i}] * {SUBNET}_vector[{i}]" for i in range(self.rank)))
         return rows.select(*pairs.columns, predicted.alias("predicted"))
 
     def as_table(self) -> DataFrame:

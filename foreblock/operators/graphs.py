@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreblock.operators.keys import OTHER_SIDE, PAIR, SUBNET, VICTIM
-from foreblock.operators.skew import Salting, salted_join
+from foreblock.operators.keys import OTHER_SIDE, PAIR, PER_DAY, SUBNET, VICTIM
+from foreblock.operators.skew import salted_join, saltings_by_side
 from foreblock.sources.workspace import loop_storage, materialize
 
 _STEPS_PER_PLAN = 4
@@ -32,7 +32,7 @@ def subnet_threat_rank(records: DataFrame, damping: float = 0.85, iterations: in
     updates is computed.
     """
     edges = materialize(records.select(*PAIR).distinct())
-    saltings = {side: Salting(edges, [side], across=[other]) for side, other in OTHER_SIDE.items()}
+    saltings = saltings_by_side(edges)
     nodes = edges.agg(F.count_distinct(VICTIM) + F.count_distinct(SUBNET)).first()[0]
     store = loop_storage(records.sparkSession)
 
@@ -56,7 +56,7 @@ def rating_core(ratings: DataFrame, minimum: int) -> DataFrame:
     """
     store = loop_storage(ratings.sparkSession)
     core = store(ratings)
-    saltings = {side: Salting(core, ["target_day", side], across=[other]) for side, other in OTHER_SIDE.items()}
+    saltings = saltings_by_side(core, PER_DAY)
     side, size = SUBNET, None
     while True:
         weak = core.groupBy("target_day", side).count().where(F.col("count") < minimum)

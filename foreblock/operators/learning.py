@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreblock.operators.keys import ENTRY, OTHER_SIDE
+from foreblock.operators.keys import ENTRY, PER_DAY
 from foreblock.operators.regression import gram_column, moments, solve
-from foreblock.operators.skew import Salting
+from foreblock.operators.skew import saltings_by_side
 from foreblock.operators.windows import attack_histories, seen_days_back
 from foreblock.schedule import Schedule
 from foreblock.sources.workspace import materialize
@@ -39,14 +39,14 @@ def attack_cases(records: DataFrame, schedule: Schedule) -> DataFrame:
     """
     cases = materialize(attack_histories(records, schedule))
     rows, features = cases, [seen_days_back(days_back) for days_back in range(1, schedule.window + 1)]
-    for side, other in OTHER_SIDE.items():
+    for side, salting in saltings_by_side(cases, PER_DAY).items():
         traits = {
             f"{side}_partners": F.log(F.count("*")),
             f"{side}_freshness": F.avg(seen_days_back(1)),
             f"{side}_persistence": F.log(F.avg(F.bit_count("history"))),
         }
         profile = cases.groupBy("target_day", side).agg(*(trait.alias(name) for name, trait in traits.items()))
-        rows = Salting(cases, ["target_day", side], across=[other]).join(rows, profile)
+        rows = salting.join(rows, profile)
         features.extend(traits)
     return rows.select(*ENTRY, "attacked", F.array(*features).alias("features"))
 

@@ -49,6 +49,6 @@ def padded_blacklists(sightings: DataFrame, schedule: Schedule, k: int) -> DataF
     # The common list has at most k rows per target day.
     common = victims.join(F.broadcast(global_worst_offenders(sightings, schedule, k, ["victims"])), "target_day")
     offers = own.select(*ENTRY, "rank").unionByName(common.select(*ENTRY, (F.col("rank") + k).alias("rank")))
-    places = offers.repartition(*LIST).groupBy(*ENTRY).agg(F.min("rank").alias("place"))
+    places = offers.groupBy(*ENTRY).agg(F.min("rank").alias("place"))
     origin = F.when(F.col("place") <= k, "own").otherwise("global")
     return top_k(places, LIST, [F.asc("place")], k).select(*ENTRY, origin.alias("origin"), "rank")

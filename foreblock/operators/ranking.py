@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foreblock.operators.keys import LIST
@@ -36,7 +36,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
     _allow_group_limit(spark, k)
 
     def first_k(table: DataFrame, *groups: Column | str) -> DataFrame:
-        ranked = table.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        ranked = table.withColumn("rank", F.row_number().over(_within(groups).orderBy(*order)))
         return ranked.where(F.col("rank") <= k)
 
     if k * shuffle_partitions(spark) > rows_per_shard(spark):
@@ -71,7 +71,7 @@ def running_totals(
 def _window_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], terms: Mapping[str, Column]
 ) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _within(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
 
 
@@ -99,6 +99,11 @@ def _piecewise_totals(
     )
 
 
+def _within(keys: Sequence[Column | str]) -> WindowSpec:
+    """Spark's sort is fast only while its first column differs, so a hash of the keys goes before them."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def _allow_group_limit(spark: SparkSession, k: int) -> None:
     """Spark limits groups before the shuffle only up to a threshold, by default 1000, which is read lazily."""
     if int(spark.conf.get(_GROUP_LIMIT_THRESHOLD)) < k:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from foreblock.operators.kernels import solve_systems
+from foreblock.kernels.systems import solve_batches
 
 
 def gram_column(i: int, j: int) -> str:
@@ -29,17 +29,15 @@ def rhs_columns(rank: int) -> list[str]:
     return [f"rhs_{i}" for i in range(rank)]
 
 
-def moments(
-    rows: DataFrame, keys: Sequence[str], rank: int, target: str, weight: str = "1", x: str = "features"
-) -> DataFrame:
+def moments(rows: DataFrame, keys: Sequence[str], rank: int, target: str, weight: str = "1") -> DataFrame:
     """Per key, the number of ``observations`` and the sums of ``weight * x * x'`` and of ``target * x``.
 
-    ``x`` names a vector column; ``target`` and ``weight`` are SQL expressions.
+    ``x`` is the column ``features``; ``target`` and ``weight`` are SQL expressions.
     """
     sums = [
         "count(*) AS observations",
-        *(f"sum(({weight}) * {x}[{i}] * {x}[{j}]) AS {gram_column(i, j)}" for i, j in _upper_triangle(rank)),
-        *(f"sum(({target}) * {x}[{i}]) AS {name}" for i, name in enumerate(rhs_columns(rank))),
+        *(f"sum(({weight}) * features[{i}] * features[{j}]) AS {gram_column(i, j)}" for i, j in _upper_triangle(rank)),
+        *(f"sum(({target}) * features[{i}]) AS {name}" for i, name in enumerate(rhs_columns(rank))),
     ]
     return rows.groupBy(*keys).agg(*map(F.expr, sums))
 
@@ -52,7 +50,7 @@ def solve(sums: DataFrame, keys: Sequence[str], rank: int, penalty: str | float)
     cells = [gram_column(i, j) + (f" + double({penalty})" if i == j else "") for i, j in _upper_triangle(rank)]
     systems = sums.selectExpr(*keys, f"array({', '.join([*cells, *rhs_columns(rank)])}) AS system")
     schema = StructType(systems.schema.fields[:-1]).add("features", ArrayType(DoubleType()))
-    return systems.mapInArrow(partial(solve_systems, rank=rank), schema)
+    return systems.mapInArrow(partial(solve_batches, rank=rank), schema)
 
 
 def _upper_triangle(rank: int) -> list[tuple[int, int]]:

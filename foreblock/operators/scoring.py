@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foreblock.functions.recency import ewma, linear_weight
 from foreblock.functions.sequences import each_of
 from foreblock.operators.keys import ENTRY
-from foreblock.operators.windows import pair_windows, training_windows, window_presence
+from foreblock.operators.windows import training_windows, window_dates, window_presence
 from foreblock.schedule import Schedule
 
 
@@ -47,14 +47,13 @@ def linear_scores_by_window(sightings: DataFrame, schedule: Schedule) -> DataFra
         .groupBy("target_day")
         .agg(*(F.max(F.when(days_back <= days, F.col("log_date"))).alias(f"anchor_{days}") for days in lengths))
     )
-    dates = pair_windows(sightings, schedule).groupBy(*ENTRY, "log_date").agg(F.max("day_idx").alias("day_idx"))
 
     def rating(days: int) -> Column:
         weight = linear_weight(F.datediff(f"anchor_{days}", "log_date"), days)
         return F.struct(F.lit(days).alias("window_days"), F.sum(F.when(days_back <= days, weight)).alias("score"))
 
     # One row of anchors per target day of the schedule.
-    pairs = dates.join(F.broadcast(anchors), "target_day").groupBy(*ENTRY)
+    pairs = window_dates(sightings, schedule).join(F.broadcast(anchors), "target_day").groupBy(*ENTRY)
     ratings = pairs.agg(F.array(*map(rating, lengths)).alias("ratings")).select(*ENTRY, F.inline("ratings"))
     return ratings.where(F.col("score").isNotNull())
 
@@ -72,7 +71,8 @@ def late_record_changes(sightings: DataFrame, schedule: Schedule) -> DataFrame:
         .groupBy("target_day")
         .agg(F.max(punctual_date).alias("old_anchor"), F.max("log_date").alias("new_anchor"))
     )
-    dates = pair_windows(flagged, schedule).groupBy(*ENTRY, "log_date").agg(F.bool_or("punctual").alias("punctual"))
+    copies = window_dates(flagged, schedule, by=["punctual"])
+    dates = copies.groupBy(*ENTRY, "log_date").agg(F.bool_or("punctual").alias("punctual"))
     # One row of anchors per target day of the schedule.
     pairs = dates.join(F.broadcast(anchors), "target_day").groupBy(*ENTRY)
     scores = pairs.agg(

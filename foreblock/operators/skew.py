@@ -6,12 +6,14 @@ meet their own per-key aggregate, or are laid out once for many joins, so those
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreblock.functions.sequences import each_between
-from foreblock.session import rows_per_shard, shuffle_partitions
+from foreblock.operators.keys import OTHER_SIDE
+from foreblock.session import concurrently, parallelism, rows_per_shard
 from foreblock.sources.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
@@ -30,8 +32,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many partitions to give that many rows where Spark can't choose: all there are, unless rows are few."""
-    available = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return max(1, min(available, math.ceil(rows / _MIN_ROWS_PER_TASK)))
+    return max(1, min(parallelism(spark), math.ceil(rows / _MIN_ROWS_PER_TASK)))
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -79,6 +80,12 @@ class Salting:
         return counted.withColumn("_shard", shard).drop("_shards")
 
 
+def saltings_by_side(pairs: DataFrame, by: Sequence[str] = ()) -> dict[str, Salting]:
+    """The saltings for joining victim-subnet pairs on ``victim_id`` and on ``subnet``, each within ``by``."""
+    searches = (partial(Salting, pairs, [*by, side], across=[other]) for side, other in OTHER_SIDE.items())
+    return dict(zip(OTHER_SIDE, concurrently(pairs.sparkSession, *searches)))
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], across: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -2,29 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreblock.functions.sequences import each_between
 from foreblock.operators.keys import ENTRY, PAIR
 from foreblock.schedule import Schedule
+from foreblock.session import parallelism
 
 
 def training_windows(rows: DataFrame, schedule: Schedule) -> DataFrame:
     """Repeat each row for every ``target_day`` whose window holds the row's file."""
-    day = F.col("day_idx")
-    first = F.greatest(day + 1, F.lit(schedule.first_target))
-    last = F.least(day + schedule.window, F.lit(schedule.last_day))
-    in_some_window = day.between(schedule.first_day, schedule.last_day - 1)
-    return rows.where(in_some_window).withColumn("target_day", each_between(first, last))
+    return _repeated(_in_some_window(rows, schedule), schedule, F.col("day_idx") + schedule.window)
 
 
-def pair_windows(sightings: DataFrame, schedule: Schedule) -> DataFrame:
-    """:func:`training_windows` of sightings, laid out so that grouping by day and pair needs no shuffle.
+def distinct_in_windows(rows: DataFrame, columns: Sequence[str], schedule: Schedule, together: Sequence[str]) -> DataFrame:
+    """Like :func:`training_windows`, but a window gets each value of ``columns`` once, from its latest file to show it.
 
-    Rows move before they are repeated. A pair has at most one sighting per file and date, so none is heavy.
+    ``rows`` must be distinct by ``day_idx`` and ``columns``. Each serves the target days up to the value's next
+    file, so the repeated rows need no further pass to remove doubles. They move before they are repeated, and
+    are left partitioned by ``together``, a subset of ``columns``.
     """
-    return training_windows(sightings.repartition(*PAIR), schedule)
+    spread = _in_some_window(rows, schedule).repartition(parallelism(rows.sparkSession), *together)
+    next_file = F.lead("day_idx").over(Window.partitionBy(*columns).orderBy("day_idx"))
+    last_target = F.least(F.col("day_idx") + schedule.window, F.col("next_file"))
+    return _repeated(spread.withColumn("next_file", next_file), schedule, last_target).drop("next_file")
+
+
+def window_dates(sightings: DataFrame, schedule: Schedule, by: Sequence[str] = ()) -> DataFrame:
+    """Each pair's distinct dates in each window, laid out so that grouping by day and pair needs no shuffle.
+
+    A pair has at most one sighting per file and date, so none is heavy.
+    """
+    return distinct_in_windows(sightings, [*PAIR, *by, "log_date"], schedule, together=PAIR)
 
 
 def window_presence(sightings: DataFrame, schedule: Schedule, by: Sequence[str] = ()) -> DataFrame:
@@ -33,16 +43,14 @@ def window_presence(sightings: DataFrame, schedule: Schedule, by: Sequence[str]
     The newest date is taken over all victims. A date that two files of a window both show counts once.
     """
     anchors = training_windows(sightings, schedule).groupBy("target_day").agg(F.max("log_date").alias("anchor_date"))
-    dates = pair_windows(sightings, schedule).select(*by, *ENTRY, "log_date").distinct()
     # One anchor per target day of the schedule.
-    aged = dates.join(F.broadcast(anchors), "target_day")
+    aged = window_dates(sightings, schedule, by).join(F.broadcast(anchors), "target_day")
     return aged.select(*by, *ENTRY, "log_date", F.datediff("anchor_date", "log_date").alias("age"))
 
 
 def active_dates(sightings: DataFrame, schedule: Schedule) -> DataFrame:
     """One row per target day and pair in its window, with the number of its distinct ``dates``."""
-    dates = pair_windows(sightings, schedule).select(*ENTRY, "log_date").distinct()
-    return dates.groupBy(*ENTRY).agg(F.count("*").alias("dates"))
+    return window_dates(sightings, schedule).groupBy(*ENTRY).agg(F.count("*").alias("dates"))
 
 
 def window_anchors(records: DataFrame, schedule: Schedule) -> DataFrame:
@@ -59,8 +67,8 @@ def window_anchors(records: DataFrame, schedule: Schedule) -> DataFrame:
 
 def window_members(rows: DataFrame, columns: Sequence[str], schedule: Schedule) -> DataFrame:
     """The distinct values of ``columns`` in each target day's window."""
-    daily = rows.select("day_idx", *columns).distinct().repartition(*columns)
-    return training_windows(daily, schedule).select("target_day", *columns).distinct()
+    daily = rows.select("day_idx", *columns).distinct()
+    return distinct_in_windows(daily, columns, schedule, together=columns).select("target_day", *columns)
 
 
 def attack_histories(records: DataFrame, schedule: Schedule) -> DataFrame:
@@ -71,21 +79,35 @@ def attack_histories(records: DataFrame, schedule: Schedule) -> DataFrame:
     """
     if schedule.window > 62:
         raise ValueError(f"a history holds at most 62 days, got a window of {schedule.window}")
-    days = records.select("day_idx", *PAIR).distinct().repartition(*PAIR)
-    files = (
-        days.withColumn("days_back", each_between(0, schedule.window))
-        .withColumn("target_day", F.col("day_idx") + F.col("days_back"))
-        .where(F.col("target_day").between(schedule.first_target, schedule.last_day))
-        .groupBy(*ENTRY)
-        .agg(F.bit_or(F.expr("shiftleft(1L, days_back)")).alias("files"))
-    )
-    return files.where(F.col("files") > 1).select(
+    day = F.col("day_idx")
+    days = records.where(day.between(schedule.first_day, schedule.last_day)).select("day_idx", *PAIR).distinct()
+    in_order = Window.partitionBy(*PAIR).orderBy("day_idx")
+    # Each file's history as of that file, which serves all target days up to the pair's next file.
+    gaps = (day - F.lag("day_idx", earlier).over(in_order) for earlier in range(1, schedule.window))
+    as_of_file = sum((F.when(gap < schedule.window, _bit(gap)).otherwise(0) for gap in gaps), F.lit(1).cast("bigint"))
+    files = days.withColumns({"as_of_file": as_of_file, "next_file": F.lead("day_idx").over(in_order)})
+    cases = _repeated(files, schedule, F.least(day + schedule.window, F.col("next_file")))
+    history = F.call_function("shiftleft", F.col("as_of_file"), F.col("target_day") - day)
+    return cases.select(
         *ENTRY,
-        F.col("files").bitwiseAND(~1).alias("history"),
-        (F.col("files").bitwiseAND(1) == 1).alias("attacked"),
+        history.bitwiseAND(2 ** (schedule.window + 1) - 1).alias("history"),
+        F.col("target_day").eqNullSafe(F.col("next_file")).alias("attacked"),
     )
 
 
 def seen_days_back(days_back: int) -> Column:
     """1 if a case's pair is in the file ``days_back`` days before its target day, else 0."""
     return F.bit_get("history", F.lit(days_back)).cast("int")
+
+
+def _in_some_window(rows: DataFrame, schedule: Schedule) -> DataFrame:
+    return rows.where(F.col("day_idx").between(schedule.first_day, schedule.last_day - 1))
+
+
+def _repeated(rows: DataFrame, schedule: Schedule, last_target: Column) -> DataFrame:
+    first = F.greatest(F.col("day_idx") + 1, F.lit(schedule.first_target))
+    return rows.withColumn("target_day", each_between(first, F.least(last_target, F.lit(schedule.last_day))))
+
+
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -38,7 +38,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_victims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of victims with similar attackers, found by MinHash sketches and then checked exactly."""
-    pairs = SetJoin(inputs.stored_pairs(spark, data_dir), VICTIM, SUBNET, SIMILAR_VICTIMS).likely_pairs(sketch_size=24)
+    pairs = SetJoin(inputs.stored_pairs(spark, data_dir), VICTIM, SIMILAR_VICTIMS).likely_pairs(sketch_size=24)
     return pairs.withColumnsRenamed({"a": "victim_a", "b": "victim_b"})
 
 

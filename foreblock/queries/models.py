@@ -96,7 +96,7 @@ def fold_in_blacklists(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_blacklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each victim's ten likeliest attackers that it hasn't met, by the model of :func:`fit_ridge_als`."""
     ratings = inputs.stored_ratings(spark, data_dir)
-    model = als.fit(ratings, RIDGE, read_table(spark, data_dir, "victim_factors")).model()
+    model = als.fit(ratings, RIDGE, read_table(spark, data_dir, "victim_factors"))
     return collaborative.unseen_blacklists(model, ratings, SHORT_LIST_LENGTH)
 
 
