@@ -17,46 +17,46 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table, loaded from raw files as they appear, with each line exactly once."""
     log_dir = inputs.log_folder(spark, data_dir)
     lines = stream_day_files(spark, log_dir, files_per_batch(spark, log_dir))
-    return LogIngestion(spark, inputs.output_folder(spark)).drain(lines)
+    return LogIngestion(spark, inputs.output_folder(spark)).run(lines)
 
 
 def stream_daily_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed thinned to one row per victim, subnet and date."""
-    return DailyPresence(spark, inputs.output_folder(spark)).drain(inputs.stream(spark, data_dir))
+    return DailyPresence(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
 
 
 def stream_daily_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact running counts of records, attackers, victims and subnets per attack date."""
-    return DailyCardinalities(spark, inputs.output_folder(spark)).drain(inputs.stream(spark, data_dir))
+    return DailyCardinalities(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
 
 
 def stream_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the attacks that each delivered list blocks."""
     job = HitCounts(spark, inputs.output_folder(spark), read_table(spark, data_dir, "list_entries"))
-    return job.drain(inputs.stream(spark, data_dir))
+    return job.run(inputs.stream(spark, data_dir))
 
 
 def stream_linear_blacklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current linear top-2000 lists, kept up as records arrive and old files leave the window."""
-    return LinearBlacklists(spark, inputs.output_folder(spark)).drain(inputs.stream(spark, data_dir))
+    return LinearBlacklists(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
 
 
 def stream_ewma_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's exponentially weighted score over all of its dates."""
-    return EwmaScores(spark, inputs.output_folder(spark)).drain(inputs.stream(spark, data_dir))
+    return EwmaScores(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
 
 
 def stream_scan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each clock hour in which a subnet attacks five or more victims."""
-    return ScanAlerts(spark, inputs.output_folder(spark)).drain(inputs.stream(spark, data_dir))
+    return ScanAlerts(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
 
 
 def stream_attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents: spells in which a subnet attacks a victim with no pause over 30 minutes."""
-    return AttackSessions(spark, inputs.output_folder(spark)).drain(inputs.stream(spark, data_dir))
+    return AttackSessions(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
 
 
 def stream_factor_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-10 lists from the saved model after it has learned from all ratings as they arrived."""
     saved = (read_table(spark, data_dir, name) for name in ("victim_factors", "subnet_factors"))
-    return FactorUpdates(spark, inputs.output_folder(spark), *saved).drain(inputs.stream(spark, data_dir, "ratings"))
+    return FactorUpdates(spark, inputs.output_folder(spark), *saved).run(inputs.stream(spark, data_dir, "ratings"))

@@ -30,12 +30,12 @@ class LogIngestion:
             for name, rows in tables.items()
         ]
 
-    def drain(self, lines: DataFrame) -> DataFrame:
-        """Process all that has arrived and return the records."""
-        queries = self.start(lines)
+    def run(self, lines: DataFrame, interval: str | None = None) -> DataFrame:
+        """:meth:`start` both queries, wait for them to end, and return the records. If one fails, both stop."""
+        queries = self.start(lines, interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()

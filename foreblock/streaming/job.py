@@ -44,9 +44,9 @@ class StreamJob(ABC):
         with temporary_settings(self.spark, defaults):
             return triggered(writer, f"{self.output_dir}/checkpoint", interval).start()
 
-    def drain(self, feed: DataFrame) -> DataFrame:
-        """Process all that has arrived and return the result."""
-        self.start(feed).awaitTermination()
+    def run(self, feed: DataFrame, interval: str | None = None) -> DataFrame:
+        """:meth:`start` the job, wait for it to end, and return the result."""
+        self.start(feed, interval).awaitTermination()
         return self.read()
 
 

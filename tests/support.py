@@ -1,9 +1,12 @@
-"""Helpers for comparing results and building small tables."""
+"""Helpers for comparing results, reading output folders and interrupting jobs."""
 
+from collections.abc import Callable
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -33,3 +36,53 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         elif not actual[name].equals(expected[name]):
             row = next(i for i, (ours, theirs) in enumerate(zip(actual[name], expected[name])) if ours != theirs)
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    return run_sql(sql, data_dir).to_pandas()
+
+
+def frame(table: DataFrame) -> pd.DataFrame:
+    return table.toArrow().to_pandas()
+
+
+def rows(table: DataFrame) -> list[tuple]:
+    """The table's rows as sorted tuples."""
+    return sorted(map(tuple, table.collect()))
+
+
+def plan_of(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of a folder's part files, read in name order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").splitlines()]
+
+
+def write_lines(path: Path, lines: list[str]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), "utf-8")
+
+
+def assert_ranked(lists: pd.DataFrame, keys: list[str]) -> None:
+    """Assert that each list counts from 1 by score descending, then subnet, and repeats no subnet."""
+    ordered = lists.sort_values([*keys, "score", "subnet"], ascending=[*(True for _ in keys), False, True])
+    assert (ordered["rank"] == ordered.groupby(keys).cumcount() + 1).all()
+    assert not lists.duplicated([*keys, "subnet"]).any()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(function: Callable, number: int) -> Callable:
+    """Wrap a function so that its ``number``-th call raises :class:`Stopped` instead of running."""
+    calls = count(1)
+
+    def wrapped(*args, **kwargs):
+        if next(calls) == number:
+            raise Stopped
+        return function(*args, **kwargs)
+
+    return wrapped
