@@ -15,3 +15,9 @@ def each_between(first: Column | int, last: Column | int) -> Column:
     """One row for each integer from ``first`` to ``last``, and none if ``first`` is the greater."""
     first, last = F.lit(first), F.lit(last)
     return F.explode(F.when(first <= last, F.sequence(first, last)))
+
+
+def each_end() -> Column:
+    """Two rows of ``side`` and ``entity`` for a victim-subnet pair, one for each of its ends."""
+    ends = F.create_map(F.lit("victim"), F.col("victim_id").cast("string"), F.lit("subnet"), F.col("subnet"))
+    return F.explode(ends).alias("side", "entity")

@@ -68,9 +68,9 @@ class AlsParams:
 def fit(
     ratings: DataFrame, params: AlsParams, start: DataFrame | None = None, by: Sequence[str] = PER_DAY
 ) -> FactorModel:
-    """The last model of :func:`iterate`."""
+    """The last model of :func:`iterate`, materialized."""
     _, model = deque(iterate(ratings, params, start, by), maxlen=1).pop()
-    return model
+    return model.materialized()
 
 
 def iterate(

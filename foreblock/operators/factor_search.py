@@ -8,6 +8,7 @@ brings back only scores that do. The lists are exact.
 The work is done in tiles of one block and a bounded number of victims. Only a tile's winners become rows.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +32,14 @@ def top_subnets(
 ) -> DataFrame:
     """Each victim's first ``k`` subnets by dot product descending, then by subnet.
 
-    Both tables have ``features``, and their other columns identify a row. A victim meets the subnets that agree
-    with it on the columns they share, such as ``target_day``. Pairs in ``skip`` are never listed. The result has
-    ``score`` and ``rank``, and ``sort_score``: the score as compared, which is to ``decimals`` places if given.
+    Both tables should be materialized. They have ``features``, and their other columns identify a row. A victim
+    meets the subnets that agree with it on the columns they share, such as ``target_day``. Pairs in ``skip`` are
+    never listed. The result has ``score`` and ``rank``, and ``sort_score``: the score as compared, which is to
+    ``decimals`` places if given.
     """
     if k < 1:
         raise ValueError(f"the list length must be at least 1, got {k}")
-    return _Search(materialize(victims), materialize(subnets), k, decimals, skip).run()
+    return _Search(victims, subnets, k, decimals, skip).run()
 
 
 def approximate_top_subnets(
@@ -52,7 +54,7 @@ def approximate_top_subnets(
     located = victims.withColumn("cell", direction_cell(F.col("features"), resolution))
     cells = located.select("cell").distinct().withColumn("features", F.col("cell").cast("array<double>"))
     shortlists = (
-        top_subnets(cells, subnets, shortlist or 8 * k)
+        top_subnets(materialize(cells), subnets, shortlist or 8 * k)
         .join(subnets, "subnet")
         .groupBy("cell")
         .agg(F.collect_list(F.struct("subnet", "features")).alias("shortlist"))
@@ -77,18 +79,27 @@ class _Search:
         self._victim_keys = victims.drop("features").columns
         self._model_keys = subnets.drop("subnet", "features").columns
         self._block_size = vectors_per_block(self._spark, k)
-        self._has_one_block = subnets.groupBy(*self._model_keys).count().where(F.col("count") > self._block_size).isEmpty()
+        self._victims_per_tile = max(1, min(_MAX_VICTIMS_PER_TILE, rows_per_shard(self._spark) // k))
+        self._has_one_block = self._largest_model(subnets) <= self._block_size
         self._blocks = self._cut_into_blocks(subnets)
         self._skip_lists = None if skip is None else self._skip_lists_per_block(skip)
 
     def run(self) -> DataFrame:
-        heads = self._search(self._victims.withColumns({"block": F.lit(0), "floor": F.lit(float("-inf"))}))
+        head_shards = F.lit(max(1, math.ceil(self._largest_model(self._victims) / self._victims_per_tile)))
+        first_visits = self._victims.withColumns({"block": F.lit(0), "floor": F.lit(-math.inf), "shards": head_shards})
+        heads = self._search(first_visits, self._blocks.where(F.col("block") == 0).withColumn("shards", head_shards))
         if self._has_one_block:
             return heads
-        heads = materialize(heads)
-        found = heads.unionByName(self._search(materialize(self._further_visits(heads))))
+        heads, block = materialize(heads), [*self._model_keys, "block"]
+        visits = materialize(self._further_visits(heads))
+        shards = F.ceil(F.count("*") / self._victims_per_tile)
+        demand = broadcast_if_small(visits.groupBy(*block).agg(shards.alias("shards")))
+        found = heads.unionByName(self._search(visits.join(demand, block), self._blocks.join(demand, block)))
         return top_k(found.drop("rank"), self._victim_keys, worst_first("sort_score"), self._k)
 
+    def _largest_model(self, vectors: DataFrame) -> int:
+        return vectors.groupBy(*self._model_keys).count().agg(F.max("count")).first()[0] or 0
+
     def _cut_into_blocks(self, subnets: DataFrame) -> DataFrame:
         if self._has_one_block:
             return subnets.withColumn("block", F.lit(0))
@@ -120,27 +131,26 @@ class _Search:
         return (
             self._victims.withColumns({"block": F.lit(0), "length": length(F.col("features"))})
             .join(floors, self._victim_keys, "left")
-            .fillna({"floor": float("-inf")})
+            .fillna({"floor": -math.inf})
             .join(broadcast_if_small(longest, max_rows=1000), [*self._model_keys, "block"])
             .select(*self._victim_keys, "features", "floor", each_between(1, reach - 1).alias("block"))
         )
 
-    def _search(self, visits: DataFrame) -> DataFrame:
-        """The best entries for each visit of a victim to a block. A block is copied once per shard of its visitors."""
-        victim_keys, k = self._victim_keys, self._k
-        block = [*self._model_keys, "block"]
-        victims_per_tile = max(1, min(_MAX_VICTIMS_PER_TILE, rows_per_shard(self._spark) // k))
-        demand = broadcast_if_small(visits.groupBy(*block).agg(F.ceil(F.count("*") / victims_per_tile).alias("shards")))
+    def _search(self, visits: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The best entries for each visit of a victim to a block.
+
+        A block's visitors are divided into its number of ``shards``, and each shard gets a copy of the block.
+        """
+        victim_keys, block = self._victim_keys, [*self._model_keys, "block"]
         if self._skip_lists is None:
             visits = visits.withColumn("skip", F.lit(None).cast("array<string>"))
         else:
             visits = visits.join(self._skip_lists, [*victim_keys, "block"], "left")
-        visitors = visits.join(demand, block).withColumn("shard", F.pmod(F.xxhash64(*victim_keys), "shards"))
-        copies = self._blocks.join(demand, block).select(
-            *block, "subnet", "features", each_between(0, F.col("shards") - 1).alias("shard")
-        )
+        shards = F.col("shards").cast("bigint")
+        visitors = visits.withColumn("shard", F.pmod(F.xxhash64(*victim_keys), shards))
+        copies = blocks.select(*block, "subnet", "features", each_between(0, shards - 1).alias("shard"))
         # A tile has few bytes but much work, so Spark is told the partition count and doesn't coalesce by size.
         tile = [*block, "shard"]
         sides = (side.repartition(parallelism(self._spark), *tile) for side in (visitors, copies))
-        kernel = partial(best_in_tile, keys=victim_keys, k=k, decimals=self._decimals)
+        kernel = partial(best_in_tile, keys=victim_keys, k=self._k, decimals=self._decimals)
         return apply_to_matches(*sides, tile, kernel, schema_of(self._victims, victim_keys, _ENTRY_SCHEMA))

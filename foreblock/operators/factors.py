@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from foreblock.functions.vectors import components
 from foreblock.operators.keys import PER_DAY, SUBNET, VICTIM
 from foreblock.operators.regression import gram_column, moments, rhs_columns, solve
 from foreblock.operators.skew import Salting, saltings_by_side
+from foreblock.session import concurrently
+from foreblock.sources.workspace import materialize
 
 # Every component of a vector without a history starts at this value.
 START_VALUE = 0.1
@@ -24,6 +27,10 @@ class FactorModel:
     rank: int
     by: Sequence[str] = PER_DAY
 
+    def materialized(self) -> "FactorModel":
+        sides = (partial(materialize, vectors) for vectors in (self.victims, self.subnets))
+        return FactorModel(*concurrently(self.victims.sparkSession, *sides), self.rank, self.by)
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted``, the dot product, to materialized pairs. It is null if either side has no vector."""
         rows, saltings = pairs, saltings_by_side(pairs, self.by)

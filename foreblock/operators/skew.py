@@ -19,6 +19,7 @@ from foreblock.sources.workspace import checkpoint
 MAX_BROADCAST_ROWS = 100_000
 MAX_HEAVY_KEYS = 50_000
 _MIN_ROWS_PER_TASK = 20_000
+_BYTES_PER_NARROW_ROW = 6
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -39,9 +40,12 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more than ``spark.foreblock.rowsPerShard`` rows, and the ``_shards`` that each needs.
 
     The result is marked for broadcast, or is None if no key is heavy. It holds only the ``MAX_HEAVY_KEYS``
-    heaviest: any other key has less than that fraction of the rows, and needs no special treatment.
+    heaviest: any other key has less than that fraction of the rows, and needs no special treatment. A table that
+    is itself only about a shard's size isn't searched.
     """
     limit = rows_per_shard(rows.sparkSession)
+    if _estimated_bytes(rows) < limit * _BYTES_PER_NARROW_ROW:
+        return None
     heavy = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_shards")).where(F.col("_shards") > 1)
     heaviest = heavy.orderBy(F.desc("_shards"), *keys).limit(MAX_HEAVY_KEYS).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(heaviest, heavy.schema)) if heaviest.num_rows else None
@@ -91,3 +95,8 @@ def salted_join(
 ) -> DataFrame:
     """A single :class:`Salting` join. ``rows`` is read twice, so it should be cheap to read."""
     return Salting(rows, keys, across).join(rows, other, how)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a stored table comes from the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

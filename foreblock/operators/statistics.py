@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foreblock.functions import lines as formats
 from foreblock.functions.addresses import padded_subnet, subnet_key, subnet_number
-from foreblock.functions.sequences import each_between
+from foreblock.functions.sequences import each_between, each_end
 from foreblock.operators.evaluation import fill_grid, on_every_target_day, runs_of
 from foreblock.operators.keys import ENTRY, PAIR
 from foreblock.operators.records import is_usable
@@ -127,11 +127,10 @@ def entity_domains(ratings: DataFrame) -> DataFrame:
 
     This sizes the set of all candidate pairs without building it.
     """
-    ends = F.create_map(F.lit("victim"), F.col("victim_id").cast("string"), F.lit("subnet"), F.col("subnet"))
     entities = (
         ratings.select(*ENTRY)
         .distinct()
-        .select("target_day", F.explode(ends).alias("side", "entity"))
+        .select("target_day", each_end())
         .groupBy("target_day", "side", "entity")
         .agg(F.count("*").alias("rated"))
     )

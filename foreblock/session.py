@@ -68,7 +68,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
+        for key, value in reversed(earlier.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -17,6 +17,7 @@ from foreblock.sources.tables import empty_table, replacing
 
 _VERSION_MARKER = "_VERSION_"
 _SNAPSHOT_SLOTS = 3
+_CHANGE_SLOTS = 32
 
 
 class _Snapshot(NamedTuple):
@@ -81,6 +82,8 @@ class UpsertTable:
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 8,
     ):
+        if not 1 <= compact_every <= _CHANGE_SLOTS // 2:
+            raise ValueError(f"compact_every must be from 1 to {_CHANGE_SLOTS // 2}, got {compact_every}")
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -127,7 +130,7 @@ class UpsertTable:
         return self.merge(self._base.read().unionByName(changes)).select(*changes.columns)
 
     def _change_path(self, serial: int) -> str:
-        return f"{self.path}/changes/slot-{serial % (2 * self.compact_every)}"
+        return f"{self.path}/changes/slot-{serial % _CHANGE_SLOTS}"
 
 
 def combining(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreblock.operators.factor_search import top_subnets
-from foreblock.operators.factors import constant_vector, refit, with_vectors
+from foreblock.operators.factors import FactorModel, constant_vector, refit, with_vectors
 from foreblock.operators.keys import OTHER_SIDE, PAIR, SUBNET, VICTIM
 from foreblock.operators.skew import salted_join
 from foreblock.sources.stores import SnapshotTable, UpsertTable, newest_wins
@@ -60,8 +60,8 @@ class FactorUpdates(StreamJob):
             touched = salted_join(ratings, arrived.select(side).distinct(), [side], across=[other], how="left_semi")
             rated = with_vectors(touched, self.read_vectors(other), default=constant_vector(self._rank))
             self._store_vectors(side, refit(rated, [side], self._rank, self._penalty), batch_id)
-        lists = top_subnets(self.read_vectors(VICTIM), self.read_vectors(SUBNET), self._k)
-        self._lists.publish(lists.drop("sort_score"), batch_id)
+        model = FactorModel(self.read_vectors(VICTIM), self.read_vectors(SUBNET), self._rank, by=()).materialized()
+        self._lists.publish(top_subnets(model.victims, model.subnets, self._k).drop("sort_score"), batch_id)
 
     def read(self) -> DataFrame:
         return self._lists.read()

@@ -74,6 +74,15 @@ def write_odd_folder(folder: Path) -> str:
     )
 
 
+def daily_chance(victim: int, subnet: str) -> float:
+    """About how likely a pair that has been seen is to be in any one file."""
+    if subnet in SCANNERS:
+        return 1.0 if victim == BIG_VICTIM else 0.5
+    if any(victim in group and subnet in campaign for group, campaign in zip(GROUPS, CAMPAIGNS)):
+        return 0.75
+    return {"240": 0.0, "241": 0.3}.get(subnet[:3], 0.13)
+
+
 def _pairs(rng: random.Random) -> list[tuple[int, str]]:
     """One day's attacking pairs."""
     pairs = []

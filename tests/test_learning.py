@@ -38,24 +38,32 @@ def test_recency_weights_are_the_ridge_regression_over_all_cases(spark, odd_dir)
     np.testing.assert_allclose(weights.weight, brute_force.ridge(x, y, 1.0))
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_attack_model_predicts_later_days(spark, request, folder):
-    folder = request.getfixturevalue(folder)
-    scored = frame(models.next_day_attack_model(spark, folder))
-    cases = linear_lists(folder).merge(brute_force.truth(folder), how="left").assign(attacked=lambda c: c.blocked.notna())
+def area_under_curve(probability: pd.Series, attacked: pd.Series) -> float:
+    hit, spared = attacked.sum(), (~attacked).sum()
+    return (probability.rank()[attacked].sum() - hit * (hit + 1) / 2) / (hit * spared)
+
+
+def test_attack_model_predicts_later_days(spark, data_dir):
+    scored = frame(models.next_day_attack_model(spark, data_dir))
+    cases = linear_lists(data_dir).merge(brute_force.truth(data_dir), how="left")
+    cases["attacked"] = cases.blocked.notna()
     later = cases[cases.target_day >= 14]
     assert len(scored) == len(later) == len(scored.merge(later, on=[*ENTRY, "attacked"]))
     assert scored.probability.between(0, 1).all()
-    attacked, spared = scored.attacked.sum(), (~scored.attacked).sum()
-    area_under_curve = (scored.probability.rank()[scored.attacked].sum() - attacked * (attacked + 1) / 2) / (attacked * spared)
-    assert area_under_curve >= 0.8
+    assert area_under_curve(scored.probability, scored.attacked) >= 0.8
     base_rate = cases[cases.target_day < 14].attacked.mean()
     assert ((scored.probability - scored.attacked) ** 2).mean() < 0.8 * ((base_rate - scored.attacked) ** 2).mean()
 
 
+def test_attack_model_ranks_nearly_as_well_as_the_true_chances(spark, odd_dir, tiny_shards):
+    scored = frame(models.next_day_attack_model(spark, odd_dir))
+    chances = pd.Series(map(made_up.daily_chance, scored.victim_id, scored.subnet))
+    assert area_under_curve(scored.probability, scored.attacked) >= area_under_curve(chances, scored.attacked) - 0.05
+
+
 def test_attack_features_ignore_the_target_day(spark, odd_dir):
     first, second = (learning.attack_cases(records, TWO_TARGET_DAYS) for records in with_and_without_last_file(spark, odd_dir))
-    assert_same_table(first.drop("attacked"), second.drop("attacked"))
+    assert_same_table(*(cases.select(*ENTRY, F.posexplode("features")) for cases in (first, second)))
 
 
 def test_ensemble_blocks_more_than_recency_alone(spark, data_dir):
