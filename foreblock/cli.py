@@ -67,7 +67,7 @@ _OPTIONS = {
     "mllib": dict(action="store_true", help="fit with MLlib"),
     "strict": dict(action="store_true", help="fail on an invalid line instead of quarantining it"),
     "job": dict(choices=_FEED_JOBS, required=True, help="what to keep up to date"),
-    "interval": dict(help='keep running with a batch every interval, such as "1 minute"; otherwise stop when caught up'),
+    "interval": dict(help='time between batches, such as "1 minute"; without it, stop when caught up'),
     "files-per-batch": dict(type=int, help="most files to take in one batch"),
     "name": dict(choices=reports(), required=True, metavar="NAME", help="one of: %(choices)s"),
 }

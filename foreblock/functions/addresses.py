@@ -40,10 +40,21 @@ def subnet_key(subnet: Column) -> Column:
 
 def padded_subnet(number: Column) -> Column:
     """Spell a :func:`subnet_number` with three digits per octet."""
-    octets = [F.shiftright(number, bits).bitwiseAND(255).cast("string") for bits in (16, 8, 0)]
-    return F.when(number.isNotNull(), F.concat_ws(".", *(F.lpad(octet, 3, "0") for octet in octets)))
+    return F.when(number.isNotNull(), F.concat_ws(".", *(F.lpad(octet, 3, "0") for octet in _octets(number))))
+
+
+def cidr(number: Column, prefix_bits: Column) -> Column:
+    """The network that starts at a :func:`subnet_number`, as in ``10.7.40.0/22``.
+
+    It has no padding, because some firewalls read a leading zero as octal.
+    """
+    return F.concat(F.concat_ws(".", *_octets(number)), F.lit(".0/"), prefix_bits.cast("string"))
+
+
+def _octets(number: Column) -> list[Column]:
+    return [F.shiftright(number, bits).bitwiseAND(255).cast("string") for bits in (16, 8, 0)]
 
 
 def _octets_in_base(subnet: Column, base: int) -> Column:
-    a, b, c = (F.split_part(subnet, F.lit("."), F.lit(position)).cast("int") for position in (1, 2, 3))
+    a, b, c = (F.substring_index(F.substring_index(subnet, ".", count), ".", -1).cast("int") for count in (1, 2, 3))
     return F.when(subnet.rlike(_IPV4_SUBNET), (a * base + b) * base + c)

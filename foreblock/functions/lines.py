@@ -6,78 +6,59 @@ A log line has 12 quoted tokens, of which the 1st is the date, the 3rd the victi
 
 It isn't CSV. Every comma separates, quoted or not; trailing empty tokens are ignored; and a token's value is the
 token without its first and last character, whatever they are.
-
-Fields are cut straight out of the line. Splitting it into an array would be redone for every test that Spark
-pushes into a filter, and nine of the twelve tokens are never needed.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where the fields stand in a log line, counting from 1.
+LOG_FIELDS = {"log_date": 1, "victim_id": 3, "attacker_ip": 5}
+LOG_TOKENS = 12
 WRONG_TOKEN_COUNT = "token_count"
 
-_TWELVE_TOKENS = r"\A(?:[^,]*+,){11}[^,]++,*+\z"
-_TWELVE_QUOTABLE_TOKENS = r"\A(?:[^,]{2,}+,){11}[^,]{2,}+,*+\z"
+# Written out token by token, which Java matches about twice as fast as a repeated group.
+_ALL_TOKENS = r"\A" + "[^,]*," * (LOG_TOKENS - 1) + r"[^,]+,*\z"
+_ALL_TOKENS_QUOTABLE = r"\A" + "[^,]{2,}," * (LOG_TOKENS - 1) + r"[^,]{2,},*\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_RATING_LINE = r"\A[+-]?[0-9]++,[^,]*+,[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
-
-
-def log_date(line: Column) -> Column:
-    """The line's date, or null unless it is a real date written exactly ``yyyy-MM-dd``."""
-    text = _value(line, 1)
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
-
-
-def log_victim(line: Column) -> Column:
-    """The reporting network, or null unless it is a 64-bit integer without blanks."""
-    text = _value(line, 3)
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_RATING_LINE = r"\A[+-]?[0-9]+,[^,]*,[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
-def log_attacker(line: Column) -> Column:
-    """The source address, verbatim."""
-    return _value(line, 5)
+def token(line: Column, position: int) -> Column:
+    """One comma-separated token, cut out without splitting the rest of the line."""
+    return F.substring_index(F.substring_index(line, ",", position), ",", -1)
 
 
-def rejection_reason(line: Column) -> Column:
-    """The first test that a log line fails, or null if the line is valid."""
-    wrong_shape = F.when(line.rlike(_TWELVE_TOKENS), "short_token").otherwise(WRONG_TOKEN_COUNT)
-    return (
-        F.when(line.isNull() | ~line.rlike(_TWELVE_QUOTABLE_TOKENS), wrong_shape)
-        .when(log_date(line).isNull(), "bad_date")
-        .when(log_victim(line).isNull(), "bad_victim")
-        .when(~log_attacker(line).contains("."), "bad_address")
-    )
+def unquoted(text: Column) -> Column:
+    return text.substr(F.lit(2), F.length(text) - 2)
 
 
-def rating_victim(line: Column) -> Column:
-    return F.substring_index(line, ",", 1).try_cast("bigint")
+def strict_date(text: Column) -> Column:
+    """Null unless the text is a real date written exactly ``yyyy-MM-dd``."""
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
-def rating_subnet(line: Column) -> Column:
-    return _token(line, 2)
+def strict_integer(text: Column) -> Column:
+    """Null unless the text is an optional sign and digits, without blanks, that fit in 64 bits."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def rating_score(line: Column) -> Column:
-    return F.substring_index(line, ",", -1).try_cast("double")
+def rejection_reason(line: Column, log_date: Column, victim: Column, attacker: Column) -> Column:
+    """The first test that a log line with these parsed fields fails, or null if it is valid."""
+    wrong_shape = F.when(line.rlike(_ALL_TOKENS), "short_token").otherwise(WRONG_TOKEN_COUNT)
+    return (
+        F.when(line.isNull() | ~line.rlike(_ALL_TOKENS_QUOTABLE), wrong_shape)
+        .when(log_date.isNull(), "bad_date")
+        .when(victim.isNull(), "bad_victim")
+        .when(~attacker.contains("."), "bad_address")
+    )
 
 
-def is_rating_line(line: Column) -> Column:
-    """Whether the line is a 64-bit integer, any text and a finite decimal number, separated by two commas."""
-    valid = line.rlike(_RATING_LINE) & rating_victim(line).isNotNull() & (F.abs(rating_score(line)) < float("inf"))
-    return F.coalesce(valid, F.lit(False))
+def is_rating(line: Column, victim: Column, score: Column) -> Column:
+    """Whether a line with these parsed fields is a 64-bit integer, any text and a finite decimal number."""
+    return F.coalesce(line.rlike(_RATING_LINE) & victim.isNotNull() & (F.abs(score) < float("inf")), F.lit(False))
 
 
 def rating_line(victim: Column, subnet: Column, score: Column) -> Column:
     """Format a rating line. Doubles are written with enough digits to be read back exactly."""
     return F.concat_ws(",", victim.cast("string"), subnet, F.coalesce(score.cast("string"), F.lit("")))
-
-
-def _token(line: Column, position: int) -> Column:
-    return F.substring_index(F.substring_index(line, ",", position), ",", -1)
-
-
-def _value(line: Column, position: int) -> Column:
-    token = _token(line, position)
-    return token.substr(F.lit(2), F.length(token) - 2)

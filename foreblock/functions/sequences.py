@@ -1,4 +1,4 @@
-"""Generators that turn loop variables, such as days and parameters, into rows."""
+"""Generator expressions, mostly for turning loop variables such as days and parameters into rows."""
 
 from collections.abc import Iterable
 
@@ -21,3 +21,12 @@ def each_end() -> Column:
     """Two rows of ``side`` and ``entity`` for a victim-subnet pair, one for each of its ends."""
     ends = F.create_map(F.lit("victim"), F.col("victim_id").cast("string"), F.lit("subnet"), F.col("subnet"))
     return F.explode(ends).alias("side", "entity")
+
+
+def only_if(condition: Column, *columns: str) -> Column:
+    """One row of ``columns`` where the condition holds, and none elsewhere.
+
+    For filtering on columns that are costly to compute. Spark would push a ``where`` below their projection and
+    compute them again for every mention in the condition; a generator stays where it is.
+    """
+    return F.inline(F.when(condition, F.array(F.struct(*columns))))

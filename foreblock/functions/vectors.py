@@ -23,7 +23,8 @@ def squared_distance(left: Column, right: Column) -> Column:
 def direction_cell(vector: Column, resolution: int) -> Column:
     """The vector's direction as integers: scaled until its largest component is ``resolution`` in size."""
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    return F.transform(vector, lambda x: F.coalesce(F.rint(F.try_divide(x, largest) * resolution), F.lit(0)).cast("int"))
+    scale = F.coalesce(F.try_divide(F.lit(resolution), largest), F.lit(0))
+    return F.transform(vector, lambda x: F.rint(x * scale).cast("int"))
 
 
 def components(vector: Column, rank: int) -> list[Column]:

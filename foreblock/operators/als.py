@@ -24,7 +24,7 @@ from foreblock.functions.vectors import squared_length
 from foreblock.kernels.als import ShardKernel
 from foreblock.operators.factors import FactorModel, constant_vector, seeded_vector
 from foreblock.operators.keys import OTHER_SIDE, PER_DAY, SUBNET, VICTIM
-from foreblock.operators.records import union_all
+from foreblock.operators.records import union_labelled
 from foreblock.operators.regression import gram_columns, moments
 from foreblock.operators.skew import heavy_keys, tasks_for
 from foreblock.operators.tiles import apply_to_matches, schema_of
@@ -104,11 +104,9 @@ def ridge_loss_curve(ratings: DataFrame, params: AlsParams, start: DataFrame | N
     if params.objective is not Objective.RIDGE:
         raise ValueError("the loss curve is defined for the ridge objective")
     models, by = dict(iterate(ratings, params, start, keep_all=True)), [*PER_DAY, "iteration"]
-
-    def over_time(side: Callable[[FactorModel], DataFrame]) -> DataFrame:
-        return materialize(union_all(side(each).withColumn("iteration", F.lit(number)) for number, each in models.items()))
-
-    history = FactorModel(over_time(lambda model: model.victims), over_time(lambda model: model.subnets), params.rank, by)
+    victims = union_labelled("iteration", {iteration: model.victims for iteration, model in models.items()})
+    subnets = union_labelled("iteration", {iteration: model.subnets for iteration, model in models.items()})
+    history = FactorModel(victims, subnets, params.rank, by).materialized()
     predictions = history.predict(ratings.withColumn("iteration", each_of(models)))
     errors = predictions.select(*by, ((F.col("score") - F.col("predicted")) ** 2).alias("squared_error"))
     vectors = history.victims.drop(VICTIM).unionByName(history.subnets.drop(SUBNET))

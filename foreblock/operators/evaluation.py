@@ -4,7 +4,7 @@ An attack is a distinct (victim, address, date) in the target day's file. It is
 day holds its subnet, so three hosts of one listed subnet are three hits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def with_hits(truth: DataFrame, lists: DataFrame) -> DataFrame:
     return listed.withColumn("hits", F.when(F.col("listed"), F.col("attacks")).otherwise(0)).drop("listed")
 
 
-def runs_of(spark: SparkSession, **values: Sequence) -> DataFrame:
+def runs_of(spark: SparkSession, **values: Iterable) -> DataFrame:
     """One row per combination of a few constants, or a single row without columns if none are given."""
     runs = spark.range(1, numPartitions=1).select()
     for name, choices in values.items():

@@ -127,7 +127,8 @@ class _Search:
         )
         # Slack for floating-point error, and for a score that reaches the floor only when cut to its decimals.
         slack = 0.0 if self._decimals is None else 10.0**-self._decimals
-        reach = F.size(F.filter("longest", lambda bound: bound * F.col("length") * (1 + 1e-9) + slack >= F.col("floor")))
+        own_length, needed = F.col("length") * (1 + 1e-9), F.col("floor") - slack
+        reach = F.size(F.filter("longest", lambda bound: bound * own_length >= needed))
         return (
             self._victims.withColumns({"block": F.lit(0), "length": length(F.col("features"))})
             .join(floors, self._victim_keys, "left")

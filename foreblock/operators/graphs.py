@@ -88,4 +88,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbors, to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("lower").alias("lowest"))
     moved = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    return salted_join(edges, lowest, ["node"], across=["lower"]).select(moved, "lowest").toDF("node", "lower").distinct()
+    relinked = salted_join(edges, lowest, ["node"], across=["lower"])
+    return relinked.select(moved.alias("node"), F.col("lowest").alias("lower")).distinct()

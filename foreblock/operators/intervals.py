@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foreblock.operators.ranking import within
+
 
 def with_run_start(rows: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: Column | int) -> DataFrame:
     """Label each interval with ``run_start``, the start of the unbroken run that it belongs to.
@@ -12,7 +14,7 @@ def with_run_start(rows: DataFrame, keys: Sequence[str], start: str, end: str, m
     An interval continues a run if it starts at most ``max_gap`` after everything before it has ended. Each key's
     intervals pass through one task, so callers must choose keys that bound their number.
     """
-    in_order = Window.partitionBy(*keys).orderBy(start)
+    in_order = within(keys).orderBy(start)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.coalesce(F.col(start) > reached + max_gap, F.lit(True))
     opening = rows.withColumn("run_start", F.when(opens_run, F.col(start)))

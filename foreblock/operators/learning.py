@@ -26,9 +26,11 @@ def recency_weights(records: DataFrame, schedule: Schedule, penalty: float = 1.0
         .withColumn("features", F.array(*map(seen_days_back, range(1, days + 1))))
     )
     sums = moments(patterns, [], days, target="recurred", weight="cases").fillna(0)
-    fitted = solve(sums.withColumn("cases", F.array(*(gram_column(i, i) for i in range(days)))), ["cases"], days, penalty)
+    diagonal = F.array(*(gram_column(i, i) for i in range(days)))
+    fitted = solve(sums.withColumn("cases", diagonal), ["cases"], days, penalty)
     weights = fitted.select("cases", F.posexplode("features").alias("position", "weight"))
-    return weights.select((F.col("position") + 1).alias("days_back"), "weight", F.get("cases", "position").alias("cases"))
+    days_back = F.col("position") + 1
+    return weights.select(days_back.alias("days_back"), "weight", F.get("cases", "position").alias("cases"))
 
 
 def attack_cases(records: DataFrame, schedule: Schedule) -> DataFrame:
@@ -53,7 +55,7 @@ def attack_cases(records: DataFrame, schedule: Schedule) -> DataFrame:
 
 def fit_attack_model(cases: DataFrame) -> LogisticRegressionModel:
     """A logistic regression on :func:`attack_cases`."""
-    examples = cases.select(F.col("attacked").cast("double").alias("label"), array_to_vector("features").alias("features"))
+    examples = cases.withColumns({"label": F.col("attacked").cast("double"), "features": array_to_vector("features")})
     return LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
 
 

@@ -6,7 +6,8 @@ Unless stated otherwise, ``entries`` has one row per experiment, target day, vic
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foreblock.functions.addresses import padded_subnet, subnet_number
+from foreblock.functions.addresses import cidr, padded_subnet, subnet_number
+from foreblock.functions.sequences import each_between, only_if
 from foreblock.operators.evaluation import fill_grid
 from foreblock.operators.intervals import merge_ranges
 from foreblock.operators.keys import ENTRY, LIST, PAIR
@@ -87,21 +88,46 @@ def overlap(entries: DataFrame) -> DataFrame:
 
 
 def address_ranges(delivered: DataFrame) -> DataFrame:
-    """Each list's IPv4 subnets as maximal runs of adjacent ones. Entries may repeat; other text is skipped.
+    """Each list's IPv4 subnets as maximal runs of adjacent ones. Entries may repeat; other text is skipped."""
+    first, last = F.col("first"), F.col("last")
+    return _runs_of_subnets(delivered).select(
+        "experiment",
+        *LIST,
+        padded_subnet(first).alias("first_subnet"),
+        padded_subnet(last).alias("last_subnet"),
+        (last - first + 1).cast("bigint").alias("subnets"),
+    )
+
+
+def cidr_blocks(delivered: DataFrame) -> DataFrame:
+    """The fewest CIDR blocks that cover exactly the :func:`address_ranges`, each with its number of ``subnets``.
+
+    Of the aligned blocks of one size within a range, only the two outermost can lack their other half there.
+    """
+    level, low, high = F.col("level"), F.col("low"), F.col("high")
+    size = F.pow(2, level).cast("bigint")
+    return (
+        _runs_of_subnets(delivered)
+        .withColumn("level", each_between(0, F.length(F.bin(F.col("last") - F.col("first") + 1)) - 1))
+        .withColumns({"low": F.ceil(F.col("first") / size), "high": F.floor((F.col("last") + 1) / size) - 1})
+        .where(low <= high)
+        .withColumn("block", F.explode(F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 0, high))))
+        .dropna(subset="block")
+        .select("experiment", *LIST, cidr(F.col("block") * size, 24 - level).alias("cidr"), size.alias("subnets"))
+    )
+
+
+def _runs_of_subnets(delivered: DataFrame) -> DataFrame:
+    """Each list's runs, from the ``first`` subnet number to the ``last``.
 
     Runs are found within each first octet, which has at most 65,536 subnets. Only runs that touch the octet's
     edges, at most 512 per list, then meet to be joined. So no list is sorted in one piece.
     """
     owner = ["experiment", *LIST]
     first, last = F.col("first"), F.col("last")
-    numbers = delivered.select(*owner, subnet_number(F.col("subnet")).alias("first")).dropna().distinct()
+    numbered = delivered.dropna(subset="victim_id").withColumn("first", subnet_number(F.col("subnet")))
+    numbers = numbered.select(*owner, only_if(first.isNotNull(), "first")).distinct()
     singles = numbers.withColumns({"last": first, "octet": F.floor(first / _SUBNETS_PER_FIRST_OCTET)})
     pieces = merge_ranges(singles, [*owner, "octet"], "first", "last")
     at_edge = (first % _SUBNETS_PER_FIRST_OCTET == 0) | ((last + 1) % _SUBNETS_PER_FIRST_OCTET == 0)
-    runs = merge_ranges(pieces.withColumn("inland", F.when(~at_edge, first)), [*owner, "inland"], "first", "last")
-    return runs.select(
-        *owner,
-        padded_subnet(first).alias("first_subnet"),
-        padded_subnet(last).alias("last_subnet"),
-        (last - first + 1).cast("bigint").alias("subnets"),
-    )
+    return merge_ranges(pieces.withColumn("inland", F.when(~at_edge, first)), [*owner, "inland"], "first", "last")

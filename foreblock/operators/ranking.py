@@ -1,13 +1,13 @@
 """Ordering rows within groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foreblock.operators.keys import LIST
-from foreblock.operators.skew import heavy_keys
-from foreblock.session import rows_per_shard, shuffle_partitions
+from foreblock.operators.skew import split_off_heavy
+from foreblock.session import parallelism, rows_per_shard, shuffle_partitions
 from foreblock.sources.workspace import materialize
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -18,31 +18,40 @@ def worst_first(*measures: str) -> list[Column]:
     return [*(F.desc_nulls_last(name) for name in measures), F.asc("subnet")]
 
 
+def within(keys: Sequence[Column | str]) -> WindowSpec:
+    """A window per key. Spark's sort is fast only while its first column differs, so a hash of the keys leads."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def blacklists(ratings: DataFrame, k: int | None, by: Sequence[str] = (), score: str = "score") -> DataFrame:
     """Rank each victim's subnets per day and keep the first ``k``, or all of them if ``k`` is None."""
     keys, order = [*by, *LIST], worst_first(score)
     return number_rows(ratings, keys, order) if k is None else top_k(ratings, keys, order, k)
 
 
+def swept_blacklists(pairs: DataFrame, rate: Callable[[DataFrame], DataFrame], k: int, by: Sequence[str]) -> DataFrame:
+    """``blacklists(rate(pairs), k, by)``, for a ``rate`` that turns each pair into one rating per run of a sweep.
+
+    The pairs of ordinary lists move to their list before they are repeated, so the shuffle doesn't grow with the
+    number of runs. Heavy lists stay spread out and are cut by :func:`top_k`.
+    """
+    light, heavy = split_off_heavy(materialize(pairs), LIST)
+    gathered = light.repartition(parallelism(pairs.sparkSession), *LIST)
+    lists = _first_k(rate(gathered), [*by, *LIST], worst_first("score"), k)
+    return lists if heavy is None else lists.unionByName(blacklists(rate(heavy), k, by))
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, across: str = "subnet") -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``. The order must have no ties.
 
     Each task keeps only its own first ``k`` per group before the shuffle, so a group arrives with at most ``k``
     rows per task. Where that is still too many, groups are first cut in shards, chosen by a hash of ``across``.
     """
-    if k < 1:
-        raise ValueError(f"the list length must be at least 1, got {k}")
     spark = rows.sparkSession
-    _allow_group_limit(spark, k)
-
-    def first_k(table: DataFrame, *groups: Column | str) -> DataFrame:
-        ranked = table.withColumn("rank", F.row_number().over(_within(groups).orderBy(*order)))
-        return ranked.where(F.col("rank") <= k)
-
     if k * shuffle_partitions(spark) > rows_per_shard(spark):
-        shards = max(2, rows_per_shard(spark) // k)
-        rows = first_k(rows, *keys, F.pmod(F.xxhash64(across), F.lit(shards))).drop("rank")
-    return first_k(rows, *keys)
+        shard = F.pmod(F.xxhash64(across), F.lit(max(2, rows_per_shard(spark) // k)))
+        rows = _first_k(rows, [*keys, shard], order, k).drop("rank")
+    return _first_k(rows, keys, order, k)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -60,18 +69,22 @@ def running_totals(
     """
     if not keys:
         return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, terms).drop("_all")
-    rows, keys = materialize(rows), list(keys)
-    heavy = heavy_keys(rows, keys)
-    if heavy is None:
-        return _window_totals(rows, keys, order, terms)
-    light = _window_totals(rows.join(heavy, keys, "left_anti"), keys, order, terms)
-    return _piecewise_totals(rows.join(heavy, keys, "left_semi"), keys, order, terms).unionByName(light)
+    light, heavy = split_off_heavy(materialize(rows), keys)
+    totals = _window_totals(light, keys, order, terms)
+    return totals if heavy is None else totals.unionByName(_piecewise_totals(heavy, keys, order, terms))
+
+
+def _first_k(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column], k: int) -> DataFrame:
+    if k < 1:
+        raise ValueError(f"the list length must be at least 1, got {k}")
+    _allow_group_limit(rows.sparkSession, k)
+    return rows.withColumn("rank", F.row_number().over(within(keys).orderBy(*order))).where(F.col("rank") <= k)
 
 
 def _window_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], terms: Mapping[str, Column]
 ) -> DataFrame:
-    so_far = _within(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = within(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
 
 
@@ -99,11 +112,6 @@ def _piecewise_totals(
     )
 
 
-def _within(keys: Sequence[Column | str]) -> WindowSpec:
-    """Spark's sort is fast only while its first column differs, so a hash of the keys goes before them."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
-
-
 def _allow_group_limit(spark: SparkSession, k: int) -> None:
     """Spark limits groups before the shuffle only up to a threshold, by default 1000, which is read lazily."""
     if int(spark.conf.get(_GROUP_LIMIT_THRESHOLD)) < k:

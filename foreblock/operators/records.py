@@ -8,52 +8,60 @@ from pyspark.sql import functions as F
 
 from foreblock.functions import lines as formats
 from foreblock.functions.addresses import subnet_of
+from foreblock.functions.sequences import only_if
 from foreblock.operators.keys import ATTACK, ENTRY, PAIR, SIGHTING
 
 
+def check_log_lines(lines: DataFrame) -> DataFrame:
+    """Add the parsed fields to rows of ``(day_idx, line)``, and the ``reason`` for rejecting the line, if any."""
+    line, fields = F.col("line"), formats.LOG_FIELDS
+    log_date, victim, attacker = map(F.col, fields)
+    return (
+        lines.withColumns({name: formats.token(line, position) for name, position in fields.items()})
+        .withColumns({name: formats.unquoted(F.col(name)) for name in fields})
+        .withColumns({"log_date": formats.strict_date(log_date), "victim_id": formats.strict_integer(victim)})
+        .withColumn("reason", formats.rejection_reason(line, log_date, victim, attacker))
+    )
+
+
 def parse_log_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """One record per valid line of ``(day_idx, line)``.
 
     Lines without 12 tokens are always skipped. Other invalid lines point to a broken sender, and fail the job
     if ``strict`` is set.
     """
-    line = F.col("line")
-    reason = formats.rejection_reason(line)
+    reason = F.col("reason")
     keep = reason.isNull()
     if strict:
-        failure = _fail("invalid log line (%s) on day %d: %s", reason, "day_idx", line)
+        failure = _fail("invalid log line (%s) on day %d: %s", "reason", "day_idx", "line")
         keep = F.when(keep, True).when(reason == formats.WRONG_TOKEN_COUNT, False).otherwise(failure)
-    fields = lines.where(keep).select(
-        "day_idx",
-        formats.log_date(line).alias("log_date"),
-        formats.log_victim(line).alias("victim_id"),
-        formats.log_attacker(line).alias("attacker_ip"),
-    )
-    return with_subnet(fields)
+    return with_subnet(check_log_lines(lines).select("day_idx", only_if(keep, *formats.LOG_FIELDS)))
 
 
 def rejected_log_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`parse_log_lines` skips, unchanged, each with its ``reason``."""
-    return lines.withColumn("reason", formats.rejection_reason(F.col("line"))).where(F.col("reason").isNotNull())
+    return check_log_lines(lines).select(*lines.columns, only_if(F.col("reason").isNotNull(), "reason"))
+
+
+def check_rating_lines(lines: DataFrame) -> DataFrame:
+    """Add the parsed fields to rows of ``(target_day, line)``, and whether the line is ``valid``."""
+    victim, subnet, score = (formats.token(F.col("line"), position) for position in (1, 2, 3))
+    fields = {"victim_id": victim.try_cast("bigint"), "subnet": subnet, "score": score.try_cast("double")}
+    valid = formats.is_rating(F.col("line"), F.col("victim_id"), F.col("score"))
+    return lines.withColumns(fields).withColumn("valid", valid)
 
 
 def parse_rating_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """One rating per valid line of ``(target_day, line)``. If ``strict`` is set, an invalid line fails the job."""
-    line = F.col("line")
-    keep = formats.is_rating_line(line)
+    keep = F.col("valid")
     if strict:
-        keep = F.when(keep, True).otherwise(_fail("invalid rating line on day %d: %s", "target_day", line))
-    return lines.where(keep).select(
-        "target_day",
-        formats.rating_victim(line).alias("victim_id"),
-        formats.rating_subnet(line).alias("subnet"),
-        formats.rating_score(line).alias("score"),
-    )
+        keep = F.when(keep, True).otherwise(_fail("invalid rating line on day %d: %s", "target_day", "line"))
+    return check_rating_lines(lines).select("target_day", only_if(keep, *PAIR, "score"))
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`parse_rating_lines` skips."""
-    return lines.where(~formats.is_rating_line(F.col("line")))
+    return check_rating_lines(lines).where(~F.col("valid")).select(*lines.columns)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -81,9 +89,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def union_labelled(column: str, tables: Mapping[object, DataFrame]) -> DataFrame:
+    """:func:`union_all` with one more column, which holds each row's key in ``tables``."""
+    return union_all(table.withColumn(column, F.lit(label)) for label, table in tables.items())
+
+
 def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Each attack of any feed once, with a column ``<feed>_records`` that counts its rows in that feed."""
-    tagged = union_all(records.select(*ATTACK, F.lit(name).alias("feed")) for name, records in feeds.items())
+    tagged = union_labelled("feed", {name: records.select(*ATTACK) for name, records in feeds.items()})
     counts = (F.count_if(F.col("feed") == name).alias(f"{name}_records") for name in feeds)
     return tagged.groupBy("day_idx", "log_date", "victim_id", "attacker_ip").agg(*counts)
 
@@ -114,5 +127,5 @@ def clean_entries(delivered: DataFrame) -> DataFrame:
 
 
 def _fail(message: str, *values: Column | str) -> Column:
-    """Used inside a filter, where column pruning can't remove it."""
+    """Used in the condition for keeping a row, where column pruning can't remove it."""
     return F.raise_error(F.format_string(message, *values))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foreblock.functions.recency import ewma, linear_weight
 from foreblock.functions.sequences import each_of
 from foreblock.operators.keys import ENTRY
+from foreblock.operators.ranking import swept_blacklists
 from foreblock.operators.windows import training_windows, window_dates, window_presence
 from foreblock.schedule import Schedule
 
@@ -35,8 +36,13 @@ def ewma_scores(aged_pairs: DataFrame, alphas: Sequence[float]) -> DataFrame:
     return runs.withColumn("score", ewma(F.col("ages"), F.col("alpha"))).drop("ages")
 
 
+def ewma_blacklists(aged_pairs: DataFrame, alphas: Sequence[float], k: int) -> DataFrame:
+    """Each victim's first ``k`` subnets by :func:`ewma_scores`, for every ``alpha``."""
+    return swept_blacklists(aged_pairs, lambda pairs: ewma_scores(pairs, alphas), k, by=["alpha"])
+
+
 def linear_scores_by_window(sightings: DataFrame, schedule: Schedule) -> DataFrame:
-    """Linear ratings for every ``window_days`` from 1 to the schedule's window, all on the same target days.
+    """Each pair's linear ``scores`` for windows of 1 day up to the schedule's, null for those that lack the pair.
 
     Only the longest window is built. A date is in every window that reaches the latest file to show it.
     """
@@ -48,14 +54,22 @@ def linear_scores_by_window(sightings: DataFrame, schedule: Schedule) -> DataFra
         .agg(*(F.max(F.when(days_back <= days, F.col("log_date"))).alias(f"anchor_{days}") for days in lengths))
     )
 
-    def rating(days: int) -> Column:
-        weight = linear_weight(F.datediff(f"anchor_{days}", "log_date"), days)
-        return F.struct(F.lit(days).alias("window_days"), F.sum(F.when(days_back <= days, weight)).alias("score"))
+    def score(days: int) -> Column:
+        return F.sum(F.when(days_back <= days, linear_weight(F.datediff(f"anchor_{days}", "log_date"), days)))
 
     # One row of anchors per target day of the schedule.
     pairs = window_dates(sightings, schedule).join(F.broadcast(anchors), "target_day").groupBy(*ENTRY)
-    ratings = pairs.agg(F.array(*map(rating, lengths)).alias("ratings")).select(*ENTRY, F.inline("ratings"))
-    return ratings.where(F.col("score").isNotNull())
+    return pairs.agg(F.array(*map(score, lengths)).alias("scores"))
+
+
+def blacklists_by_window(scored_pairs: DataFrame, k: int) -> DataFrame:
+    """Each victim's first ``k`` subnets for every ``window_days`` of :func:`linear_scores_by_window`."""
+
+    def rate(pairs: DataFrame) -> DataFrame:
+        ratings = pairs.select("*", F.posexplode("scores").alias("position", "score")).dropna(subset="score")
+        return ratings.withColumn("window_days", F.col("position") + 1).drop("scores", "position")
+
+    return swept_blacklists(scored_pairs, rate, k, by=["window_days"])
 
 
 def late_record_changes(sightings: DataFrame, schedule: Schedule) -> DataFrame:

@@ -51,6 +51,14 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(rows.sparkSession.createDataFrame(heaviest, heavy.schema)) if heaviest.num_rows else None
 
 
+def split_off_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Divide materialized rows into those of ordinary keys and those of :func:`heavy_keys`, if there are any."""
+    heavy = heavy_keys(rows, keys)
+    if heavy is None:
+        return rows, None
+    return tuple(rows.join(heavy, list(keys), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+
+
 class Salting:
     """Joins on ``keys`` that split the keys which are heavy in ``rows``.
 

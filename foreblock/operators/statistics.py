@@ -8,9 +8,11 @@ from foreblock.functions.addresses import padded_subnet, subnet_key, subnet_numb
 from foreblock.functions.sequences import each_between, each_end
 from foreblock.operators.evaluation import fill_grid, on_every_target_day, runs_of
 from foreblock.operators.keys import ENTRY, PAIR
-from foreblock.operators.records import is_usable
+from foreblock.operators.records import check_log_lines, count_copies, is_usable
+from foreblock.operators.skew import salted_join
 from foreblock.operators.windows import attack_histories, seen_days_back
 from foreblock.schedule import Schedule
+from foreblock.sources.workspace import materialize
 
 
 def daily_attack_pairs(records: DataFrame) -> DataFrame:
@@ -62,13 +64,8 @@ def file_audit(lines: DataFrame, schedule: Schedule) -> DataFrame:
 
     Repeats are found by SHA-256 digest, so that the text of the lines is never shuffled.
     """
-    line, reason = F.col("line"), F.col("reason")
-    distinct_lines = lines.groupBy(
-        "day_idx",
-        F.unhex(F.sha2(line, 256)).alias("digest"),
-        formats.rejection_reason(line).alias("reason"),
-        formats.log_date(line).alias("log_date"),
-    ).agg(F.count("*").alias("copies"))
+    reason, digest = F.col("reason"), F.unhex(F.sha2("line", 256)).alias("digest")
+    distinct_lines = count_copies(check_log_lines(lines).select("day_idx", digest, "reason", "log_date"))
 
     def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")))
@@ -113,9 +110,11 @@ def matrix_stats(entries: DataFrame, runs: DataFrame, schedule: Schedule) -> Dat
     An entry must occur once. A day without entries has zeros and no density.
     """
     grid = on_every_target_day(runs, schedule)
+    # In ranked lists every victim has one first entry, which spares a second distinct count.
+    victims = F.count_if(F.col("rank") == 1) if "rank" in entries.columns else F.count_distinct("victim_id")
     counts = entries.groupBy(*grid.columns).agg(
         F.count_distinct("subnet").alias("num_attackers"),
-        F.count_distinct("victim_id").alias("num_victims"),
+        victims.alias("num_victims"),
         F.count("*").alias("num_ratings"),
     )
     sized = fill_grid(grid, counts).withColumn("matrix_size", F.col("num_attackers") * F.col("num_victims"))
@@ -187,3 +186,25 @@ def subnet_turnover(records: DataFrame, schedule: Schedule) -> DataFrame:
         F.coalesce(F.try_element_at("by_day", "day_idx"), F.lit(0)).alias("active"),
     )
     return cohorts.withColumn("active_share", F.col("active") / F.col("cohort_size"))
+
+
+def early_warnings(records: DataFrame) -> DataFrame:
+    """What each victim's logs are worth to the others.
+
+    ``discovered`` counts the subnets that no victim reported in an earlier file. ``warnings`` counts the victims
+    that those subnets reached only in later files, and ``mean_lead_days`` is how many files later that was.
+    """
+    met = materialize(records.groupBy(*PAIR).agg(F.min("day_idx").alias("day")))
+    arrivals = met.groupBy("subnet", "day").count().groupBy("subnet")
+    subnets = arrivals.agg(
+        F.min("day").alias("day"),
+        (F.sum("count") - F.min_by("count", "day")).alias("followers"),
+        (F.sum(F.col("count") * F.col("day")) - F.sum("count") * F.min("day")).alias("lead_days"),
+    )
+    victims = salted_join(met, subnets, ["subnet", "day"], across=["victim_id"], how="left").groupBy("victim_id")
+    return victims.agg(
+        F.count("*").alias("subnets"),
+        F.count("followers").alias("discovered"),
+        F.coalesce(F.sum("followers"), F.lit(0)).alias("warnings"),
+        F.try_divide(F.sum("lead_days"), F.sum("followers")).alias("mean_lead_days"),
+    )

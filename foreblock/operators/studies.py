@@ -21,8 +21,14 @@ from foreblock.operators.evaluation import (
 from foreblock.operators.keys import ATTACK, ENTRY, LIST
 from foreblock.operators.offenders import global_worst_offenders, local_worst_offenders
 from foreblock.operators.ranking import blacklists
-from foreblock.operators.records import clean_entries, counted_sightings, distinct_attacks, with_subnet
-from foreblock.operators.scoring import ewma_scores, linear_scores, linear_scores_by_window, pair_ages
+from foreblock.operators.records import clean_entries, counted_sightings, distinct_attacks, union_labelled, with_subnet
+from foreblock.operators.scoring import (
+    blacklists_by_window,
+    ewma_blacklists,
+    linear_scores,
+    linear_scores_by_window,
+    pair_ages,
+)
 from foreblock.operators.skew import salted_join
 from foreblock.operators.windows import window_members
 from foreblock.schedule import DEFAULT_SCHEDULE, Schedule
@@ -64,9 +70,9 @@ class WalkForward:
 
     def hits_by_window_length(self, k: int) -> DataFrame:
         """Hit counts of the linear lists for each ``window_days`` from 1 to the schedule's window."""
-        ratings = with_attacks(linear_scores_by_window(self.sightings, self.schedule), self.truth)
+        pairs = with_attacks(linear_scores_by_window(self.sightings, self.schedule), self.truth)
         runs = runs_of(self.spark, window_days=range(1, self.schedule.window + 1))
-        return hit_counts(blacklists(ratings, k, by=["window_days"]), runs, self.schedule)
+        return hit_counts(blacklists_by_window(pairs, k), runs, self.schedule)
 
     def hits_by_delay(self, k: int, max_delay: int) -> DataFrame:
         """How many attacks each day's linear lists still block when they are used ``delay`` days later."""
@@ -79,6 +85,19 @@ class WalkForward:
         delays = each_between(0, F.least(F.lit(max_delay), self.schedule.last_day - day))
         return fill_grid(on_every_target_day(runs_of(self.spark), self.schedule).withColumn("delay", delays), counts)
 
+    def hits_by_date_policy(self, k: int) -> DataFrame:
+        """Hit counts of linear lists from all dates (``policy`` trusting) and from plausible ones only (guarded).
+
+        One future date ages everybody's history, and one very old date sinks its pair. The guard drops dates after
+        their file's, and those too old for any window. The attacks to be blocked are the same for both.
+        """
+        delay = F.datediff(self.schedule.file_date(F.col("day_idx")), "log_date")
+        plausible = self.sightings.where(delay.between(0, self.schedule.window - 1))
+        policies = {"trusting": self.sightings, "guarded": plausible}
+        ratings = {policy: linear_scores(seen, self.schedule) for policy, seen in policies.items()}
+        entries = with_attacks(blacklists(union_labelled("policy", ratings), k, by=["policy"]), self.truth)
+        return hit_counts(entries, runs_of(self.spark, policy=policies), self.schedule)
+
     def victim_hit_rates(self, k: int) -> DataFrame:
         """How well its linear lists protect each attacked victim over all target days."""
         outcomes = with_hits(self.truth, self.linear_lists(k))
@@ -143,13 +162,15 @@ class WalkForward:
 
     def _tested_ewma_lists(self, alphas: Sequence[float], k: int) -> DataFrame:
         pairs = with_attacks(pair_ages(self.sightings, self.schedule), self.truth)
-        return blacklists(ewma_scores(pairs, alphas), k, by=["alpha"])
+        return ewma_blacklists(pairs, alphas, k)
 
 
 def prefix_length_backtest(records: DataFrame, schedule: Schedule, prefix_bits: Sequence[int], k: int) -> DataFrame:
     """Hit counts of linear lists whose entries block each of several sizes of network."""
     address = F.col("attacker_ip")
-    blocks = (F.struct(F.lit(bits).alias("prefix_bits"), block_of(address, bits).alias("subnet")) for bits in prefix_bits)
+    blocks = (
+        F.struct(F.lit(bits).alias("prefix_bits"), block_of(address, bits).alias("subnet")) for bits in prefix_bits
+    )
     attacks = distinct_attacks(records).select(*ATTACK, F.inline(F.array(*blocks)))
     by = ["prefix_bits"]
     seen = materialize(counted_sightings(attacks, by))
@@ -169,7 +190,7 @@ def baseline_backtest(records: DataFrame, schedule: Schedule, k: int) -> DataFra
     # The common list has at most k rows per target day.
     common_list = F.broadcast(global_worst_offenders(seen, schedule, k, ["victims"]))
     common = truth.join(common_list, ["target_day", "subnet"], "left_semi")
-    blocked = local.withColumn("model", F.lit("local")).unionByName(common.withColumn("model", F.lit("global")))
+    blocked = union_labelled("model", {"local": local, "global": common})
     counts = hit_counts(blocked, runs_of(records.sparkSession, model=["local", "global"]), schedule)
     return with_attack_volumes(counts, truth).select("model", "target_day", "true_attacks", "hit_count")
 

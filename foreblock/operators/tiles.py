@@ -9,12 +9,20 @@ from pyspark.sql.types import StructType
 
 
 def apply_to_matches(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Call ``kernel`` with the rows of each key that both tables have. The caller bounds the size of the groups."""
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
     groups = left.groupBy(*keys).cogroup(right.groupBy(*keys))
-    return groups.applyInArrow(lambda ours, theirs: kernel(ours, theirs) if len(ours) and len(theirs) else nothing, schema)
+
+    def on_match(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return kernel(left_rows, right_rows) if len(left_rows) and len(right_rows) else nothing
+
+    return groups.applyInArrow(on_match, schema)
 
 
 def schema_of(table: DataFrame, columns: Sequence[str], *more: str) -> str:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreblock.functions.sequences import each_between
 from foreblock.operators.keys import ENTRY, PAIR
+from foreblock.operators.ranking import within
 from foreblock.schedule import Schedule
 from foreblock.session import parallelism
 
@@ -16,7 +17,9 @@ def training_windows(rows: DataFrame, schedule: Schedule) -> DataFrame:
     return _repeated(_in_some_window(rows, schedule), schedule, F.col("day_idx") + schedule.window)
 
 
-def distinct_in_windows(rows: DataFrame, columns: Sequence[str], schedule: Schedule, together: Sequence[str]) -> DataFrame:
+def distinct_in_windows(
+    rows: DataFrame, columns: Sequence[str], schedule: Schedule, together: Sequence[str]
+) -> DataFrame:
     """Like :func:`training_windows`, but a window gets each value of ``columns`` once, from its latest file to show it.
 
     ``rows`` must be distinct by ``day_idx`` and ``columns``. Each serves the target days up to the value's next
@@ -24,7 +27,7 @@ def distinct_in_windows(rows: DataFrame, columns: Sequence[str], schedule: Sched
     are left partitioned by ``together``, a subset of ``columns``.
     """
     spread = _in_some_window(rows, schedule).repartition(parallelism(rows.sparkSession), *together)
-    next_file = F.lead("day_idx").over(Window.partitionBy(*columns).orderBy("day_idx"))
+    next_file = F.lead("day_idx").over(within(columns).orderBy("day_idx"))
     last_target = F.least(F.col("day_idx") + schedule.window, F.col("next_file"))
     return _repeated(spread.withColumn("next_file", next_file), schedule, last_target).drop("next_file")
 
@@ -81,7 +84,7 @@ def attack_histories(records: DataFrame, schedule: Schedule) -> DataFrame:
         raise ValueError(f"a history holds at most 62 days, got a window of {schedule.window}")
     day = F.col("day_idx")
     days = records.where(day.between(schedule.first_day, schedule.last_day)).select("day_idx", *PAIR).distinct()
-    in_order = Window.partitionBy(*PAIR).orderBy("day_idx")
+    in_order = within(PAIR).orderBy("day_idx")
     # Each file's history as of that file, which serves all target days up to the pair's next file.
     gaps = (day - F.lag("day_idx", earlier).over(in_order) for earlier in range(1, schedule.window))
     as_of_file = sum((F.when(gap < schedule.window, _bit(gap)).otherwise(0) for gap in gaps), F.lit(1).cast("bigint"))

@@ -59,7 +59,8 @@ class ListingHistory:
         spells = self._table.read()
         newest = spells.groupBy("experiment").agg(F.max("last_day").alias("newest_day"))
         is_current = F.col("last_day") == F.col("newest_day")
-        return spells.join(broadcast_if_small(newest), "experiment").select(*spells.columns, is_current.alias("is_current"))
+        dated = spells.join(broadcast_if_small(newest), "experiment")
+        return dated.select(*spells.columns, is_current.alias("is_current"))
 
     @classmethod
     def _merge(cls, rows: DataFrame) -> DataFrame:

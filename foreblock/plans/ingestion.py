@@ -17,14 +17,20 @@ def read_log_records(spark: SparkSession, log_dir: str, days: Iterable[int], str
     return records.parse_log_lines(read_day_files(spark, log_dir, days), strict)
 
 
-def read_rating_files(spark: SparkSession, ratings_dir: str, days: Iterable[int], prefix: str = "ratings_") -> DataFrame:
+def read_rating_files(
+    spark: SparkSession, ratings_dir: str, days: Iterable[int], prefix: str = "ratings_"
+) -> DataFrame:
     """The valid ratings of the given target days' files, with the highest score of each pair."""
     lines = read_day_files(spark, ratings_dir, days, "target_day", prefix)
     return records.best_ratings(records.parse_rating_lines(lines))
 
 
 def ingest_logs(
-    spark: SparkSession, log_dir: str, output_dir: str, days: Sequence[int] = DEFAULT_SCHEDULE.days, strict: bool = False
+    spark: SparkSession,
+    log_dir: str,
+    output_dir: str,
+    days: Sequence[int] = DEFAULT_SCHEDULE.days,
+    strict: bool = False,
 ) -> DataFrame:
     """Load daily log files into the table ``records`` and their invalid lines into ``quarantine``.
 
@@ -66,9 +72,9 @@ def load_ratings(
     return read_parquet(spark, f"{output_dir}/ratings", matrix.schema)
 
 
-def merge_log_feeds(feeds: Mapping[str, DataFrame], path: str) -> DataFrame:
-    """Write the table of attacks in any of the named feeds. It is derived from them, so a rerun changes nothing."""
-    merged = records.merge_feeds(feeds)
+def merge_log_feeds(feeds: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+    """Write the table ``attacks`` from the named feeds of records. It is derived anew, so a rerun changes nothing."""
+    merged, path = records.merge_feeds(feeds), f"{output_dir}/attacks"
     replacing(merged.hint("rebalance", "day_idx"), "day_idx").parquet(path)
     return read_parquet(merged.sparkSession, path, merged.schema)
 

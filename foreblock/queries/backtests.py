@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreblock.operators import studies
+from foreblock.operators.als import AlsParams, Objective
+from foreblock.operators.collaborative import compare_models
 from foreblock.operators.evaluation import ground_truth, matching_attacks
 from foreblock.operators.studies import WalkForward
 from foreblock.plans import backtests
@@ -101,3 +103,14 @@ def tuned_alpha_per_victim(spark: SparkSession, data_dir: str) -> DataFrame:
     alphas = (0.1, 0.2, 0.3, 0.4, DEFAULT_ALPHA)
     study = WalkForward(inputs.records(spark, data_dir))
     return study.tune_alpha_per_victim(alphas, DEFAULT_ALPHA, SHORT_LIST_LENGTH, FIRST_TEST_DAY)
+
+
+def clock_guard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What wrong clocks cost: daily hits of linear top-10 lists with and without the implausible dates."""
+    return WalkForward(inputs.records(spark, data_dir)).hits_by_date_policy(SHORT_LIST_LENGTH)
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether factor models earn their cost: their daily hits beside the recency models', at 50 rules per victim."""
+    study = WalkForward(inputs.records(spark, data_dir))
+    return compare_models(study, k=50, alpha=DEFAULT_ALPHA, params=AlsParams(Objective.WEIGHTED))

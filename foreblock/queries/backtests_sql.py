@@ -101,7 +101,8 @@ WITH {TYPED_RECORDS}, sizes AS (SELECT unnest([16, 24, 32]) AS prefix_bits), blo
     FROM blocks JOIN target_days ON day_idx BETWEEN target_day - 5 AND target_day - 1
 ), lists AS (
     SELECT prefix_bits, target_day, victim_id, block FROM presence GROUP BY prefix_bits, target_day, victim_id, block
-    QUALIFY row_number() OVER (PARTITION BY prefix_bits, target_day, victim_id ORDER BY sum(5 - age) DESC, block) <= 2000
+    QUALIFY row_number() OVER (PARTITION BY prefix_bits, target_day, victim_id
+                               ORDER BY sum(5 - age) DESC, block) <= 2000
 ), truth AS (
     SELECT prefix_bits, day_idx AS target_day, victim_id, block, count(*) AS blocked FROM blocks GROUP BY ALL
 )
@@ -158,3 +159,17 @@ alphas AS (SELECT CAST(unnest([0.1, 0.2, 0.3, 0.4, 0.9]) AS DOUBLE) AS alpha), {
 )
 SELECT *, max(test_hits) FILTER (alpha = 0.9) OVER (PARTITION BY victim_id) AS default_hits
 FROM trials QUALIFY row_number() OVER (PARTITION BY victim_id ORDER BY train_hits DESC, alpha DESC) = 1"""
+
+CLOCK_GUARD_BACKTEST = f"""
+WITH {TYPED_RECORDS}, {WINDOWS}, {ATTACKS}, policies AS (SELECT unnest(['trusting', 'guarded']) AS policy), dates AS (
+    SELECT DISTINCT policy, target_day, victim_id, subnet,
+           max(log_date) OVER (PARTITION BY policy, target_day) - log_date AS age
+    FROM windowed JOIN policies ON policy = 'trusting' OR DATE '2024-02-24' + day_idx - log_date BETWEEN 0 AND 4
+), lists AS (
+    SELECT policy, target_day, victim_id, subnet FROM dates GROUP BY policy, target_day, victim_id, subnet
+    QUALIFY row_number() OVER (PARTITION BY policy, target_day, victim_id ORDER BY sum(5 - age) DESC, subnet) <= 10
+)
+SELECT policy, target_day, count(subnet) AS predictions, count(blocked) AS used_entries, {HIT_COUNT}
+FROM (FROM policies, target_days) LEFT JOIN lists USING (policy, target_day)
+LEFT JOIN truth USING (target_day, victim_id, subnet)
+GROUP BY policy, target_day"""

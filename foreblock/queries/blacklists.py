@@ -92,3 +92,8 @@ def list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_address_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list as ranges of adjacent subnets, which need fewer firewall rules."""
     return lists.address_ranges(read_table(spark, data_dir, "list_entries"))
+
+
+def list_cidr_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each list as the fewest CIDR blocks, for routers and firewalls that take no ranges."""
+    return lists.cidr_blocks(read_table(spark, data_dir, "list_entries"))

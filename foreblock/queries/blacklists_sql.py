@@ -36,8 +36,9 @@ WHERE old_score IS DISTINCT FROM score"""
 
 GLOBAL_WORST_OFFENDERS = f"""
 WITH {TYPED_RECORDS}, {WINDOWS}
-SELECT *, CAST(row_number() OVER (PARTITION BY target_day ORDER BY victims DESC, victim_days DESC, subnet) AS INT) AS rank
-FROM (SELECT target_day, subnet, count(DISTINCT victim_id) AS victims, count(*) AS victim_days FROM presence GROUP BY ALL)
+SELECT *, (row_number() OVER (PARTITION BY target_day ORDER BY victims DESC, victim_days DESC, subnet))::INT AS rank
+FROM (SELECT target_day, subnet, count(DISTINCT victim_id) AS victims, count(*) AS victim_days
+      FROM presence GROUP BY ALL)
 QUALIFY rank <= 2000"""
 
 PADDED_BLACKLISTS = f"""
@@ -53,7 +54,7 @@ WITH {TYPED_RECORDS}, {WINDOWS}, common AS (
     FROM quiet JOIN common USING (target_day) ANTI JOIN linear_lists USING (target_day, victim_id, subnet)
 )
 SELECT target_day, victim_id, subnet, origin,
-       CAST(row_number() OVER (PARTITION BY target_day, victim_id ORDER BY origin DESC, score DESC, subnet) AS INT) AS rank
+       (row_number() OVER (PARTITION BY target_day, victim_id ORDER BY origin DESC, score DESC, subnet))::INT AS rank
 FROM offers QUALIFY rank <= 10"""
 
 TOP_K_BLACKLIST = f"WITH {ENTRIES} SELECT * FROM ranked_entries WHERE rank <= 10"
@@ -106,22 +107,38 @@ WITH {ENTRIES}, sizes AS (
     SELECT target_day, a.experiment AS experiment_a, b.experiment AS experiment_b, count(*) AS both_list
     FROM entries a JOIN entries b USING (target_day, victim_id, subnet) GROUP BY ALL
 ), compared AS (
-    SELECT target_day, a.experiment AS experiment_a, b.experiment AS experiment_b, a.size AS entries_a, b.size AS entries_b
+    SELECT target_day, a.experiment AS experiment_a, b.experiment AS experiment_b,
+           a.size AS entries_a, b.size AS entries_b
     FROM sizes a JOIN sizes b USING (target_day) WHERE a.experiment < b.experiment
 )
 SELECT compared.*, coalesce(both_list, 0) AS shared, shared / (entries_a + entries_b - shared) AS similarity
 FROM compared LEFT JOIN common USING (target_day, experiment_a, experiment_b)"""
 
-LIST_ADDRESS_RANGES = """
-WITH parsed AS (
+_SUBNET_NUMBERS = """
+parsed AS (
     SELECT *, [TRY_CAST(piece AS BIGINT) FOR piece IN string_split(subnet, '.')] AS octets FROM list_entries
     WHERE victim_id IS NOT NULL AND regexp_full_match(subnet, '[0-9]{1,3}([.][0-9]{1,3}){2}')
 ), numbers AS (
     SELECT DISTINCT experiment, target_day, victim_id, octets[1] * 65536 + octets[2] * 256 + octets[3] AS n
     FROM parsed WHERE list_max(octets) <= 255
-)
+)"""
+
+LIST_ADDRESS_RANGES = f"""
+WITH {_SUBNET_NUMBERS}
 SELECT experiment, target_day, victim_id,
        printf('%03d.%03d.%03d', min(n) // 65536, min(n) // 256 % 256, min(n) % 256) AS first_subnet,
        printf('%03d.%03d.%03d', max(n) // 65536, max(n) // 256 % 256, max(n) % 256) AS last_subnet, count(*) AS subnets
 FROM (SELECT *, n - row_number() OVER (PARTITION BY experiment, target_day, victim_id ORDER BY n) AS run FROM numbers)
 GROUP BY experiment, target_day, victim_id, run"""
+
+LIST_CIDR_BLOCKS = f"""
+WITH {_SUBNET_NUMBERS}, complete_blocks AS (
+    SELECT *, range AS level FROM numbers, range(25)
+    QUALIFY count(*) OVER (PARTITION BY experiment, target_day, victim_id, level, n >> level) = 1 << level
+), widest AS (
+    SELECT experiment, target_day, victim_id, max(level) AS level, n >> max(level) << max(level) AS low
+    FROM complete_blocks GROUP BY experiment, target_day, victim_id, n
+)
+SELECT experiment, target_day, victim_id,
+       printf('%d.%d.%d.0/%d', low // 65536, low // 256 % 256, low % 256, 24 - level) AS cidr, count(*) AS subnets
+FROM widest GROUP BY ALL"""

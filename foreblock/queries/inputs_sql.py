@@ -44,7 +44,7 @@ windowed AS (
     FROM windowed
 ), linear_lists AS (
     SELECT target_day, victim_id, subnet, CAST(sum(5 - age) AS BIGINT) AS score,
-           CAST(row_number() OVER (PARTITION BY target_day, victim_id ORDER BY sum(5 - age) DESC, subnet) AS INT) AS rank
+           (row_number() OVER (PARTITION BY target_day, victim_id ORDER BY sum(5 - age) DESC, subnet))::INT AS rank
     FROM presence GROUP BY target_day, victim_id, subnet
 )"""
 
@@ -56,7 +56,7 @@ ewma_scores AS (
     FROM presence, alphas GROUP BY alpha, target_day, victim_id, subnet
 ), ewma_lists AS (
     SELECT *,
-           CAST(row_number() OVER (PARTITION BY alpha, target_day, victim_id ORDER BY score DESC, subnet) AS INT) AS rank
+           (row_number() OVER (PARTITION BY alpha, target_day, victim_id ORDER BY score DESC, subnet))::INT AS rank
     FROM ewma_scores
 )"""
 

@@ -41,7 +41,8 @@ FROM records WHERE seen_at IS NOT NULL GROUP BY subnet, hour_start HAVING victim
 
 STREAM_ATTACK_SESSIONS = f"""
 WITH {TYPED_RECORDS}, pauses AS (
-    SELECT *, seen_at > lag(seen_at) OVER (PARTITION BY victim_id, subnet ORDER BY seen_at) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+           seen_at > lag(seen_at) OVER (PARTITION BY victim_id, subnet ORDER BY seen_at) + INTERVAL 30 MINUTE AS opens
     FROM records WHERE seen_at IS NOT NULL
 )
 SELECT victim_id, subnet, min(seen_at) AS started, max(seen_at) AS ended, count(*) AS records,

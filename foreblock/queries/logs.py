@@ -102,3 +102,8 @@ def subnet_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def victim_reporting_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contributor's silences, broken rows and wrong dates."""
     return statistics.reporting_health(read_table(spark, data_dir, "attack_logs"), DEFAULT_SCHEDULE)
+
+
+def early_warning_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which contributors see attackers before the others do, and so make shared lists worth having."""
+    return statistics.early_warnings(inputs.records(spark, data_dir))

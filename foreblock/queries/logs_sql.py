@@ -62,7 +62,7 @@ WITH {TYPED_RECORDS}, parsed AS (
     FROM (SELECT DISTINCT subnet FROM records)
 ), keyed AS (
     SELECT subnet,
-           CASE WHEN is_ipv4 THEN CAST(printf('1%03d%03d%03d', octets[1], octets[2], octets[3]) AS INT) END AS subnet_key,
+           CASE WHEN is_ipv4 THEN printf('1%03d%03d%03d', octets[1], octets[2], octets[3])::INT END AS subnet_key,
            CASE WHEN is_ipv4 THEN printf('%03d.%03d.%03d', octets[1], octets[2], octets[3]) END AS padded
     FROM parsed
 )
@@ -125,3 +125,14 @@ SELECT victim_id, count(*) AS records,
        count(*) FILTER (log_date > DATE '2024-02-24' + day_idx) AS early,
        count(DISTINCT day_idx) AS files, longest_silence
 FROM attack_logs JOIN silences USING (victim_id) GROUP BY victim_id, longest_silence"""
+
+EARLY_WARNING_SOURCES = f"""
+WITH {TYPED_RECORDS}, met AS (
+    SELECT victim_id, subnet, min(day_idx) - min(min(day_idx)) OVER (PARTITION BY subnet) AS days_behind
+    FROM records GROUP BY victim_id, subnet
+)
+SELECT own.victim_id, count(DISTINCT own.subnet) AS subnets,
+       count(DISTINCT own.subnet) FILTER (own.days_behind = 0) AS discovered,
+       count(warned.victim_id) AS warnings, avg(warned.days_behind) AS mean_lead_days
+FROM met own LEFT JOIN met warned ON warned.subnet = own.subnet AND own.days_behind = 0 AND warned.days_behind > 0
+GROUP BY own.victim_id"""

@@ -25,9 +25,9 @@ class Location:
     def __truediv__(self, name: object) -> "Location":
         return Location(self.spark, f"{self}/{name}")
 
-    def uri_path(self) -> str:
-        """The absolute path, percent-encoded as it appears in ``_metadata.file_path``."""
-        return self._fs.makeQualified(self._path).toUri().getRawPath()
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -17,9 +17,13 @@ def arrivals(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFra
     return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new.alias("is_new"), *totals)
 
 
-def member_arrivals(stream: DataFrame, keys: Sequence[str], members: Mapping[str, Column], *totals: Column) -> DataFrame:
+def member_arrivals(
+    stream: DataFrame, keys: Sequence[str], members: Mapping[str, Column], *totals: Column
+) -> DataFrame:
     """:func:`arrivals` of several kinds of member per key. State is per member, so a key may have any number."""
-    kinds = (F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("member")) for kind, value in members.items())
+    kinds = (
+        F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("member")) for kind, value in members.items()
+    )
     return arrivals(stream.select("*", F.inline(F.array(*kinds))), [*keys, "kind", "member"], *totals)
 
 

@@ -53,7 +53,8 @@ class HitCounts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Stored before the join, which Spark would skip, state and all, if there were no entries.
-        new = materialize(batch.where("is_new").groupBy(*ENTRY).agg(new_members("hit_count"), new_members("used_entries")))
+        pairs = batch.where("is_new").groupBy(*ENTRY)
+        new = materialize(pairs.agg(new_members("hit_count"), new_members("used_entries")))
         self._counts.upsert(self._counts.merge(new.join(self._entries, list(ENTRY))), batch_id)
 
     def read(self) -> DataFrame:
@@ -76,7 +77,8 @@ class ScanAlerts(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         # Unlike date_trunc, a window doesn't pass through the session's time zone.
-        timed = usable_records(feed).dropna(subset="seen_at").withColumn("hour_start", F.window("seen_at", "1 hour").start)
+        hour_start = F.window("seen_at", "1 hour").start
+        timed = usable_records(feed).dropna(subset="seen_at").withColumn("hour_start", hour_start)
         members = {"victims": F.col("victim_id"), "hosts": F.col("attacker_ip")}
         return member_arrivals(timed, self._KEYS, members, F.min("seen_at").alias("first_seen"))
 

@@ -19,7 +19,8 @@ class AttackSessions(StreamJob):
     """
 
     _SCHEMA = (
-        "victim_id bigint, subnet string, attacker_ip string, started timestamp_ntz, ended timestamp_ntz, records bigint"
+        "victim_id bigint, subnet string, attacker_ip string, "
+        "started timestamp_ntz, ended timestamp_ntz, records bigint"
     )
 
     def __init__(self, spark: SparkSession, output_dir: str, gap_minutes: int = 30):
@@ -32,12 +33,16 @@ class AttackSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         slots = batch.groupBy(*PAIR, "attacker_ip", F.window("seen_at", f"{self._gap_minutes} minutes"))
-        bursts = slots.agg(F.min("seen_at").alias("started"), F.max("seen_at").alias("ended"), F.count("*").alias("records"))
+        bursts = slots.agg(
+            F.min("seen_at").alias("started"), F.max("seen_at").alias("ended"), F.count("*").alias("records")
+        )
         self._hosts.upsert(self._join_up(bursts), batch_id)
 
     def read(self) -> DataFrame:
         sessions = self._hosts.read().groupBy(*PAIR, "started")
-        return sessions.agg(F.max("ended").alias("ended"), F.sum("records").alias("records"), F.count("*").alias("hosts"))
+        return sessions.agg(
+            F.max("ended").alias("ended"), F.sum("records").alias("records"), F.count("*").alias("hosts")
+        )
 
     def _join_up(self, bursts: DataFrame) -> DataFrame:
         runs = with_run_start(bursts, PAIR, "started", "ended", F.make_dt_interval(mins=F.lit(self._gap_minutes)))

@@ -60,7 +60,8 @@ class DenseAls:
 def daily_models(data_dir: str, objective: str = "ridge", penalty: float = 1.0) -> dict[int, DenseAls]:
     """Unfitted models of each day's ratings, started from the saved victim vectors."""
     start = saved_vectors(data_dir, "victim_factors")
-    return {day: DenseAls(part, start, objective, penalty) for day, part in best_ratings(data_dir).groupby("target_day")}
+    days = best_ratings(data_dir).groupby("target_day")
+    return {day: DenseAls(ratings, start, objective, penalty) for day, ratings in days}
 
 
 def top_subnets(vector: np.ndarray, subnets: dict, k: int, decimals: int) -> list[tuple[str, float]]:

@@ -15,7 +15,9 @@ DAY_ZERO = date(2024, 2, 24)
 MISSING_DAY = 10
 BIG_VICTIM = 7
 GROUPS = [[100 * group + member for member in range(8)] for group in (1, 2)] + [[2**40 + member for member in range(8)]]
-CAMPAIGNS = [[f"010.{group:03d}.{250 + member:03d}" for member in range(6)] + [f"010.{group + 1:03d}.000"] for group in (0, 4, 8)]
+CAMPAIGNS = [
+    [f"010.{octet:03d}.{250 + member}" for member in range(6)] + [f"010.{octet + 1:03d}.000"] for octet in (0, 4, 8)
+]
 SCANNERS = ["192.000.002", "203.000.113"]
 
 _TYPES = {
@@ -101,9 +103,11 @@ def _attack_logs(rng: random.Random) -> list[tuple]:
         attacks += [(rng.choice([BIG_VICTIM, -3, 100, None]), address) for address in rng.sample(_ODD_ADDRESSES, 9)]
         for victim, address in attacks + rng.sample(attacks, 60):
             log_date = DAY_ZERO + timedelta(day - (rng.randrange(8) if rng.random() < 0.1 else 0))
-            seen_at = datetime.combine(log_date, time(1)) + timedelta(minutes=30 * rng.randrange(4), seconds=rng.randrange(2))
+            near_half_hour = timedelta(minutes=30 * rng.randrange(4), seconds=rng.randrange(2))
+            seen_at = datetime.combine(log_date, time(1)) + near_half_hour
             rows.append((day, log_date, victim, address, seen_at if rng.random() < 0.97 else None))
-    for day, log_date in ((3, date(1, 1, 1)), (4, date(1969, 12, 31)), (9, DAY_ZERO + timedelta(11)), (15, date(2000, 1, 1))):
+    wrong_clocks = {3: date(1, 1, 1), 4: date(1969, 12, 31), 9: DAY_ZERO + timedelta(11), 15: date(2000, 1, 1)}
+    for day, log_date in wrong_clocks.items():
         rows.append((day, log_date, 100, f"{SCANNERS[0]}.001", datetime.combine(log_date, time(23, 45))))
     rows += [(5, None, 555, "1.2.3.4", None), (17, DAY_ZERO + timedelta(17), 556, "1.2.3.4", None)]
     rows += rng.sample(rows, 100)
@@ -115,7 +119,8 @@ def _log_lines(rng: random.Random) -> list[tuple]:
     rows = [(day, log_line(log_date, victim, address)) for day, log_date, victim, address, _ in _attack_logs(rng)]
     good = log_line("2024-03-01", 100, "010.000.250.001")
     odd = [
-        *("", "  ", ",,,,,,,,,,,", good + ",,", good + good, good[:40], good.replace(",", "\t"), good.replace('"', "'")),
+        *("", "  ", ",,,,,,,,,,,", good + ",,", good + good, good[:40]),
+        *(good.replace(",", "\t"), good.replace('"', "'")),
         *(good.replace('"S"', token) for token in ("", "S", "\U0001f600", "\U0001f600\U0001f600")),
         *(good.replace("2024-03-01", text) for text in ("2024-02-30", "2024-3-1", "0000-01-01", "2024-03-01 ")),
         *(good.replace('"100"', token) for token in ("4417", '"+007"', '" 7"', '"7.0"', f'"{2**63}"', f'"{-2**63}"')),
@@ -141,7 +146,8 @@ def _rating_lines(ratings: list[tuple]) -> list[tuple]:
 
 
 def _list_entries(rng: random.Random) -> list[tuple]:
-    odd = ["010.000.250 ", "10.0.251", "010.255.255", "011.000.000", "11.0.1", "255.255.255", "0.0.0", "256.0.0", "", None]
+    odd = ["010.000.250 ", "10.0.251", "010.255.255", "011.000.000", "11.0.1", "255.255.255", "0.0.0"]
+    odd += ["256.0.0", "", None]
     rows = [("no entries", 8, None, "010.000.250", 1.0)]
     for experiment, days in (("007", range(6, 18)), ("a/b=c é%20", (6, 7, 9, 10, 14)), ("late", (16, 17))):
         for day in days:

@@ -32,7 +32,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if name in doubles:
-            np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=tolerance / 1000, err_msg=name)
+            np.testing.assert_allclose(actual[name], expected[name], tolerance, tolerance / 1000, err_msg=name)
         elif not actual[name].equals(expected[name]):
             row = next(i for i, (ours, theirs) in enumerate(zip(actual[name], expected[name])) if ours != theirs)
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")

@@ -110,7 +110,7 @@ def test_weighted_model_is_optimal_on_one_side(spark, data_dir, solver, settled_
         table = fit_mllib(inputs.stored_ratings(spark, data_dir), models.WEIGHTED).as_table()
     vectors = frame(table).set_index(["side", "target_day", "entity"])
     ratings = brute_force.best_ratings(data_dir).assign(victim=lambda rows: rows.victim_id.astype(str))
-    x = {side: vectors.loc[side].loc[zip(ratings.target_day, ratings[side])].to_numpy() for side in ("victim", "subnet")}
+    x = {side: vectors.loc[side].loc[zip(ratings.target_day, ratings[side])].values for side in ("victim", "subnet")}
     own, fixed = x.pop(settled_side), x.popitem()[1]
     for positions in ratings.groupby(["target_day", settled_side]).indices.values():
         best = brute_force.ridge(fixed[positions], ratings.score.to_numpy()[positions], len(positions))
@@ -121,7 +121,11 @@ def test_weighted_model_is_optimal_on_one_side(spark, data_dir, solver, settled_
 
 @pytest.mark.parametrize(
     "report, k, max_error",
-    [(models.ridge_als_blacklists, 2500, 0.2), (models.weighted_als_blacklists, 2000, 0.25), (models.mllib_als_blacklists, 2000, 0.25)],
+    [
+        (models.ridge_als_blacklists, 2500, 0.2),
+        (models.weighted_als_blacklists, 2000, 0.25),
+        (models.mllib_als_blacklists, 2000, 0.25),
+    ],
 )
 def test_lists_from_rating_files_complete_a_low_rank_matrix(spark, data_dir, report, k, max_error):
     lists = frame(report(spark, data_dir))
@@ -152,9 +156,10 @@ def test_holdout_predictions_beat_zero(spark, data_dir):
 
 
 def test_held_out_scores_do_not_affect_the_fit(spark, odd_dir):
-    params, marked = AlsParams(Objective.WEIGHTED, iterations=2), collaborative.with_holdout(inputs.ratings(spark, odd_dir))
+    params = AlsParams(Objective.WEIGHTED, iterations=2)
+    marked = collaborative.with_holdout(inputs.ratings(spark, odd_dir))
     altered = marked.withColumn("score", F.when(F.col("held_out"), 1000.0).otherwise(F.col("score")))
-    first, second = (collaborative.holdout_predictions(ratings.drop("held_out"), params) for ratings in (marked, altered))
+    first, second = (collaborative.holdout_predictions(each.drop("held_out"), params) for each in (marked, altered))
     assert_same_table(first.drop("actual"), second.drop("actual"))
 
 

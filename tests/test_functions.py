@@ -9,13 +9,15 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from foreblock.functions import addresses, lines
+from foreblock.functions import addresses
 from foreblock.operators.records import parse_log_lines, parse_rating_lines, rejected_log_lines, rejected_rating_lines
 from foreblock.sources.tables import SCHEMAS
 from tests.made_up import log_line
 from tests.support import rows
 
 GOOD = log_line("2024-03-01", 4417, "089.098.123.009")
+# Where to cut into a line, how much to cut out, and what to put in.
+EDITS = st.tuples(st.integers(0, len(GOOD)), st.integers(0, 3), st.text(',."+- 09é\x85\U0001f600', max_size=3))
 
 
 def evaluate(spark, function, texts):
@@ -23,6 +25,11 @@ def evaluate(spark, function, texts):
     return dict(table.select("text", function(F.col("text"))).collect())
 
 
+def reasons(spark, texts) -> dict[str, str | None]:
+    raw = spark.createDataFrame([(1, text) for text in texts], SCHEMAS["log_lines"])
+    return dict.fromkeys(texts) | dict(rejected_log_lines(raw).select("line", "reason").collect())
+
+
 def plain_reason(line: str) -> str | None:
     tokens = line.rstrip(",").split(",")
     values = [token[1:-1] for token in tokens]
@@ -54,14 +61,14 @@ def test_a_line_is_rejected_for_the_first_test_that_it_fails(spark):
         log_line("2024-02-29", "٧", "1.2"): "bad_victim",
         log_line("0001-01-01", -(2**63), "2001:db8::1"): "bad_address",
     }
-    assert evaluate(spark, lines.rejection_reason, expected) == expected
+    assert reasons(spark, expected) == expected
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.integers(0, len(GOOD)), st.integers(0, 3), st.text(',."+- 09é\x85\U0001f600', max_size=3)), min_size=150))
+@given(st.lists(EDITS, min_size=150))
 def test_damaged_lines_are_judged_as_by_plain_splitting(spark, edits):
     damaged = {GOOD[:start] + text + GOOD[start + length :] for start, length, text in edits}
-    assert evaluate(spark, lines.rejection_reason, damaged) == {line: plain_reason(line) for line in damaged}
+    assert reasons(spark, damaged) == {line: plain_reason(line) for line in damaged}
 
 
 def test_values_lose_their_outer_characters_whatever_they_are(spark):
@@ -85,7 +92,8 @@ def test_strict_mode_fails_only_on_invalid_lines_of_twelve_tokens(spark):
 
 def test_rating_lines(spark):
     valid = {"007,1.2.3 ,+2.5E-1": (7, "1.2.3 ", 0.25), "-1,,-3": (-1, "", -3.0), "1,a,1e-999": (1, "a", 0.0)}
-    invalid = ["", "1,a", "1,a,2,", "1,a,NaN", "1,a,Infinity", "1,a,1e999", "1,a,.5", "1,a,2d", " 1,a,2", f"{2**63},a,1"]
+    invalid = ["", "1,a", "1,a,2,", " 1,a,2", f"{2**63},a,1"]
+    invalid += [f"1,a,{score}" for score in ("NaN", "Infinity", "1e999", ".5", "2d")]
     raw = spark.createDataFrame([(6, text) for text in [*valid, *invalid]], SCHEMAS["rating_lines"])
     assert rows(parse_rating_lines(raw).drop("target_day")) == sorted(valid.values())
     assert [line for _, line in rows(rejected_rating_lines(raw))] == sorted(invalid)
@@ -97,7 +105,12 @@ def test_blocks_drop_trailing_pieces_but_never_the_first(spark):
     def blocks(text):
         return F.array(addresses.subnet_of(text), *(addresses.block_of(text, bits) for bits in (24, 16, 8)))
 
-    expected = {"1.2.3.4": ["1.2.3", "1.2.3", "1.2", "1"], "é.\U0001f600": ["é"] * 4, ".": [""] * 4, "a..": ["a.", "a.", "a", "a"]}
+    expected = {
+        "1.2.3.4": ["1.2.3", "1.2.3", "1.2", "1"],
+        "a..": ["a.", "a.", "a", "a"],
+        "é.\U0001f600": ["é"] * 4,
+        ".": [""] * 4,
+    }
     assert evaluate(spark, blocks, expected) == expected
 
 

@@ -28,7 +28,8 @@ def random_sets(seed: int) -> dict[int, set[str]]:
 
 
 def all_similar(sets: dict[int, set[str]], threshold: Threshold) -> list[tuple]:
-    measured = ((a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in permutations(sets, 2))
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in permutations(sets, 2))
+    measured = ((a, b, shared, shared / either) for a, b, shared, either in sizes)
     return [row for row in measured if row[2] >= threshold.min_shared and row[3] >= threshold.min_similarity]
 
 

@@ -145,7 +145,8 @@ def test_the_chain_redoes_only_what_is_unfinished_or_outdated(spark, log_dir, ou
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_factor_lists_that_hold_every_subnet_block_all_reachable_attacks(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    ratings, attacks = (sql_frame(f"WITH {RAW_RECORDS}, {WINDOWS}, {ATTACKS} FROM {name}", folder) for name in ("linear_lists", "attacks"))
+    tables = f"WITH {RAW_RECORDS}, {WINDOWS}, {ATTACKS}"
+    ratings, attacks = (sql_frame(f"{tables} FROM {name}", folder) for name in ("linear_lists", "attacks"))
     expected = []
     for day in DEFAULT_SCHEDULE.target_days:
         rated, happened = ratings[ratings.target_day == day], attacks[attacks.target_day == day]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from foreblock.operators import clustering, coclusters, ensemble, learning
 from foreblock.operators.studies import WalkForward
-from foreblock.queries import graph, inputs, models
-from foreblock.queries.inputs_sql import TYPED_RECORDS, WINDOWS
+from foreblock.queries import backtests, graph, inputs, models
+from foreblock.queries.inputs_sql import EWMA_LISTS, TYPED_RECORDS, WINDOWS
 from foreblock.queries.logs_sql import RECURRENCE_BY_HISTORY
 from foreblock.schedule import Schedule
 from foreblock.sources.tables import SCHEMAS
@@ -62,10 +62,25 @@ def test_attack_model_ranks_nearly_as_well_as_the_true_chances(spark, odd_dir, t
 
 
 def test_attack_features_ignore_the_target_day(spark, odd_dir):
-    first, second = (learning.attack_cases(records, TWO_TARGET_DAYS) for records in with_and_without_last_file(spark, odd_dir))
+    feeds = with_and_without_last_file(spark, odd_dir)
+    first, second = (learning.attack_cases(records, TWO_TARGET_DAYS) for records in feeds)
     assert_same_table(*(cases.select(*ENTRY, F.posexplode("features")) for cases in (first, second)))
 
 
+def test_model_comparison_on_planted_campaigns(spark, odd_dir):
+    report, truth = frame(backtests.model_comparison(spark, odd_dir)), brute_force.truth(odd_dir)
+    assert len(report) == len(report.drop_duplicates(["model", "target_day"])) == 4 * 12
+    totals = report.groupby("model").sum()
+    tables = f"WITH {TYPED_RECORDS}, {WINDOWS}, alphas AS (SELECT 0.9::DOUBLE AS alpha), {EWMA_LISTS}"
+    for model in ("linear", "ewma"):
+        lists = sql_frame(f"{tables} FROM {model}_lists WHERE rank <= 50", odd_dir)
+        assert (totals.predictions[model], totals.hit_count[model]) == (len(lists), truth.merge(lists).blocked.sum())
+    planted = truth[[made_up.daily_chance(*pair) == 0.75 for pair in zip(truth.victim_id, truth.subnet)]]
+    for model in ("explicit_als", "implicit_als"):
+        assert totals.predictions[model] == 50 * (lists["rank"] == 1).sum()
+        assert 0.9 * planted.blocked.sum() <= totals.hit_count[model] <= totals.true_attacks[model]
+
+
 def test_ensemble_blocks_more_than_recency_alone(spark, data_dir):
     lists, truth = frame(models.ensemble_blacklists(spark, data_dir)), brute_force.truth(data_dir)
     assert_ranked(lists, ["target_day", "victim_id"])
@@ -102,19 +117,22 @@ def test_cocluster_forecasts_track_the_next_day(spark, data_dir):
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_victim_clusters_are_tight(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    clusters, vectors = frame(models.victim_clusters(spark, folder)), brute_force.saved_vectors(folder, "victim_factors")
+    clusters = frame(models.victim_clusters(spark, folder))
+    vectors = brute_force.saved_vectors(folder, "victim_factors")
     assert sorted(clusters.victim_id) == sorted(vectors)
     assert (clusters.groupby("cluster_id").victim_id.transform("min") == clusters.cluster_id).all()
     points = np.array([vectors[victim] for victim in clusters.victim_id])
     means = pd.DataFrame(points).groupby(clusters.cluster_id).mean()
     assert len(means) == 5
-    np.testing.assert_allclose(clusters.distance, np.linalg.norm(points - means.loc[clusters.cluster_id], axis=1), atol=1e-12)
+    distances = np.linalg.norm(points - means.loc[clusters.cluster_id], axis=1)
+    np.testing.assert_allclose(clusters.distance, distances, atol=1e-12)
     nearest = np.linalg.norm(points[:, None] - means.to_numpy(), axis=2).min(axis=1)
     assert (clusters.distance <= nearest + 1e-9).mean() >= 0.9
     assert (clusters.distance**2).sum() < 0.75 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
 def test_equal_vectors_share_a_cluster(spark):
-    victims = spark.createDataFrame([(victim, [0.1 * (victim % 3), 0.0]) for victim in range(30)], SCHEMAS["victim_factors"])
+    vectors = [(victim, [0.1 * (victim % 3), 0.0]) for victim in range(30)]
+    victims = spark.createDataFrame(vectors, SCHEMAS["victim_factors"])
     clusters = frame(clustering.victim_clusters(victims, rank=2))
     assert (clusters.cluster_id == clusters.victim_id % 3).all()

@@ -9,7 +9,7 @@ from foreblock.operators import statistics
 from foreblock.operators.evaluation import runs_of
 from foreblock.operators.ranking import blacklists
 from foreblock.operators.records import sightings, with_subnet
-from foreblock.operators.scoring import ewma_scores, linear_scores, pair_ages
+from foreblock.operators.scoring import ewma_blacklists, ewma_scores, linear_scores, pair_ages
 from foreblock.operators.studies import WalkForward
 from foreblock.queries import inputs
 from foreblock.schedule import Schedule
@@ -50,7 +50,8 @@ def study(spark):
 
 
 def test_linear_ranking(study):
-    assert rows(blacklists(linear_scores(study.sightings, ONE_TARGET), None).select("victim_id", "rank", "subnet", "score")) == [
+    lists = blacklists(linear_scores(study.sightings, ONE_TARGET), None)
+    assert rows(lists.select("victim_id", "rank", "subnet", "score")) == [
         (1, 1, "010.000.002", 6),
         (1, 2, "010.000.001", 5),
         (1, 3, "089.098.123", 4),
@@ -106,7 +107,7 @@ def test_lists_ignore_repeats_order_and_the_target_day(spark, odd_dir):
     schedule, feed = Schedule(last_day=9), inputs.records(spark, odd_dir)
     earlier = feed.where(F.col("day_idx") < 9)
     variants = (feed, earlier.union(earlier).repartition(5))
-    lists = (blacklists(ewma_scores(pair_ages(sightings(each), schedule), [0.1, 0.7]), 4, ["alpha"]) for each in variants)
+    lists = (ewma_blacklists(pair_ages(sightings(each), schedule), [0.1, 0.7], k=4) for each in variants)
     assert_same_table(*lists, tolerance=0)
 
 

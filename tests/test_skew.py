@@ -19,12 +19,13 @@ def ratings(spark):
     """900 rows, of which victim 0 has a third."""
     victim = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 97 + 1)
     score = F.nullif(F.col("id") % 7, F.lit(3))
-    return materialize(spark.range(900).select(victim.alias("victim_id"), F.hex("id").alias("subnet"), score.alias("score")))
+    return materialize(spark.range(900).select(victim, F.hex("id"), score).toDF("victim_id", "subnet", "score"))
 
 
 @pytest.mark.parametrize("k", [1, 5, 1000])
 def test_top_k_equals_a_plain_window(ratings, any_shards, k):
-    plain = ratings.withColumn("rank", F.row_number().over(Window.partitionBy("victim_id").orderBy(*worst_first("score"))))
+    in_order = Window.partitionBy("victim_id").orderBy(*worst_first("score"))
+    plain = ratings.withColumn("rank", F.row_number().over(in_order))
     assert_same_table(top_k(ratings, ["victim_id"], worst_first("score"), k), plain.where(F.col("rank") <= k))
 
 
@@ -48,7 +49,8 @@ def test_only_heavy_keys_are_split_and_into_even_shards(ratings, tiny_shards):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, ratings, tiny_shards, how):
     other = spark.range(100).select((F.col("id") % 50).alias("victim_id"), F.col("id").alias("note"))
-    assert_same_table(salted_join(ratings, other, ["victim_id"], ["subnet"], how), ratings.join(other, "victim_id", how))
+    salted = salted_join(ratings, other, ["victim_id"], ["subnet"], how)
+    assert_same_table(salted, ratings.join(other, "victim_id", how))
 
 
 def test_a_table_is_broadcast_only_up_to_its_limit(spark, ratings):

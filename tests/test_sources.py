@@ -21,7 +21,8 @@ def test_a_day_is_a_file_or_a_folder(spark, tmp_path):
         write_lines(root / name, [name])
     (root / "3.gz").write_bytes(gzip.compress(b"3.gz\n"))
     lines = read_day_files(spark, str(root), range(1, 8), prefix="ratings_")
-    assert rows(lines) == [(1, "1"), (2, "2/12/b.log"), (2, "2/a.log"), (3, "3.gz"), (4, "day_idx=4/part"), (5, "ratings_5")]
+    expected = {"1": 1, "2/12/b.log": 2, "2/a.log": 2, "3.gz": 3, "day_idx=4/part": 4, "ratings_5": 5}
+    assert rows(lines) == [(day, name) for name, day in expected.items()]
 
 
 def test_missing_days_are_empty_but_a_missing_folder_is_an_error(spark, tmp_path):
@@ -32,8 +33,8 @@ def test_missing_days_are_empty_but_a_missing_folder_is_an_error(spark, tmp_path
 
 def test_an_archive_survives_unpacking(spark, odd_dir, tmp_path):
     archive = read_table(spark, odd_dir, "log_lines")
-    write_day_files(archive, str(tmp_path))
-    assert_same_table(read_day_files(spark, tmp_path.as_uri()), archive)
+    write_day_files(archive, f"{tmp_path}/logs")
+    assert_same_table(read_day_files(spark, f"{tmp_path.as_uri()}/logs/"), archive)
 
 
 def test_readers_never_see_an_unfinished_snapshot(spark, tmp_path, monkeypatch):
@@ -53,7 +54,8 @@ def test_readers_never_see_an_unfinished_snapshot(spark, tmp_path, monkeypatch):
 
 def test_each_change_counts_once_across_stops_and_compactions(spark, tmp_path, monkeypatch):
     def open_table(compact_every: int) -> UpsertTable:
-        return UpsertTable(spark, str(tmp_path), "id bigint, total bigint", combining(["id"], total=F.sum), compact_every)
+        merge = combining(["id"], total=F.sum)
+        return UpsertTable(spark, str(tmp_path), "id bigint, total bigint", merge, compact_every)
 
     def change(number: int):
         return spark.range(2, numPartitions=1).withColumn("total", F.lit(2**number).cast("bigint"))

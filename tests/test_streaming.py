@@ -90,7 +90,8 @@ def test_lists_slide_on_and_forget_old_files(spark, tmp_path, deliver):
     job = LinearBlacklists(spark, f"{tmp_path}/out", window=2)
 
     def lists_after(*attacks: tuple[int, int]) -> list[tuple]:
-        return rows(job.run(deliver("attack_logs", [(day, date(2024, 1, day), victim, "a.1", None) for day, victim in attacks])))
+        records = [(day, date(2024, 1, day), victim, "a.1", None) for day, victim in attacks]
+        return rows(job.run(deliver("attack_logs", records)))
 
     assert lists_after((1, 10), (2, 20)) == [(3, 10, "a", 1, 1), (3, 20, "a", 2, 1)]
     assert lists_after((3, 30), (1, 40)) == [(4, 20, "a", 1, 1), (4, 30, "a", 2, 1)]
@@ -128,7 +129,8 @@ def test_online_updates_list_more_real_attackers_than_the_saved_model(spark, odd
     lists = frame(live.stream_factor_updates(spark, odd_dir))
     assert_ranked(lists, ["victim_id"])
     saved = [brute_force.saved_vectors(odd_dir, table) for table in ("victim_factors", "subnet_factors")]
-    before = {(victim, subnet) for victim, x in saved[0].items() for subnet, _ in brute_force.top_subnets(x, saved[1], 10, 9)}
+    saved_lists = {victim: brute_force.top_subnets(vector, saved[1], 10, 9) for victim, vector in saved[0].items()}
+    before = {(victim, subnet) for victim, entries in saved_lists.items() for subnet, _ in entries}
     after = {pair for pair in zip(lists.victim_id, lists.subnet) if pair[0] in saved[0]}
     ratings = brute_force.best_ratings(odd_dir)
     rated = set(zip(ratings.victim_id, ratings.subnet))
