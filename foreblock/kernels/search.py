@@ -10,10 +10,10 @@ from foreblock.kernels.systems import to_matrix
 
 
 def best_in_tile(victims: pa.Table, subnets: pa.Table, keys: Sequence[str], k: int, decimals: int | None) -> pa.Table:
-    """Each victim's ``k`` highest dot products with the block, ties to the smaller subnet.
+    """One row per victim with the ``entries`` of its ``k`` highest dot products, ties to the smaller subnet.
 
-    Subnets in a victim's ``skip`` list, and scores under its ``floor``, are left out. ``sort_score`` is the score
-    as it is compared: to ``decimals`` places, if given.
+    Subnets in a victim's ``skip`` list, and scores under its ``floor``, are left out. An entry's ``sort_score`` is
+    its score as it is compared: to ``decimals`` places, if given.
     """
     subnets = subnets.sort_by("subnet")
     names = subnets["subnet"].combine_chunks()
@@ -30,12 +30,12 @@ def best_in_tile(victims: pa.Table, subnets: pa.Table, keys: Sequence[str], k: i
         eligible = sort_scores >= floor
         eligible[skip[skip >= 0]] = False
         best = _first_k(sort_scores, np.flatnonzero(eligible), k)
-        lists.append((best, scores[best], sort_scores[best], np.arange(1, len(best) + 1, dtype=np.int32)))
+        lists.append((best, scores[best], sort_scores[best]))
 
-    owners = victims.select(keys).take(np.repeat(np.arange(len(lists)), [len(best) for best, *_ in lists]))
-    best, scores, sort_scores, ranks = map(np.concatenate, zip(*lists))
-    entries = {"subnet": names.take(best), "score": scores, "sort_score": sort_scores, "rank": ranks}
-    return pa.table(dict(zip(keys, owners.columns)) | entries)
+    offsets = np.cumsum([0, *(len(best) for best, *_ in lists)], dtype=np.int32)
+    best, scores, sort_scores = map(np.concatenate, zip(*lists))
+    entries = pa.StructArray.from_arrays([names.take(best), scores, sort_scores], ["subnet", "score", "sort_score"])
+    return victims.select(keys).append_column("entries", pa.ListArray.from_arrays(offsets, entries))
 
 
 def _first_k(scores: np.ndarray, positions: np.ndarray, k: int) -> np.ndarray:

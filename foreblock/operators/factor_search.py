@@ -5,7 +5,7 @@ victim searches the first block, and its k-th score there is a floor for its lis
 product of the two lengths, so the victim goes on only to blocks whose longest vector could reach that floor, and
 brings back only scores that do. The lists are exact.
 
-The work is done in tiles of one block and a bounded number of victims. Only a tile's winners become rows.
+The work is done in tiles of one block and a bounded number of victims. Only a tile's winners leave it.
 """
 
 import math
@@ -21,20 +21,20 @@ from foreblock.operators.ranking import number_rows, top_k, worst_first
 from foreblock.operators.skew import broadcast_if_small, salted_join
 from foreblock.operators.tiles import apply_to_matches, schema_of
 from foreblock.session import parallelism, rows_per_shard, vectors_per_block
-from foreblock.sources.workspace import materialize
+from foreblock.sources.workspace import checkpoint, materialize
 
 _MAX_VICTIMS_PER_TILE = 512
-_ENTRY_SCHEMA = "subnet string, score double, sort_score double, rank int"
+_ENTRIES = "entries array<struct<subnet: string, score: double, sort_score: double>>"
 
 
-def top_subnets(
+def top_subnet_lists(
     victims: DataFrame, subnets: DataFrame, k: int, decimals: int | None = None, skip: DataFrame | None = None
 ) -> DataFrame:
-    """Each victim's first ``k`` subnets by dot product descending, then by subnet.
+    """One row per victim with its first ``k`` ``entries`` by dot product descending, then by subnet.
 
     Both tables should be materialized. They have ``features``, and their other columns identify a row. A victim
     meets the subnets that agree with it on the columns they share, such as ``target_day``. Pairs in ``skip`` are
-    never listed. The result has ``score`` and ``rank``, and ``sort_score``: the score as compared, which is to
+    never listed. An entry has ``subnet``, ``score`` and ``sort_score``: the score as compared, which is to
     ``decimals`` places if given.
     """
     if k < 1:
@@ -42,6 +42,19 @@ def top_subnets(
     return _Search(victims, subnets, k, decimals, skip).run()
 
 
+def top_subnets(
+    victims: DataFrame, subnets: DataFrame, k: int, decimals: int | None = None, skip: DataFrame | None = None
+) -> DataFrame:
+    """:func:`top_subnet_lists` with one row per entry, and its ``rank``."""
+    return list_entries(top_subnet_lists(victims, subnets, k, decimals, skip))
+
+
+def list_entries(lists: DataFrame) -> DataFrame:
+    """Turn one row per list into one row per entry, with its ``rank``."""
+    owner = lists.drop("entries").columns
+    return lists.select(*owner, F.posexplode("entries")).select(*owner, (F.col("pos") + 1).alias("rank"), "col.*")
+
+
 def approximate_top_subnets(
     victims: DataFrame, subnets: DataFrame, k: int, decimals: int, resolution: int = 2, shortlist: int | None = None
 ) -> DataFrame:
@@ -90,12 +103,15 @@ class _Search:
         heads = self._search(first_visits, self._blocks.where(F.col("block") == 0).withColumn("shards", head_shards))
         if self._has_one_block:
             return heads
-        heads, block = materialize(heads), [*self._model_keys, "block"]
+        heads, block = checkpoint(heads), [*self._model_keys, "block"]
         visits = materialize(self._further_visits(heads))
         shards = F.ceil(F.count("*") / self._victims_per_tile)
         demand = broadcast_if_small(visits.groupBy(*block).agg(shards.alias("shards")))
         found = heads.unionByName(self._search(visits.join(demand, block), self._blocks.join(demand, block)))
-        return top_k(found.drop("rank"), self._victim_keys, worst_first("sort_score"), self._k)
+        best = top_k(list_entries(found).drop("rank"), self._victim_keys, worst_first("sort_score"), self._k)
+        entry = F.struct("subnet", "score", "sort_score").alias("entry")
+        in_order = F.sort_array(F.collect_list(F.struct("rank", entry)))
+        return best.groupBy(*self._victim_keys).agg(in_order["entry"].alias("entries"))
 
     def _largest_model(self, vectors: DataFrame) -> int:
         return vectors.groupBy(*self._model_keys).count().agg(F.max("count")).first()[0] or 0
@@ -118,7 +134,7 @@ class _Search:
 
     def _further_visits(self, heads: DataFrame) -> DataFrame:
         """Each victim with its floor, once for every later block that might hold a score as high."""
-        floors = heads.where(F.col("rank") == self._k).select(*self._victim_keys, F.col("sort_score").alias("floor"))
+        floors = heads.select(*self._victim_keys, F.get("entries", self._k - 1)["sort_score"].alias("floor"))
         longest = (
             self._blocks.groupBy(*self._model_keys, "block")
             .agg(F.max("length").alias("length"))
@@ -154,4 +170,4 @@ class _Search:
         tile = [*block, "shard"]
         sides = (side.repartition(parallelism(self._spark), *tile) for side in (visitors, copies))
         kernel = partial(best_in_tile, keys=victim_keys, k=self._k, decimals=self._decimals)
-        return apply_to_matches(*sides, tile, kernel, schema_of(self._victims, victim_keys, _ENTRY_SCHEMA))
+        return apply_to_matches(*sides, tile, kernel, schema_of(self._victims, victim_keys, _ENTRIES))

@@ -106,8 +106,13 @@ class UpsertTable:
         (self._journal / change_id).touch()
         return True
 
-    def read(self) -> DataFrame:
-        return self._fold(self._pending())
+    def read(self, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those of the keys that ``select`` keeps. Only they are folded."""
+        pending, base = self._pending(), self._base.read()
+        if not pending:
+            return select(base)
+        changes = self.spark.read.schema(self.schema).parquet(*map(self._change_path, pending))
+        return self.merge(select(base.unionByName(changes))).select(*base.columns)
 
     def last_change(self) -> DataFrame:
         """The rows of the most recent upsert."""
@@ -117,18 +122,12 @@ class UpsertTable:
         """Write the table out with all changes folded in, so that reading it is a plain scan."""
         pending = self._pending()
         if pending:
-            self._base.publish(self._fold(pending), version=pending.stop)
+            self._base.publish(self.read(), version=pending.stop)
 
     def _pending(self) -> range:
         """Serial numbers of the changes that the base doesn't hold yet."""
         return range(self._base.version() or 0, self._journal.count_entries())
 
-    def _fold(self, pending: range) -> DataFrame:
-        if not pending:
-            return self._base.read()
-        changes = self.spark.read.schema(self.schema).parquet(*map(self._change_path, pending))
-        return self.merge(self._base.read().unionByName(changes)).select(*changes.columns)
-
     def _change_path(self, serial: int) -> str:
         return f"{self.path}/changes/slot-{serial % _CHANGE_SLOTS}"
 

@@ -86,8 +86,8 @@ class ScanAlerts(StreamJob):
         hours = batch.groupBy(*self._KEYS)
         change = hours.agg(new_members("victims"), new_members("hosts"), F.min("first_seen").alias("first_seen"))
         upsert_batch(self._tallies, change, batch_id)
-        alarming = self._tallies.read().where(F.col("victims") >= self._min_victims)
-        self._alerts.upsert(alarming.join(self._tallies.last_change(), self._KEYS, "left_semi"), batch_id)
+        touched = self._tallies.read(lambda rows: rows.join(self._tallies.last_change(), self._KEYS, "left_semi"))
+        self._alerts.upsert(touched.where(F.col("victims") >= self._min_victims), batch_id)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -8,7 +8,6 @@ from foreblock.operators.factors import FactorModel, constant_vector, refit, wit
 from foreblock.operators.keys import OTHER_SIDE, PAIR, SUBNET, VICTIM
 from foreblock.operators.skew import salted_join
 from foreblock.sources.stores import SnapshotTable, UpsertTable, newest_wins
-from foreblock.sources.workspace import materialize
 from foreblock.streaming.job import StreamJob
 
 _SAVED_MODEL = -1
@@ -54,12 +53,8 @@ class FactorUpdates(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._ratings.upsert(_current_ratings(batch), batch_id)
-        ratings, arrived = materialize(self._ratings.read().drop("target_day")), self._ratings.last_change()
-        for side in (SUBNET, VICTIM):
-            other = OTHER_SIDE[side]
-            touched = salted_join(ratings, arrived.select(side).distinct(), [side], across=[other], how="left_semi")
-            rated = with_vectors(touched, self.read_vectors(other), default=constant_vector(self._rank))
-            self._store_vectors(side, refit(rated, [side], self._rank, self._penalty), batch_id)
+        self._refit_touched(SUBNET, batch_id)
+        self._refit_touched(VICTIM, batch_id)
         model = FactorModel(self.read_vectors(VICTIM), self.read_vectors(SUBNET), self._rank, by=()).materialized()
         self._lists.publish(top_subnets(model.victims, model.subnets, self._k).drop("sort_score"), batch_id)
 
@@ -70,6 +65,12 @@ class FactorUpdates(StreamJob):
         """The current vectors by ``victim_id`` or by ``subnet``."""
         return self._vectors[side].read().drop("batch")
 
+    def _refit_touched(self, side: str, batch_id: int) -> None:
+        other, touched = OTHER_SIDE[side], self._ratings.last_change().select(side).distinct()
+        ratings = self._ratings.read(lambda rows: salted_join(rows, touched, [side], across=[other], how="left_semi"))
+        rated = with_vectors(ratings, self.read_vectors(other), default=constant_vector(self._rank))
+        self._store_vectors(side, refit(rated, [side], self._rank, self._penalty), batch_id)
+
     def _store_vectors(self, side: str, vectors: DataFrame, batch_id: int) -> None:
         stamped = vectors.select(side, F.lit(batch_id).cast("bigint").alias("batch"), "features")
         self._vectors[side].upsert(stamped, batch_id)
