@@ -12,8 +12,8 @@ from foreblock.kernels.systems import to_matrix
 def best_in_tile(victims: pa.Table, subnets: pa.Table, keys: Sequence[str], k: int, decimals: int | None) -> pa.Table:
     """One row per victim with the ``entries`` of its ``k`` highest dot products, ties to the smaller subnet.
 
-    Subnets in a victim's ``skip`` list, and scores under its ``floor``, are left out. An entry's ``sort_score`` is
-    its score as it is compared: to ``decimals`` places, if given.
+    Subnets in a victim's ``skip`` list, and scores under its ``floor``, are left out. Scores are compared to
+    ``decimals`` places, if given. An entry's ``sort_key`` is that score negated, so entries are in ascending order.
     """
     subnets = subnets.sort_by("subnet")
     names = subnets["subnet"].combine_chunks()
@@ -26,7 +26,7 @@ def best_in_tile(victims: pa.Table, subnets: pa.Table, keys: Sequence[str], k: i
     for vector, floor, skip in zip(to_matrix(victims["features"], rank), victims["floor"].to_numpy(), skip_lists):
         # Added term by term: a matrix product may sum in another order for another shape of tile.
         scores = sum(weight * component for weight, component in zip(vector, components))
-        sort_scores = scores if decimals is None else np.round(scores, decimals) + 0.0
+        sort_scores = scores if decimals is None else np.round(scores, decimals)
         eligible = sort_scores >= floor
         eligible[skip[skip >= 0]] = False
         best = _first_k(sort_scores, np.flatnonzero(eligible), k)
@@ -34,7 +34,7 @@ def best_in_tile(victims: pa.Table, subnets: pa.Table, keys: Sequence[str], k: i
 
     offsets = np.cumsum([0, *(len(best) for best, *_ in lists)], dtype=np.int32)
     best, scores, sort_scores = map(np.concatenate, zip(*lists))
-    entries = pa.StructArray.from_arrays([names.take(best), scores, sort_scores], ["subnet", "score", "sort_score"])
+    entries = pa.StructArray.from_arrays([0.0 - sort_scores, names.take(best), scores], ["sort_key", "subnet", "score"])
     return victims.select(keys).append_column("entries", pa.ListArray.from_arrays(offsets, entries))
 
 

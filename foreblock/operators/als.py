@@ -26,7 +26,7 @@ from foreblock.operators.factors import FactorModel, constant_vector, seeded_vec
 from foreblock.operators.keys import OTHER_SIDE, PER_DAY, SUBNET, VICTIM
 from foreblock.operators.records import union_labelled
 from foreblock.operators.regression import gram_columns, moments
-from foreblock.operators.skew import heavy_keys, tasks_for
+from foreblock.operators.skew import heavy_keys, tasks_for, total_and_largest
 from foreblock.operators.tiles import apply_to_matches, schema_of
 from foreblock.session import rows_per_shard
 from foreblock.sources.workspace import loop_storage, materialize
@@ -218,7 +218,7 @@ class _Shards:
 def _shards_per_model(ratings: DataFrame, by: Sequence[str]) -> int:
     """Enough shards for those of the largest model to fit a task, and for all models together to fill the cluster."""
     spark = ratings.sparkSession
-    total, largest = ratings.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    total, largest = total_and_largest(ratings, by)
     if not total:
         return 1
     return math.ceil(largest / min(rows_per_shard(spark), total / tasks_for(spark, total)))

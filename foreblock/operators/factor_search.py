@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 from foreblock.functions.sequences import each_between
 from foreblock.functions.vectors import direction_cell, dot, length
 from foreblock.kernels.search import best_in_tile
-from foreblock.operators.ranking import number_rows, top_k, worst_first
-from foreblock.operators.skew import broadcast_if_small, salted_join
+from foreblock.operators.ranking import number_rows, worst_first
+from foreblock.operators.skew import broadcast_if_small, salted_join, total_and_largest
 from foreblock.operators.tiles import apply_to_matches, schema_of
 from foreblock.session import parallelism, rows_per_shard, vectors_per_block
 from foreblock.sources.workspace import checkpoint, materialize
 
-_MAX_VICTIMS_PER_TILE = 512
-_ENTRIES = "entries array<struct<subnet: string, score: double, sort_score: double>>"
+_ENTRIES = "entries array<struct<sort_key: double, subnet: string, score: double>>"
+
+# A tile should have enough victims to be worth its copy of a block, but its entries must fit in memory.
+_MIN_VICTIMS_PER_TILE = 64
+_MAX_VICTIMS_PER_TILE = 2048
+_SHARDS_OF_ENTRIES_PER_TILE = 4
+_TILES_PER_TASK = 3
 
 
 def top_subnet_lists(
@@ -34,8 +39,7 @@ def top_subnet_lists(
 
     Both tables should be materialized. They have ``features``, and their other columns identify a row. A victim
     meets the subnets that agree with it on the columns they share, such as ``target_day``. Pairs in ``skip`` are
-    never listed. An entry has ``subnet``, ``score`` and ``sort_score``: the score as compared, which is to
-    ``decimals`` places if given.
+    never listed. An entry has ``subnet`` and ``score``. Scores are compared to ``decimals`` places, if given.
     """
     if k < 1:
         raise ValueError(f"the list length must be at least 1, got {k}")
@@ -50,9 +54,12 @@ def top_subnets(
 
 
 def list_entries(lists: DataFrame) -> DataFrame:
-    """Turn one row per list into one row per entry, with its ``rank``."""
+    """Turn one row per list into one row per entry, with its ``rank`` and its score as compared, ``sort_score``."""
     owner = lists.drop("entries").columns
-    return lists.select(*owner, F.posexplode("entries")).select(*owner, (F.col("pos") + 1).alias("rank"), "col.*")
+    rank, sort_score = F.col("pos") + 1, 0.0 - F.col("col.sort_key")
+    return lists.select(*owner, F.posexplode("entries")).select(
+        *owner, rank.alias("rank"), "col.subnet", "col.score", sort_score.alias("sort_score")
+    )
 
 
 def approximate_top_subnets(
@@ -73,17 +80,22 @@ def approximate_top_subnets(
         .agg(F.collect_list(F.struct("subnet", "features")).alias("shortlist"))
     )
 
-    def as_sort_key(candidate: Column) -> Column:
+    def as_entry(candidate: Column) -> Column:
         score = F.round(dot(F.col("features"), candidate["features"]), decimals)
-        return F.struct((0.0 - score).alias("negated"), candidate["subnet"].alias("subnet"))
+        return F.struct((0.0 - score).alias("sort_key"), candidate["subnet"].alias("subnet"), score.alias("score"))
+
+    lists = salted_join(located, shortlists, ["cell"], across=["victim_id"])
+    best = _first_entries(F.transform("shortlist", as_entry), k)
+    return list_entries(lists.select("victim_id", best)).drop("sort_score")
+
 
-    best = F.slice(F.sort_array(F.transform("shortlist", as_sort_key)), 1, k)
-    lists = salted_join(located, shortlists, ["cell"], across=["victim_id"]).select("victim_id", F.posexplode(best))
-    rank, score = F.col("pos") + 1, 0.0 - F.col("col.negated")
-    return lists.select("victim_id", rank.alias("rank"), "col.subnet", score.alias("score"))
+def _first_entries(entries: Column, k: int) -> Column:
+    return F.slice(F.sort_array(entries), 1, k).alias("entries")
 
 
 class _Search:
+    """One call of :func:`top_subnet_lists`."""
+
     def __init__(self, victims: DataFrame, subnets: DataFrame, k: int, decimals: int | None, skip: DataFrame | None):
         self._spark = victims.sparkSession
         self._victims = victims
@@ -92,29 +104,31 @@ class _Search:
         self._victim_keys = victims.drop("features").columns
         self._model_keys = subnets.drop("subnet", "features").columns
         self._block_size = vectors_per_block(self._spark, k)
-        self._victims_per_tile = max(1, min(_MAX_VICTIMS_PER_TILE, rows_per_shard(self._spark) // k))
-        self._has_one_block = self._largest_model(subnets) <= self._block_size
+        _, most_subnets = total_and_largest(subnets, self._model_keys)
+        self._has_one_block = most_subnets <= self._block_size
         self._blocks = self._cut_into_blocks(subnets)
         self._skip_lists = None if skip is None else self._skip_lists_per_block(skip)
 
     def run(self) -> DataFrame:
-        head_shards = F.lit(max(1, math.ceil(self._largest_model(self._victims) / self._victims_per_tile)))
+        victims, most_victims = total_and_largest(self._victims, self._model_keys)
+        per_tile = self._victims_per_tile(victims)
+        head_shards = F.lit(max(1, math.ceil(most_victims / per_tile)))
         first_visits = self._victims.withColumns({"block": F.lit(0), "floor": F.lit(-math.inf), "shards": head_shards})
         heads = self._search(first_visits, self._blocks.where(F.col("block") == 0).withColumn("shards", head_shards))
         if self._has_one_block:
             return heads
+
         heads, block = checkpoint(heads), [*self._model_keys, "block"]
         visits = materialize(self._further_visits(heads))
-        shards = F.ceil(F.count("*") / self._victims_per_tile)
-        demand = broadcast_if_small(visits.groupBy(*block).agg(shards.alias("shards")))
+        demand = broadcast_if_small(visits.groupBy(*block).agg(F.ceil(F.count("*") / per_tile).alias("shards")))
         found = heads.unionByName(self._search(visits.join(demand, block), self._blocks.join(demand, block)))
-        best = top_k(list_entries(found).drop("rank"), self._victim_keys, worst_first("sort_score"), self._k)
-        entry = F.struct("subnet", "score", "sort_score").alias("entry")
-        in_order = F.sort_array(F.collect_list(F.struct("rank", entry)))
-        return best.groupBy(*self._victim_keys).agg(in_order["entry"].alias("entries"))
+        # A victim brings at most k entries from each block: with the default blocks, one for every 64 subnets.
+        return found.groupBy(*self._victim_keys).agg(_first_entries(F.flatten(F.collect_list("entries")), self._k))
 
-    def _largest_model(self, vectors: DataFrame) -> int:
-        return vectors.groupBy(*self._model_keys).count().agg(F.max("count")).first()[0] or 0
+    def _victims_per_tile(self, victims: int) -> int:
+        to_fill_cluster = max(_MIN_VICTIMS_PER_TILE, victims // (_TILES_PER_TASK * parallelism(self._spark)))
+        to_fit_memory = max(1, _SHARDS_OF_ENTRIES_PER_TILE * rows_per_shard(self._spark) // self._k)
+        return min(to_fill_cluster, to_fit_memory, _MAX_VICTIMS_PER_TILE)
 
     def _cut_into_blocks(self, subnets: DataFrame) -> DataFrame:
         if self._has_one_block:
@@ -126,10 +140,7 @@ class _Search:
     def _skip_lists_per_block(self, skip: DataFrame) -> DataFrame:
         """Grouped by block, a victim's list of skipped subnets is no longer than a block."""
         pairs, keys = skip.select(*self._victim_keys, "subnet"), [*self._model_keys, "subnet"]
-        if self._has_one_block:
-            placed = pairs.join(self._blocks, keys, "left_semi").withColumn("block", F.lit(0))
-        else:
-            placed = salted_join(pairs, self._blocks.select(*keys, "block"), keys, across=self._victim_keys)
+        placed = salted_join(pairs, self._blocks.select(*keys, "block"), keys, across=self._victim_keys)
         return placed.groupBy(*self._victim_keys, "block").agg(F.collect_set("subnet").alias("skip"))
 
     def _further_visits(self, heads: DataFrame) -> DataFrame:

@@ -70,27 +70,3 @@ def blacklists_by_window(scored_pairs: DataFrame, k: int) -> DataFrame:
         return ratings.withColumn("window_days", F.col("position") + 1).drop("scores", "position")
 
     return swept_blacklists(scored_pairs, rate, k, by=["window_days"])
-
-
-def late_record_changes(sightings: DataFrame, schedule: Schedule) -> DataFrame:
-    """The pairs whose linear score without late sightings, ``old_score``, differs from ``new_score`` with them.
-
-    ``old_score`` is null if only late sightings show the pair. A late date can also be a window's newest, so each
-    score has its own anchor.
-    """
-    flagged = sightings.withColumn("punctual", ~schedule.is_late())
-    punctual_date = F.when(F.col("punctual"), F.col("log_date"))
-    anchors = (
-        training_windows(flagged, schedule)
-        .groupBy("target_day")
-        .agg(F.max(punctual_date).alias("old_anchor"), F.max("log_date").alias("new_anchor"))
-    )
-    copies = window_dates(flagged, schedule, by=["punctual"])
-    dates = copies.groupBy(*ENTRY, "log_date").agg(F.bool_or("punctual").alias("punctual"))
-    # One row of anchors per target day of the schedule.
-    pairs = dates.join(F.broadcast(anchors), "target_day").groupBy(*ENTRY)
-    scores = pairs.agg(
-        F.sum(linear_weight(F.datediff("old_anchor", punctual_date), schedule.window)).alias("old_score"),
-        F.sum(linear_weight(F.datediff("new_anchor", "log_date"), schedule.window)).alias("new_score"),
-    )
-    return scores.where(~F.col("old_score").eqNullSafe(F.col("new_score")))

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one victim or subnet owns a large share of the rows.
 
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. That isn't so when rows
-meet their own per-key aggregate, or are laid out once for many joins, so those joins are salted here.
+meet a per-key aggregate, which is already partitioned by the key, so those joins are salted here.
 """
 
 import math
@@ -36,6 +36,12 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(1, min(parallelism(spark), math.ceil(rows / _MIN_ROWS_PER_TASK)))
 
 
+def total_and_largest(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The number of all rows, and of the rows of the largest key."""
+    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more than ``spark.foreblock.rowsPerShard`` rows, and the ``_shards`` that each needs.
 

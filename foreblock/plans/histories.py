@@ -23,8 +23,8 @@ class PairHistory:
         self._table = UpsertTable(spark, path, self._SCHEMA, merge)
 
     def apply_files(self, records: DataFrame, days: Iterable[int]) -> None:
-        """Upsert the given files in turn, skipping those already applied. A stopped run is resumed by repeating it."""
-        for day in days:
+        """Upsert the given files in turn. A stopped run is resumed by repeating it."""
+        for day in _days_to_apply(self._table, records, "day_idx", days):
             pairs = records.where(F.col("day_idx") == day).groupBy(*PAIR)
             change = pairs.agg(
                 F.min("log_date").alias("first_date"),
@@ -49,8 +49,8 @@ class ListingHistory:
         self._table = UpsertTable(spark, path, self._SCHEMA, self._merge)
 
     def merge_days(self, delivered: DataFrame, days: Iterable[int]) -> None:
-        """Merge the lists of the given target days in turn, skipping those already merged."""
-        for day in days:
+        """Merge the lists of the given target days in turn."""
+        for day in _days_to_apply(self._table, delivered, "target_day", days):
             listed = delivered.where(F.col("target_day") == day).select(*self._KEYS).dropna().distinct()
             self._table.upsert(listed.withColumns({"first_day": F.lit(day), "last_day": F.lit(day)}), change_id=day)
 
@@ -65,3 +65,10 @@ class ListingHistory:
     @classmethod
     def _merge(cls, rows: DataFrame) -> DataFrame:
         return merge_ranges(rows, cls._KEYS, "first_day", "last_day")
+
+
+def _days_to_apply(table: UpsertTable, rows: DataFrame, day_column: str, days: Iterable[int]) -> list[int]:
+    """Those of ``days`` that have arrived and aren't applied yet. A day without rows stays open for a later run."""
+    unapplied = [day for day in days if not table.has_applied(day)]
+    arrived = rows.select(day_column).where(F.col(day_column).isin(unapplied)).distinct()
+    return sorted(day for (day,) in arrived.collect())

@@ -21,8 +21,8 @@ def refresh_lists(
     """Take in file ``day`` of ``records``, publish the exponential lists for the day after, and return them.
 
     The window's sightings are kept between runs, so an ordinary night reads one file. A first run, or one after
-    missed nights, also reads the files of the window that it lacks. A night that is repeated, or is older than
-    the published lists, changes nothing.
+    missed nights, also reads the files of the window that it lacks. Repeating a night reads its file afresh. A
+    night older than the published lists changes nothing.
     """
     spark = records.sparkSession
     state = SnapshotTable(spark, f"{output_dir}/window-{window}", _SIGHTINGS)
@@ -30,9 +30,10 @@ def refresh_lists(
     schedule = Schedule.for_target(day + 1, window)
     taken_in = state.version()
     if taken_in is None or taken_in <= day:
-        first_missing = schedule.first_day if taken_in is None else max(schedule.first_day, taken_in + 1)
-        arrived = sightings(records.where(F.col("day_idx").between(first_missing, day)))
-        state.publish(state.read().where(F.col("day_idx") >= schedule.first_day).unionByName(arrived), version=day)
+        first_read = schedule.first_day if taken_in is None else min(max(schedule.first_day, taken_in + 1), day)
+        kept = state.read().where(F.col("day_idx").between(schedule.first_day, first_read - 1))
+        arrived = sightings(records.where(F.col("day_idx").between(first_read, day)))
+        state.publish(kept.unionByName(arrived), version=day)
         ratings = ewma_scores(pair_ages(state.read(), schedule), [alpha])
         lists.publish(blacklists(ratings.select(*ENTRY, "score"), k), version=day + 1)
     return lists.read()

@@ -7,7 +7,7 @@ from foreblock.operators.keys import ENTRY
 from foreblock.operators.lists import newest_deliveries
 from foreblock.operators.ranking import blacklists
 from foreblock.operators.records import sightings
-from foreblock.operators.scoring import late_record_changes, linear_scores
+from foreblock.operators.scoring import linear_scores
 from foreblock.schedule import DEFAULT_SCHEDULE, Schedule
 from foreblock.sources.list_files import read_list_sets, store_list_sets
 from foreblock.sources.stores import UpsertTable, newest_wins
@@ -25,33 +25,39 @@ def republish_newest_day(spark: SparkSession, store_dir: str, k: int) -> DataFra
 
 
 class ScoreStore:
-    """Linear scores that are first stored without late records, and repaired once those are admitted."""
+    """Stored ratings that are corrected by writing only the scores that change."""
 
     _SCHEMA = "target_day int, victim_id bigint, subnet string, score bigint, revision int"
 
-    def __init__(self, spark: SparkSession, path: str, schedule: Schedule = DEFAULT_SCHEDULE):
-        self._schedule = schedule
+    def __init__(self, spark: SparkSession, path: str):
         self._table = UpsertTable(spark, path, self._SCHEMA, newest_wins(ENTRY, "revision", "score"))
 
-    def store_punctual(self, sightings: DataFrame) -> None:
-        """Store the scores that the sightings give without those that arrived late, as revision 0."""
-        self._upsert(linear_scores(sightings.where(~self._schedule.is_late()), self._schedule), revision=0)
+    def is_new(self) -> bool:
+        return self._table.count_applied() == 0
 
-    def backfill(self, sightings: DataFrame, revision: int = 1) -> DataFrame:
-        """Upsert and return the scores that late sightings change. A revision is applied once."""
-        changes = materialize(late_record_changes(sightings, self._schedule))
-        self._upsert(changes.select(*ENTRY, F.col("new_score").alias("score")), revision)
+    def upsert(self, ratings: DataFrame) -> None:
+        revision = self._table.count_applied()
+        self._table.upsert(ratings.withColumn("revision", F.lit(revision)), change_id=revision)
+
+    def repair(self, ratings: DataFrame) -> DataFrame:
+        """Upsert and return the ratings whose ``new_score`` differs from the stored ``old_score``, if there is one."""
+        compared = ratings.withColumnRenamed("score", "new_score").join(self.read(), list(ENTRY), "left")
+        differing = compared.where(~F.col("score").eqNullSafe(F.col("new_score")))
+        changes = materialize(differing.select(*ENTRY, F.col("score").alias("old_score"), "new_score"))
+        if not changes.isEmpty():
+            self.upsert(changes.select(*ENTRY, F.col("new_score").alias("score")))
         return changes
 
     def read(self) -> DataFrame:
         return self._table.read().drop("revision")
 
-    def _upsert(self, scores: DataFrame, revision: int) -> None:
-        self._table.upsert(scores.withColumn("revision", F.lit(revision)), change_id=revision)
-
 
 def backfill_late_records(records: DataFrame, store_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
-    """Bring a :class:`ScoreStore` up to a full recomputation, creating it if need be, and return what changed."""
-    seen, store = materialize(sightings(records)), ScoreStore(records.sparkSession, store_dir, schedule)
-    store.store_punctual(seen)
-    return store.backfill(seen)
+    """Bring stored linear scores up to date with all records, late ones included, and return what changed.
+
+    A new store is first filled with the scores that the records give without the late ones.
+    """
+    seen, store = materialize(sightings(records)), ScoreStore(records.sparkSession, store_dir)
+    if store.is_new():
+        store.upsert(linear_scores(seen.where(~schedule.is_late()), schedule))
+    return store.repair(linear_scores(seen, schedule))

@@ -70,7 +70,8 @@ def republish_list_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each victim blocked each subnet, after all days have been merged, one at a time."""
     history = ListingHistory(spark, inputs.output_folder(spark))
-    history.merge_days(read_table(spark, data_dir, "list_entries"), DEFAULT_SCHEDULE.target_days)
+    deliveries = inputs.divided_by_day(read_table(spark, data_dir, "list_entries"), "target_day")
+    history.merge_days(deliveries, DEFAULT_SCHEDULE.target_days)
     return history.read()
 
 

@@ -48,6 +48,11 @@ def ratings_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def divided_by_day(table: DataFrame, day_column: str) -> DataFrame:
+    """The table stored with a folder per day, so that a job which takes one day at a time reads each row once."""
+    return materialize(table, day_column)
+
+
 def stream(spark: SparkSession, data_dir: str, table: str = "attack_logs") -> DataFrame:
     return replay(read_table(spark, data_dir, table), scratch_path(spark, "landing"))
 

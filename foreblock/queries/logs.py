@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foreblock.operators import evaluation, statistics, windows
+from foreblock.operators.keys import SIGHTING
 from foreblock.operators.records import parse_log_lines
 from foreblock.plans import ingestion
 from foreblock.plans.histories import PairHistory
@@ -45,7 +46,8 @@ def merge_log_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running table of victim-subnet pairs after all daily files have been applied, one at a time."""
     history = PairHistory(spark, inputs.output_folder(spark))
-    history.apply_files(inputs.records(spark, data_dir), DEFAULT_SCHEDULE.days)
+    files = inputs.divided_by_day(inputs.records(spark, data_dir).select(*SIGHTING), "day_idx")
+    history.apply_files(files, DEFAULT_SCHEDULE.days)
     return history.read()
 
 

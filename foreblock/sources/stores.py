@@ -15,14 +15,14 @@ from pyspark.sql.types import StructType
 from foreblock.sources.filesystem import Location
 from foreblock.sources.tables import empty_table, replacing
 
-_VERSION_MARKER = "_VERSION_"
+_MARKER = "_PUBLISHED_"
 _SNAPSHOT_SLOTS = 3
 _CHANGE_SLOTS = 32
 
 
 class _Snapshot(NamedTuple):
+    serial: int
     version: int
-    slot: int
 
 
 class SnapshotTable:
@@ -42,26 +42,26 @@ class SnapshotTable:
         newest = self._newest()
         if newest is None:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._slot_path(newest.slot))
+        return self.spark.read.schema(self.schema).parquet(self._slot_path(newest.serial))
 
     def publish(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the table's content, unless this version or a later one is already published."""
+        """Make ``rows`` the table's content, unless a later version is already published."""
         newest = self._newest()
-        if newest and version <= newest.version:
+        if newest and version < newest.version:
             return
-        path = self._slot_path((newest.slot + 1) % _SNAPSHOT_SLOTS if newest else 0)
-        replacing(rows).parquet(path)
-        Location(self.spark, f"{path}/{_VERSION_MARKER}{version}").touch()
+        serial = newest.serial + 1 if newest else 0
+        replacing(rows).parquet(self._slot_path(serial))
+        Location(self.spark, f"{self._slot_path(serial)}/{_MARKER}{serial}_{version}").touch()
 
-    def _slot_path(self, slot: int) -> str:
-        return f"{self.path}/slot-{slot}"
+    def _slot_path(self, serial: int) -> str:
+        return f"{self.path}/slot-{serial % _SNAPSHOT_SLOTS}"
 
     def _newest(self) -> _Snapshot | None:
         snapshots = (
-            _Snapshot(int(name.removeprefix(_VERSION_MARKER)), slot)
+            _Snapshot(*map(int, name.removeprefix(_MARKER).split("_")))
             for slot in range(_SNAPSHOT_SLOTS)
             for name in Location(self.spark, self._slot_path(slot)).names()
-            if name.startswith(_VERSION_MARKER)
+            if name.startswith(_MARKER)
         )
         return max(snapshots, default=None)
 
@@ -95,6 +95,9 @@ class UpsertTable:
     def has_applied(self, change_id: int) -> bool:
         return (self._journal / change_id).exists()
 
+    def count_applied(self) -> int:
+        return self._journal.count_entries()
+
     def upsert(self, change: DataFrame, change_id: int) -> bool:
         """Insert new keys and update known ones. Returns False, having done nothing, if the change is known."""
         if self.has_applied(change_id):
@@ -116,7 +119,7 @@ class UpsertTable:
 
     def last_change(self) -> DataFrame:
         """The rows of the most recent upsert."""
-        return self.spark.read.schema(self.schema).parquet(self._change_path(self._journal.count_entries() - 1))
+        return self.spark.read.schema(self.schema).parquet(self._change_path(self.count_applied() - 1))
 
     def compact(self) -> None:
         """Write the table out with all changes folded in, so that reading it is a plain scan."""
@@ -126,7 +129,7 @@ class UpsertTable:
 
     def _pending(self) -> range:
         """Serial numbers of the changes that the base doesn't hold yet."""
-        return range(self._base.version() or 0, self._journal.count_entries())
+        return range(self._base.version() or 0, self.count_applied())
 
     def _change_path(self, serial: int) -> str:
         return f"{self.path}/changes/slot-{serial % _CHANGE_SLOTS}"

@@ -9,6 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 
 from foreblock.sources.filesystem import Location
+from foreblock.sources.tables import read_parquet, replacing
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -38,12 +39,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table.
 
     Later steps read only the columns they need, and are planned from the table's true size.
     """
-    return _stored(rows, scratch_path(rows.sparkSession, "table"))
+    return _stored(rows, scratch_path(rows.sparkSession, "table"), *partition_by)
 
 
 def loop_storage(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
@@ -53,11 +54,12 @@ def loop_storage(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a reliable checkpoint. Unlike a table, it keeps its partitions as they are."""
+    """Compute ``rows`` once, as a reliable checkpoint. For few or very wide rows, that is cheaper than a table."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _stored(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    # Parquet would buffer 100 rows before it first looks at their size, and a packed row can have megabytes.
+    replacing(rows, *partition_by).option("parquet.page.size.row.check.min", 1).parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)

@@ -156,7 +156,7 @@ def test_factor_lists_that_hold_every_subnet_block_all_reachable_attacks(spark,
     assert rows(models.logs_to_als_backtest(spark, folder)) == expected
 
 
-def test_interrupted_repeated_and_missed_nights_give_the_same_lists(spark, run, odd_dir, out, monkeypatch):
+def test_interrupted_premature_and_missed_nights_give_the_same_lists(spark, run, odd_dir, out, monkeypatch):
     records = inputs.records(spark, odd_dir)
     run(f"nightly-refresh --records {odd_dir}/attack_logs.parquet --output {out} --day 13")
     nightly.refresh_lists(records.where(F.col("day_idx") > 13), str(out), day=16)
@@ -165,6 +165,7 @@ def test_interrupted_repeated_and_missed_nights_give_the_same_lists(spark, run,
         patch.setattr(Location, "touch", stop_at_call(Location.touch, 2))
         nightly.refresh_lists(last_file, str(out), day=17)
     assert rows(nightly.published_lists(spark, str(out)).select("target_day").distinct()) == [(17,)]
+    nightly.refresh_lists(last_file.where(F.col("victim_id") == 100), str(out), day=17)
     for day in (17, 17, 15):
         assert_same_table(nightly.refresh_lists(last_file, str(out), day), run_sql(DAILY_BLACKLIST_REFRESH, odd_dir))
 
@@ -188,7 +189,7 @@ def test_republishing_leaves_earlier_days_alone(spark, odd_dir, out):
 
 def test_pair_history_takes_files_in_any_order_and_once(spark, run, odd_dir, out):
     records, history = inputs.records(spark, odd_dir), PairHistory(spark, str(out))
-    history.apply_files(records, [3, 1, 3])
+    history.apply_files(records, [3, 3])
     run(f"pair-history --records {odd_dir}/attack_logs.parquet --output {out} --last-day 3")
     pairs = records.where(F.col("day_idx") <= 3).groupBy("victim_id", "subnet")
     measures = (F.min("log_date"), F.max("log_date"), F.count_distinct("day_idx"), F.max("day_idx"), F.count("*"))
@@ -198,7 +199,7 @@ def test_pair_history_takes_files_in_any_order_and_once(spark, run, odd_dir, out
 def test_a_day_merged_late_joins_two_spells(spark, out):
     entries = spark.createDataFrame([("feed", day, 1, "a", None) for day in (6, 7, 7, 8)], SCHEMAS["list_entries"])
     history = ListingHistory(spark, str(out))
-    history.merge_days(entries, [6, 8])
+    history.merge_days(entries.where(F.col("target_day") != 7), [6, 7, 8])
     assert rows(history.read()) == [("feed", 1, "a", 6, 6, False), ("feed", 1, "a", 8, 8, True)]
     history.merge_days(entries, [7, 8, 9])
     assert rows(history.read()) == [("feed", 1, "a", 6, 8, True)]

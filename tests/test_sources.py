@@ -47,8 +47,9 @@ def test_readers_never_see_an_unfinished_snapshot(spark, tmp_path, monkeypatch):
         patch.setattr(Location, "touch", stop_at_call(Location.touch, 1))
         table.publish(spark.range(99), 5)
     assert (table.version(), table.read().count()) == (4, 4)
+    table.publish(spark.range(98), 5)
     table.publish(spark.range(5), 5)
-    table.publish(spark.range(99), 5)
+    table.publish(spark.range(99), 4)
     assert (table.read().count(), open_reader.count()) == (5, 4)
 
 
