@@ -145,7 +145,7 @@ class _Search:
 
     def _further_visits(self, heads: DataFrame) -> DataFrame:
         """Each victim with its floor, once for every later block that might hold a score as high."""
-        floors = heads.select(*self._victim_keys, F.get("entries", self._k - 1)["sort_score"].alias("floor"))
+        floors = heads.select(*self._victim_keys, (-F.get("entries", self._k - 1)["sort_key"]).alias("floor"))
         longest = (
             self._blocks.groupBy(*self._model_keys, "block")
             .agg(F.max("length").alias("length"))
