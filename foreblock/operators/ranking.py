@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foreblock.operators.keys import LIST
-from foreblock.operators.skew import split_off_heavy
+from foreblock.operators.skew import MAX_BROADCAST_ROWS, split_by_keys, split_off_heavy
 from foreblock.session import parallelism, rows_per_shard, shuffle_partitions
-from foreblock.sources.workspace import materialize
+from foreblock.sources.workspace import checkpoint, materialize
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -30,17 +30,29 @@ def blacklists(ratings: DataFrame, k: int | None, by: Sequence[str] = (), score:
 
 
 def swept_blacklists(pairs: DataFrame, rate: Callable[[DataFrame], DataFrame], k: int, by: Sequence[str]) -> DataFrame:
-    """``blacklists(rate(pairs), k, by)``, for a ``rate`` that turns each pair into one rating per run of a sweep.
+    """``blacklists(rate(pairs), k, by)``, for a ``rate`` that turns materialized pairs into a rating per run.
 
     The pairs of ordinary lists move to their list before they are repeated, so the shuffle doesn't grow with the
     number of runs. Heavy lists stay spread out and are cut by :func:`top_k`.
     """
-    light, heavy = split_off_heavy(materialize(pairs), LIST)
+    light, heavy = split_off_heavy(pairs, LIST)
     gathered = light.repartition(parallelism(pairs.sparkSession), *LIST)
     lists = _first_k(rate(gathered), [*by, *LIST], worst_first("score"), k)
     return lists if heavy is None else lists.unionByName(blacklists(rate(heavy), k, by))
 
 
+def swept_entries(pairs: DataFrame, rate: Callable[[DataFrame], DataFrame], k: int, by: Sequence[str]) -> DataFrame:
+    """The entries of :func:`swept_blacklists` without their ranks, which is all that a backtest needs.
+
+    A list of at most ``k`` pairs loses none, so it isn't sorted or even moved. That pays if few lists are longer.
+    """
+    long_lists = checkpoint(pairs.groupBy(*LIST).count().where(F.col("count") > k))
+    if long_lists.count() > MAX_BROADCAST_ROWS:
+        return swept_blacklists(pairs, rate, k, by).drop("rank")
+    short, long = split_by_keys(pairs, F.broadcast(long_lists), LIST)
+    return rate(short).unionByName(swept_blacklists(long, rate, k, by).drop("rank"))
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, across: str = "subnet") -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``. The order must have no ties.
 

@@ -11,6 +11,7 @@ from foreblock.operators.keys import ENTRY
 from foreblock.operators.ranking import swept_blacklists
 from foreblock.operators.windows import training_windows, window_dates, window_presence
 from foreblock.schedule import Schedule
+from foreblock.sources.workspace import materialize
 
 
 def linear_scores(sightings: DataFrame, schedule: Schedule, by: Sequence[str] = ()) -> DataFrame:
@@ -19,14 +20,8 @@ def linear_scores(sightings: DataFrame, schedule: Schedule, by: Sequence[str] =
     return window_presence(sightings, schedule, by).groupBy(*by, *ENTRY).agg(F.sum(weight).alias("score"))
 
 
-def pair_ages(sightings: DataFrame, schedule: Schedule) -> DataFrame:
-    """One row per target day and pair, with the ascending ``ages`` of its distinct dates."""
-    ages = F.sort_array(F.collect_list("age"))
-    return window_presence(sightings, schedule).groupBy(*ENTRY).agg(ages.alias("ages"))
-
-
 def ewma_scores(aged_pairs: DataFrame, alphas: Sequence[float]) -> DataFrame:
-    """Ratings with exponential weights, once per ``alpha``, from the result of :func:`pair_ages`.
+    """Ratings with exponential weights, once per ``alpha``, from pairs with their ``ages``.
 
     The windows are built once however many alphas there are. Other columns of ``aged_pairs`` are kept.
     """
@@ -38,7 +33,7 @@ def ewma_scores(aged_pairs: DataFrame, alphas: Sequence[float]) -> DataFrame:
 
 def ewma_blacklists(aged_pairs: DataFrame, alphas: Sequence[float], k: int) -> DataFrame:
     """Each victim's first ``k`` subnets by :func:`ewma_scores`, for every ``alpha``."""
-    return swept_blacklists(aged_pairs, lambda pairs: ewma_scores(pairs, alphas), k, by=["alpha"])
+    return swept_blacklists(materialize(aged_pairs), lambda pairs: ewma_scores(pairs, alphas), k, by=["alpha"])
 
 
 def linear_scores_by_window(sightings: DataFrame, schedule: Schedule) -> DataFrame:
@@ -62,11 +57,7 @@ def linear_scores_by_window(sightings: DataFrame, schedule: Schedule) -> DataFra
     return pairs.agg(F.array(*map(score, lengths)).alias("scores"))
 
 
-def blacklists_by_window(scored_pairs: DataFrame, k: int) -> DataFrame:
-    """Each victim's first ``k`` subnets for every ``window_days`` of :func:`linear_scores_by_window`."""
-
-    def rate(pairs: DataFrame) -> DataFrame:
-        ratings = pairs.select("*", F.posexplode("scores").alias("position", "score")).dropna(subset="score")
-        return ratings.withColumn("window_days", F.col("position") + 1).drop("scores", "position")
-
-    return swept_blacklists(scored_pairs, rate, k, by=["window_days"])
+def ratings_by_window(scored_pairs: DataFrame) -> DataFrame:
+    """One rating per ``window_days`` from the result of :func:`linear_scores_by_window`. Other columns are kept."""
+    ratings = scored_pairs.select("*", F.posexplode("scores").alias("position", "score")).dropna(subset="score")
+    return ratings.withColumn("window_days", F.col("position") + 1).drop("scores", "position")

@@ -60,9 +60,12 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 def split_off_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Divide materialized rows into those of ordinary keys and those of :func:`heavy_keys`, if there are any."""
     heavy = heavy_keys(rows, keys)
-    if heavy is None:
-        return rows, None
-    return tuple(rows.join(heavy, list(keys), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return (rows, None) if heavy is None else split_by_keys(rows, heavy, keys)
+
+
+def split_by_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key isn't in ``chosen``, and those whose key is."""
+    return tuple(rows.join(chosen, list(keys), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
 
 
 class Salting:

@@ -1,6 +1,7 @@
 """Walk-forward studies: each target day's lists are learned from its window and tested on its own file."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +21,11 @@ from foreblock.operators.evaluation import (
 )
 from foreblock.operators.keys import ATTACK, ENTRY, LIST
 from foreblock.operators.offenders import global_worst_offenders, local_worst_offenders
-from foreblock.operators.ranking import blacklists
+from foreblock.operators.ranking import blacklists, swept_entries
 from foreblock.operators.records import clean_entries, counted_sightings, distinct_attacks, union_labelled, with_subnet
-from foreblock.operators.scoring import (
-    blacklists_by_window,
-    ewma_blacklists,
-    linear_scores,
-    linear_scores_by_window,
-    pair_ages,
-)
+from foreblock.operators.scoring import ewma_scores, linear_scores, linear_scores_by_window, ratings_by_window
 from foreblock.operators.skew import salted_join
-from foreblock.operators.windows import window_members
+from foreblock.operators.windows import pair_ages, window_members
 from foreblock.schedule import DEFAULT_SCHEDULE, Schedule
 from foreblock.sources.workspace import materialize
 
@@ -70,9 +65,9 @@ class WalkForward:
 
     def hits_by_window_length(self, k: int) -> DataFrame:
         """Hit counts of the linear lists for each ``window_days`` from 1 to the schedule's window."""
-        pairs = with_attacks(linear_scores_by_window(self.sightings, self.schedule), self.truth)
+        pairs = materialize(with_attacks(linear_scores_by_window(self.sightings, self.schedule), self.truth))
         runs = runs_of(self.spark, window_days=range(1, self.schedule.window + 1))
-        return hit_counts(blacklists_by_window(pairs, k), runs, self.schedule)
+        return hit_counts(swept_entries(pairs, ratings_by_window, k, by=["window_days"]), runs, self.schedule)
 
     def hits_by_delay(self, k: int, max_delay: int) -> DataFrame:
         """How many attacks each day's linear lists still block when they are used ``delay`` days later."""
@@ -161,8 +156,8 @@ class WalkForward:
         return chosen.select("victim_id", "best.alpha", "best.train_hits", "best.test_hits", "default_hits")
 
     def _tested_ewma_lists(self, alphas: Sequence[float], k: int) -> DataFrame:
-        pairs = with_attacks(pair_ages(self.sightings, self.schedule), self.truth)
-        return ewma_blacklists(pairs, alphas, k)
+        pairs = materialize(with_attacks(pair_ages(self.sightings, self.schedule), self.truth))
+        return swept_entries(pairs, partial(ewma_scores, alphas=alphas), k, by=["alpha"])
 
 
 def prefix_length_backtest(records: DataFrame, schedule: Schedule, prefix_bits: Sequence[int], k: int) -> DataFrame:

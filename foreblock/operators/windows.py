@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreblock.functions.sequences import each_between
+from foreblock.functions.sequences import each_between, only_if
 from foreblock.operators.keys import ENTRY, PAIR
 from foreblock.operators.ranking import within
 from foreblock.schedule import Schedule
@@ -45,12 +45,27 @@ def window_presence(sightings: DataFrame, schedule: Schedule, by: Sequence[str]
 
     The newest date is taken over all victims. A date that two files of a window both show counts once.
     """
-    anchors = training_windows(sightings, schedule).groupBy("target_day").agg(F.max("log_date").alias("anchor_date"))
-    # One anchor per target day of the schedule.
-    aged = window_dates(sightings, schedule, by).join(F.broadcast(anchors), "target_day")
+    aged = _with_anchor(window_dates(sightings, schedule, by), sightings, schedule)
     return aged.select(*by, *ENTRY, "log_date", F.datediff("anchor_date", "log_date").alias("age"))
 
 
+def pair_ages(sightings: DataFrame, schedule: Schedule) -> DataFrame:
+    """:func:`window_presence` with one row per target day and pair, and its ``ages`` in ascending order.
+
+    Collecting is the slow step, so it is done once per pair, and each window takes its part of that history.
+    """
+    target_day = F.col("target_day")
+    newest_first = F.sort_array(F.collect_list(F.struct("log_date", "day_idx")), asc=False)
+    pairs = _in_some_window(sightings, schedule).repartition(parallelism(sightings.sparkSession), *PAIR).groupBy(*PAIR)
+    histories = pairs.agg(
+        newest_first.alias("history"), F.min("day_idx").alias("day_idx"), F.max("day_idx").alias("last_file")
+    )
+    windows = _with_anchor(_repeated(histories, schedule, F.col("last_file") + schedule.window), sightings, schedule)
+    in_window = F.filter("history", lambda seen: seen["day_idx"].between(target_day - schedule.window, target_day - 1))
+    ages = F.array_distinct(F.transform(in_window, lambda seen: F.datediff("anchor_date", seen["log_date"])))
+    return windows.withColumn("ages", ages).select(*ENTRY, only_if(F.size("ages") > 0, "ages"))
+
+
 def active_dates(sightings: DataFrame, schedule: Schedule) -> DataFrame:
     """One row per target day and pair in its window, with the number of its distinct ``dates``."""
     return window_dates(sightings, schedule).groupBy(*ENTRY).agg(F.count("*").alias("dates"))
@@ -107,6 +122,12 @@ def _in_some_window(rows: DataFrame, schedule: Schedule) -> DataFrame:
     return rows.where(F.col("day_idx").between(schedule.first_day, schedule.last_day - 1))
 
 
+def _with_anchor(rows: DataFrame, sightings: DataFrame, schedule: Schedule) -> DataFrame:
+    anchors = training_windows(sightings, schedule).groupBy("target_day").agg(F.max("log_date").alias("anchor_date"))
+    # One anchor per target day of the schedule.
+    return rows.join(F.broadcast(anchors), "target_day")
+
+
 def _repeated(rows: DataFrame, schedule: Schedule, last_target: Column) -> DataFrame:
     first = F.greatest(F.col("day_idx") + 1, F.lit(schedule.first_target))
     return rows.withColumn("target_day", each_between(first, F.least(last_target, F.lit(schedule.last_day))))

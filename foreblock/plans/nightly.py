@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from foreblock.operators.keys import ENTRY
 from foreblock.operators.ranking import blacklists
 from foreblock.operators.records import sightings
-from foreblock.operators.scoring import ewma_scores, pair_ages
+from foreblock.operators.scoring import ewma_scores
+from foreblock.operators.windows import pair_ages
 from foreblock.plans.experiments import DEFAULT_ALPHA, LIST_LENGTH
 from foreblock.schedule import Schedule
 from foreblock.sources.stores import SnapshotTable

@@ -11,6 +11,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -9,8 +9,9 @@ from foreblock.operators import statistics
 from foreblock.operators.evaluation import runs_of
 from foreblock.operators.ranking import blacklists
 from foreblock.operators.records import sightings, with_subnet
-from foreblock.operators.scoring import ewma_blacklists, ewma_scores, linear_scores, pair_ages
+from foreblock.operators.scoring import ewma_blacklists, ewma_scores, linear_scores
 from foreblock.operators.studies import WalkForward
+from foreblock.operators.windows import pair_ages
 from foreblock.queries import inputs
 from foreblock.schedule import Schedule
 from tests.support import assert_same_table, rows

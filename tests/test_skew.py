@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from foreblock.functions.sequences import each_of
+from foreblock.operators import ranking
 from foreblock.operators.ranking import blacklists, number_rows, running_totals, top_k, worst_first
 from foreblock.operators.scoring import linear_scores
 from foreblock.operators.skew import Salting, broadcast_if_small, heavy_keys, salted_join
@@ -29,6 +31,17 @@ def test_top_k_equals_a_plain_window(ratings, any_shards, k):
     assert_same_table(top_k(ratings, ["victim_id"], worst_first("score"), k), plain.where(F.col("rank") <= k))
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_sweep_cuts_the_same_lists_however_it_is_laid_out(ratings, any_shards, monkeypatch, broadcast_limit):
+    def both_signs(pairs):
+        return pairs.withColumn("sign", each_of([1, -1])).withColumn("score", F.col("score") * F.col("sign"))
+
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_ROWS", broadcast_limit)
+    pairs = ratings.withColumn("target_day", F.lit(6))
+    plain = blacklists(both_signs(pairs), 6, by=["sign"]).drop("rank")
+    assert_same_table(ranking.swept_entries(pairs, both_signs, 6, by=["sign"]), plain)
+
+
 def test_running_totals_equal_a_plain_window(ratings, any_shards):
     so_far, size = Window.partitionBy("victim_id").orderBy(*worst_first("score")), F.length("subnet")
     plain = ratings.withColumns({"position": F.count("*").over(so_far), "letters": F.sum(size).over(so_far)})
