@@ -1,8 +1,8 @@
 """The arithmetic of alternating least squares on one shard of ratings, or on one group of its partial sums.
 
-Vectors and partial sums both travel as rows of an entity and its ``values``. For implicit feedback there are also
-rows without an entity. Together they hold the Gram matrix of all vectors of one side, which stands in for the
-pairs that aren't rated.
+An entity's vector travels as ``features``, and its partial ``sums`` as raw doubles, which Spark only has to copy. For
+implicit feedback there are also rows with a ``gram`` and no entity. They add up to the Gram matrix of all vectors of
+one side, which stands in for the pairs that aren't rated.
 """
 
 from typing import NamedTuple
@@ -30,46 +30,48 @@ class ShardKernel(NamedTuple):
         packed = pa.BufferOutputStream()
         with pa.ipc.new_stream(packed, batch.schema) as writer:
             writer.write(batch)
-        return self._addressed(ratings, {"ratings": pa.array([packed.getvalue().to_pybytes()])})
+        shard = ratings.select([*self.by, "shard"]).slice(0, 1)
+        return shard.append_column("ratings", pa.array([packed.getvalue().to_pybytes()]))
 
     def partial_sums(self, shard: pa.Table, vectors: pa.Table, fixed_side: str, side: str) -> pa.Table:
         """The shard's share of the normal equations of ``side``, given the ``vectors`` of the fixed side."""
         ratings = _unpack(shard)
         sums = self._sums(ratings, side, fixed_side, self._aligned(ratings, fixed_side, vectors))
-        return self._addressed(shard, {side: ratings[side].dictionary, "values": to_lists(sums)})
+        return self._addressed(shard, {side: ratings[side].dictionary, "sums": _to_bytes(sums)})
 
     def subnet_vectors(self, shard: pa.Table, victims: pa.Table) -> pa.Table:
         """The best vectors for the subnets of a shard that has all of their ratings."""
         ratings = _unpack(shard)
         subnets = self._fit_subnets(shard, ratings, victims)
-        return self._addressed(shard, {"subnet": ratings["subnet"].dictionary, "values": to_lists(subnets)})
+        return self._addressed(shard, {"subnet": ratings["subnet"].dictionary, "features": to_lists(subnets)})
 
     def victim_sums(self, shard: pa.Table, victims: pa.Table) -> pa.Table:
         """:meth:`subnet_vectors` and then :meth:`partial_sums` for the victims, without a shuffle in between."""
         ratings = _unpack(shard)
         subnets = self._fit_subnets(shard, ratings, victims)
         sums = self._sums(ratings, "victim_id", "subnet", subnets)
-        rows = self._addressed(shard, {"victim_id": ratings["victim_id"].dictionary, "values": to_lists(sums)})
+        rows = self._addressed(shard, {"victim_id": ratings["victim_id"].dictionary, "sums": _to_bytes(sums)})
         return self._with_gram(rows, subnets)
 
     def combine(self, partial_sums: pa.Table, side: str) -> pa.Table:
         """Add up and solve each entity's partial sums, and answer each of them with the entity's vector."""
         parts = partial_sums.filter(partial_sums[side].is_valid())
         if not len(parts):
-            return parts
+            return parts.drop_columns("sums").append_column("features", to_lists(np.empty((0, self.rank))))
         entity = parts[side].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.intp)
-        terms = to_matrix(parts["values"], triangle_size(self.rank) + self.rank + 1)
+        terms = np.frombuffer(b"".join(parts["sums"].to_numpy())).reshape(len(parts), -1)
         sums = np.column_stack([np.bincount(entity, term) for term in terms.T])
-        vectors = self._solve(parts, sums, self._gram(partial_sums, side))
-        return self._with_gram(parts.drop_columns("values").append_column("values", to_lists(vectors[entity])), vectors)
+        vectors = self._solve(parts, sums, self._gram(partial_sums))
+        answers = parts.drop_columns("sums").append_column("features", to_lists(vectors[entity]))
+        return self._with_gram(answers, vectors)
 
     def _fit_subnets(self, shard: pa.Table, ratings: pa.RecordBatch, victims: pa.Table) -> np.ndarray:
         sums = self._sums(ratings, "subnet", "victim_id", self._aligned(ratings, "victim_id", victims))
-        return self._solve(shard, sums, self._gram(victims, "victim_id"))
+        return self._solve(shard, sums, self._gram(victims))
 
     def _aligned(self, ratings: pa.RecordBatch, side: str, vectors: pa.Table) -> np.ndarray:
         positions = pc.index_in(ratings[side].dictionary, vectors[side].combine_chunks())
-        return to_matrix(vectors["values"].take(positions), self.rank)
+        return to_matrix(vectors["features"].take(positions), self.rank)
 
     def _sums(self, ratings: pa.RecordBatch, side: str, fixed_side: str, fixed: np.ndarray) -> np.ndarray:
         """Per entity of ``side``: its system without the penalty, and then its number of ratings."""
@@ -85,19 +87,25 @@ class ShardKernel(NamedTuple):
         ridge = penalty * np.eye(self.rank)[np.triu_indices(self.rank)]
         return solve(triangles + gram + (ridge * counts if self.penalty_per_rating else ridge), right_sides)
 
-    def _gram(self, rows: pa.Table, side: str) -> np.ndarray:
-        return to_matrix(rows["values"].filter(rows[side].is_null()), triangle_size(self.rank)).sum(axis=0)
+    def _gram(self, rows: pa.Table) -> np.ndarray:
+        return to_matrix(rows["gram"].drop_null(), triangle_size(self.rank)).sum(axis=0)
 
     def _with_gram(self, rows: pa.Table, vectors: np.ndarray) -> pa.Table:
         if not self.implicit:
             return rows
         gram = np.einsum("ni,nj->ij", vectors, vectors)[np.triu_indices(self.rank)]
-        row = rows.select(self.by).slice(0, 1).append_column("values", to_lists(gram[None]))
+        row = rows.select(self.by).slice(0, 1).append_column("gram", to_lists(gram[None]))
         return pa.concat_tables([rows, row], promote_options="default")
 
     def _addressed(self, shard: pa.Table, columns: dict[str, pa.Array]) -> pa.Table:
         count = len(next(iter(columns.values())))
-        return pa.table({name: pa.repeat(shard[name][0], count) for name in (*self.by, "shard")} | columns)
+        address = {name: pa.repeat(shard[name][0], count) for name in (*self.by, "shard")}
+        return pa.table(address | columns | {"gram": pa.nulls(count, pa.list_(pa.float64()))})
+
+
+def _to_bytes(matrix: np.ndarray) -> pa.Array:
+    rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix.tobytes())])
+    return rows.cast(pa.binary())
 
 
 def _unpack(shard: pa.Table) -> pa.RecordBatch:

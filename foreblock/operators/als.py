@@ -32,6 +32,8 @@ from foreblock.session import rows_per_shard
 from foreblock.sources.workspace import loop_storage, materialize
 
 _ITERATIONS_PER_PLAN = 3
+_VECTOR = "features array<double>"
+_SUMS = "sums binary"
 
 
 class Objective(Enum):
@@ -125,7 +127,7 @@ class _Shards:
     """The ratings in shards, and the steps between them.
 
     Shards from 0 up hold whole subnets, and those below 0 hold the pieces of split ones. Vectors and partial sums
-    are rows of (``by``, ``shard``, entity, ``values``), with one row for each shard in which the entity occurs.
+    have one row for each ``shard`` in which their entity occurs.
     """
 
     def __init__(self, ratings: DataFrame, params: AlsParams, by: Sequence[str]):
@@ -154,48 +156,50 @@ class _Shards:
     def start(self, saved: DataFrame | None) -> DataFrame:
         rank, victims = self._params.rank, self._ratings.select(*self._keys, VICTIM).distinct()
         if saved is None:
-            victims = victims.withColumn("values", seeded_vector(F.col(VICTIM), rank, self._params.seed))
+            victims = victims.withColumn("features", seeded_vector(F.col(VICTIM), rank, self._params.seed))
         else:
             known = victims.join(saved, saved.drop("features").columns, "left")
-            victims = known.select(*victims.columns, F.coalesce("features", constant_vector(rank)).alias("values"))
+            victims = known.select(*victims.columns, F.coalesce("features", constant_vector(rank)).alias("features"))
         if not self._kernel.implicit:
-            return victims
+            return victims.withColumn("gram", F.lit(None).cast("array<double>"))
         grams = moments(self._once_each(victims, VICTIM), self._by, rank, target="0")
-        grams = grams.select(*self._by, F.array(*gram_columns(rank)).alias("values"))
+        grams = grams.select(*self._by, F.array(*gram_columns(rank)).alias("gram"))
         return victims.unionByName(grams, allowMissingColumns=True)
 
     def refit_split_subnets(self, victims: DataFrame) -> DataFrame:
         return self._solve(self._sums_in_split_shards(victims, SUBNET), SUBNET)
 
     def refit_victims(self, victims: DataFrame, split_subnets: DataFrame | None) -> DataFrame:
-        sums = self._in_whole_shards(victims, self._kernel.victim_sums, VICTIM)
+        sums = self._in_whole_shards(victims, self._kernel.victim_sums, self._schema(VICTIM, _SUMS))
         if split_subnets is not None:
             sums = sums.unionByName(self._sums_in_split_shards(split_subnets, VICTIM))
         return self._solve(sums, VICTIM)
 
     def model(self, earlier_victims: DataFrame, split_subnets: DataFrame | None, victims: DataFrame) -> FactorModel:
         """Whole subnets' vectors never leave their shards during an iteration, so they are computed once more."""
-        subnets = self._in_whole_shards(earlier_victims, self._kernel.subnet_vectors, SUBNET)
-        subnets = subnets.select(*self._by, SUBNET, F.col("values").alias("features"))
+        subnets = self._in_whole_shards(earlier_victims, self._kernel.subnet_vectors, self._schema(SUBNET, _VECTOR))
+        subnets = subnets.select(*self._by, SUBNET, "features")
         if split_subnets is not None:
             subnets = subnets.unionByName(self._once_each(split_subnets, SUBNET))
         return FactorModel(self._once_each(victims, VICTIM), subnets, self._params.rank, self._by)
 
-    def _in_whole_shards(self, victims: DataFrame, kernel: Callable, side: str) -> DataFrame:
+    def _in_whole_shards(self, victims: DataFrame, kernel: Callable, schema: str) -> DataFrame:
         whole = F.col("shard") >= 0
         delivered = self._routed(victims, VICTIM, "shard", F.col("shard")).where(whole)
-        return apply_to_matches(self._packed.where(whole), delivered, self._keys, kernel, self._schema(side))
+        return apply_to_matches(self._packed.where(whole), delivered, self._keys, kernel, schema)
 
     def _sums_in_split_shards(self, vectors: DataFrame, side: str) -> DataFrame:
         split, fixed_side = F.col("shard") < 0, OTHER_SIDE[side]
         kernel = partial(self._kernel.partial_sums, fixed_side=fixed_side, side=side)
-        sums = apply_to_matches(self._packed.where(split), vectors.where(split), self._keys, kernel, self._schema(side))
-        grams = vectors.where(F.col(fixed_side).isNull()).drop(fixed_side)
+        shards, schema = self._packed.where(split), self._schema(side, _SUMS)
+        sums = apply_to_matches(shards, vectors.where(split), self._keys, kernel, schema)
+        grams = vectors.dropna(subset="gram").select(*self._by, "gram")
         return sums.unionByName(grams, allowMissingColumns=True) if self._kernel.implicit else sums
 
     def _solve(self, sums: DataFrame, side: str) -> DataFrame:
         kernel, groups = self._kernel, self._routed(sums, side, "group", self._hashed(side)).groupBy(*self._by, "group")
-        return groups.applyInArrow(lambda rows: kernel.combine(rows.drop_columns("group"), side), self._schema(side))
+        schema = self._schema(side, _VECTOR)
+        return groups.applyInArrow(lambda rows: kernel.combine(rows.drop_columns("group"), side), schema)
 
     def _routed(self, rows: DataFrame, side: str, name: str, destination: Column) -> DataFrame:
         """Send each entity's row to its destination, and each part of a Gram matrix to all of them."""
@@ -206,13 +210,13 @@ class _Shards:
 
     def _once_each(self, vectors: DataFrame, side: str) -> DataFrame:
         entities = vectors.where(F.col(side).isNotNull()).groupBy(*self._by, side)
-        return entities.agg(F.first("values").alias("features"))
+        return entities.agg(F.first("features").alias("features"))
 
     def _hashed(self, side: str) -> Column:
         return F.pmod(F.xxhash64(side), F.lit(self._count)).cast("int")
 
-    def _schema(self, side: str) -> str:
-        return schema_of(self._ratings, [*self._keys, side], "values array<double>")
+    def _schema(self, side: str, payload: str) -> str:
+        return schema_of(self._ratings, [*self._keys, side], payload, "gram array<double>")
 
 
 def _shards_per_model(ratings: DataFrame, by: Sequence[str]) -> int:

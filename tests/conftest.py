@@ -2,8 +2,9 @@ import os
 
 import pytest
 
-from foreblock.session import ROWS_PER_SHARD, VECTORS_PER_BLOCK, build_session, temporary_settings
+from foreblock.session import build_session, temporary_settings
 from tests import made_up
+from tests.support import TINY_SHARDS
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +37,7 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_shards(spark):
     """Limits so low that small tables take the paths meant for heavy keys and large models."""
-    with temporary_settings(spark, {ROWS_PER_SHARD: 15, VECTORS_PER_BLOCK: 12}):
+    with temporary_settings(spark, TINY_SHARDS):
         yield
 
 

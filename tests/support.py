@@ -10,8 +10,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from foreblock.session import ROWS_PER_SHARD, VECTORS_PER_BLOCK
 from foreblock.sources.tables import SCHEMAS
 
+TINY_SHARDS = {ROWS_PER_SHARD: 15, VECTORS_PER_BLOCK: 12}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""

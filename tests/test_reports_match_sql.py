@@ -1,30 +1,43 @@
-"""Every report that SQL can state gives the same rows as that SQL in DuckDB."""
+"""Every report that SQL can state gives the same rows as that SQL in DuckDB.
 
+Each runs on the generated tables, and again on odd rows with limits so low that every heavy-key path is taken.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from foreblock.queries.catalog import reports
-from tests.support import assert_same_table, plan_of, run_sql
+from foreblock.session import temporary_settings
+from tests.support import TINY_SHARDS, assert_same_table, plan_of, run_sql
 
 
-def _statement(name: str) -> str | None:
+def statement(name: str) -> str | None:
     module = f"{reports()[name].__module__}_sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-STATED = [name for name in reports() if _statement(name)]
+@pytest.fixture(scope="module", params=[("data_dir", {}), ("odd_dir", TINY_SHARDS)], ids=["generated", "odd"])
+def outcomes(spark, request):
+    """The selected reports, started a few at a time: on tables this small, one alone leaves most cores idle."""
+    folder, settings = request.getfixturevalue(request.param[0]), request.param[1]
+    tests = [item for item in request.session.items if item.path == request.path]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
+    def run(name: str):
+        result = reports()[name](spark, folder)
+        return result.toArrow(), run_sql(statement(name), folder), plan_of(result)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_generated_tables(spark, data_dir, name):
-    result = reports()[name](spark, data_dir)
-    assert_same_table(result, run_sql(_statement(name), data_dir))
-    plan = plan_of(result)
-    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    with temporary_settings(spark, settings):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_heavy_keys_split(spark, odd_dir, tiny_shards, name):
-    assert_same_table(reports()[name](spark, odd_dir), run_sql(_statement(name), odd_dir))
+@pytest.mark.parametrize("name", [name for name in reports() if statement(name)])
+def test_report_matches_its_sql(outcomes, name):
+    actual, expected, plan = outcomes[name].result()
+    assert_same_table(actual, expected)
+    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
