@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foreblock.operators.skew import tasks_for
 from foreblock.queries import inputs
 from foreblock.sources.day_files import stream_day_files
 from foreblock.sources.tables import read_table
@@ -9,6 +10,7 @@ from foreblock.streaming.counters import DailyCardinalities, HitCounts, ScanAler
 from foreblock.streaming.factors import FactorUpdates
 from foreblock.streaming.feeds import files_per_batch
 from foreblock.streaming.ingest import DailyPresence, LogIngestion
+from foreblock.streaming.job import StreamJob
 from foreblock.streaming.scores import EwmaScores, LinearBlacklists
 from foreblock.streaming.sessions import AttackSessions
 
@@ -22,41 +24,47 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed thinned to one row per victim, subnet and date."""
-    return DailyPresence(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
+    return _replay_through(DailyPresence(spark, inputs.output_folder(spark)), data_dir)
 
 
 def stream_daily_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact running counts of records, attackers, victims and subnets per attack date."""
-    return DailyCardinalities(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
+    return _replay_through(DailyCardinalities(spark, inputs.output_folder(spark)), data_dir)
 
 
 def stream_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the attacks that each delivered list blocks."""
     job = HitCounts(spark, inputs.output_folder(spark), read_table(spark, data_dir, "list_entries"))
-    return job.run(inputs.stream(spark, data_dir))
+    return _replay_through(job, data_dir)
 
 
 def stream_linear_blacklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current linear top-2000 lists, kept up as records arrive and old files leave the window."""
-    return LinearBlacklists(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
+    return _replay_through(LinearBlacklists(spark, inputs.output_folder(spark)), data_dir)
 
 
 def stream_ewma_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's exponentially weighted score over all of its dates."""
-    return EwmaScores(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
+    return _replay_through(EwmaScores(spark, inputs.output_folder(spark)), data_dir)
 
 
 def stream_scan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each clock hour in which a subnet attacks five or more victims."""
-    return ScanAlerts(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
+    return _replay_through(ScanAlerts(spark, inputs.output_folder(spark)), data_dir)
 
 
 def stream_attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents: spells in which a subnet attacks a victim with no pause over 30 minutes."""
-    return AttackSessions(spark, inputs.output_folder(spark)).run(inputs.stream(spark, data_dir))
+    return _replay_through(AttackSessions(spark, inputs.output_folder(spark)), data_dir)
 
 
 def stream_factor_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-10 lists from the saved model after it has learned from all ratings as they arrived."""
     saved = (read_table(spark, data_dir, name) for name in ("victim_factors", "subnet_factors"))
-    return FactorUpdates(spark, inputs.output_folder(spark), *saved).run(inputs.stream(spark, data_dir, "ratings"))
+    return _replay_through(FactorUpdates(spark, inputs.output_folder(spark), *saved), data_dir, "ratings")
+
+
+def _replay_through(job: StreamJob, data_dir: str, table: str = "attack_logs") -> DataFrame:
+    """Spark can't coalesce a stream's state partitions, so a small table is given fewer from the start."""
+    partitions = tasks_for(job.spark, read_table(job.spark, data_dir, table).count())
+    return job.run(inputs.stream(job.spark, data_dir, table), partitions=partitions)

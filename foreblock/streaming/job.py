@@ -1,5 +1,6 @@
 """What the streaming jobs have in common: starting, stopping and writing each batch exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -37,16 +39,23 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process the feed every ``interval``, such as ``"1 minute"``, or without one until it has caught up."""
-        writer = self.transform(feed).writeStream.outputMode("update").foreachBatch(self.write_batch)
-        defaults = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with temporary_settings(self.spark, defaults):
-            return triggered(writer, f"{self.output_dir}/checkpoint", interval).start()
+    def start(self, feed: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process the feed every ``interval``, such as ``"1 minute"``, or without one until it has caught up.
 
-    def run(self, feed: DataFrame, interval: str | None = None) -> DataFrame:
+        The first start fixes the number of state ``partitions``, by default the session's shuffle partitions.
+        """
+        writer = self.transform(feed).writeStream.outputMode("update").foreachBatch(self.write_batch)
+        # A query copies the session's settings as it starts, so they are changed only for that moment.
+        with _STARTING:
+            settings = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+            if partitions:
+                settings["spark.sql.shuffle.partitions"] = partitions
+            with temporary_settings(self.spark, settings):
+                return triggered(writer, f"{self.output_dir}/checkpoint", interval).start()
+
+    def run(self, feed: DataFrame, interval: str | None = None, partitions: int | None = None) -> DataFrame:
         """:meth:`start` the job, wait for it to end, and return the result."""
-        self.start(feed, interval).awaitTermination()
+        self.start(feed, interval, partitions).awaitTermination()
         return self.read()
 
 
