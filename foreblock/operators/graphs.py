@@ -39,13 +39,15 @@ def subnet_threat_rank(records: DataFrame, damping: float = 0.85, iterations: in
     # Values are kept multiplied by the number of nodes until the end.
     side = VICTIM if iterations % 2 else SUBNET
     values = edges.groupBy(side).agg(F.count("*").alias("degree"), F.lit(1.0).alias("value"))
-    for step in range(1, iterations + 1):
-        shares = values.select(side, (F.col("value") / F.col("degree")).alias("share"))
-        received = saltings[side].join(edges, shares).groupBy(OTHER_SIDE[side])
-        values = received.agg(F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("value"))
-        side = OTHER_SIDE[side]
-        if step % _STEPS_PER_PLAN == 0:
-            values = store(values)
+    with saltings[VICTIM].pinned(edges) as by_victim, saltings[SUBNET].pinned(edges) as by_subnet:
+        along_edges = {VICTIM: by_victim, SUBNET: by_subnet}
+        for step in range(1, iterations + 1):
+            shares = values.select(side, (F.col("value") / F.col("degree")).alias("share"))
+            received = along_edges[side](shares).groupBy(OTHER_SIDE[side])
+            values = received.agg(F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("value"))
+            side = OTHER_SIDE[side]
+            if (iterations - step) % _STEPS_PER_PLAN == 0:
+                values = store(values)
     return values.select(SUBNET, F.col("degree").alias("victims"), (F.col("value") / max(nodes, 1)).alias("threat"))
 
 

@@ -94,13 +94,6 @@ def union_labelled(column: str, tables: Mapping[object, DataFrame]) -> DataFrame
     return union_all(table.withColumn(column, F.lit(label)) for label, table in tables.items())
 
 
-def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Each attack of any feed once, with a column ``<feed>_records`` that counts its rows in that feed."""
-    tagged = union_labelled("feed", {name: records.select(*ATTACK) for name, records in feeds.items()})
-    counts = (F.count_if(F.col("feed") == name).alias(f"{name}_records") for name in feeds)
-    return tagged.groupBy("day_idx", "log_date", "victim_id", "attacker_ip").agg(*counts)
-
-
 def distinct_attacks(records: DataFrame) -> DataFrame:
     """An attack is a distinct (victim, address, date) within a daily file."""
     return with_subnet(records.select(*ATTACK).distinct())

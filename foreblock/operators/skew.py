@@ -5,7 +5,8 @@ meet a per-key aggregate, which is already partitioned by the key, so those join
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foreblock.functions.sequences import each_between
 from foreblock.operators.keys import OTHER_SIDE
-from foreblock.session import concurrently, parallelism, rows_per_shard
+from foreblock.session import concurrently, parallelism, rows_per_shard, shuffle_partitions
 from foreblock.sources.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
@@ -86,6 +87,17 @@ class Salting:
         """An inner or left join (outer, semi or anti) with a table that has few rows per key."""
         return self.split(rows).join(self.repeat(other), self.join_keys, how).drop("_shard")
 
+    @contextmanager
+    def pinned(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """An inner :meth:`join` with ``rows``, which are cached in join order so that only the other side moves."""
+        placed = self.split(rows).repartition(shuffle_partitions(rows.sparkSession), *self.join_keys)
+        cached = placed.sortWithinPartitions(*self.join_keys).persist()
+        try:
+            cached.count()
+            yield lambda other: cached.join(self.repeat(other).hint("merge"), self.join_keys).drop("_shard")
+        finally:
+            cached.unpersist()
+
     def split(self, rows: DataFrame) -> DataFrame:
         """The large side of a join on :attr:`join_keys`."""
         return self._with_shard(rows, F.pmod(F.xxhash64(*self._across), F.col("_shards")))

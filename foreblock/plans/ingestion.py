@@ -9,7 +9,13 @@ from foreblock.operators import records, statistics
 from foreblock.operators.keys import ENTRY
 from foreblock.schedule import DEFAULT_SCHEDULE
 from foreblock.sources.day_files import read_day_files
-from foreblock.sources.tables import read_parquet, replace_days, replacing
+from foreblock.sources.stores import SnapshotTable
+from foreblock.sources.tables import read_parquet, replace_days
+
+FEEDS = ("raw", "typed")
+_MERGED_ATTACKS = (
+    "day_idx int, log_date date, victim_id bigint, attacker_ip string, raw_records bigint, typed_records bigint"
+)
 
 
 def read_log_records(spark: SparkSession, log_dir: str, days: Iterable[int], strict: bool = False) -> DataFrame:
@@ -73,10 +79,25 @@ def load_ratings(
 
 
 def merge_log_feeds(feeds: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
-    """Write the table ``attacks`` from the named feeds of records. It is derived anew, so a rerun changes nothing."""
-    merged, path = records.merge_feeds(feeds), f"{output_dir}/attacks"
-    replacing(merged.hint("rebalance", "day_idx"), "day_idx").parquet(path)
-    return read_parquet(merged.sparkSession, path, merged.schema)
+    """Merge the records of some of the :data:`FEEDS` into the table ``attacks``, and return that table.
+
+    It has each attack once, with a column ``<feed>_records`` that counts its rows in each feed. A given feed's counts
+    replace its earlier ones and other feeds' counts stay, so feeds can be merged in any order and any number of times.
+    """
+    if not feeds or not set(feeds) <= set(FEEDS):
+        raise ValueError(f"expected some of the feeds {FEEDS}, got {list(feeds)}")
+    keys, spark = ("day_idx", "log_date", "victim_id", "attacker_ip"), next(iter(feeds.values())).sparkSession
+    table = SnapshotTable(spark, f"{output_dir}/attacks", _MERGED_ATTACKS, partition_by=["day_idx"])
+
+    def counted(feed: str) -> DataFrame:
+        rows, count = (feeds[feed], F.lit(1)) if feed in feeds else (table.read(), F.col(f"{feed}_records"))
+        return rows.where(count > 0).select(*keys, count.alias("records"))
+
+    reports = records.union_labelled("feed", {feed: counted(feed) for feed in FEEDS})
+    totals = {f"{feed}_records": F.when(F.col("feed") == feed, F.col("records")).otherwise(0) for feed in FEEDS}
+    merged = reports.groupBy(*keys).agg(*(F.sum(count).alias(name) for name, count in totals.items()))
+    table.publish(merged.hint("rebalance", "day_idx"))
+    return table.read()
 
 
 def corpus_totals(spark: SparkSession, log_dir: str, days: Sequence[int] = DEFAULT_SCHEDULE.days) -> DataFrame:

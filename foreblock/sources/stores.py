@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foreblock.sources.filesystem import Location
-from foreblock.sources.tables import empty_table, replacing
+from foreblock.sources.tables import empty_table, read_parquet, replacing
 
 _MARKER = "_PUBLISHED_"
 _SNAPSHOT_SLOTS = 3
@@ -28,10 +28,11 @@ class _Snapshot(NamedTuple):
 class SnapshotTable:
     """A table that is replaced as a whole. Readers see the old version or the new one, never a mixture."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = partition_by
 
     def version(self) -> int | None:
         """The newest complete version, if any."""
@@ -42,15 +43,15 @@ class SnapshotTable:
         newest = self._newest()
         if newest is None:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._slot_path(newest.serial))
+        return read_parquet(self.spark, self._slot_path(newest.serial), self.schema)
 
-    def publish(self, rows: DataFrame, version: int) -> None:
+    def publish(self, rows: DataFrame, version: int = 0) -> None:
         """Make ``rows`` the table's content, unless a later version is already published."""
         newest = self._newest()
         if newest and version < newest.version:
             return
         serial = newest.serial + 1 if newest else 0
-        replacing(rows).parquet(self._slot_path(serial))
+        replacing(rows, *self.partition_by).parquet(self._slot_path(serial))
         Location(self.spark, f"{self._slot_path(serial)}/{_MARKER}{serial}_{version}").touch()
 
     def _slot_path(self, serial: int) -> str:

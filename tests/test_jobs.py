@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from foreblock import cli
 from foreblock.operators.als import AlsParams, Objective
-from foreblock.operators.records import sightings
+from foreblock.operators.records import parse_log_lines, sightings
 from foreblock.operators.scoring import linear_scores
-from foreblock.plans import chain, nightly, repairs
+from foreblock.plans import chain, ingestion, nightly, repairs
 from foreblock.plans.factor_models import load_model
 from foreblock.plans.histories import ListingHistory, PairHistory
 from foreblock.queries import inputs, models
 from foreblock.queries.blacklists_sql import DAILY_BLACKLIST_REFRESH, REPUBLISH_LIST_DAY
 from foreblock.queries.inputs_sql import ATTACKS, RAW_RECORDS, WINDOWS
+from foreblock.queries.logs_sql import MERGE_LOG_FEEDS
 from foreblock.schedule import DEFAULT_SCHEDULE, Schedule
 from foreblock.sources.filesystem import Location
 from foreblock.sources.list_files import store_list_sets
-from foreblock.sources.tables import SCHEMAS
+from foreblock.sources.tables import SCHEMAS, read_table
 from tests.made_up import DAY_ZERO, log_line
 from tests.support import Stopped, assert_same_table, rows, run_sql, sql_frame, stop_at_call, text_lines, write_lines
 
@@ -179,6 +180,13 @@ def test_the_backfilled_store_equals_a_full_recomputation(spark, run, odd_dir, o
     assert_same_table(repairs.ScoreStore(spark, str(out)).read(), linear_scores(sightings(records), DEFAULT_SCHEDULE))
 
 
+def test_feeds_can_be_merged_one_at_a_time_and_again(spark, odd_dir, out):
+    raw, typed = parse_log_lines(read_table(spark, odd_dir, "log_lines")), inputs.records(spark, odd_dir)
+    for feeds in ({"typed": raw}, {"raw": raw}, {"typed": typed}, {"raw": raw}):
+        merged = ingestion.merge_log_feeds(feeds, str(out))
+    assert_same_table(merged, run_sql(MERGE_LOG_FEEDS, odd_dir))
+
+
 def test_republishing_leaves_earlier_days_alone(spark, odd_dir, out):
     store_list_sets(inputs.entries(spark, odd_dir), str(out))
     before = data_files(out)
