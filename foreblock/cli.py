@@ -66,6 +66,7 @@ _OPTIONS = {
     "seed": dict(type=int, default=AlsParams.seed, help="seed of the starting vectors"),
     "mllib": dict(action="store_true", help="fit with MLlib"),
     "strict": dict(action="store_true", help="fail on an invalid line instead of quarantining it"),
+    "feed": dict(choices=ingestion.FEEDS, required=True, help="the feed that the records came from"),
     "job": dict(choices=_FEED_JOBS, required=True, help="what to keep up to date"),
     "interval": dict(help='time between batches, such as "1 minute"; without it, stop when caught up'),
     "files-per-batch": dict(type=int, help="most files to take in one batch"),
@@ -117,6 +118,12 @@ def load_ratings(spark: SparkSession, options: Options) -> None:
     ingestion.load_ratings(spark, options.ratings, options.output, days, options.strict, options.prefix)
 
 
+@_command("records", "feed", "output")
+def merge_feed(spark: SparkSession, options: Options) -> None:
+    """Merge one feed's records into the table of attacks."""
+    ingestion.merge_log_feeds({options.feed: _records(spark, options)}, options.output)
+
+
 @_command("logs", *_DAYS)
 def corpus_totals(spark: SparkSession, options: Options) -> None:
     """Print the sums of each day's distinct attackers, victims and subnets."""

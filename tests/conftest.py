@@ -34,6 +34,12 @@ def odd_dir(tmp_path_factory) -> str:
     return made_up.write_odd_folder(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def folder(request) -> str:
+    """Runs a test on the generated tables, and again on the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_shards(spark):
     """Limits so low that small tables take the paths meant for heavy keys and large models."""

@@ -103,20 +103,25 @@ def test_warm_start_lists_hold_the_best_unrated_subnets(spark, odd_dir):
 
 
 @pytest.mark.parametrize("solver, settled_side", [("own", "victim"), ("mllib", "subnet")])
-def test_weighted_model_is_optimal_on_one_side(spark, data_dir, solver, settled_side):
+def test_weighted_model_is_optimal_on_one_side(spark, folder, solver, settled_side):
     if solver == "own":
-        table = models.fit_weighted_als(spark, data_dir)
+        table = models.fit_weighted_als(spark, folder)
     else:
-        table = fit_mllib(inputs.stored_ratings(spark, data_dir), models.WEIGHTED).as_table()
+        table = fit_mllib(inputs.stored_ratings(spark, folder), models.WEIGHTED).as_table()
     vectors = frame(table).set_index(["side", "target_day", "entity"])
-    ratings = brute_force.best_ratings(data_dir).assign(victim=lambda rows: rows.victim_id.astype(str))
+    ratings = brute_force.best_ratings(folder).assign(victim=lambda rows: rows.victim_id.astype(str))
     x = {side: vectors.loc[side].loc[zip(ratings.target_day, ratings[side])].values for side in ("victim", "subnet")}
     own, fixed = x.pop(settled_side), x.popitem()[1]
     for positions in ratings.groupby(["target_day", settled_side]).indices.values():
         best = brute_force.ridge(fixed[positions], ratings.score.to_numpy()[positions], len(positions))
         assert np.linalg.norm(own[positions[0]] - best) <= 1e-3 * np.linalg.norm(best) + 1e-5
     loss = (ratings.score - (own * fixed).sum(axis=1)) ** 2 + (own**2 + fixed**2).sum(axis=1)
-    assert (loss.groupby(ratings.target_day).sum() < 0.5 * (ratings.score**2).groupby(ratings.target_day).sum()).all()
+    for _, day in ratings.assign(loss=loss).groupby("target_day"):
+        if len(day) == 1:
+            # For a lone rating r, the least of (r - p)^2 + 2p is 2r - 1.
+            assert day.loss.sum() == pytest.approx(2 * day.score.sum() - 1)
+        else:
+            assert day.loss.sum() < 0.5 * (day.score**2).sum()
 
 
 @pytest.mark.parametrize(
@@ -127,9 +132,9 @@ def test_weighted_model_is_optimal_on_one_side(spark, data_dir, solver, settled_
         (models.mllib_als_blacklists, 2000, 0.25),
     ],
 )
-def test_lists_from_rating_files_complete_a_low_rank_matrix(spark, data_dir, report, k, max_error):
-    lists = frame(report(spark, data_dir))
-    ratings = sql_frame(f"WITH {FILED_RATINGS} FROM filed_ratings", data_dir).groupby(ENTRY, as_index=False).max()
+def test_lists_from_rating_files_complete_a_low_rank_matrix(spark, folder, report, k, max_error):
+    lists = frame(report(spark, folder))
+    ratings = sql_frame(f"WITH {FILED_RATINGS} FROM filed_ratings", folder).groupby(ENTRY, as_index=False).max()
     assert_ranked(lists, ["target_day", "victim_id"])
     for day, rated in ratings.groupby("target_day"):
         assert rated.subnet.nunique() <= k
@@ -140,16 +145,16 @@ def test_lists_from_rating_files_complete_a_low_rank_matrix(spark, data_dir, rep
     assert ((both.score - both.score_fitted) ** 2).sum() < max_error * (both.score**2).sum()
 
 
-def held_out_ratings(data_dir: str) -> pd.DataFrame:
-    ratings = brute_force.best_ratings(data_dir).sort_values(ENTRY)
+def held_out_ratings(folder: str) -> pd.DataFrame:
+    ratings = brute_force.best_ratings(folder).sort_values(ENTRY)
     hidden = ratings.groupby(["target_day", "victim_id"]).cumcount() % 5 == 4
     trained = set(zip(ratings[~hidden].target_day, ratings[~hidden].subnet))
     return ratings[hidden].assign(cold=lambda rows: [key not in trained for key in zip(rows.target_day, rows.subnet)])
 
 
-def test_holdout_predictions_beat_zero(spark, data_dir):
-    result = frame(models.als_holdout_predictions(spark, data_dir)).sort_values(ENTRY)
-    assert result[[*ENTRY, "actual", "cold"]].values.tolist() == held_out_ratings(data_dir).values.tolist()
+def test_holdout_predictions_beat_zero(spark, folder):
+    result = frame(models.als_holdout_predictions(spark, folder)).sort_values(ENTRY)
+    assert result[[*ENTRY, "actual", "cold"]].values.tolist() == held_out_ratings(folder).values.tolist()
     assert (result.predicted.isna() == result.cold).all()
     warm = result[~result.cold]
     assert ((warm.actual - warm.predicted) ** 2).sum() < 0.5 * (warm.actual**2).sum()
@@ -163,10 +168,10 @@ def test_held_out_scores_do_not_affect_the_fit(spark, odd_dir):
     assert_same_table(first.drop("actual"), second.drop("actual"))
 
 
-def test_parameter_search(spark, data_dir):
-    report = frame(models.als_parameter_search(spark, data_dir)).set_index(["reg_pct", "factors"]).sort_index()
+def test_parameter_search(spark, folder):
+    report = frame(models.als_parameter_search(spark, folder)).set_index(["reg_pct", "factors"]).sort_index()
     assert list(report.index) == [(percent, factors) for percent in (10, 100) for factors in (2, 5, 10)]
-    tested = held_out_ratings(data_dir).query("not cold")
+    tested = held_out_ratings(folder).query("not cold")
     assert (report.tested == len(tested)).all()
     np.testing.assert_allclose(report.zero_rmse, np.sqrt((tested.score**2).mean()))
     assert list(report[report.best].test_rmse) == [report.test_rmse.min()]
@@ -174,15 +179,15 @@ def test_parameter_search(spark, data_dir):
     assert (report.loc[10].train_rmse.diff().dropna() < 0).all()
 
 
-def test_implicit_lists_keep_up_with_the_common_list(spark, data_dir):
-    lists = frame(models.implicit_als_blacklists(spark, data_dir))
-    pairs = sql_frame(f"WITH {TYPED_RECORDS}, {WINDOWS} FROM linear_lists", data_dir)
+def test_implicit_lists_keep_up_with_the_common_list(spark, folder):
+    lists = frame(models.implicit_als_blacklists(spark, folder))
+    pairs = sql_frame(f"WITH {TYPED_RECORDS}, {WINDOWS} FROM linear_lists", folder)
     victims = pairs[["target_day", "victim_id"]].drop_duplicates()
     assert_ranked(lists, ["target_day", "victim_id"])
     assert len(lists) == len(lists.merge(victims)) == 10 * len(victims)
     reach = pairs.groupby(["target_day", "subnet"], as_index=False).size()
     common = reach.sort_values(["size", "subnet"], ascending=[False, True]).groupby("target_day").head(10)
-    truth = brute_force.truth(data_dir)
+    truth = brute_force.truth(folder)
     assert truth.merge(lists, on=ENTRY).blocked.sum() >= 0.9 * truth.merge(victims.merge(common)).blocked.sum()
 
 

@@ -1,5 +1,6 @@
 """Whole jobs through the command line and their entry points: what they write, and how they rerun."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from foreblock.queries.logs_sql import MERGE_LOG_FEEDS
 from foreblock.schedule import DEFAULT_SCHEDULE, Schedule
 from foreblock.sources.filesystem import Location
 from foreblock.sources.list_files import store_list_sets
-from foreblock.sources.tables import SCHEMAS, read_table
+from foreblock.sources.tables import SCHEMAS, read_table, table_path
 from tests.made_up import DAY_ZERO, log_line
 from tests.support import Stopped, assert_same_table, rows, run_sql, sql_frame, stop_at_call, text_lines, write_lines
 
@@ -143,9 +144,7 @@ def test_the_chain_redoes_only_what_is_unfinished_or_outdated(spark, log_dir, ou
     assert chain_rows(k=3) == [(3, 0, 0, 0, 6, 0)]
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_factor_lists_that_hold_every_subnet_block_all_reachable_attacks(spark, request, folder):
-    folder = request.getfixturevalue(folder)
+def test_factor_lists_that_hold_every_subnet_block_all_reachable_attacks(spark, folder):
     tables = f"WITH {RAW_RECORDS}, {WINDOWS}, {ATTACKS}"
     ratings, attacks = (sql_frame(f"{tables} FROM {name}", folder) for name in ("linear_lists", "attacks"))
     expected = []
@@ -211,3 +210,25 @@ def test_a_day_merged_late_joins_two_spells(spark, out):
     assert rows(history.read()) == [("feed", 1, "a", 6, 6, False), ("feed", 1, "a", 8, 8, True)]
     history.merge_days(entries, [7, 8, 9])
     assert rows(history.read()) == [("feed", 1, "a", 6, 8, True)]
+
+
+@pytest.mark.parametrize(
+    "command, written",
+    [
+        ("merge-feed --records {attack_logs} --feed typed", "attacks"),
+        ("export-hits --records {attack_logs} --entries {list_entries}", "hit_series"),
+        ("listing-history --entries {list_entries} --last-day 7", "changes"),
+        ("whole-chain --logs {logs} --last-day 3 --window 2 --objective ridge --iterations 1", "hit_series"),
+        ("stream-feed --job cardinalities --records {landing}/attack_logs", "counts"),
+        ("stream-hits --records {landing}/attack_logs --entries {list_entries}", "counts"),
+        ("stream-factors --matrix {landing}/ratings --victims {victim_factors} --subnets {subnet_factors}", "lists"),
+        ("report --name daily_cardinalities --data {data}", "."),
+    ],
+)
+def test_command_writes_its_output(run, odd_dir, log_dir, tmp_path, out, command, written):
+    tables = {name: table_path(odd_dir, name) for name in SCHEMAS}
+    for name in ("attack_logs", "ratings"):
+        (tmp_path / name).mkdir()
+        shutil.copy(tables[name], tmp_path / name)
+    run(command.format(logs=log_dir, landing=tmp_path, data=odd_dir, **tables) + f" --output {out}")
+    assert data_files(out / written)

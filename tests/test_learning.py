@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from foreblock.operators import clustering, coclusters, ensemble, learning
@@ -114,9 +113,7 @@ def test_cocluster_forecasts_track_the_next_day(spark, data_dir):
     assert np.corrcoef(victims.forecast, victims.victim_id.map(met).fillna(0))[0, 1] > 0.7
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_victim_clusters_are_tight(spark, request, folder):
-    folder = request.getfixturevalue(folder)
+def test_victim_clusters_are_tight(spark, folder):
     clusters = frame(models.victim_clusters(spark, folder))
     vectors = brute_force.saved_vectors(folder, "victim_factors")
     assert sorted(clusters.victim_id) == sorted(vectors)

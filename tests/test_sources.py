@@ -1,18 +1,21 @@
 """Day files, restartable tables and the shared scratch folder."""
 
+import csv
 import gzip
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from foreblock.operators.ranking import blacklists
 from foreblock.session import temporary_settings
 from foreblock.sources import workspace
 from foreblock.sources.day_files import read_day_files, write_day_files
 from foreblock.sources.filesystem import Location
+from foreblock.sources.list_files import write_list_files, write_packed_list_files
 from foreblock.sources.stores import SnapshotTable, UpsertTable, combining
 from foreblock.sources.tables import read_table
-from tests.support import Stopped, assert_same_table, rows, stop_at_call, write_lines
+from tests.support import Stopped, assert_same_table, rows, stop_at_call, text_lines, write_lines
 
 
 def test_a_day_is_a_file_or_a_folder(spark, tmp_path):
@@ -37,6 +40,25 @@ def test_an_archive_survives_unpacking(spark, odd_dir, tmp_path):
     assert_same_table(read_day_files(spark, f"{tmp_path.as_uri()}/logs/"), archive)
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_list_files_are_in_order_across_their_parts(spark, tmp_path, packed):
+    entries = spark.range(6000).selectExpr(
+        "'x' AS experiment", "id % 2 AS target_day", "id % 75 - 5 AS victim_id", "hex(id) AS subnet", "id / 7 AS score"
+    )
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        if packed:
+            best_first = F.sort_array(F.collect_list(F.struct("score", "subnet")), asc=False)
+            lists = entries.groupBy("experiment", "target_day", "victim_id").agg(best_first.alias("entries"))
+            write_packed_list_files(lists, str(tmp_path))
+        else:
+            write_list_files(blacklists(entries, k=100, by=["experiment"]), str(tmp_path))
+    day = tmp_path / "experiment=x/target_day=1"
+    assert len(list(day.glob("part-*"))) > 2
+    written = [(int(victim), subnet, float(score)) for victim, subnet, score in csv.reader(text_lines(day))]
+    expected = entries.where("target_day = 1").orderBy("victim_id", F.desc("score")).collect()
+    assert written == [entry[2:] for entry in expected]
+
+
 def test_readers_never_see_an_unfinished_snapshot(spark, tmp_path, monkeypatch):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     assert (table.version(), table.read().count()) == (None, 0)
