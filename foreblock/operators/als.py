@@ -154,6 +154,7 @@ class _Shards:
         self._packed = materialize(groups.applyInArrow(lambda rows: kernel.pack(rows), packed_schema))
 
     def start(self, saved: DataFrame | None) -> DataFrame:
+        """The victim vectors before the first iteration."""
         rank, victims = self._params.rank, self._ratings.select(*self._keys, VICTIM).distinct()
         if saved is None:
             victims = victims.withColumn("features", seeded_vector(F.col(VICTIM), rank, self._params.seed))
@@ -167,16 +168,21 @@ class _Shards:
         return victims.unionByName(grams, allowMissingColumns=True)
 
     def refit_split_subnets(self, victims: DataFrame) -> DataFrame:
+        """The best vectors for the split subnets, given the victims'."""
         return self._solve(self._sums_in_split_shards(victims, SUBNET), SUBNET)
 
     def refit_victims(self, victims: DataFrame, split_subnets: DataFrame | None) -> DataFrame:
+        """The next victim vectors. Whole subnets are refitted on the way."""
         sums = self._in_whole_shards(victims, self._kernel.victim_sums, self._schema(VICTIM, _SUMS))
         if split_subnets is not None:
             sums = sums.unionByName(self._sums_in_split_shards(split_subnets, VICTIM))
         return self._solve(sums, VICTIM)
 
     def model(self, earlier_victims: DataFrame, split_subnets: DataFrame | None, victims: DataFrame) -> FactorModel:
-        """Whole subnets' vectors never leave their shards during an iteration, so they are computed once more."""
+        """The model after the iteration from ``earlier_victims`` to ``victims``.
+
+        Whole subnets' vectors never leave their shards during an iteration, so they are computed once more.
+        """
         subnets = self._in_whole_shards(earlier_victims, self._kernel.subnet_vectors, self._schema(SUBNET, _VECTOR))
         subnets = subnets.select(*self._by, SUBNET, "features")
         if split_subnets is not None:

@@ -25,7 +25,17 @@ def check_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_log_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """One record per valid line of ``(day_idx, line)``.
+    """One record per valid line of ``(day_idx, line)``. See :func:`accepted` for ``strict``."""
+    return accepted(check_log_lines(lines), strict)
+
+
+def rejected_log_lines(lines: DataFrame) -> DataFrame:
+    """The lines that :func:`parse_log_lines` skips, unchanged, each with its ``reason``."""
+    return rejected(check_log_lines(lines))
+
+
+def accepted(checked: DataFrame, strict: bool = False) -> DataFrame:
+    """The records among checked log lines.
 
     Lines without 12 tokens are always skipped. Other invalid lines point to a broken sender, and fail the job
     if ``strict`` is set.
@@ -35,12 +45,12 @@ def parse_log_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         failure = _fail("invalid log line (%s) on day %d: %s", "reason", "day_idx", "line")
         keep = F.when(keep, True).when(reason == formats.WRONG_TOKEN_COUNT, False).otherwise(failure)
-    return with_subnet(check_log_lines(lines).select("day_idx", only_if(keep, *formats.LOG_FIELDS)))
+    return with_subnet(checked.select("day_idx", only_if(keep, *formats.LOG_FIELDS)))
 
 
-def rejected_log_lines(lines: DataFrame) -> DataFrame:
-    """The lines that :func:`parse_log_lines` skips, unchanged, each with its ``reason``."""
-    return check_log_lines(lines).select(*lines.columns, only_if(F.col("reason").isNotNull(), "reason"))
+def rejected(checked: DataFrame) -> DataFrame:
+    """The invalid ones among checked log lines."""
+    return checked.select("day_idx", "line", only_if(F.col("reason").isNotNull(), "reason"))
 
 
 def check_rating_lines(lines: DataFrame) -> DataFrame:

@@ -72,9 +72,8 @@ class WalkForward:
     def hits_by_delay(self, k: int, max_delay: int) -> DataFrame:
         """How many attacks each day's linear lists still block when they are used ``delay`` days later."""
         day, delay = F.col("target_day"), F.col("delay")
-        later_attacks = (
-            self.truth.withColumn("delay", each_between(0, F.least(F.lit(max_delay), day - self.schedule.first_target)))
-        ).withColumn("target_day", day - delay)
+        possible_delays = each_between(0, F.least(F.lit(max_delay), day - self.schedule.first_target))
+        later_attacks = self.truth.withColumn("delay", possible_delays).withColumn("target_day", day - delay)
         outcomes = with_hits(later_attacks, self.linear_lists(k)).groupBy("target_day", "delay")
         counts = outcomes.agg(F.sum("attacks").alias("true_attacks"), F.sum("hits").alias("hit_count"))
         delays = each_between(0, F.least(F.lit(max_delay), self.schedule.last_day - day))

@@ -43,18 +43,25 @@ def ingest_logs(
     Only the given days are replaced. In ``strict`` mode an invalid line of 12 tokens fails the job before anything
     has changed. Returns the whole table of records.
     """
-    lines = read_day_files(spark, log_dir, days)
-    valid = records.parse_log_lines(lines, strict)
-    replace_days(valid, f"{output_dir}/records", "day_idx", days)
-    quarantine_log_lines(lines, f"{output_dir}/quarantine", days)
+    checked = records.check_log_lines(read_day_files(spark, log_dir, days))
+    # Kept for the second table, without the text of valid lines, so that the files are read and parsed once.
+    checked = checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist()
+    try:
+        valid = records.accepted(checked, strict)
+        replace_days(valid, f"{output_dir}/records", "day_idx", days)
+        quarantine(records.rejected(checked), output_dir, days)
+    finally:
+        checked.unpersist()
     return read_parquet(spark, f"{output_dir}/records", valid.schema)
 
 
-def quarantine_log_lines(lines: DataFrame, path: str, days: Sequence[int] = DEFAULT_SCHEDULE.days) -> DataFrame:
-    """Store each distinct invalid line with its reason and number of copies, replacing the given days."""
-    rejected = records.count_copies(records.rejected_log_lines(lines))
-    replace_days(rejected.hint("rebalance", "day_idx"), path, "day_idx", days)
-    return read_parquet(lines.sparkSession, path, rejected.schema)
+def quarantine(
+    rejected: DataFrame, output_dir: str, days: Sequence[int] = DEFAULT_SCHEDULE.days, day_column: str = "day_idx"
+) -> DataFrame:
+    """Store each distinct rejected line with its number of ``copies`` in ``quarantine``, replacing the given days."""
+    counted, path = records.count_copies(rejected), f"{output_dir}/quarantine"
+    replace_days(counted.hint("rebalance", day_column), path, day_column, days)
+    return read_parquet(rejected.sparkSession, path, counted.schema)
 
 
 def load_ratings(
@@ -72,9 +79,8 @@ def load_ratings(
     lines = read_day_files(spark, ratings_dir, days, "target_day", prefix)
     pairs = records.parse_rating_lines(lines, strict).groupBy(*ENTRY)
     matrix = pairs.agg(F.max("score").alias("score"), F.count("*").alias("copies"))
-    rejected = records.count_copies(records.rejected_rating_lines(lines))
-    for table, name in ((matrix, "ratings"), (rejected, "quarantine")):
-        replace_days(table.hint("rebalance", "target_day"), f"{output_dir}/{name}", "target_day", days)
+    replace_days(matrix.hint("rebalance", "target_day"), f"{output_dir}/ratings", "target_day", days)
+    quarantine(records.rejected_rating_lines(lines), output_dir, days, "target_day")
     return read_parquet(spark, f"{output_dir}/ratings", matrix.schema)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreblock.operators import evaluation, statistics, windows
 from foreblock.operators.keys import SIGHTING
-from foreblock.operators.records import parse_log_lines
+from foreblock.operators.records import parse_log_lines, rejected_log_lines
 from foreblock.plans import ingestion
 from foreblock.plans.histories import PairHistory
 from foreblock.queries import inputs
@@ -19,7 +19,8 @@ def ingest_attack_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid log line with the first test that it fails, for tracing broken senders and replaying lines."""
-    return ingestion.quarantine_log_lines(read_table(spark, data_dir, "log_lines"), inputs.output_folder(spark))
+    rejected = rejected_log_lines(read_table(spark, data_dir, "log_lines"))
+    return ingestion.quarantine(rejected, inputs.output_folder(spark))
 
 
 def daily_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

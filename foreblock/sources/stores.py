@@ -40,10 +40,15 @@ class SnapshotTable:
         return newest.version if newest else None
 
     def read(self) -> DataFrame:
+        _, rows = self.read_versioned()
+        return rows
+
+    def read_versioned(self) -> tuple[int | None, DataFrame]:
+        """The newest version and its rows, which belong together even while another is being published."""
         newest = self._newest()
         if newest is None:
-            return empty_table(self.spark, self.schema)
-        return read_parquet(self.spark, self._slot_path(newest.serial), self.schema)
+            return None, empty_table(self.spark, self.schema)
+        return newest.version, read_parquet(self.spark, self._slot_path(newest.serial), self.schema)
 
     def publish(self, rows: DataFrame, version: int = 0) -> None:
         """Make ``rows`` the table's content, unless a later version is already published."""
@@ -68,7 +73,7 @@ class SnapshotTable:
 
 
 class UpsertTable:
-    """A keyed table for which an update costs as much as the change, not as much as the table.
+    """A keyed table that isn't rewritten for every update.
 
     Each change is stored beside the table and folded in when the table is read. After ``compact_every`` changes
     the folded rows are written out as the new base. ``merge`` does the folding: it reduces the rows of each key
@@ -103,7 +108,7 @@ class UpsertTable:
         """Insert new keys and update known ones. Returns False, having done nothing, if the change is known."""
         if self.has_applied(change_id):
             return False
-        pending = self._pending()
+        pending = self._pending(self._base.version())
         if len(pending) >= self.compact_every:
             self.compact()
         replacing(change).parquet(self._change_path(pending.stop))
@@ -112,7 +117,8 @@ class UpsertTable:
 
     def read(self, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows, or those of the keys that ``select`` keeps. Only they are folded."""
-        pending, base = self._pending(), self._base.read()
+        folded, base = self._base.read_versioned()
+        pending = self._pending(folded)
         if not pending:
             return select(base)
         changes = self.spark.read.schema(self.schema).parquet(*map(self._change_path, pending))
@@ -124,13 +130,13 @@ class UpsertTable:
 
     def compact(self) -> None:
         """Write the table out with all changes folded in, so that reading it is a plain scan."""
-        pending = self._pending()
+        pending = self._pending(self._base.version())
         if pending:
             self._base.publish(self.read(), version=pending.stop)
 
-    def _pending(self) -> range:
-        """Serial numbers of the changes that the base doesn't hold yet."""
-        return range(self._base.version() or 0, self.count_applied())
+    def _pending(self, folded: int | None) -> range:
+        """Serial numbers of the changes that a base of the given version doesn't hold."""
+        return range(folded or 0, self.count_applied())
 
     def _change_path(self, serial: int) -> str:
         return f"{self.path}/changes/slot-{serial % _CHANGE_SLOTS}"
