@@ -54,16 +54,18 @@ class ShardKernel(NamedTuple):
         return self._with_gram(rows, subnets)
 
     def combine(self, partial_sums: pa.Table, side: str) -> pa.Table:
-        """Add up and solve each entity's partial sums, and answer each of them with the entity's vector."""
+        """Add up and solve each entity's partial sums, and answer each of them with the entity's vector.
+
+        An answer's ``gain`` is its share of how far that vector lowers the objective, compared with a zero vector.
+        """
         parts = partial_sums.filter(partial_sums[side].is_valid())
-        if not len(parts):
-            return parts.drop_columns("sums").append_column("features", to_lists(np.empty((0, self.rank))))
         entity = parts[side].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.intp)
-        terms = np.frombuffer(b"".join(parts["sums"].to_numpy())).reshape(len(parts), -1)
+        terms = np.frombuffer(b"".join(parts["sums"].to_numpy())).reshape(-1, triangle_size(self.rank) + self.rank + 1)
         sums = np.column_stack([np.bincount(entity, term) for term in terms.T])
-        vectors = self._solve(parts, sums, self._gram(partial_sums))
+        vectors = self._solve(partial_sums, sums, self._gram(partial_sums))
+        gains = (vectors[entity] * terms[:, -self.rank - 1 : -1]).sum(axis=1)
         answers = parts.drop_columns("sums").append_column("features", to_lists(vectors[entity]))
-        return self._with_gram(answers, vectors)
+        return self._with_gram(answers.append_column("gain", pa.array(gains)), vectors)
 
     def _fit_subnets(self, shard: pa.Table, ratings: pa.RecordBatch, victims: pa.Table) -> np.ndarray:
         sums = self._sums(ratings, "subnet", "victim_id", self._aligned(ratings, "victim_id", victims))
@@ -91,7 +93,7 @@ class ShardKernel(NamedTuple):
         return to_matrix(rows["gram"].drop_null(), triangle_size(self.rank)).sum(axis=0)
 
     def _with_gram(self, rows: pa.Table, vectors: np.ndarray) -> pa.Table:
-        if not self.implicit:
+        if not self.implicit or not len(vectors):
             return rows
         gram = np.einsum("ni,nj->ij", vectors, vectors)[np.triu_indices(self.rank)]
         row = rows.select(self.by).slice(0, 1).append_column("gram", to_lists(gram[None]))

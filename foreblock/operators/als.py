@@ -10,16 +10,15 @@ same way as the victims.
 """
 
 import math
-from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreblock.functions.sequences import each_of
 from foreblock.functions.vectors import squared_length
 from foreblock.kernels.als import ShardKernel
 from foreblock.operators.factors import FactorModel, constant_vector, seeded_vector
@@ -67,12 +66,20 @@ class AlsParams:
             raise ValueError(f"the penalty must be positive, got {self.penalty}")
 
 
+class Step(NamedTuple):
+    """The state after an iteration. A model's ``gains`` add up to what its victim vectors take off the objective."""
+
+    iteration: int
+    model: FactorModel
+    gains: DataFrame
+
+
 def fit(
     ratings: DataFrame, params: AlsParams, start: DataFrame | None = None, by: Sequence[str] = PER_DAY
 ) -> FactorModel:
     """The last model of :func:`iterate`, materialized."""
-    _, model = deque(iterate(ratings, params, start, by), maxlen=1).pop()
-    return model.materialized()
+    *_, last = iterate(ratings, params, start, by)
+    return last.model.materialized()
 
 
 def iterate(
@@ -81,12 +88,12 @@ def iterate(
     start: DataFrame | None = None,
     by: Sequence[str] = PER_DAY,
     keep_all: bool = False,
-) -> Iterator[tuple[int, FactorModel]]:
+) -> Iterator[Step]:
     """Refit all subnets and then all victims, again and again, for materialized ratings of distinct pairs.
 
     Victims begin with their vector in ``start`` and the constant vector if it has none, or without ``start`` with
-    a seeded one. The state is stored every few iterations and at the end, and then yielded with its iteration's
-    number. It can be read until the next is asked for. With ``keep_all``, every state is stored and stays.
+    a seeded one. The state is stored every few iterations and at the end, and then yielded. It can be read until
+    the next is asked for. With ``keep_all``, every state is stored and stays.
     """
     shards = _Shards(ratings, params, by)
     store_victims, store_subnets = (materialize if keep_all else loop_storage(ratings.sparkSession) for _ in range(2))
@@ -98,28 +105,35 @@ def iterate(
         # Counted back from the last but one, from which the final subnet vectors are computed.
         if iteration == params.iterations or (params.iterations - 1 - iteration) % interval == 0:
             victims = store_victims(victims)
-            yield iteration, shards.model(earlier, split_subnets, victims)
+            yield Step(iteration, shards.model(earlier, split_subnets, victims), victims.select(*by, "gain"))
 
 
 def ridge_loss_curve(ratings: DataFrame, params: AlsParams, start: DataFrame | None = None) -> DataFrame:
-    """Each day's ``rmse`` and ridge ``objective`` after every ``iteration``."""
+    """Each day's ``rmse`` and ridge ``objective`` after every ``iteration``.
+
+    With zero victim vectors, the objective would be the squared scores plus the subnets' penalty. Subtracting the
+    victims' gains gives the true one, so the ratings needn't be predicted again for every iteration.
+    """
     if params.objective is not Objective.RIDGE:
         raise ValueError("the loss curve is defined for the ridge objective")
-    models, by = dict(iterate(ratings, params, start, keep_all=True)), [*PER_DAY, "iteration"]
-    victims = union_labelled("iteration", {iteration: model.victims for iteration, model in models.items()})
-    subnets = union_labelled("iteration", {iteration: model.subnets for iteration, model in models.items()})
-    history = FactorModel(victims, subnets, params.rank, by).materialized()
-    predictions = history.predict(ratings.withColumn("iteration", each_of(models)))
-    errors = predictions.select(*by, ((F.col("score") - F.col("predicted")) ** 2).alias("squared_error"))
-    vectors = history.victims.drop(VICTIM).unionByName(history.subnets.drop(SUBNET))
-    lengths = vectors.select(*by, squared_length(F.col("features")).alias("squared_length"))
-    return (
-        errors.unionByName(lengths, allowMissingColumns=True)
-        .groupBy(*by)
-        .agg(
-            F.sqrt(F.avg("squared_error")).alias("rmse"),
-            (F.sum("squared_error") + params.penalty * F.sum("squared_length")).alias("objective"),
-        )
+    penalty = params.penalty * squared_length(F.col("features"))
+
+    def terms(step: Step) -> DataFrame:
+        victims = step.model.victims.select(*PER_DAY, penalty.alias("victim_penalty"))
+        subnets = step.model.subnets.select(*PER_DAY, penalty.alias("subnet_penalty"))
+        return step.gains.unionByName(victims, allowMissingColumns=True).unionByName(subnets, allowMissingColumns=True)
+
+    steps = {step.iteration: terms(step) for step in iterate(ratings, params, start, keep_all=True)}
+    totals = (F.sum(name).alias(name) for name in ("gain", "victim_penalty", "subnet_penalty"))
+    history = union_labelled("iteration", steps).groupBy(*PER_DAY, "iteration").agg(*totals)
+    days = ratings.groupBy(*PER_DAY).agg(F.count("*").alias("ratings"), F.sum(F.col("score") ** 2).alias("squares"))
+    left_over = F.col("squares") - F.col("gain")
+    squared_error = F.greatest(left_over - F.col("victim_penalty"), F.lit(0.0))
+    return history.join(days, list(PER_DAY)).select(
+        *PER_DAY,
+        "iteration",
+        F.sqrt(squared_error / F.col("ratings")).alias("rmse"),
+        (left_over + F.col("subnet_penalty")).alias("objective"),
     )
 
 
@@ -204,7 +218,7 @@ class _Shards:
 
     def _solve(self, sums: DataFrame, side: str) -> DataFrame:
         kernel, groups = self._kernel, self._routed(sums, side, "group", self._hashed(side)).groupBy(*self._by, "group")
-        schema = self._schema(side, _VECTOR)
+        schema = self._schema(side, f"{_VECTOR}, gain double")
         return groups.applyInArrow(lambda rows: kernel.combine(rows.drop_columns("group"), side), schema)
 
     def _routed(self, rows: DataFrame, side: str, name: str, destination: Column) -> DataFrame:

@@ -39,16 +39,19 @@ def padded_blacklists(sightings: DataFrame, schedule: Schedule, k: int) -> DataF
 
     The first ``k`` of the common list always suffice: each one that is skipped is already on the victim's list.
     """
-    own = blacklists(linear_scores(sightings, schedule), k)
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "subnet")))["subnet"]
+    own = blacklists(linear_scores(sightings, schedule), k).groupBy(*LIST).agg(in_rank_order.alias("own"))
+    worst = global_worst_offenders(sightings, schedule, k, ["victims"])
+    common = worst.groupBy("target_day").agg(in_rank_order.alias("common"))
     first_list = F.greatest(F.col("first_day") + 1, F.lit(schedule.first_target))
     victims = (
         sightings.groupBy("victim_id")
         .agg(F.min("day_idx").alias("first_day"))
         .withColumn("target_day", each_between(first_list, schedule.last_day))
     )
-    # The common list has at most k rows per target day.
-    common = victims.join(F.broadcast(global_worst_offenders(sightings, schedule, k, ["victims"])), "target_day")
-    offers = own.select(*ENTRY, "rank").unionByName(common.select(*ENTRY, (F.col("rank") + k).alias("rank")))
-    places = offers.groupBy(*ENTRY).agg(F.min("rank").alias("place"))
-    origin = F.when(F.col("place") <= k, "own").otherwise("global")
-    return top_k(places, LIST, [F.asc("place")], k).select(*ENTRY, origin.alias("origin"), "rank")
+    # The common list is one row of at most k subnets per target day.
+    offered = victims.join(own, list(LIST), "left").join(F.broadcast(common), "target_day")
+    padded = F.slice(F.coalesce(F.array_union("own", "common"), "common"), 1, k)
+    entries = offered.select(*LIST, F.array_size("own").alias("own"), F.posexplode(padded).alias("position", "subnet"))
+    origin = F.when(F.col("position") < F.col("own"), "own").otherwise("global")
+    return entries.select(*ENTRY, origin.alias("origin"), (F.col("position") + 1).alias("rank"))

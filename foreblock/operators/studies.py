@@ -19,7 +19,7 @@ from foreblock.operators.evaluation import (
     with_attacks,
     with_hits,
 )
-from foreblock.operators.keys import ATTACK, ENTRY, LIST
+from foreblock.operators.keys import ATTACK, ENTRY, LIST, PAIR
 from foreblock.operators.offenders import global_worst_offenders, local_worst_offenders
 from foreblock.operators.ranking import blacklists, swept_entries
 from foreblock.operators.records import clean_entries, counted_sightings, distinct_attacks, union_labelled, with_subnet
@@ -71,13 +71,17 @@ class WalkForward:
 
     def hits_by_delay(self, k: int, max_delay: int) -> DataFrame:
         """How many attacks each day's linear lists still block when they are used ``delay`` days later."""
-        day, delay = F.col("target_day"), F.col("delay")
-        possible_delays = each_between(0, F.least(F.lit(max_delay), day - self.schedule.first_target))
-        later_attacks = self.truth.withColumn("delay", possible_delays).withColumn("target_day", day - delay)
-        outcomes = with_hits(later_attacks, self.linear_lists(k)).groupBy("target_day", "delay")
-        counts = outcomes.agg(F.sum("attacks").alias("true_attacks"), F.sum("hits").alias("hit_count"))
-        delays = each_between(0, F.least(F.lit(max_delay), self.schedule.last_day - day))
-        return fill_grid(on_every_target_day(runs_of(self.spark), self.schedule).withColumn("delay", delays), counts)
+        made_for, used_on = F.col("made_for"), F.col("target_day")
+        entries = self.linear_lists(k).select(used_on.alias("made_for"), *PAIR)
+        # On either side, a pair has at most one row per day.
+        blocked = entries.join(self.truth, list(PAIR)).where((used_on - made_for).between(0, max_delay))
+        hits = blocked.groupBy("made_for", "target_day").agg(F.sum("attacks").alias("hit_count"))
+        oldest = F.greatest(used_on - max_delay, F.lit(self.schedule.first_target))
+        days = on_every_target_day(runs_of(self.spark), self.schedule)
+        uses = with_attack_volumes(days, self.truth).withColumn("made_for", each_between(oldest, used_on))
+        return fill_grid(uses, hits).select(
+            made_for.alias("target_day"), (used_on - made_for).alias("delay"), "true_attacks", "hit_count"
+        )
 
     def hits_by_date_policy(self, k: int) -> DataFrame:
         """Hit counts of linear lists from all dates (``policy`` trusting) and from plausible ones only (guarded).
@@ -178,7 +182,7 @@ def baseline_backtest(records: DataFrame, schedule: Schedule, k: int) -> DataFra
     The common list protects every victim, so it is matched on the subnet alone and never copied per victim.
     """
     attacks = with_subnet(materialize(records.select(*ATTACK).distinct()))
-    seen = counted_sightings(attacks)
+    seen = materialize(counted_sightings(attacks))
     truth = subnet_truth(seen, schedule)
     local = truth.join(local_worst_offenders(attacks, schedule, k), list(ENTRY), "left_semi")
     # The common list has at most k rows per target day.

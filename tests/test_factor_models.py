@@ -63,14 +63,23 @@ def test_stopped_training_resumes_with_the_same_result(spark, odd_dir, tmp_path,
     assert asked == [4, 5]
 
 
-def test_loss_curve(spark, odd_dir):
-    expected = []
-    for day, model in brute_force.daily_models(odd_dir).items():
-        for iteration in range(1, 11):
+def dense_loss_curve(data_dir: str, iterations: int) -> list[tuple]:
+    curve = []
+    for day, model in brute_force.daily_models(data_dir).items():
+        for iteration in range(1, iterations + 1):
             error = model.iterate().squared_error()
             lengths = (model.victims**2).sum() + (model.subnets**2).sum()
-            expected.append((day, iteration, np.sqrt(error / model.rated.sum()), error + lengths))
-    assert_rows(models.ridge_als_loss_curve(spark, odd_dir), expected)
+            curve.append((day, iteration, np.sqrt(error / model.rated.sum()), error + lengths))
+    return curve
+
+
+def test_loss_curve(spark, odd_dir):
+    assert_rows(models.ridge_als_loss_curve(spark, odd_dir), dense_loss_curve(odd_dir, 10))
+
+
+def test_loss_curve_with_entities_in_many_shards(spark, odd_dir, tiny_shards):
+    ratings, start = inputs.stored_ratings(spark, odd_dir), read_table(spark, odd_dir, "victim_factors")
+    assert_rows(als.ridge_loss_curve(ratings, AlsParams(iterations=2), start), dense_loss_curve(odd_dir, 2))
 
 
 def test_refitted_subnets_are_ridge_regressions(spark, odd_dir, any_shards):
