@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foreblock.operators.keys import LIST
-from foreblock.operators.skew import MAX_BROADCAST_ROWS, split_by_keys, split_off_heavy
-from foreblock.session import parallelism, rows_per_shard, shuffle_partitions
+from foreblock.operators.skew import MAX_BROADCAST_ROWS, partitions_for, split_by_keys, split_off_heavy
+from foreblock.session import rows_per_shard, shuffle_partitions
 from foreblock.sources.workspace import checkpoint, materialize
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -36,7 +36,7 @@ def swept_blacklists(pairs: DataFrame, rate: Callable[[DataFrame], DataFrame], k
     number of runs. Heavy lists stay spread out and are cut by :func:`top_k`.
     """
     light, heavy = split_off_heavy(pairs, LIST)
-    gathered = light.repartition(parallelism(pairs.sparkSession), *LIST)
+    gathered = light.repartition(partitions_for(pairs), *LIST)
     lists = _first_k(rate(gathered), [*by, *LIST], worst_first("score"), k)
     return lists if heavy is None else lists.unionByName(blacklists(rate(heavy), k, by))
 

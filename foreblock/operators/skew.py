@@ -5,6 +5,7 @@ meet a per-key aggregate, which is already partitioned by the key, so those join
 """
 
 import math
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from foreblock.functions.sequences import each_between
 from foreblock.operators.keys import OTHER_SIDE
-from foreblock.session import concurrently, parallelism, rows_per_shard, shuffle_partitions
+from foreblock.session import concurrently, parallelism, rows_per_shard
 from foreblock.sources.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
@@ -37,6 +38,13 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(1, min(parallelism(spark), math.ceil(rows / _MIN_ROWS_PER_TASK)))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """:func:`tasks_for` a stored table's estimated rows, but one per core at least, as costly steps follow."""
+    spark = rows.sparkSession
+    estimated_rows = min(_estimated_bytes(rows), sys.maxsize) // _BYTES_PER_NARROW_ROW
+    return max(spark.sparkContext.defaultParallelism, tasks_for(spark, estimated_rows))
+
+
 def total_and_largest(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     """The number of all rows, and of the rows of the largest key."""
     total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
@@ -90,11 +98,15 @@ class Salting:
     @contextmanager
     def pinned(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """An inner :meth:`join` with ``rows``, which are cached in join order so that only the other side moves."""
-        placed = self.split(rows).repartition(shuffle_partitions(rows.sparkSession), *self.join_keys)
-        cached = placed.sortWithinPartitions(*self.join_keys).persist()
+        keys, partitions = self.join_keys, partitions_for(rows)
+        cached = self.split(rows).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+
+        def join(other: DataFrame) -> DataFrame:
+            return cached.join(self.repeat(other).repartition(partitions, *keys).hint("merge"), keys).drop("_shard")
+
         try:
             cached.count()
-            yield lambda other: cached.join(self.repeat(other).hint("merge"), self.join_keys).drop("_shard")
+            yield join
         finally:
             cached.unpersist()
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from foreblock.functions.sequences import each_between, only_if
 from foreblock.operators.keys import ENTRY, PAIR
 from foreblock.operators.ranking import within
+from foreblock.operators.skew import partitions_for
 from foreblock.schedule import Schedule
-from foreblock.session import parallelism
 
 
 def training_windows(rows: DataFrame, schedule: Schedule) -> DataFrame:
@@ -26,7 +26,7 @@ def distinct_in_windows(
     file, so the repeated rows need no further pass to remove doubles. They move before they are repeated, and
     are left partitioned by ``together``, a subset of ``columns``.
     """
-    spread = _in_some_window(rows, schedule).repartition(parallelism(rows.sparkSession), *together)
+    spread = _in_some_window(rows, schedule).repartition(partitions_for(rows), *together)
     next_file = F.lead("day_idx").over(within(columns).orderBy("day_idx"))
     last_target = F.least(F.col("day_idx") + schedule.window, F.col("next_file"))
     return _repeated(spread.withColumn("next_file", next_file), schedule, last_target).drop("next_file")
@@ -56,7 +56,7 @@ def pair_ages(sightings: DataFrame, schedule: Schedule) -> DataFrame:
     """
     target_day = F.col("target_day")
     newest_first = F.sort_array(F.collect_list(F.struct("log_date", "day_idx")), asc=False)
-    pairs = _in_some_window(sightings, schedule).repartition(parallelism(sightings.sparkSession), *PAIR).groupBy(*PAIR)
+    pairs = _in_some_window(sightings, schedule).repartition(partitions_for(sightings), *PAIR).groupBy(*PAIR)
     histories = pairs.agg(
         newest_first.alias("history"), F.min("day_idx").alias("day_idx"), F.max("day_idx").alias("last_file")
     )
