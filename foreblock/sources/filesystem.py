@@ -60,9 +60,12 @@ class Location:
         """Create an empty file. It appears all at once, so it can mark other files as complete."""
         self._fs.create(self._path, True).close()
 
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(f"{self} already exists")
-        self._fs.mkdirs(self._path)
+        self.create_folder()
         self._fs.deleteOnExit(self._path)
