@@ -11,6 +11,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 INTERVALS = "array<struct<start: int, end: int>>"
+MAX_LANGUAGES = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -54,6 +55,14 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull())
 
 
+def languages_of(rows: DataFrame) -> list[str]:
+    """The sorted values of ``lang``. Models keep something for each in every task, so their number is checked."""
+    languages = sorted(lang for (lang,) in rows.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, which are too many to be languages")
+    return languages
+
+
 def total_bytes(rows: DataFrame, column: str = "text", per_row: int = 16) -> int:
     """The size of a column, with an allowance for each row so that empty values count too."""
     return rows.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)).cast("bigint") + per_row)).first()[0] or 0

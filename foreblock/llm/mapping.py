@@ -1,19 +1,24 @@
 """Running kernels over the rows of a table, a few megabytes at a time and without a shuffle."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foreblock.llm.kernels.texts import SLICE_BYTES, slices
+from foreblock.sources.workspace import loop_storage
+
+Batches = Iterator[pa.RecordBatch]
+ColumnKernel = Callable[..., Sequence]
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_columns(
-    rows: DataFrame, kernel: Callable[..., Sequence], inputs: Sequence[str], schema: str, keep: Sequence[str]
+    rows: DataFrame, kernel: ColumnKernel, inputs: Sequence[str], schema: str, keep: Sequence[str]
 ) -> DataFrame:
     """For each row, its columns ``keep`` and those of ``schema``, which ``kernel`` computes from ``inputs``.
 
@@ -23,29 +28,47 @@ def map_columns(
     keep = [name for name in keep if name.lower() not in added.names]
     types, names = to_arrow_schema(added).types, [*keep, *added.names]
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for batch in slices(batches, inputs[0]):
             results = kernel(*(batch[name] for name in inputs))
             columns = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
             yield pa.record_batch([*(batch[name] for name in keep), *columns], names)
 
-    _prefer_small_batches(rows.sparkSession)
     needed = rows.select(*dict.fromkeys([*keep, *inputs]))
-    return needed.mapInArrow(apply, StructType([*(needed.schema[name] for name in keep), *added]))
+    if dict(needed.dtypes)[inputs[0]] == "void":
+        needed = needed.withColumn(inputs[0], F.lit(None).cast("string"))
+    return map_partitions(needed, apply, StructType([*(needed.schema[name] for name in keep), *added]))
+
+
+def map_in_passes(
+    rows: DataFrame, kernels: Iterable[ColumnKernel], inputs: Sequence[str], schema: str, keep: Sequence[str]
+) -> DataFrame:
+    """:func:`map_columns` with one or more kernels in turn, each of which updates the results of the one before.
+
+    This is for models that tasks can't hold at once. The table is stored between passes.
+    """
+    kernels, store = iter(kernels), None
+    kernel = next(kernels)
+    for following in kernels:
+        store = store or loop_storage(rows.sparkSession)
+        rows = store(map_columns(rows, kernel, inputs, schema, list(dict.fromkeys([*keep, *inputs]))))
+        kernel = following
+    return map_columns(rows, kernel, inputs, schema, keep)
 
 
 def map_slices(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.Table], by: str, schema: str) -> DataFrame:
     """The rows that ``kernel`` makes of each slice of the table. The column ``by`` decides the slices' size."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for batch in slices(batches, by):
             yield from kernel(batch).to_batches()
 
-    _prefer_small_batches(rows.sparkSession)
-    return rows.mapInArrow(apply, schema)
+    return map_partitions(rows, apply, schema)
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Unless the session has its own limit, keep Spark from buffering many slices of text for each worker."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+def map_partitions(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow``. Unless the session has its own limit, batches are limited to about one slice from now on."""
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, SLICE_BYTES)
+    return rows.mapInArrow(function, schema)

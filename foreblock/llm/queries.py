@@ -3,10 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foreblock.llm.decontamination import find_contamination
 from foreblock.llm.documents import read_table
+from foreblock.llm.html_extraction import extract_main_text
 from foreblock.llm.jaccard_join import JaccardJoin
+from foreblock.llm.language_id import fit_language_models, identify_languages
+from foreblock.llm.piece_encoding import encode_and_verify
+from foreblock.llm.quality import assess_quality
 from foreblock.llm.substring_dedup import remove_repeated_windows
 from foreblock.llm.suffix_dedup import remove_repeated_bytes
+from foreblock.llm.token_counts import count_tokens
+from foreblock.llm.token_files import read_token_files, write_token_files
+from foreblock.llm.vocabularies import BYTE_BPE_FILE, PIECE_MODEL_FILE, load_piece_model, tokenizer_file
+from foreblock.sources.workspace import scratch_path
+
+END_OF_DOCUMENT = 2
+FOLDS = 5
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 13-word windows of the benchmark, and of which items."""
+    found = find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    count = F.size("item_ids").cast("bigint").alias("n_items")
+    digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", count, digest, "contaminated", "longest_match")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and markup."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def seekable_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the corpus as byte-level BPE ids, and read back each document's place, length and checksum."""
+    folder = scratch_path(spark, "tokens")
+    write_token_files(read_table(spark, data_dir), folder, tokenizer_file(BYTE_BPE_FILE), END_OF_DOCUMENT)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of SentencePiece tokens of each document, with its language and source for adding them up."""
+    model = load_piece_model(tokenizer_file(PIECE_MODEL_FILE))
+    return count_tokens(read_table(spark, data_dir), model, keep=["doc_id", "lang", "source"])
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by models that have never seen the fifth of them that is ``held_out``."""
+    docs = read_table(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0)
+    models = fit_language_models(docs.where(~F.col("held_out")))
+    return identify_languages(docs, models, keep=["doc_id", "held_out"])
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repetitions, its distances from its language, and its verdict."""
+    return assess_quality(read_table(spark, data_dir))
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    return encode_and_verify(read_table(spark, data_dir), load_piece_model(tokenizer_file(PIECE_MODEL_FILE)))
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

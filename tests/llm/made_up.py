@@ -5,6 +5,7 @@ import random
 from tests.llm.brute_force import Corpus
 
 SYLLABLES = ["ka", "lo", "mi", "Ne", "su", "té", "ßo", "語", "ra", "vi", "du", "po"]
+COMMON_WORDS = {"en": "the of and to a in is that it".split(), "de": "der die und in den von zu das mit".split()}
 ODD_TEXTS = [
     None,
     "",
@@ -27,6 +28,14 @@ def words(rng: random.Random, count: int) -> list[str]:
     return ["".join(rng.choices(SYLLABLES, k=rng.randint(1, 6))) for _ in range(count)]
 
 
+def prose(rng: random.Random, lang: str, count: int) -> str:
+    """Sentences in which four words of ten are the language's common ones."""
+    common = COMMON_WORDS[lang]
+    weights = [1 / rank for rank in range(1, len(common) + 1)]
+    chosen = [rng.choices(common, weights)[0] if rng.random() < 0.4 else word.lower() for word in words(rng, count)]
+    return " ".join(" ".join(chosen[at : at + 12]).capitalize() + "." for at in range(0, count, 12))
+
+
 def edited(rng: random.Random, original: list[str], edits: int) -> list[str]:
     copy = list(original)
     for _ in range(edits):
@@ -50,3 +59,14 @@ def corpus(seed: int = 0, long_words: int = 20_000) -> Corpus:
     ids = rng.sample(range(-50, 1000), len(spaced) - 2) + [2**63 - 1, -(2**63)]
     rng.shuffle(ids)
     return dict(zip(ids, spaced))
+
+
+def benchmark(corpus: Corpus, seed: int = 0) -> list[tuple[int | None, str | None]]:
+    """Items cut from the corpus, some overlapping, short, reworded or repeated, and some without id or words."""
+    rng = random.Random(seed)
+    texts = [text.split() for text in corpus.values() if text and len(text.split()) > 40]
+    cuts = [(text, rng.randrange(20), rng.choice([3, 12, 13, 14, 40])) for text in rng.choices(texts, k=40)]
+    items = [", ".join(text[start : start + length]) for text, start, length in cuts]
+    items += [" ".join(edited(rng, rng.choice(texts)[:60], 2)) for _ in range(10)]
+    items += [None, "", "?!", "One", "ab ab", "ab " * 20, "words", "two words"]
+    return [*enumerate(items), (3, items[3]), (3, items[4]), (None, "nul bytes"), (100, items[5].upper())]
