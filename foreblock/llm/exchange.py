@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from foreblock.llm.documents import total_bytes
+from foreblock.llm.documents import INTERVALS, total_bytes
 from foreblock.llm.kernels.census import TALLY, Census
-from foreblock.llm.kernels.occurrences import LATER_STARTS, Contest, occurrence_type
+from foreblock.llm.kernels.occurrences import Contest, occurrence_type
 from foreblock.llm.kernels.parcels import PARCELS, Route
 from foreblock.llm.sizing import Sizing, groups_for
 from foreblock.session import temporary_settings
@@ -44,15 +44,16 @@ def contest_for(rows: DataFrame, key: str, occurrences: float, within_documents:
 
 
 def later_occurrences(entries: DataFrame, contest: Contest, width: int) -> DataFrame:
-    """For each ``doc_id`` that has any, the ``intervals`` of the windows that lost the contest, in no order."""
+    """For each ``doc_id`` with windows that lose the contest, the maximal ``intervals`` that they cover."""
 
     def decide(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return contest.decide(bucket)
 
-    losers = by_bucket(entries, contest.route).applyInArrow(decide, LATER_STARTS)
-    starts = F.flatten(F.collect_list("starts"))
-    intervals = F.transform(starts, lambda start: F.struct(start.alias("start"), (start + width).alias("end")))
-    return losers.groupBy("doc_id").agg(intervals.alias("intervals"))
+    def merge(bucket: pa.Table) -> pa.Table:
+        return contest.merge_losses(width, bucket)
+
+    losses = by_bucket(entries, contest.route).applyInArrow(decide, PARCELS)
+    return by_bucket(losses, contest.homeward()).applyInArrow(merge, f"doc_id bigint, intervals {INTERVALS}")
 
 
 def with_census(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from foreblock.llm.kernels.arrays import distinct, least_per_code, list_column, mix, run_starts
 from foreblock.llm.kernels.parcels import Route
 
-LATER_STARTS = "doc_id bigint, starts array<int>"
+LOSS = np.dtype([("doc_id", "i8"), ("start", "i4"), ("bucket", "u4")])
 
 
 def occurrence_type(key: str) -> np.dtype:
@@ -35,26 +35,41 @@ class Contest(NamedTuple):
         records["settled"][lost] = True
         return self.route.pack(records)
 
+    def homeward(self) -> Route:
+        """Brings together the losers of each document."""
+        return self.route._replace(dtype=LOSS)
+
     def decide(self, bucket: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The losers of one bucket. Only the winners so far are held while its parcels stream past."""
-        open_records, arrived = [], 0
+        """Send one bucket's losers homeward. Only the winners so far are held while its parcels stream past."""
+        held, arrived = [], 0
         for batch in bucket:
-            records = self.route.unpack(batch["parcel"])
-            yield _by_document(records.compress(records["settled"]))
-            open_records.append(records.compress(~records["settled"]))
-            arrived += len(records)
+            held.append(self.route.unpack(batch["parcel"]))
+            arrived += len(held[-1])
             if arrived >= self.records_at_once:
-                yield self._eliminate(open_records)
+                yield from self._eliminate(held).to_batches()
                 arrived = 0
         if arrived:
-            yield self._eliminate(open_records)
-
-    def _eliminate(self, open_records: list[np.ndarray]) -> pa.RecordBatch:
-        records = np.concatenate([part.view(np.uint8) for part in open_records]).view(self.route.dtype)
-        lost = np.zeros(len(records), bool)
-        lost[self._losers(records)] = True
-        open_records[:] = [records.compress(~lost)]
-        return _by_document(records.compress(lost))
+            yield from self._eliminate(held).to_batches()
+
+    def merge_losses(self, width: int, bucket: pa.Table) -> pa.Table:
+        """For each document of a homeward bucket, the maximal intervals that its lost windows cover."""
+        losses = self.homeward().unpack(bucket["parcel"])
+        order = np.lexsort([losses["start"], losses["doc_id"]])
+        doc_ids, starts = losses["doc_id"][order], losses["start"][order]
+        opens = np.append(True, (doc_ids[1:] != doc_ids[:-1]) | (np.diff(starts) > width))
+        intervals = pa.StructArray.from_arrays([starts[opens], starts[np.roll(opens, -1)] + width], ["start", "end"])
+        firsts = run_starts(doc_ids[opens])
+        lists = list_column(np.append(firsts, len(intervals)), intervals)
+        return pa.table({"doc_id": doc_ids[opens][firsts], "intervals": lists})
+
+    def _eliminate(self, held: list[np.ndarray]) -> pa.Table:
+        records = np.concatenate([part.view(np.uint8) for part in held]).view(self.route.dtype)
+        lost = records["settled"].copy()
+        contested = np.flatnonzero(~lost)
+        lost[contested[self._losers(records.take(contested))]] = True
+        held[:] = [records.compress(~lost)]
+        home, doc_ids = self.homeward(), records["doc_id"][lost]
+        return home.pack(home.records(home.bucket_of(mix(doc_ids)), doc_id=doc_ids, start=records["start"][lost]))
 
     def _losers(self, records: np.ndarray) -> np.ndarray:
         codes, firsts = distinct(records["key"])
@@ -64,11 +79,3 @@ class Contest(NamedTuple):
         if self.within_documents:
             lost |= starts > least_per_code(codes[~lost], starts[~lost], len(firsts))[codes]
         return repeated[lost]
-
-
-def _by_document(records: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(records["doc_id"], kind="stable")
-    doc_ids = records["doc_id"][order]
-    firsts = run_starts(doc_ids)
-    starts = list_column(np.append(firsts, len(order)), records["start"][order])
-    return pa.record_batch({"doc_id": doc_ids[firsts], "starts": starts})
