@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 from foreblock.kernels.systems import to_matrix
 
+_SCORES_AT_ONCE = 1 << 15
+
 
 def best_in_tile(victims: pa.Table, subnets: pa.Table, keys: Sequence[str], k: int, decimals: int | None) -> pa.Table:
     """One row per victim with the ``entries`` of its ``k`` highest dot products, ties to the smaller subnet.
@@ -20,26 +22,36 @@ def best_in_tile(victims: pa.Table, subnets: pa.Table, keys: Sequence[str], k: i
     rank = len(victims["features"][0])
     components = np.ascontiguousarray(to_matrix(subnets["features"], rank).T)
     skipped = pc.index_in(pc.list_flatten(victims["skip"]), names).fill_null(-1).to_numpy()
-    skip_lists = np.split(skipped, np.cumsum(pc.list_value_length(victims["skip"]).fill_null(0).to_numpy())[:-1])
+    skippers = np.repeat(np.arange(len(victims)), pc.list_value_length(victims["skip"]).fill_null(0).to_numpy())
+    skippers, skipped = skippers[skipped >= 0], skipped[skipped >= 0]
+    vectors, floors = to_matrix(victims["features"], rank), victims["floor"].to_numpy()
 
-    lists = []
-    for vector, floor, skip in zip(to_matrix(victims["features"], rank), victims["floor"].to_numpy(), skip_lists):
+    lists, step = [], max(1, _SCORES_AT_ONCE // len(names))
+    for start in range(0, len(victims), step):
+        batch, skips = slice(start, start + step), slice(*np.searchsorted(skippers, [start, start + step]))
         # Added term by term: a matrix product may sum in another order for another shape of tile.
-        scores = sum(weight * component for weight, component in zip(vector, components))
-        sort_scores = scores if decimals is None else np.round(scores, decimals)
-        eligible = sort_scores >= floor
-        eligible[skip[skip >= 0]] = False
-        best = _first_k(sort_scores, np.flatnonzero(eligible), k)
-        lists.append((best, scores[best], sort_scores[best]))
-
-    offsets = np.cumsum([0, *(len(best) for best, *_ in lists)], dtype=np.int32)
-    best, scores, sort_scores = map(np.concatenate, zip(*lists))
-    entries = pa.StructArray.from_arrays([0.0 - sort_scores, names.take(best), scores], ["sort_key", "subnet", "score"])
+        scores = sum(weights[:, None] * component for weights, component in zip(vectors[batch].T, components))
+        sort_keys = 0.0 - (scores if decimals is None else np.round(scores, decimals))
+        sort_keys[sort_keys > -floors[batch, None]] = np.inf
+        sort_keys[skippers[skips] - start, skipped[skips]] = np.inf
+        cells = _first_k(sort_keys, k)
+        listed = sort_keys.take(cells) < np.inf
+        cells = cells[listed]
+        lists.append((listed.sum(axis=1), cells % len(names), scores.take(cells), sort_keys.take(cells)))
+
+    lengths, best, scores, sort_keys = map(np.concatenate, zip(*lists))
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    entries = pa.StructArray.from_arrays([sort_keys, names.take(best), scores], ["sort_key", "subnet", "score"])
     return victims.select(keys).append_column("entries", pa.ListArray.from_arrays(offsets, entries))
 
 
-def _first_k(scores: np.ndarray, positions: np.ndarray, k: int) -> np.ndarray:
-    if len(positions) > k:
-        candidates = scores[positions]
-        positions = positions[candidates >= np.partition(candidates, -k)[-k]]
-    return positions[np.argsort(-scores[positions], kind="stable")[:k]]
+def _first_k(keys: np.ndarray, k: int) -> np.ndarray:
+    """The flat positions of each row's ``k`` smallest keys in order, with ties to the left."""
+    if keys.shape[1] > k:
+        last = np.partition(keys, k - 1, axis=1)[:, k - 1 : k]
+        better, tied = keys < last, keys == last
+        chosen = better | tied & (tied.cumsum(axis=1) <= k - better.sum(axis=1, keepdims=True))
+        cells = np.flatnonzero(chosen).reshape(-1, k)
+    else:
+        cells = np.arange(keys.size).reshape(keys.shape)
+    return np.take_along_axis(cells, np.argsort(keys.take(cells), axis=1, kind="stable"), axis=1)

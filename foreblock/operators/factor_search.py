@@ -23,13 +23,14 @@ from foreblock.operators.tiles import apply_to_matches, schema_of
 from foreblock.session import parallelism, rows_per_shard, vectors_per_block
 from foreblock.sources.workspace import checkpoint, materialize
 
-_ENTRIES = "entries array<struct<sort_key: double, subnet: string, score: double>>"
+LIST_ENTRIES = "entries array<struct<sort_key: double, subnet: string, score: double>>"
 
 # A tile should have enough victims to be worth its copy of a block, but its entries must fit in memory.
 _MIN_VICTIMS_PER_TILE = 64
 _MAX_VICTIMS_PER_TILE = 2048
 _SHARDS_OF_ENTRIES_PER_TILE = 4
 _TILES_PER_TASK = 3
+_SHORTLIST_PER_ENTRY = 4
 
 
 def top_subnet_lists(
@@ -62,34 +63,28 @@ def list_entries(lists: DataFrame) -> DataFrame:
     )
 
 
-def approximate_top_subnets(
-    victims: DataFrame, subnets: DataFrame, k: int, decimals: int, resolution: int = 2, shortlist: int | None = None
+def shortlisted_top_subnets(
+    victims: DataFrame, subnets: DataFrame, k: int, decimals: int, resolution: int = 2
 ) -> DataFrame:
-    """Like :func:`top_subnets` for a single model, but victims that point nearly the same way share one search.
+    """:func:`top_subnets` with rounded scores for a single model, pruned by direction as well as by length.
 
-    Directions are snapped to a grid with ``resolution`` steps per half axis, so the number of searches is bounded
-    however many victims there are. Each gives a ``shortlist``, by default eight times ``k``, on which its victims
-    compute their true scores. A finer grid or a longer shortlist misses fewer subnets.
+    Victims that point nearly the same way, on a grid with ``resolution`` steps per half axis, share one search for
+    a shortlist. A victim's k-th score on it is a floor for its list, and it then visits only the blocks of subnets
+    that could reach that floor. A poor shortlist costs visits and never an entry.
     """
     located = victims.withColumn("cell", direction_cell(F.col("features"), resolution))
     cells = located.select("cell").distinct().withColumn("features", F.col("cell").cast("array<double>"))
-    shortlists = (
-        top_subnets(materialize(cells), subnets, shortlist or 8 * k)
-        .join(subnets, "subnet")
-        .groupBy("cell")
-        .agg(F.collect_list(F.struct("subnet", "features")).alias("shortlist"))
-    )
-
-    def as_entry(candidate: Column) -> Column:
-        score = F.round(dot(F.col("features"), candidate["features"]), decimals)
-        return F.struct((0.0 - score).alias("sort_key"), candidate["subnet"].alias("subnet"), score.alias("score"))
-
-    lists = salted_join(located, shortlists, ["cell"], across=["victim_id"])
-    best = _first_entries(F.transform("shortlist", as_entry), k)
-    return list_entries(lists.select("victim_id", best)).drop("sort_score")
+    listed = top_subnets(materialize(cells), subnets, _SHORTLIST_PER_ENTRY * k).join(subnets, "subnet")
+    shortlists = listed.groupBy("cell").agg(F.collect_list("features").alias("shortlist"))
+    scores = F.sort_array(F.transform("shortlist", lambda vector: dot(F.col("features"), vector)), asc=False)
+    floor = F.coalesce(F.get(scores, k - 1) - 10.0**-decimals, F.lit(-math.inf)).alias("floor")
+    floored = salted_join(located, shortlists, ["cell"], across=["victim_id"]).select(*victims.columns, floor)
+    lists = _DirectedSearch(victims, subnets, k, decimals, skip=None).run_above(floored)
+    return list_entries(lists).drop("score").withColumnRenamed("sort_score", "score")
 
 
-def _first_entries(entries: Column, k: int) -> Column:
+def first_entries(entries: Column, k: int) -> Column:
+    """The best ``k`` of an array of list entries, in order."""
     return F.slice(F.sort_array(entries), 1, k).alias("entries")
 
 
@@ -104,8 +99,8 @@ class _Search:
         self._victim_keys = victims.drop("features").columns
         self._model_keys = subnets.drop("subnet", "features").columns
         self._block_size = vectors_per_block(self._spark, k)
-        _, most_subnets = total_and_largest(subnets, self._model_keys)
-        self._has_one_block = most_subnets <= self._block_size
+        _, self._most_subnets = total_and_largest(subnets, self._model_keys)
+        self._has_one_block = self._most_subnets <= self._block_size
         self._blocks = self._cut_into_blocks(subnets)
         self._skip_lists = None if skip is None else self._skip_lists_per_block(skip)
 
@@ -118,12 +113,18 @@ class _Search:
         if self._has_one_block:
             return heads
 
-        heads, block = checkpoint(heads), [*self._model_keys, "block"]
-        visits = materialize(self._further_visits(heads))
+        heads = checkpoint(heads)
+        return self._merged(heads.unionByName(self._visit(self._further_visits(heads), per_tile)))
+
+    def _visit(self, visits: DataFrame, per_tile: int) -> DataFrame:
+        """:meth:`_search` with as many shards for each block as its visitors need."""
+        visits, block = materialize(visits), [*self._model_keys, "block"]
         demand = broadcast_if_small(visits.groupBy(*block).agg(F.ceil(F.count("*") / per_tile).alias("shards")))
-        found = heads.unionByName(self._search(visits.join(demand, block), self._blocks.join(demand, block)))
+        return self._search(visits.join(demand, block), self._blocks.join(demand, block))
+
+    def _merged(self, found: DataFrame) -> DataFrame:
         # A victim brings at most k entries from each block: with the default blocks, one for every 64 subnets.
-        return found.groupBy(*self._victim_keys).agg(_first_entries(F.flatten(F.collect_list("entries")), self._k))
+        return found.groupBy(*self._victim_keys).agg(first_entries(F.flatten(F.collect_list("entries")), self._k))
 
     def _victims_per_tile(self, victims: int) -> int:
         to_fill_cluster = max(_MIN_VICTIMS_PER_TILE, victims // (_TILES_PER_TASK * parallelism(self._spark)))
@@ -181,4 +182,49 @@ class _Search:
         tile = [*block, "shard"]
         sides = (side.repartition(parallelism(self._spark), *tile) for side in (visitors, copies))
         kernel = partial(best_in_tile, keys=victim_keys, k=self._k, decimals=self._decimals)
-        return apply_to_matches(*sides, tile, kernel, schema_of(self._victims, victim_keys, _ENTRIES))
+        return apply_to_matches(*sides, tile, kernel, schema_of(self._victims, victim_keys, LIST_ENTRIES))
+
+
+class _DirectedSearch(_Search):
+    """A search of one model by victims that already have a ``floor``. A block's vectors lie in a narrow cone."""
+
+    def run_above(self, floored: DataFrame) -> DataFrame:
+        return self._merged(self._visit(self._visits(floored), self._victims_per_tile(self._victims.count())))
+
+    def _visits(self, floored: DataFrame) -> DataFrame:
+        """Each victim once for every block whose longest vector, at the cone's nearest edge, would reach its floor."""
+        extents = (F.max(name).alias(name) for name in ("axis", "angle", "length"))
+        cones = self._blocks.groupBy("block").agg(*extents)
+        model = cones.groupBy(F.lit(0).alias("block")).agg(F.collect_list(F.struct(*cones.columns)).alias("cones"))
+
+        def could_reach(cone: Column) -> Column:
+            gap = _angle(dot(F.col("features"), cone["axis"]), F.col("length")) - cone["angle"]
+            cosine = F.greatest(F.cos(F.greatest(gap, F.lit(0))), F.lit(0))
+            # Slack for the arc cosine's error, and for a score that reaches the floor only when cut to its decimals.
+            return F.col("length") * cone["length"] * (cosine + 1e-6) + 10.0**-self._decimals >= F.col("floor")
+
+        return (
+            floored.withColumns({"block": F.lit(0), "length": length(F.col("features"))})
+            .join(broadcast_if_small(model), "block")
+            .select(*floored.columns, F.explode(F.filter("cones", could_reach)["block"]).alias("block"))
+        )
+
+    def _cut_into_blocks(self, subnets: DataFrame) -> DataFrame:
+        """Group the vectors by the nearest of some axes drawn from them, and cut large groups by length.
+
+        With about the root of the number of subnets as axes, testing cones and scoring a few of them cost alike.
+        """
+        measured = subnets.withColumn("length", length(F.col("features")))
+        unit = F.transform("features", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0))).alias("features")
+        drawn = measured.orderBy(F.xxhash64("subnet"), "subnet").limit(1 + math.isqrt(self._most_subnets) // 2)
+        axes = materialize(drawn.select("subnet", unit))
+        nearest = top_subnets(subnets.withColumnRenamed("subnet", "member"), axes, 1).join(F.broadcast(axes), "subnet")
+        placed = nearest.selectExpr("member AS subnet", "subnet AS cone", "features AS axis", "score")
+        numbered = number_rows(measured.join(placed, "subnet"), ["cone"], worst_first("length"))
+        block = F.concat_ws(" ", F.floor((F.col("rank") - 1) / self._block_size), "cone")
+        return materialize(numbered.withColumns({"block": block, "angle": _angle(F.col("score"), F.col("length"))}))
+
+
+def _angle(along_axis: Column, full_length: Column) -> Column:
+    """The angle between a vector and an axis. It is 0 for a vector of no length."""
+    return F.acos(F.greatest(F.least(F.try_divide(along_axis, full_length), F.lit(1.0)), F.lit(-1.0)))

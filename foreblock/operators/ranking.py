@@ -57,12 +57,15 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
     """The first ``k`` rows of each group, with their ``rank``. The order must have no ties.
 
     Each task keeps only its own first ``k`` per group before the shuffle, so a group arrives with at most ``k``
-    rows per task. Where that is still too many, groups are first cut in shards, chosen by a hash of ``across``.
+    rows per task. Where that could still be too many, the heavy groups are first cut in shards, chosen by a hash of
+    ``across``. Ordinary groups are shuffled once in any case.
     """
     spark = rows.sparkSession
     if k * shuffle_partitions(spark) > rows_per_shard(spark):
-        shard = F.pmod(F.xxhash64(across), F.lit(max(2, rows_per_shard(spark) // k)))
-        rows = _first_k(rows, [*keys, shard], order, k).drop("rank")
+        rows, heavy = split_off_heavy(materialize(rows), keys)
+        if heavy is not None:
+            shard = F.pmod(F.xxhash64(across), F.lit(max(2, rows_per_shard(spark) // k)))
+            rows = rows.unionByName(_first_k(heavy, [*keys, shard], order, k).drop("rank"))
     return _first_k(rows, keys, order, k)
 
 

@@ -51,17 +51,18 @@ def total_and_largest(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     return total or 0, largest or 0
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame | None:
     """The keys with more than ``spark.foreblock.rowsPerShard`` rows, and the ``_shards`` that each needs.
 
     The result is marked for broadcast, or is None if no key is heavy. It holds only the ``MAX_HEAVY_KEYS``
     heaviest: any other key has less than that fraction of the rows, and needs no special treatment. A table that
-    is itself only about a shard's size isn't searched.
+    is itself only about a shard's size isn't searched. With a ``weight`` column, each row stands for that many.
     """
     limit = rows_per_shard(rows.sparkSession)
-    if _estimated_bytes(rows) < limit * _BYTES_PER_NARROW_ROW:
+    if weight is None and _estimated_bytes(rows) < limit * _BYTES_PER_NARROW_ROW:
         return None
-    heavy = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_shards")).where(F.col("_shards") > 1)
+    size = F.count("*") if weight is None else F.sum(weight)
+    heavy = rows.groupBy(*keys).agg(F.ceil(size / limit).alias("_shards")).where(F.col("_shards") > 1)
     heaviest = heavy.orderBy(F.desc("_shards"), *keys).limit(MAX_HEAVY_KEYS).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(heaviest, heavy.schema)) if heaviest.num_rows else None
 
@@ -85,10 +86,10 @@ class Salting:
     joins of ``rows``, or of tables derived from it.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], across: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], across: Sequence[str], weight: str | None = None):
         self._keys = list(keys)
         self._across = across
-        self._heavy = heavy_keys(rows, keys)
+        self._heavy = heavy_keys(rows, keys, weight)
         self.join_keys = self._keys if self._heavy is None else [*keys, "_shard"]
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
@@ -138,6 +139,44 @@ def salted_join(
     return Salting(rows, keys, across).join(rows, other, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of materialized tables that may both have many rows for one key.
+
+    Such a key's bytes understate its output, so Spark wouldn't split it, and would even coalesce it with others.
+    """
+    sides = in_tiles(left, right, keys)
+    tile = [name for name in (*keys, "_row", "_column") if name in sides[0].columns]
+    first, second = (side.repartition(parallelism(left.sparkSession), *tile) for side in sides)
+    return first.join(second.hint("merge"), tile).drop("_row", "_column")
+
+
+def in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Lay out each key that would give over ``spark.foreblock.rowsPerShard`` pairs as a grid of about such tiles.
+
+    A left row goes to all tiles of its ``_row``, and a right one to all of its ``_column``. Without such keys, the
+    tables are returned as they are.
+    """
+    limit = rows_per_shard(left.sparkSession)
+
+    def strips(own: str, other: str) -> Column:
+        return F.ceil(F.col(own) / F.greatest(F.lit(math.sqrt(limit)), limit / F.col(other)))
+
+    left_sizes = left.groupBy(*keys).agg(F.count("*").cast("double").alias("_left"))
+    sizes = left_sizes.join(right.groupBy(*keys).agg(F.count("*").alias("_right")), list(keys))
+    large = sizes.where(F.col("_left") * F.col("_right") > limit)
+    shape = strips("_left", "_right").alias("_row"), strips("_right", "_left").alias("_column")
+    grids = broadcast_if_small(large.select(*keys, *shape))
+    if grids.isEmpty():
+        return left, right
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        shaped = rows.join(grids, list(keys), "left").fillna(1, [own, other])
+        strip = F.pmod(F.xxhash64(*rows.columns), F.col(own))
+        return shaped.withColumn(own, strip).withColumn(other, each_between(0, F.col(other) - 1))
+
+    return placed(left, "_row", "_column"), placed(right, "_column", "_row")
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which for a stored table comes from the size of its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

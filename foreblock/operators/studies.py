@@ -44,9 +44,9 @@ class WalkForward:
         self.truth = subnet_truth(self.sightings, schedule)
 
     def linear_lists(self, k: int | None) -> DataFrame:
-        """The entries of the linear lists. Unlimited lists need no ranking to be tested."""
+        """The entries of the linear lists. Tests need no ranks, so only lists longer than ``k`` are sorted."""
         ratings = linear_scores(self.sightings, self.schedule)
-        return ratings if k is None else blacklists(ratings, k)
+        return ratings if k is None else swept_entries(materialize(ratings), lambda rated: rated, k, by=[])
 
     def test(self, lists: DataFrame) -> DataFrame:
         """Hits and volumes per target day of any one model's lists."""
@@ -59,7 +59,7 @@ class WalkForward:
 
     def hits_by_list_length(self, lengths: Sequence[int]) -> DataFrame:
         """Hit counts of the linear lists per length ``k``. They are ranked once: a shorter list is a prefix."""
-        entries = with_attacks(self.linear_lists(max(lengths)), self.truth)
+        entries = with_attacks(blacklists(linear_scores(self.sightings, self.schedule), max(lengths)), self.truth)
         cut = entries.withColumn("k", each_of(lengths)).where(F.col("rank") <= F.col("k"))
         return hit_counts(cut, runs_of(self.spark, k=lengths), self.schedule)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foreblock.operators import sketches
-from foreblock.operators.factor_search import approximate_top_subnets
+from foreblock.operators.factor_search import shortlisted_top_subnets
 from foreblock.operators.keys import SUBNET, VICTIM
 from foreblock.operators.neighbors import SIMILAR_VICTIMS
 from foreblock.operators.similarity import SetJoin
@@ -37,15 +37,15 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_victims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of victims with similar attackers, found by MinHash sketches and then checked exactly."""
-    pairs = SetJoin(inputs.stored_pairs(spark, data_dir), VICTIM, SIMILAR_VICTIMS).likely_pairs(sketch_size=24)
+    """The pairs of victims with similar attackers. Most pairs are ruled out by bounds, which here miss none."""
+    pairs = SetJoin(inputs.stored_pairs(spark, data_dir), VICTIM, SIMILAR_VICTIMS).pairs()
     return pairs.withColumnsRenamed({"a": "victim_a", "b": "victim_b"})
 
 
 def approx_factor_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly exact top-10 lists from the saved model, for which each victim scores only a shortlist."""
+    """Top-10 lists from the saved model. A victim scores only the subnets that could beat a shared shortlist."""
     victims, subnets = (read_table(spark, data_dir, name) for name in ("victim_factors", "subnet_factors"))
-    return approximate_top_subnets(victims, subnets, SHORT_LIST_LENGTH, decimals=9)
+    return shortlisted_top_subnets(victims, subnets, SHORT_LIST_LENGTH, decimals=9)
 
 
 def approx_list_filter(spark: SparkSession, data_dir: str) -> DataFrame:

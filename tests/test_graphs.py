@@ -1,13 +1,17 @@
 """Similarity joins and graph algorithms on shapes that are hard for them."""
 
 import random
+from collections import Counter
 from itertools import permutations
+from math import comb
 
 import pytest
 
+from foreblock.operators import similarity
 from foreblock.operators.campaigns import campaign_components
 from foreblock.operators.graphs import connected_components, rating_core
 from foreblock.operators.similarity import SetJoin, Threshold
+from foreblock.session import ROWS_PER_SHARD, temporary_settings
 from foreblock.sources.tables import SCHEMAS
 from foreblock.sources.workspace import materialize
 from tests.support import rows
@@ -41,8 +45,29 @@ def components_of(links: list[tuple]) -> list[tuple]:
     return sorted((node, min(group)) for node, group in groups.items())
 
 
+@pytest.fixture(params=[250_000, 200], ids=["direct", "crowded"])
+def crowd_limit(spark, request):
+    """With the lower limit, a token in 15 prefixes is crowded."""
+    with temporary_settings(spark, {ROWS_PER_SHARD: request.param}):
+        yield
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Gathers how many rows each pairing at crowded tokens gives, and how many candidates are verified."""
+    counts, tiled_join, verified = [], similarity.tiled_join, SetJoin._verified
+
+    def counted(table):
+        counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(similarity, "tiled_join", lambda *arguments: counted(tiled_join(*arguments)))
+    monkeypatch.setattr(SetJoin, "_verified", lambda join, candidates: verified(join, counted(candidates)))
+    return counts
+
+
 @pytest.mark.parametrize("seed, threshold", [(1, Threshold(3, 0.2)), (2, Threshold(1, 0.35)), (3, Threshold(4, 0.6))])
-def test_set_join_equals_comparing_all_pairs(spark, seed, threshold):
+def test_set_join_equals_comparing_all_pairs(spark, crowd_limit, seed, threshold):
     sets = random_sets(seed)
     join, similar = SetJoin(as_pairs(spark, sets), "victim_id", threshold), all_similar(sets, threshold)
     assert rows(join.pairs()) == [row for row in similar if row[0] < row[1]]
@@ -60,6 +85,31 @@ def test_a_large_group_of_copies_is_not_paired_up(spark):
     assert rows(campaign_components(pairs).drop("subnet").distinct()) == [("0", 20_000, 5)]
 
 
+def test_victims_that_share_only_scanners_are_not_compared(spark, compared):
+    subnet = "string(if(id % 14 < 4, id % 14, id)) AS subnet"
+    pairs = spark.range(14 * 20_000).selectExpr("id div 14 AS victim_id", subnet)
+    assert SetJoin(pairs, "victim_id", Threshold(3, 0.2)).pairs().isEmpty()
+    assert len(compared) == 3 and sum(compared) <= 4
+
+
+def test_small_sets_of_few_tokens_must_agree_on_a_second_one(spark, compared):
+    rng = random.Random(0)
+    sets = {owner: frozenset(map(str, rng.sample(range(100), 5))) for owner in range(20_000)}
+    equal_pairs = sum(comb(copies, 2) for copies in Counter(sets.values()).values())
+    assert SetJoin(as_pairs(spark, sets), "victim_id", Threshold(5, 0.6)).pairs().count() == equal_pairs
+    assert len(compared) == 3 and max(compared) < 0.01 * comb(len(sets), 2)
+
+
+def test_sets_nested_in_much_larger_ones_are_all_found(spark):
+    sets = {}
+    for pair in range(100):
+        common, rest = {f"{pair}-{n}" for n in range(105)}, {f"{pair}+{n}" for n in range(395)}
+        sets |= {2 * pair: common, 2 * pair + 1: common | rest}
+        sets |= {1000 * (pair + 1) + number: {subnet} for number, subnet in enumerate(common | rest)}
+    found = SetJoin(as_pairs(spark, sets), "victim_id", Threshold(3, 0.2)).pairs()
+    assert rows(found) == [(2 * pair, 2 * pair + 1, 105, 0.21) for pair in range(100)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, tiny_shards):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((leaf, 250) for leaf in range(200, 250)), (301, 300), (300, 301)]

@@ -8,7 +8,7 @@ from foreblock.functions.sequences import each_of
 from foreblock.operators import ranking
 from foreblock.operators.ranking import blacklists, number_rows, running_totals, top_k, worst_first
 from foreblock.operators.scoring import linear_scores
-from foreblock.operators.skew import Salting, broadcast_if_small, heavy_keys, salted_join
+from foreblock.operators.skew import Salting, broadcast_if_small, heavy_keys, in_tiles, salted_join, tiled_join
 from foreblock.queries import inputs, logs
 from foreblock.schedule import DEFAULT_SCHEDULE
 from foreblock.session import temporary_settings
@@ -66,6 +66,19 @@ def test_salted_join_equals_a_plain_join(spark, ratings, tiny_shards, how):
     assert_same_table(salted, ratings.join(other, "victim_id", how))
 
 
+def test_a_key_with_many_rows_on_both_sides_is_joined_in_even_tiles(spark, ratings, tiny_shards):
+    other = spark.range(40).select((F.col("id") % 2).alias("victim_id"), F.col("id").alias("note"))
+    assert_same_table(tiled_join(ratings, other, ["victim_id"]), ratings.join(other, "victim_id"))
+    left, right = in_tiles(ratings, other, ["victim_id"])
+    tile = ["victim_id", "_row", "_column"]
+    assert left.join(right, tile).groupBy(*tile).count().agg(F.max("count")).first()[0] <= 300 * 20 / 50
+
+
+def test_ordinary_lists_are_shuffled_once_however_many_partitions_there_are(ratings):
+    with temporary_settings(ratings.sparkSession, {"spark.sql.shuffle.partitions": 2000}):
+        assert plan_of(top_k(ratings, ["victim_id"], worst_first("score"), 2000)).count("Exchange") == 1
+
+
 def test_a_table_is_broadcast_only_up_to_its_limit(spark, ratings):
     victims = ratings.select("victim_id").distinct()
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
