@@ -16,7 +16,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -38,6 +38,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def folder_names(self) -> list[str]:
+        """Those :meth:`names` that are folders and aren't hidden."""
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path) if status.isDirectory())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
     def count_entries(self) -> int:
         """The number of :meth:`names`, without fetching them."""
         return len(self._fs.listStatus(self._path)) if self.exists() else 0

@@ -97,12 +97,13 @@ class UpsertTable:
         self.compact_every = compact_every
         self._base = SnapshotTable(spark, f"{path}/base", schema)
         self._journal = Location(spark, f"{path}/applied")
+        self._claims = Location(spark, f"{path}/claims")
 
     def has_applied(self, change_id: int) -> bool:
         return (self._journal / change_id).exists()
 
     def count_applied(self) -> int:
-        return self._journal.count_entries()
+        return self._pending(self._base.version()).stop
 
     def upsert(self, change: DataFrame, change_id: int) -> bool:
         """Insert new keys and update known ones. Returns False, having done nothing, if the change is known."""
@@ -112,9 +113,14 @@ class UpsertTable:
         if len(pending) >= self.compact_every:
             self.compact()
         replacing(change).parquet(self._change_path(pending.stop))
+        (self._claims / f"{pending.stop}/{change_id}").touch()
         (self._journal / change_id).touch()
         return True
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, in place of its base and all changes so far."""
+        self._base.publish(rows, version=self.count_applied())
+
     def read(self, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows, or those of the keys that ``select`` keeps. Only they are folded."""
         folded, base = self._base.read_versioned()
@@ -135,8 +141,14 @@ class UpsertTable:
             self._base.publish(self.read(), version=pending.stop)
 
     def _pending(self, folded: int | None) -> range:
-        """Serial numbers of the changes that a base of the given version doesn't hold."""
-        return range(folded or 0, self.count_applied())
+        """Serial numbers of the changes that a base of the given version doesn't hold.
+
+        A change claims its number before it is marked as applied, so older markers needn't be listed.
+        """
+        first = serial = folded or 0
+        while any(map(self.has_applied, (self._claims / serial).names())):
+            serial += 1
+        return range(first, serial)
 
     def _change_path(self, serial: int) -> str:
         return f"{self.path}/changes/slot-{serial % _CHANGE_SLOTS}"

@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
-from itertools import cycle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SCRATCH_ROOT = f"foreblock-{uuid.uuid4().hex}"
 _SCRATCH_ROOT_LOCK = threading.Lock()
+_RECYCLED_PATHS: ContextVar[Iterator[str] | None] = ContextVar("recycled_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. Whatever is written there lasts until the application ends."""
+    if recycled := _RECYCLED_PATHS.get():
+        return next(recycled)
     root = Location(spark, f"{shared_folder(spark)}/{_SCRATCH_ROOT}")
     with _SCRATCH_ROOT_LOCK:
         if not root.exists():
@@ -39,6 +44,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def recycling(folder: str) -> Iterator[None]:
+    """Keep all intermediate results of a block in numbered slots of ``folder``, which is a :func:`scratch_path`.
+
+    They last until the next such block replaces them. So a step that repeats without end takes no more space than
+    its largest run.
+    """
+    token = _RECYCLED_PATHS.set(map(lambda slot: f"{folder}/slot-{slot}", count()))
+    try:
+        yield
+    finally:
+        _RECYCLED_PATHS.reset(token)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table.
 
@@ -55,6 +74,8 @@ def loop_storage(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a reliable checkpoint. For few or very wide rows, that is cheaper than a table."""
+    if _RECYCLED_PATHS.get():
+        return materialize(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

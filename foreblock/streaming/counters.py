@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreblock.operators.keys import ENTRY, LIST
+from foreblock.operators.keys import ENTRY, LIST, PER_DAY
 from foreblock.operators.records import clean_entries, usable_records
 from foreblock.sources.stores import UpsertTable, combining
 from foreblock.sources.workspace import materialize
@@ -27,7 +27,7 @@ class DailyCardinalities(StreamJob):
         members = {"all": F.lit(""), **{kind: F.col(column) for kind, column in self._COUNTED.items()}}
         return member_arrivals(usable_records(feed), ["log_date"], members, F.count("*").alias("records"))
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         change = batch.groupBy("log_date").agg(F.max("records").alias("records"), *map(new_members, self._COUNTED))
         upsert_batch(self._counts, change, batch_id)
 
@@ -36,13 +36,16 @@ class DailyCardinalities(StreamJob):
 
 
 class HitCounts(StreamJob):
-    """Matches live attacks against deployed lists, and keeps each list's hits and the entries that made them."""
+    """Matches live attacks against deployed lists, and keeps each list's hits and the entries that made them.
+
+    The lists are stored by target day, and a batch reads only those of its own days.
+    """
 
     _SCHEMA = "experiment string, target_day int, victim_id bigint, hit_count bigint, used_entries bigint"
 
     def __init__(self, spark: SparkSession, output_dir: str, delivered: DataFrame):
         super().__init__(spark, output_dir)
-        self._entries = materialize(clean_entries(delivered).drop("score"))
+        self._entries = materialize(clean_entries(delivered).drop("score").hint("rebalance", *PER_DAY), *PER_DAY)
         merge = combining(["experiment", *LIST], hit_count=F.sum, used_entries=F.sum)
         self._counts = UpsertTable(spark, f"{output_dir}/counts", self._SCHEMA, merge)
 
@@ -51,11 +54,13 @@ class HitCounts(StreamJob):
         records = usable_records(feed).withColumnRenamed("day_idx", "target_day")
         return member_arrivals(records, ENTRY, {"hit_count": attack, "used_entries": F.lit("")})
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Stored before the join, which Spark would skip, state and all, if there were no entries.
         pairs = batch.where("is_new").groupBy(*ENTRY)
         new = materialize(pairs.agg(new_members("hit_count"), new_members("used_entries")))
-        self._counts.upsert(self._counts.merge(new.join(self._entries, list(ENTRY))), batch_id)
+        days = [day for (day,) in new.select(*PER_DAY).distinct().collect()]
+        entries = self._entries.where(F.col("target_day").isin(days))
+        self._counts.upsert(self._counts.merge(new.join(entries, list(ENTRY))), batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -82,7 +87,7 @@ class ScanAlerts(StreamJob):
         members = {"victims": F.col("victim_id"), "hosts": F.col("attacker_ip")}
         return member_arrivals(timed, self._KEYS, members, F.min("seen_at").alias("first_seen"))
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         hours = batch.groupBy(*self._KEYS)
         change = hours.agg(new_members("victims"), new_members("hosts"), F.min("first_seen").alias("first_seen"))
         upsert_batch(self._tallies, change, batch_id)

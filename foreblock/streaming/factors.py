@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreblock.operators.factor_search import top_subnets
-from foreblock.operators.factors import FactorModel, constant_vector, refit, with_vectors
+from foreblock.operators.factor_search import LIST_ENTRIES, first_entries, list_entries, top_subnet_lists
+from foreblock.operators.factors import constant_vector, refit, with_vectors
 from foreblock.operators.keys import OTHER_SIDE, PAIR, SUBNET, VICTIM
-from foreblock.operators.skew import salted_join
-from foreblock.sources.stores import SnapshotTable, UpsertTable, newest_wins
+from foreblock.operators.records import union_all
+from foreblock.operators.skew import broadcast_if_small, salted_join
+from foreblock.sources.stores import UpsertTable, newest_wins
+from foreblock.sources.workspace import materialize
 from foreblock.streaming.job import StreamJob
 
 _SAVED_MODEL = -1
@@ -16,14 +18,17 @@ _VECTORS = {
     VICTIM: "victim_id bigint, batch bigint, features array<double>",
     SUBNET: "subnet string, batch bigint, features array<double>",
 }
-_LISTS = "victim_id bigint, subnet string, score double, rank int"
+_LISTS = f"victim_id bigint, batch bigint, {LIST_ENTRIES}"
 
 
 class FactorUpdates(StreamJob):
-    """Updates a saved model as ratings arrive, and republishes every victim's top ``k`` after each batch.
+    """Updates a saved model as ratings arrive, and keeps every victim's exact top ``k`` published.
 
     A pair's current rating is the highest of its latest target day. A batch refits the subnets that it touches and
     then the victims, each by ridge regression on all of its current ratings. All other vectors stay as they are.
+
+    A victim searches all subnets again only if its own vector or that of a listed subnet has changed. The others
+    are scored against the changed subnets alone, and only lists that change are written.
     """
 
     def __init__(
@@ -41,7 +46,7 @@ class FactorUpdates(StreamJob):
         self._penalty = penalty
         self._k = k
         self._ratings = UpsertTable(spark, f"{output_dir}/ratings", _RATINGS, _current_ratings)
-        self._lists = SnapshotTable(spark, f"{output_dir}/lists", _LISTS)
+        self._lists = UpsertTable(spark, f"{output_dir}/lists", _LISTS, newest_wins([VICTIM], "batch", "entries"))
         self._vectors = {}
         for side, saved in ((VICTIM, victims), (SUBNET, subnets)):
             merge = newest_wins([side], "batch", "features")
@@ -51,15 +56,15 @@ class FactorUpdates(StreamJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         return feed
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._ratings.upsert(_current_ratings(batch), batch_id)
         self._refit_touched(SUBNET, batch_id)
         self._refit_touched(VICTIM, batch_id)
-        model = FactorModel(self.read_vectors(VICTIM), self.read_vectors(SUBNET), self._rank, by=()).materialized()
-        self._lists.publish(top_subnets(model.victims, model.subnets, self._k).drop("sort_score"), batch_id)
+        if not self._lists.has_applied(batch_id):
+            self._lists.upsert(_stamped(self._changed_lists(), VICTIM, batch_id, "entries"), batch_id)
 
     def read(self) -> DataFrame:
-        return self._lists.read()
+        return list_entries(self._lists.read()).select(*PAIR, "score", "rank")
 
     def read_vectors(self, side: str) -> DataFrame:
         """The current vectors by ``victim_id`` or by ``subnet``."""
@@ -72,8 +77,26 @@ class FactorUpdates(StreamJob):
         self._store_vectors(side, refit(rated, [side], self._rank, self._penalty), batch_id)
 
     def _store_vectors(self, side: str, vectors: DataFrame, batch_id: int) -> None:
-        stamped = vectors.select(side, F.lit(batch_id).cast("bigint").alias("batch"), "features")
-        self._vectors[side].upsert(stamped, batch_id)
+        self._vectors[side].upsert(_stamped(vectors, side, batch_id, "features"), batch_id)
+
+    def _changed_lists(self) -> DataFrame:
+        moved = {side: table.last_change().drop("batch") for side, table in self._vectors.items()}
+        victims, lists = self.read_vectors(VICTIM), self._lists.read().select(VICTIM, F.col("entries").alias("listed"))
+        listed = lists.select(VICTIM, F.explode("listed.subnet").alias(SUBNET))
+        outdated = listed.join(broadcast_if_small(moved[SUBNET].select(SUBNET)), SUBNET, "left_semi")
+        unlisted = victims.join(lists, VICTIM, "left_anti")
+        stale = materialize(union_all(each.select(VICTIM) for each in (moved[VICTIM], outdated, unlisted)).distinct())
+
+        searching = materialize(victims.join(stale, VICTIM, "left_semi"))
+        searched = top_subnet_lists(searching, self.read_vectors(SUBNET), self._k)
+        challenged = top_subnet_lists(victims.join(stale, VICTIM, "left_anti"), moved[SUBNET], self._k)
+        best = first_entries(F.concat("listed", "entries"), self._k)
+        improved = challenged.join(lists, VICTIM).withColumn("entries", best).where(F.col("entries") != F.col("listed"))
+        return searched.unionByName(improved.drop("listed"))
+
+
+def _stamped(rows: DataFrame, key: str, batch_id: int, value: str) -> DataFrame:
+    return rows.select(key, F.lit(batch_id).cast("bigint").alias("batch"), value)
 
 
 def _current_ratings(ratings: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class DailyPresence(StreamJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         return arrivals(usable_records(feed), [*PAIR, "log_date"]).where("is_new").drop("is_new")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         replacing(batch).parquet(f"{self.output_dir}/presence/batch={batch_id}")
 
     def read(self) -> DataFrame:

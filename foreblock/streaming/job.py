@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from foreblock.session import temporary_settings
 from foreblock.sources.stores import UpsertTable
+from foreblock.sources.workspace import recycling, scratch_path
 
 # Without a watermark, state only grows, so it is kept on disk unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
@@ -26,19 +27,25 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
+        self._scratch = scratch_path(spark, "batch")
 
     @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of :meth:`transform`. After a stop, the last batch may come a second time."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """:meth:`apply_batch` with its intermediate results in the place of the previous batch's."""
+        with recycling(self._scratch):
+            self.apply_batch(batch, batch_id)
+
     def start(self, feed: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Process the feed every ``interval``, such as ``"1 minute"``, or without one until it has caught up.
 

@@ -1,16 +1,23 @@
 """Recency scores and blacklists that follow the feed."""
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreblock.functions.recency import ewma
-from foreblock.operators.keys import PAIR, SIGHTING
-from foreblock.operators.ranking import blacklists
-from foreblock.operators.records import sightings, usable_records
-from foreblock.operators.scoring import linear_scores
+from foreblock.functions.recency import ewma, linear_weight
+from foreblock.operators.keys import ENTRY, LIST, PAIR, SIGHTING, VICTIM
+from foreblock.operators.ranking import top_k, worst_first
+from foreblock.operators.records import sightings, union_all, usable_records
+from foreblock.operators.skew import broadcast_if_small
 from foreblock.plans.experiments import DEFAULT_ALPHA, LIST_LENGTH
 from foreblock.schedule import Schedule
+from foreblock.session import concurrently
 from foreblock.sources.stores import SnapshotTable, UpsertTable, newest_wins
+from foreblock.sources.workspace import materialize
 from foreblock.streaming.job import StreamJob, upsert_batch
 
 
@@ -40,7 +47,7 @@ class EwmaScores(StreamJob):
             ewma(ages, self._alpha).alias("score"),
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         upsert_batch(self._scores, batch, batch_id)
 
     def read(self) -> DataFrame:
@@ -50,35 +57,74 @@ class EwmaScores(StreamJob):
 class LinearBlacklists(StreamJob):
     """Publishes, after each batch, the linear lists for the day after the newest file seen.
 
-    The state is the sightings of the current window and nothing older. A new date ages every victim's scores, so
-    all lists are ranked again and replaced together.
+    The state is the sightings of the current window, in one table per file. A batch adds to the tables of its own
+    files and ranks only its own victims again. Only a new file or a new newest date ages everybody's scores, and
+    then all lists are replaced together.
     """
 
     _SIGHTINGS = "day_idx int, victim_id bigint, subnet string, log_date date"
-    _LISTS = "target_day int, victim_id bigint, subnet string, score bigint, rank int"
+    _ENTRY = "struct<rank: int, subnet: string, score: bigint>"
+    _LISTS = f"victim_id bigint, batch bigint, target_day int, entries array<{_ENTRY}>"
 
     def __init__(self, spark: SparkSession, output_dir: str, window: int = 5, k: int = LIST_LENGTH):
         super().__init__(spark, output_dir)
         self._window = window
         self._k = k
-        self._state = SnapshotTable(spark, f"{output_dir}/window", self._SIGHTINGS)
-        self._lists = SnapshotTable(spark, f"{output_dir}/lists", self._LISTS)
+        self._files = [
+            UpsertTable(spark, f"{output_dir}/window/file-{slot}", self._SIGHTINGS, sightings) for slot in range(window)
+        ]
+        self._newest_dates = SnapshotTable(spark, f"{output_dir}/newest-dates", "day_idx int, log_date date")
+        merge = newest_wins([VICTIM], "batch", "target_day", "entries")
+        self._lists = UpsertTable(spark, f"{output_dir}/lists", self._LISTS, merge)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return usable_records(feed).select(*SIGHTING)
+        return usable_records(feed).select(*SIGHTING).dropna(subset="day_idx")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._state.read().unionByName(batch)
-        newest_file = known.agg(F.max("day_idx")).first()[0]
-        if newest_file is None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(sightings(batch), "day_idx")
+        before, own = dict(self._newest_dates.read().collect()), self._newest_date_per_file(arrived)
+        if not own:
             return
-        schedule = Schedule.for_target(newest_file + 1, self._window)
-        self._state.publish(sightings(known.where(F.col("day_idx") >= schedule.first_day)), batch_id)
-        self._lists.publish(blacklists(linear_scores(self._state.read(), schedule), self._k), batch_id)
+        target_day = max(before | own) + 1
+        files = [day for day in Schedule.for_target(target_day, self._window).training_days if day in before | own]
+        after = {day: max(dates[day] for dates in (before, own) if day in dates) for day in files}
+        updates = (partial(self._update_file, arrived, day, day in before, batch_id) for day in after.keys() & own)
+        vacated = {day % self._window for day in before} - {day % self._window for day in after}
+        concurrently(self.spark, *updates, *(partial(self._files[slot].replace, arrived.limit(0)) for slot in vacated))
+
+        anchor = max(after.values())
+        rank = partial(self._ranked, target_day=target_day, anchor=anchor, batch_id=batch_id)
+        if before and (max(before) + 1, max(before.values())) == (target_day, anchor):
+            victims = broadcast_if_small(arrived.where(F.col("day_idx").isin(files)).select(VICTIM).distinct())
+            self._lists.upsert(rank(self.read_window(lambda rows: rows.join(victims, VICTIM, "left_semi"))), batch_id)
+        else:
+            self._lists.replace(rank(self.read_window()))
+        # Last, so that a batch which is stopped earlier takes the same steps when it comes again.
+        if after != before:
+            dates = pa.table({"day_idx": pa.array(after, pa.int32()), "log_date": list(after.values())})
+            self._newest_dates.publish(self.spark.createDataFrame(dates).coalesce(1), batch_id)
 
     def read(self) -> DataFrame:
-        return self._lists.read()
-
-    def read_window(self) -> DataFrame:
-        """The sightings that the job still remembers."""
-        return self._state.read()
+        return self._lists.read().select(*LIST, F.inline("entries")).select(*ENTRY, "score", "rank")
+
+    def read_window(self, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The sightings that the job still remembers, or those of them that ``select`` keeps."""
+        return union_all(table.read(select) for table in self._files)
+
+    def _newest_date_per_file(self, arrived: DataFrame) -> dict[int, date]:
+        return dict(arrived.groupBy("day_idx").agg(F.max("log_date")).orderBy(F.desc("day_idx")).take(self._window))
+
+    def _update_file(self, arrived: DataFrame, day: int, is_known: bool, batch_id: int) -> None:
+        """A new file takes over the table of the one that it pushes out of the window."""
+        table, rows = self._files[day % self._window], arrived.where(F.col("day_idx") == day)
+        if is_known:
+            table.upsert(rows, batch_id)
+        else:
+            table.replace(rows)
+
+    def _ranked(self, seen: DataFrame, target_day: int, anchor: date, batch_id: int) -> DataFrame:
+        weight = linear_weight(F.datediff(F.lit(anchor), "log_date"), self._window)
+        ratings = seen.select(*PAIR, "log_date").distinct().groupBy(*PAIR).agg(F.sum(weight).alias("score"))
+        lists = top_k(ratings, [VICTIM], worst_first("score"), self._k).groupBy(VICTIM)
+        entries = F.sort_array(F.collect_list(F.struct("rank", "subnet", "score"))).alias("entries")
+        return lists.agg(F.lit(batch_id).cast("bigint").alias("batch"), F.lit(target_day).alias("target_day"), entries)

@@ -31,7 +31,7 @@ class AttackSessions(StreamJob):
     def transform(self, feed: DataFrame) -> DataFrame:
         return usable_records(feed).dropna(subset="seen_at").select(*PAIR, "attacker_ip", "seen_at")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         slots = batch.groupBy(*PAIR, "attacker_ip", F.window("seen_at", f"{self._gap_minutes} minutes"))
         bursts = slots.agg(
             F.min("seen_at").alias("started"), F.max("seen_at").alias("ended"), F.count("*").alias("records")

@@ -2,14 +2,19 @@
 
 from datetime import date, datetime
 from functools import partial
+from itertools import count
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from foreblock import cli
+from foreblock.operators.factor_search import top_subnets
 from foreblock.queries import inputs, live, live_sql
 from foreblock.sources.tables import SCHEMAS, read_table
+from foreblock.sources.workspace import shared_folder
 from foreblock.streaming.counters import DailyCardinalities, HitCounts, ScanAlerts
 from foreblock.streaming.factors import FactorUpdates
 from foreblock.streaming.feeds import stream_folder
@@ -98,6 +103,58 @@ def test_lists_slide_on_and_forget_old_files(spark, tmp_path, deliver):
     assert rows(job.read_window().select("day_idx")) == [(2,), (3,)]
 
 
+def scratch_folders(spark) -> int:
+    root = Path(urlparse(shared_folder(spark)).path)
+    return sum(len(list(folder.iterdir())) if folder.name.startswith("batch") else 1 for folder in root.glob("fore*/*"))
+
+
+def test_a_batch_writes_only_its_own_files_and_victims(spark, tmp_path):
+    job, batch_ids = LinearBlacklists(spark, str(tmp_path), window=3), count()
+
+    def lists_after(*attacks: tuple[int, int, int, str]) -> list[tuple]:
+        seen = [(file, victim, subnet, date(2024, 1, day)) for file, day, victim, subnet in attacks]
+        job.write_batch(spark.createDataFrame(seen, job.read_window().schema), next(batch_ids))
+        return rows(job.read())
+
+    lists_after((1, 1, 10, "a"), (2, 2, 20, "a"), (3, 3, 30, "a"))
+    files = set(tmp_path.rglob("part-*"))
+    expected = [(4, 10, "a", 1, 1), (4, 20, "a", 2, 2), (4, 20, "b", 3, 1), (4, 30, "a", 3, 1)]
+    assert lists_after((2, 3, 20, "b")) == expected
+    added = {path.relative_to(tmp_path).parent for path in set(tmp_path.rglob("part-*")) ^ files}
+    assert added == {Path("window/file-2/changes/slot-0"), Path("lists/changes/slot-0"), Path("newest-dates/slot-1")}
+    assert rows(spark.read.parquet(f"{tmp_path}/lists/changes/slot-0").select("victim_id")) == [(20,)]
+    assert [entry[3] for entry in lists_after((3, 4, 30, "a"))] == [0, 1, 2, 5]
+    assert lists_after((9, 9, 40, "a")) == [(10, 40, "a", 3, 1)]
+    assert job.read_window().count() == 1
+
+
+def test_twenty_batches_take_no_more_scratch_space_than_one(spark, tmp_path):
+    delivered = spark.createDataFrame([("feed", day, 1, "a", None) for day in (6, 7)], SCHEMAS["list_entries"])
+    job, folders = HitCounts(spark, str(tmp_path), delivered), []
+    batch = spark.sql("SELECT 6 AS target_day, 1L AS victim_id, 'a' AS subnet, 'hit_count' AS kind, true AS is_new")
+    for batch_id in range(20):
+        job.write_batch(batch, batch_id)
+        folders.append(scratch_folders(spark))
+    assert folders == folders[:1] * 20
+    assert rows(job.read()) == [("feed", 6, 1, 20, 0)]
+
+
+def test_updated_lists_stay_exact_while_few_are_written(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    victims = spark.createDataFrame(list(enumerate(rng.normal(size=(60, 2)).tolist())), SCHEMAS["victim_factors"])
+    subnets = victims.selectExpr("string(victim_id) AS subnet", "reverse(features) AS features")
+    job, folders, written = FactorUpdates(spark, str(tmp_path), victims, subnets, rank=2, k=3), [], []
+    listed = rows(top_subnets(victims, subnets, 1).select("subnet"))[0][0]
+    for batch_id, (subnet, score) in enumerate([("1", 1.0), ("new", 9.0), (listed, 0.0), ("2", -9.0)]):
+        job.write_batch(spark.createDataFrame([(6, batch_id, subnet, score)], SCHEMAS["ratings"]), batch_id)
+        fresh = top_subnets(job.read_vectors("victim_id"), job.read_vectors("subnet"), 3)
+        assert_same_table(job.read(), fresh.select(job.read().columns))
+        folders.append(scratch_folders(spark))
+        written.append(spark.read.parquet(f"{tmp_path}/lists/changes/slot-{batch_id}").count())
+    assert len(set(folders)) == 1
+    assert written[0] == 60 and all(1 < lists < 45 for lists in written[1:])
+
+
 def test_each_batch_refits_the_entities_that_it_touches(spark, tmp_path, deliver):
     victims, subnets = {1: [1.0, 0.0], 2: [0.5, -1.0], 9: [0.0, 2.0]}, {"a": [1.0, 1.0], "idle": [-1.0, 3.0]}
     saved = (
