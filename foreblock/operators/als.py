@@ -19,8 +19,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreblock.functions.vectors import squared_length
+from foreblock.functions.sequences import each_between
+from foreblock.functions.vectors import dot, squared_length
 from foreblock.kernels.als import ShardKernel
+from foreblock.kernels.systems import triangle_size
 from foreblock.operators.factors import FactorModel, constant_vector, seeded_vector
 from foreblock.operators.keys import OTHER_SIDE, PER_DAY, SUBNET, VICTIM
 from foreblock.operators.records import union_labelled
@@ -49,6 +51,19 @@ class Objective(Enum):
     IMPLICIT = "implicit"
 
 
+class Init(str, Enum):
+    """Where victims start if no vectors are given.
+
+    ``SEEDED``    near the constant vector, each in a direction of its own.
+    ``CONSTANT``  at the constant vector. In exact arithmetic the components of every vector then stay equal, but
+                  round-off would soon drive them apart. So one number is fitted for each vector: its signed length
+                  along that diagonal.
+    """
+
+    SEEDED = "seeded"
+    CONSTANT = "constant"
+
+
 @dataclass(frozen=True)
 class AlsParams:
     """``penalty`` may name one of the columns that tell the models apart, to fit several penalties at once."""
@@ -58,8 +73,10 @@ class AlsParams:
     penalty: float | str = 1.0
     iterations: int = 10
     seed: int = 0
+    init: Init | str = Init.SEEDED
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "init", Init(self.init))
         if self.rank < 1 or self.iterations < 1:
             raise ValueError("rank and iterations must be at least 1")
         if not isinstance(self.penalty, str) and not self.penalty > 0:
@@ -92,12 +109,12 @@ def iterate(
     """Refit all subnets and then all victims, again and again, for materialized ratings of distinct pairs.
 
     Victims begin with their vector in ``start`` and the constant vector if it has none, or without ``start`` with
-    a seeded one. The state is stored every few iterations and at the end, and then yielded. It can be read until
-    the next is asked for. With ``keep_all``, every state is stored and stays.
+    that of ``params.init``. The state is stored every few iterations and at the end, and then yielded. It can be
+    read until the next is asked for. With ``keep_all``, every state is stored and stays.
     """
     shards = _Shards(ratings, params, by)
     store_victims, store_subnets = (materialize if keep_all else loop_storage(ratings.sparkSession) for _ in range(2))
-    interval = 1 if keep_all or shards.has_split_subnets else _ITERATIONS_PER_PLAN
+    interval = 1 if keep_all or shards.has_split_subnets or shards.adds_up_grams else _ITERATIONS_PER_PLAN
     victims = shards.start(start)
     for iteration in range(1, params.iterations + 1):
         split_subnets = store_subnets(shards.refit_split_subnets(victims)) if shards.has_split_subnets else None
@@ -150,7 +167,7 @@ class _Shards:
         self._keys = [*by, "shard"]
         self._kernel = ShardKernel(
             self._by,
-            params.rank,
+            1 if params.init is Init.CONSTANT else params.rank,
             params.penalty,
             penalty_per_rating=params.objective is Objective.WEIGHTED,
             implicit=params.objective is Objective.IMPLICIT,
@@ -158,6 +175,8 @@ class _Shards:
         self._count = _shards_per_model(ratings, by)
         heavy = heavy_keys(ratings, [*by, SUBNET]) if self._count > 1 else None
         self.has_split_subnets = heavy is not None
+        self.adds_up_grams = self._kernel.implicit and self._count > 1
+        self._store_sums = loop_storage(ratings.sparkSession)
         shard = self._hashed(SUBNET)
         if heavy is not None:
             ratings = ratings.join(heavy, [*by, SUBNET], "left")
@@ -170,11 +189,15 @@ class _Shards:
     def start(self, saved: DataFrame | None) -> DataFrame:
         """The victim vectors before the first iteration."""
         rank, victims = self._params.rank, self._ratings.select(*self._keys, VICTIM).distinct()
-        if saved is None:
-            victims = victims.withColumn("features", seeded_vector(F.col(VICTIM), rank, self._params.seed))
-        else:
+        if saved is not None:
             known = victims.join(saved, saved.drop("features").columns, "left")
             victims = known.select(*victims.columns, F.coalesce("features", constant_vector(rank)).alias("features"))
+        elif self._params.init is Init.CONSTANT:
+            victims = victims.withColumn("features", constant_vector(rank))
+        else:
+            victims = victims.withColumn("features", seeded_vector(F.col(VICTIM), rank, self._params.seed))
+        if self._params.init is Init.CONSTANT:
+            victims, rank = victims.withColumn("features", F.array(dot(F.col("features"), self._diagonal()))), 1
         if not self._kernel.implicit:
             return victims.withColumn("gram", F.lit(None).cast("array<double>"))
         grams = moments(self._once_each(victims, VICTIM), self._by, rank, target="0")
@@ -201,7 +224,14 @@ class _Shards:
         subnets = subnets.select(*self._by, SUBNET, "features")
         if split_subnets is not None:
             subnets = subnets.unionByName(self._once_each(split_subnets, SUBNET))
-        return FactorModel(self._once_each(victims, VICTIM), subnets, self._params.rank, self._by)
+        sides = [self._once_each(victims, VICTIM), subnets]
+        if self._params.init is Init.CONSTANT:
+            along_diagonal = F.transform(self._diagonal(), lambda component: component * F.col("features")[0])
+            sides = [vectors.withColumn("features", along_diagonal) for vectors in sides]
+        return FactorModel(*sides, self._params.rank, self._by)
+
+    def _diagonal(self) -> Column:
+        return F.array_repeat(F.lit(self._params.rank**-0.5), self._params.rank)
 
     def _in_whole_shards(self, victims: DataFrame, kernel: Callable, schema: str) -> DataFrame:
         whole = F.col("shard") >= 0
@@ -217,16 +247,23 @@ class _Shards:
         return sums.unionByName(grams, allowMissingColumns=True) if self._kernel.implicit else sums
 
     def _solve(self, sums: DataFrame, side: str) -> DataFrame:
+        if self.adds_up_grams:
+            sums = self._store_sums(sums)
         kernel, groups = self._kernel, self._routed(sums, side, "group", self._hashed(side)).groupBy(*self._by, "group")
         schema = self._schema(side, f"{_VECTOR}, gain double")
         return groups.applyInArrow(lambda rows: kernel.combine(rows.drop_columns("group"), side), schema)
 
     def _routed(self, rows: DataFrame, side: str, name: str, destination: Column) -> DataFrame:
-        """Send each entity's row to its destination, and each part of a Gram matrix to all of them."""
-        if self._kernel.implicit:
-            everywhere = F.sequence(F.lit(0), F.lit(self._count - 1))
-            destination = F.explode(F.when(F.col(side).isNull(), everywhere).otherwise(F.array(destination)))
-        return rows.withColumn(name, destination)
+        """Send each entity's row to its destination, and each model's Gram matrix to all of them.
+
+        Where that matrix comes in a part from each shard, ``rows`` is stored and the parts are added up first.
+        """
+        if not self.adds_up_grams:
+            return rows.withColumn(name, F.coalesce(destination, F.lit(0)))
+        cells = (F.sum(F.col("gram")[cell]) for cell in range(triangle_size(self._kernel.rank)))
+        grams = rows.where(F.col(side).isNull()).groupBy(*self._by).agg(F.array(*cells).alias("gram"))
+        copies = grams.withColumn(name, each_between(0, self._count - 1))
+        return rows.dropna(subset=side).withColumn(name, destination).unionByName(copies, allowMissingColumns=True)
 
     def _once_each(self, vectors: DataFrame, side: str) -> DataFrame:
         entities = vectors.where(F.col(side).isNotNull()).groupBy(*self._by, side)
