@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Where the fields stand in a log line, counting from 1.
 LOG_FIELDS = {"log_date": 1, "victim_id": 3, "attacker_ip": 5}
+SERVICE_FIELDS = {"protocol": 9, "target_port": 8}
 LOG_TOKENS = 12
 WRONG_TOKEN_COUNT = "token_count"
 

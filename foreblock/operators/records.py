@@ -29,23 +29,29 @@ def parse_log_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     return accepted(check_log_lines(lines), strict)
 
 
+def parse_service_records(lines: DataFrame) -> DataFrame:
+    """:func:`parse_log_lines` with the ``protocol`` and ``target_port`` that each record was aimed at."""
+    fields = {name: formats.unquoted(formats.token(F.col("line"), at)) for name, at in formats.SERVICE_FIELDS.items()}
+    return accepted(check_log_lines(lines).withColumns(fields), keep=fields)
+
+
 def rejected_log_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`parse_log_lines` skips, unchanged, each with its ``reason``."""
     return rejected(check_log_lines(lines))
 
 
-def accepted(checked: DataFrame, strict: bool = False) -> DataFrame:
-    """The records among checked log lines.
+def accepted(checked: DataFrame, strict: bool = False, keep: Iterable[str] = ()) -> DataFrame:
+    """The records among checked log lines, with the further columns ``keep``.
 
     Lines without 12 tokens are always skipped. Other invalid lines point to a broken sender, and fail the job
     if ``strict`` is set.
     """
     reason = F.col("reason")
-    keep = reason.isNull()
+    valid = reason.isNull()
     if strict:
         failure = _fail("invalid log line (%s) on day %d: %s", "reason", "day_idx", "line")
-        keep = F.when(keep, True).when(reason == formats.WRONG_TOKEN_COUNT, False).otherwise(failure)
-    return with_subnet(checked.select("day_idx", only_if(keep, *formats.LOG_FIELDS)))
+        valid = F.when(valid, True).when(reason == formats.WRONG_TOKEN_COUNT, False).otherwise(failure)
+    return with_subnet(checked.select("day_idx", only_if(valid, *formats.LOG_FIELDS, *keep)))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -79,6 +85,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def content_digest(distinct_rows: DataFrame) -> tuple[int, int | None]:
+    """The number of rows and a hash of them that ignores their order."""
+    return tuple(distinct_rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*distinct_rows.columns))).first())
+
+
 def is_usable() -> Column:
     """Whether a row of the typed feed has a date, a victim and an address with a dot."""
     address = F.col("attacker_ip")

@@ -80,6 +80,12 @@ def ridge_als_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return als.ridge_loss_curve(inputs.stored_ratings(spark, data_dir), RIDGE, saved)
 
 
+def ridge_start_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the ridge model's error and its top-2500 lists differ between the constant and the saved start."""
+    saved = read_table(spark, data_dir, "victim_factors")
+    return collaborative.compare_starts(inputs.stored_ratings(spark, data_dir), saved, RIDGE, RIDGE_LIST_LENGTH)
+
+
 def score_factor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved victim's exact top 2500 of the saved subnets."""
     victims, subnets = (read_table(spark, data_dir, name) for name in ("victim_factors", "subnet_factors"))
@@ -93,6 +99,12 @@ def fold_in_blacklists(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborative.fold_in_blacklists(inputs.stored_ratings(spark, data_dir), subnets, SHORT_LIST_LENGTH)
 
 
+def explain_factor_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why :func:`fold_in_blacklists` lists a subnet that a victim hasn't met: the three attackers that count most."""
+    subnets = read_table(spark, data_dir, "subnet_factors")
+    return collaborative.explain_fold_in(inputs.stored_ratings(spark, data_dir), subnets, SHORT_LIST_LENGTH)
+
+
 def warm_start_blacklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each victim's ten likeliest attackers that it hasn't met, by the model of :func:`fit_ridge_als`."""
     ratings = inputs.stored_ratings(spark, data_dir)

@@ -1,10 +1,14 @@
 """The learned models: exact where they have one answer, and by held-out accuracy where they don't."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from foreblock.operators import clustering, coclusters, ensemble, learning
+from foreblock.operators import clustering, coclusters, collaborative, ensemble, learning
+from foreblock.operators.als import AlsParams, Objective
+from foreblock.operators.records import usable_records
 from foreblock.operators.studies import WalkForward
 from foreblock.queries import backtests, graph, inputs, models
 from foreblock.queries.inputs_sql import EWMA_LISTS, TYPED_RECORDS, WINDOWS
@@ -12,7 +16,7 @@ from foreblock.queries.logs_sql import RECURRENCE_BY_HISTORY
 from foreblock.schedule import Schedule
 from foreblock.sources.tables import SCHEMAS
 from tests import brute_force, made_up
-from tests.support import assert_ranked, assert_same_table, frame, sql_frame
+from tests.support import assert_ranked, assert_same_table, frame, rows, sql_frame
 
 ENTRY = ["target_day", "victim_id", "subnet"]
 TWO_TARGET_DAYS = Schedule(last_day=7)
@@ -80,6 +84,23 @@ def test_model_comparison_on_planted_campaigns(spark, odd_dir):
         assert 0.9 * planted.blocked.sum() <= totals.hit_count[model] <= totals.true_attacks[model]
 
 
+def test_a_victim_without_a_positive_score_still_gets_a_factor_list(spark):
+    feed = [(5, date(2024, 2, 29), 1, "a.1", None), (5, date(2024, 2, 20), 2, "b.1", None)]
+    study = WalkForward(usable_records(spark.createDataFrame(feed, SCHEMAS["attack_logs"])), Schedule(last_day=6))
+    report = collaborative.compare_models(study, k=5, alpha=0.9, params=AlsParams(Objective.WEIGHTED, iterations=1))
+    assert rows(report.where("model = 'explicit_als'").select("predictions")) == [(4,)]
+
+
+def test_every_ensemble_candidate_carries_its_true_dot_product(spark, odd_dir):
+    study = WalkForward(inputs.records(spark, odd_dir), Schedule(last_day=6))
+    candidates = frame(ensemble.candidate_signals(study, k=2))
+    model = collaborative.implicit_model(study.sightings, study.schedule)
+    victims, subnets = (dict(rows(side.drop("target_day"))) for side in (model.victims, model.subnets))
+    products = [np.dot(victims[pair.victim_id], subnets[pair.subnet]) for pair in candidates.itertuples()]
+    assert candidates.groupby("victim_id").size().median() > 2
+    np.testing.assert_allclose(candidates.factor, products, atol=1e-6)
+
+
 def test_ensemble_blocks_more_than_recency_alone(spark, data_dir):
     lists, truth = frame(models.ensemble_blacklists(spark, data_dir)), brute_force.truth(data_dir)
     assert_ranked(lists, ["target_day", "victim_id"])
@@ -103,6 +124,18 @@ def test_coclusters_recover_and_follow_planted_campaigns(spark, odd_dir):
     assert members.density.between(0.9, 1).all()
 
 
+def test_coclusters_keep_apart_many_small_groups_that_scanners_connect(spark):
+    groups = 1200
+    subnet = "if(id % 8 < 3, concat('scanner', id % 8), concat(id div 48, '-', id % 8)) AS subnet"
+    records = spark.range(groups * 6 * 8).selectExpr("5 AS day_idx", "id div 8 AS victim_id", subnet)
+    members = frame(coclusters.attack_coclusters(records, Schedule(last_day=6)))
+    planted = {
+        frozenset([*(str(6 * group + victim) for victim in range(6)), *(f"{group}-{own}" for own in range(3, 8))])
+        for group in range(groups)
+    }
+    assert set(members.groupby("campaign").entity.agg(frozenset)) == planted
+
+
 def test_cocluster_forecasts_track_the_next_day(spark, data_dir):
     history = inputs.records(spark, data_dir).where(F.col("day_idx") < TWO_TARGET_DAYS.last_day)
     members = frame(coclusters.attack_coclusters(history, TWO_TARGET_DAYS)).query("target_day == 7")
