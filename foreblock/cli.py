@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foreblock.operators.als import AlsParams, Objective
+from foreblock.operators.als import AlsParams, Init, Objective
 from foreblock.operators.records import best_ratings, usable_records
 from foreblock.plans import backtests, chain, experiments, factor_models, ingestion, nightly, recency_lists, repairs
 from foreblock.plans.histories import ListingHistory, PairHistory
@@ -41,6 +41,7 @@ _OPTIONS = {
     "logs": dict(required=True, help="folder with one text file or folder per day number"),
     "ratings": dict(required=True, help="folder with victim,subnet,score files per target day"),
     "lists": dict(required=True, help="folder with one experiment's list files per target day"),
+    "store": dict(required=True, help="folder with a subfolder of list files, or a list job's output, per experiment"),
     "records": dict(required=True, help="Parquet table of typed attack records"),
     "entries": dict(required=True, help="Parquet table of list entries"),
     "matrix": dict(required=True, help="Parquet table of ratings"),
@@ -64,8 +65,9 @@ _OPTIONS = {
     "penalty": dict(type=float, default=AlsParams.penalty, help="weight of the vectors' squared lengths"),
     "iterations": dict(type=int, default=AlsParams.iterations, help="alternating refits of both sides"),
     "seed": dict(type=int, default=AlsParams.seed, help="seed of the starting vectors"),
+    "init": dict(choices=[init.value for init in Init], default=Init.SEEDED.value, help="the starting vectors"),
     "mllib": dict(action="store_true", help="fit with MLlib"),
-    "strict": dict(action="store_true", help="fail on an invalid line instead of quarantining it"),
+    "strict": dict(action="store_true", help="fail on an invalid line instead of leaving it out"),
     "feed": dict(choices=ingestion.FEEDS, required=True, help="the feed that the records came from"),
     "job": dict(choices=_FEED_JOBS, required=True, help="what to keep up to date"),
     "interval": dict(help='time between batches, such as "1 minute"; without it, stop when caught up'),
@@ -74,7 +76,7 @@ _OPTIONS = {
 }
 _DAYS = ("first-day", "last-day")
 _SCHEDULE = (*_DAYS, "window")
-_MODEL = ("rank", "penalty", "iterations", "seed")
+_MODEL = ("rank", "penalty", "iterations", "seed", "init")
 _STREAM = ("output", "interval", "files-per-batch")
 
 _PARSER = argparse.ArgumentParser(prog="foreblock", description=__doc__)
@@ -124,23 +126,24 @@ def merge_feed(spark: SparkSession, options: Options) -> None:
     ingestion.merge_log_feeds({options.feed: _records(spark, options)}, options.output)
 
 
-@_command("logs", *_DAYS)
+@_command("logs", *_DAYS, "strict")
 def corpus_totals(spark: SparkSession, options: Options) -> None:
     """Print the sums of each day's distinct attackers, victims and subnets."""
-    ingestion.corpus_totals(spark, options.logs, _schedule(options).days).show()
+    ingestion.corpus_totals(spark, options.logs, _schedule(options).days, options.strict).show()
 
 
-@_command("logs", "output", *_SCHEDULE, "alphas", "length")
+@_command("logs", "output", *_SCHEDULE, "alphas", "length", "strict")
 def ewma_lists(spark: SparkSession, options: Options) -> None:
     """Write blacklists with exponential recency weights."""
-    schedule = _schedule(options)
-    recency_lists.publish_ewma_lists(spark, options.logs, options.output, schedule, options.alphas, options.length)
+    settings = (_schedule(options), options.alphas, options.length, options.strict)
+    recency_lists.publish_ewma_lists(spark, options.logs, options.output, *settings)
 
 
-@_command("logs", "output", *_SCHEDULE, "length", length=None)
+@_command("logs", "output", *_SCHEDULE, "length", "strict", length=None)
 def linear_lists(spark: SparkSession, options: Options) -> None:
     """Write blacklists with linear recency weights, unlimited unless a length is given."""
-    recency_lists.publish_linear_lists(spark, options.logs, options.output, _schedule(options), options.length)
+    settings = (_schedule(options), options.length, options.strict)
+    recency_lists.publish_linear_lists(spark, options.logs, options.output, *settings)
 
 
 @_command("ratings", "output", *_SCHEDULE, "prefix", *_MODEL, "length", length=experiments.RIDGE_LIST_LENGTH)
@@ -163,24 +166,32 @@ def train_model(spark: SparkSession, options: Options) -> None:
     factor_models.train_model(ratings, options.output, _params(options, Objective(options.objective)), start)
 
 
-@_command("logs", "output", *_SCHEDULE, "alphas", "length")
+@_command("logs", "output", *_SCHEDULE, "alphas", "length", "strict")
 def ewma_backtest(spark: SparkSession, options: Options) -> None:
     """Count the next-day hits of the exponential blacklists."""
-    schedule = _schedule(options)
-    _print(backtests.backtest_ewma(spark, options.logs, options.output, schedule, options.alphas, options.length))
+    settings = (_schedule(options), options.alphas, options.length, options.strict)
+    _print(backtests.backtest_ewma(spark, options.logs, options.output, *settings))
 
 
-@_command("logs", "output", *_SCHEDULE, "length")
+@_command("logs", "output", *_SCHEDULE, "length", "strict")
 def linear_backtest(spark: SparkSession, options: Options) -> None:
     """Count the next-day hits of the linear blacklists."""
-    _print(backtests.backtest_linear(spark, options.logs, options.output, _schedule(options), options.length))
+    settings = (_schedule(options), options.length, options.strict)
+    _print(backtests.backtest_linear(spark, options.logs, options.output, *settings))
 
 
-@_command("logs", "lists", "output", *_SCHEDULE, "experiment", "prefix")
+@_command("logs", "lists", "output", *_SCHEDULE, "experiment", "prefix", "strict")
 def stored_backtest(spark: SparkSession, options: Options) -> None:
     """Count the hits of list files written earlier, by any model."""
-    folders = (options.logs, options.lists, options.output)
-    _print(backtests.backtest_stored_lists(spark, *folders, _schedule(options), options.experiment, options.prefix))
+    settings = (_schedule(options), options.experiment, options.prefix, options.strict)
+    _print(backtests.backtest_stored_lists(spark, options.logs, options.lists, options.output, *settings))
+
+
+@_command("logs", "store", "output", *_SCHEDULE, "prefix", "strict")
+def backtest_all(spark: SparkSession, options: Options) -> None:
+    """Count the hits of every experiment in a folder of list files, reading the logs once."""
+    settings = (_schedule(options), options.prefix, options.strict)
+    _print(backtests.backtest_list_store(spark, options.logs, options.store, options.output, *settings))
 
 
 @_command("records", "entries", "output", *_SCHEDULE)
@@ -189,10 +200,10 @@ def export_hits(spark: SparkSession, options: Options) -> None:
     backtests.export_hit_series(_records(spark, options), _entries(spark, options), options.output, _schedule(options))
 
 
-@_command("logs", "output", *_SCHEDULE, "objective", *_MODEL, "length")
+@_command("logs", "output", *_SCHEDULE, "objective", *_MODEL, "length", "strict")
 def whole_chain(spark: SparkSession, options: Options) -> None:
     """Go from raw logs to factor lists and their hits, resuming a stopped run."""
-    settings = (_schedule(options), _params(options, Objective(options.objective)), options.length)
+    settings = (_schedule(options), _params(options, Objective(options.objective)), options.length, options.strict)
     _print(chain.logs_to_factor_backtest(spark, options.logs, options.output, *settings))
 
 
@@ -260,7 +271,7 @@ def _schedule(options: Options) -> Schedule:
 
 
 def _params(options: Options, objective: Objective) -> AlsParams:
-    return AlsParams(objective, options.rank, options.penalty, options.iterations, options.seed)
+    return AlsParams(objective, options.rank, options.penalty, options.iterations, options.seed, options.init)
 
 
 def _records(spark: SparkSession, options: Options) -> DataFrame:

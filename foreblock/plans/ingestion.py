@@ -106,6 +106,8 @@ def merge_log_feeds(feeds: Mapping[str, DataFrame], output_dir: str) -> DataFram
     return table.read()
 
 
-def corpus_totals(spark: SparkSession, log_dir: str, days: Sequence[int] = DEFAULT_SCHEDULE.days) -> DataFrame:
+def corpus_totals(
+    spark: SparkSession, log_dir: str, days: Sequence[int] = DEFAULT_SCHEDULE.days, strict: bool = False
+) -> DataFrame:
     """The sums over the given log files of each one's distinct attackers, victims and subnets."""
-    return statistics.corpus_totals(read_log_records(spark, log_dir, days))
+    return statistics.corpus_totals(read_log_records(spark, log_dir, days, strict))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foreblock.operators import lists, offenders, statistics
+from foreblock.operators.keys import SIGHTING
 from foreblock.operators.ranking import blacklists
 from foreblock.operators.records import sightings
 from foreblock.plans import nightly, recency_lists, repairs
@@ -25,13 +26,12 @@ def linear_blacklists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_blacklist_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lists that the nightly run publishes after the last file.
-
-    One run catches up with all earlier files, as after an outage. The last file then arrives as on any night.
-    """
-    records, folder = inputs.records(spark, data_dir), inputs.output_folder(spark)
-    nightly.refresh_lists(records, folder, DEFAULT_SCHEDULE.last_day - 1)
-    return nightly.refresh_lists(records, folder, DEFAULT_SCHEDULE.last_day)
+    """The lists that stand after the nightly run has taken in every file, one night at a time."""
+    files = inputs.divided_by_day(inputs.records(spark, data_dir).select(*SIGHTING), "day_idx")
+    folder = inputs.output_folder(spark)
+    for day in DEFAULT_SCHEDULE.days:
+        nightly.refresh_lists(files, folder, day)
+    return nightly.published_lists(spark, folder)
 
 
 def late_record_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

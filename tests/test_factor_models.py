@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from foreblock import cli
 from foreblock.operators import als, collaborative
 from foreblock.operators.als import AlsParams, Objective
 from foreblock.operators.mllib_als import fit_mllib
@@ -16,7 +18,7 @@ from foreblock.sources.stores import SnapshotTable
 from foreblock.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import FEATURES
-from tests.support import Stopped, assert_ranked, assert_same_table, frame, sql_frame, stop_at_call
+from tests.support import Stopped, assert_ranked, assert_same_table, frame, rows, sql_frame, stop_at_call, text_lines
 
 ENTRY = ["target_day", "victim_id", "subnet"]
 
@@ -42,6 +44,59 @@ def test_each_objective_matches_dense_alternation(spark, odd_dir, any_shards, ob
     assert_vectors(frame(model.as_table()), {day: each.iterate(2) for day, each in dense.items()})
 
 
+def constant_start_scales(ratings: pd.DataFrame, iterations: int) -> tuple[pd.Series, pd.Series]:
+    """With all five components of a vector equal to c, a refit is c' = sum(r * c) / (5 * sum(c * c) + 1)."""
+    scales = {"victim_id": pd.Series(0.1, ratings.victim_id.unique())}
+    for side, fixed in [("subnet", "victim_id"), ("victim_id", "subnet")] * iterations:
+        c = ratings[fixed].map(scales[fixed])
+        scales[side] = (ratings.score * c).groupby(ratings[side]).sum() / (5 * (c * c).groupby(ratings[side]).sum() + 1)
+    return scales["victim_id"], scales["subnet"]
+
+
+def constant_start_models(data_dir: str, iterations: int) -> dict[int, brute_force.DenseAls]:
+    dense = brute_force.daily_models(data_dir)
+    for day, ratings in brute_force.best_ratings(data_dir).groupby("target_day"):
+        scales = constant_start_scales(ratings, iterations)
+        dense[day].victims, dense[day].subnets = (np.outer(side, np.ones(5)) for side in scales)
+    return dense
+
+
+def test_the_constant_start_follows_its_scalar_recurrence(spark, odd_dir, any_shards):
+    model = als.fit(inputs.stored_ratings(spark, odd_dir), AlsParams(iterations=2, init="constant"))
+    assert_vectors(frame(model.as_table()), constant_start_models(odd_dir, 2))
+
+
+def test_the_two_starts_are_compared_after_ten_iterations(spark, folder):
+    def lists(model: brute_force.DenseAls, k: int) -> list[set]:
+        order = np.argsort(-np.round(model.victims @ model.subnets.T, 6), axis=1, kind="stable")
+        return [set(best) for best in order[:, :k]]
+
+    constant, expected = constant_start_models(folder, 10), []
+    for day, saved in brute_force.daily_models(folder).items():
+        both = constant[day], saved.iterate(10)
+        errors = (np.sqrt(model.squared_error() / model.rated.sum()) for model in both)
+        shared = (sum(len(a & b) for a, b in zip(*(lists(model, k) for model in both))) for k in (2500, 10))
+        expected.append((day, *errors, sum(map(len, lists(saved, 2500))), *shared))
+    assert_rows(models.ridge_start_comparison(spark, folder), expected)
+
+
+def test_each_shard_of_an_implicit_model_gets_one_gram_row(spark, odd_dir, tiny_shards):
+    ratings = inputs.stored_ratings(spark, odd_dir).where("target_day = 6")
+    shards = als._Shards(ratings, AlsParams(Objective.IMPLICIT), ["target_day"])
+    victims = shards.refit_victims(shards.start(None), None)
+    routed = shards._routed(victims, "victim_id", "shard", F.col("shard")).dropna(subset="gram")
+    assert victims.dropna(subset="gram").count() > 5
+    assert rows(routed.select("shard")) == [(shard,) for shard in range(shards._count)]
+
+
+def test_mllib_is_used_however_heavy_an_entity_is(spark, odd_dir, tiny_shards, monkeypatch):
+    monkeypatch.setattr(ALS, "fit", stop_at_call(ALS.fit, 1))
+    ratings = inputs.stored_ratings(spark, odd_dir)
+    assert fit_mllib(ratings.limit(0), models.WEIGHTED).as_table().isEmpty()
+    with pytest.raises(Stopped):
+        fit_mllib(ratings, models.WEIGHTED)
+
+
 def test_saved_ridge_model_matches_ten_dense_iterations(spark, data_dir):
     dense = {day: model.iterate(10) for day, model in brute_force.daily_models(data_dir).items()}
     assert_vectors(frame(models.fit_ridge_als(spark, data_dir)), dense)
@@ -100,6 +155,19 @@ def test_fold_in_lists(spark, odd_dir, any_shards):
     assert_rows(models.fold_in_blacklists(spark, odd_dir), expected)
 
 
+def test_a_contribution_is_the_score_from_its_rating_alone(spark, odd_dir, any_shards):
+    subnets, ratings = brute_force.saved_vectors(odd_dir, "subnet_factors"), brute_force.best_ratings(odd_dir)
+    expected = []
+    for key, part in ratings[ratings.subnet.isin(subnets)].groupby(["target_day", "victim_id"]):
+        x = np.array([subnets[subnet] for subnet in part.subnet])
+        alone = np.array([brute_force.ridge(x, scores, 1.0) for scores in np.diag(part.score)])
+        for subnet, score in brute_force.top_subnets(alone.sum(axis=0), subnets, 10, 6):
+            reasons = zip(part.subnet, part.score, alone @ subnets[subnet]) if subnet not in set(part.subnet) else []
+            best = sorted(reasons, key=lambda reason: (-round(reason[2], 6), reason[0]))[:3]
+            expected += [(*key, subnet, score, *reason, rank) for rank, reason in enumerate(best, start=1)]
+    assert_rows(models.explain_factor_entries(spark, odd_dir), expected)
+
+
 def test_warm_start_lists_hold_the_best_unrated_subnets(spark, odd_dir):
     expected = []
     for day, model in brute_force.daily_models(odd_dir).items():
@@ -154,6 +222,17 @@ def test_lists_from_rating_files_complete_a_low_rank_matrix(spark, folder, repor
     assert ((both.score - both.score_fitted) ** 2).sum() < max_error * (both.score**2).sum()
 
 
+def test_a_list_job_keeps_the_best_few_of_all_subnets(spark, odd_dir, tmp_path):
+    command = f"ridge-als-lists --ratings {inputs.ratings_folder(spark, odd_dir)} --output {tmp_path}"
+    cli.main(f"{command} --init constant --iterations 2 --length 3".split())
+    filed = sql_frame(f"WITH {FILED_RATINGS} FROM filed_ratings", odd_dir).groupby(ENTRY, as_index=False).max()
+    victims, subnets = constant_start_scales(filed[filed.target_day == 6], 2)
+    expected = [(str(v), s, score) for v, c in victims.items() for s, score in (5 * c * subnets).nlargest(3).items()]
+    written = [line.split(",") for line in text_lines(tmp_path / "lists/target_day=6")]
+    assert len(subnets) > 3 and [tuple(line[:2]) for line in written] == [entry[:2] for entry in expected]
+    assert [float(line[2]) for line in written] == pytest.approx([entry[2] for entry in expected])
+
+
 def held_out_ratings(folder: str) -> pd.DataFrame:
     ratings = brute_force.best_ratings(folder).sort_values(ENTRY)
     hidden = ratings.groupby(["target_day", "victim_id"]).cumcount() % 5 == 4

@@ -3,6 +3,7 @@
 import shutil
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,12 +13,12 @@ from foreblock import cli
 from foreblock.operators.als import AlsParams, Objective
 from foreblock.operators.records import parse_log_lines, sightings
 from foreblock.operators.scoring import linear_scores
-from foreblock.plans import chain, ingestion, nightly, repairs
+from foreblock.plans import backtests, chain, ingestion, nightly, repairs
 from foreblock.plans.factor_models import load_model
 from foreblock.plans.histories import ListingHistory, PairHistory
-from foreblock.queries import inputs, models
+from foreblock.queries import blacklists, inputs, models
 from foreblock.queries.blacklists_sql import DAILY_BLACKLIST_REFRESH, REPUBLISH_LIST_DAY
-from foreblock.queries.inputs_sql import ATTACKS, RAW_RECORDS, WINDOWS
+from foreblock.queries.inputs_sql import ATTACKS, EWMA_LISTS, RAW_RECORDS, TYPED_RECORDS, WINDOWS
 from foreblock.queries.logs_sql import MERGE_LOG_FEEDS
 from foreblock.schedule import DEFAULT_SCHEDULE, Schedule
 from foreblock.sources.filesystem import Location
@@ -93,6 +94,48 @@ def test_backtests_write_a_line_for_every_target_day(run, log_dir, out):
     assert text_lines(out / "hit_reports/experiment=ex_ts_alp_0.70_2000") == ["Hit-count for day 3: 3"]
 
 
+def test_all_stored_experiments_are_tested_in_one_pass_over_the_logs(run, log_dir, out, monkeypatch):
+    run(f"ewma-lists --logs {log_dir} --output {out}/store/ewma {SHORT} --length 1")
+    write_lines(out / "store/by hand/ratings_3", ["10,1.1.1,5", "010,1.1.1,6", "not a rating"])
+    write_lines(out / "store/als/lists/target_day=3/part-0", ["8,3.3.3,1", "9,3.3.3,1", "10,1.1.1,1"])
+    (out / "store/empty").mkdir()
+    run(f"ewma-backtest --logs {log_dir} --output {out}/direct {SHORT} --length 1")
+    run(f"stored-backtest --logs {log_dir} --lists {out}/store/als/lists --output {out}/hits {SHORT} --experiment old")
+
+    def series(folder: Path) -> dict[str, list[str]]:
+        return {unquote(name.removeprefix("experiment=")): text_lines(folder / name) for name in names(folder)}
+
+    expected = series(out / "direct/hit_series")
+    assert list(expected.values()) == [["3\t2"]] * 8
+    expected |= {"by hand": ["3\t1"], "als": ["3\t3"], "empty": ["3\t0"], "old": ["3\t3"]}
+    for _ in range(2):
+        monkeypatch.setattr(backtests, "read_log_records", stop_at_call(ingestion.read_log_records, 2))
+        run(f"backtest-all --logs {log_dir} --store {out}/store --output {out}/hits {SHORT}")
+        assert series(out / "hits/hit_series") == expected
+        assert series(out / "hits/hit_reports").keys() == expected.keys()
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "ewma-lists",
+        "linear-lists",
+        "ewma-backtest",
+        "linear-backtest",
+        "stored-backtest --lists {logs}",
+        "backtest-all --store {logs}/..",
+        "whole-chain",
+    ],
+)
+def test_a_strict_job_fails_on_a_broken_line_before_it_writes(run, log_dir, out, command):
+    # Deliberately broken: twelve tokens, but no number for the victim.
+    for day in (2, 3):
+        write_lines(log_dir / str(day), [log_line("2024-02-26", "x", "4.4.4.4")])
+    with pytest.raises(PySparkException, match="bad_victim"):
+        run(f"{command.format(logs=log_dir)} --logs {log_dir} --output {out} {SHORT} --strict")
+    assert not data_files(out)
+
+
 def test_corpus_totals_of_a_day_range(run, log_dir, capsys):
     run(f"corpus-totals --logs {log_dir} --first-day 2 --last-day 3")
     assert "|6|4|5|" in capsys.readouterr().out.replace(" ", "")
@@ -170,6 +213,21 @@ def test_interrupted_premature_and_missed_nights_give_the_same_lists(spark, run,
         assert_same_table(nightly.refresh_lists(last_file, str(out), day), run_sql(DAILY_BLACKLIST_REFRESH, odd_dir))
 
 
+def test_every_night_is_run_and_a_middle_one_equals_a_fresh_computation(spark, odd_dir, out, monkeypatch):
+    published, refresh = {}, nightly.refresh_lists
+
+    def recording(records, folder, day):
+        published[day] = refresh(records, folder, day).toArrow()
+
+    monkeypatch.setattr(nightly, "refresh_lists", recording)
+    blacklists.daily_blacklist_refresh(spark, odd_dir)
+    assert list(published) == list(range(1, 18))
+    tables = f"WITH {TYPED_RECORDS}, {WINDOWS}, alphas AS (SELECT 0.9::DOUBLE AS alpha), {EWMA_LISTS}"
+    for day in (9, 12):
+        fresh = run_sql(f"{tables} SELECT * EXCLUDE alpha FROM ewma_lists WHERE target_day = {day + 1}", odd_dir)
+        assert_same_table(published[day], fresh)
+
+
 def test_the_backfilled_store_equals_a_full_recomputation(spark, run, odd_dir, out):
     records = inputs.records(spark, odd_dir)
     repairs.backfill_late_records(records, str(out))
