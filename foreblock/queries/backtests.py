@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreblock.operators import studies
+from foreblock.operators import comparisons, sharing, studies
 from foreblock.operators.als import AlsParams, Objective
 from foreblock.operators.collaborative import compare_models
 from foreblock.operators.evaluation import ground_truth, matching_attacks
 from foreblock.operators.studies import WalkForward
-from foreblock.plans import backtests
+from foreblock.plans import backtests, recency_lists
 from foreblock.plans.experiments import DEFAULT_ALPHA, FIRST_TEST_DAY, LIST_LENGTH, SHORT_LIST_LENGTH
 from foreblock.queries import inputs
 from foreblock.schedule import DEFAULT_SCHEDULE, Schedule
+from foreblock.session import concurrently
+from foreblock.sources.day_files import write_day_files
 from foreblock.sources.tables import read_table
 
 
@@ -32,6 +34,18 @@ def stored_list_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.backtest_stored_lists(spark, *folders).drop("experiment")
 
 
+def experiment_store_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the exponential and linear lists beside the outside rating files, and backtest all ten in one run."""
+    log_dir, store = inputs.log_folder(spark, data_dir), inputs.output_folder(spark)
+    concurrently(
+        spark,
+        lambda: recency_lists.publish_ewma_lists(spark, log_dir, f"{store}/ewma"),
+        lambda: recency_lists.publish_linear_lists(spark, log_dir, f"{store}/linear"),
+        lambda: write_day_files(read_table(spark, data_dir, "rating_lines"), f"{store}/ex_outside", "target_day"),
+    )
+    return backtests.backtest_list_store(spark, log_dir, store, inputs.output_folder(spark))
+
+
 def export_hit_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily hits of every delivered experiment, as read back from its exported series."""
     delivered = read_table(spark, data_dir, "list_entries")
@@ -53,6 +67,23 @@ def list_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("experiment", "target_day", *counts, "list_precision", "list_recall")
 
 
+def experiment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one delivered experiment blocks more than another across victims, by a signed-rank test."""
+    return comparisons.signed_rank_tests(inputs.entries(spark, data_dir), inputs.truth(spark, data_dir))
+
+
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near the top of each delivered experiment's lists the day's real attackers stand."""
+    experiments = read_table(spark, data_dir, "list_entries").select("experiment").distinct()
+    entries, truth = inputs.entries(spark, data_dir), inputs.truth(spark, data_dir)
+    return comparisons.ranking_quality(entries, truth, experiments, DEFAULT_SCHEDULE)
+
+
+def same_day_sharing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attacks that linear lists miss, but that one, three or ten other victims had reported earlier that day."""
+    return sharing.same_day_sharing(inputs.records(spark, data_dir), DEFAULT_SCHEDULE, (1, 3, 10), LIST_LENGTH)
+
+
 def victim_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each victim's attacks that its linear lists would have blocked."""
     return WalkForward(inputs.records(spark, data_dir)).victim_hit_rates(LIST_LENGTH)

@@ -173,3 +173,68 @@ SELECT policy, target_day, count(subnet) AS predictions, count(blocked) AS used_
 FROM (FROM policies, target_days) LEFT JOIN lists USING (policy, target_day)
 LEFT JOIN truth USING (target_day, victim_id, subnet)
 GROUP BY policy, target_day"""
+
+EXPERIMENT_STORE_BACKTEST = f"""
+WITH {RAW_RECORDS}, {WINDOWS}, {ATTACKS}, {STANDARD_ALPHAS}, {EWMA_LISTS}, {FILED_RATINGS}, stored AS (
+    SELECT printf('ex_ts_alp_%.2f_2000', alpha) AS experiment, target_day, victim_id, subnet
+    FROM ewma_lists WHERE rank <= 2000
+    UNION SELECT 'ex_ots_all', target_day, victim_id, subnet FROM linear_lists
+    UNION SELECT 'ex_outside', target_day, victim_id, subnet FROM filed_ratings
+), experiments AS (
+    SELECT printf('ex_ts_alp_%.2f_2000', alpha) AS experiment FROM alphas UNION VALUES ('ex_ots_all'), ('ex_outside')
+)
+SELECT experiment, target_day, true_attacks, true_subnet_attacks, count(subnet) AS predictions, {HIT_COUNT}
+FROM (FROM experiments, volumes) LEFT JOIN stored USING (experiment, target_day)
+LEFT JOIN truth USING (target_day, victim_id, subnet)
+GROUP BY experiment, target_day, true_attacks, true_subnet_attacks"""
+
+SAME_DAY_SHARING_BACKTEST = f"""
+WITH {TYPED_RECORDS}, {WINDOWS}, {ATTACKS}, reports AS (
+    SELECT day_idx AS target_day, * FROM records WHERE CAST(seen_at AS DATE) = DATE '2024-02-24' + day_idx
+), timed AS (
+    SELECT attacks.*, min(seen_at) AS attacked_at
+    FROM attacks LEFT JOIN reports USING (target_day, victim_id, attacker_ip, log_date) GROUP BY ALL
+), outcomes AS (
+    SELECT target_day, coalesce(rank <= 2000, false) AS listed,
+           (SELECT count(DISTINCT r.victim_id) FROM reports r WHERE r.target_day = t.target_day
+            AND r.subnet = t.subnet AND r.victim_id <> t.victim_id AND r.seen_at < t.attacked_at) AS warnings
+    FROM timed t LEFT JOIN linear_lists USING (target_day, victim_id, subnet)
+), reach AS (SELECT target_day, subnet, count(DISTINCT victim_id) AS victims FROM reports GROUP BY ALL)
+SELECT quorum, target_day, true_attacks,
+       (SELECT count(*) FROM outcomes WHERE target_day = v.target_day AND listed) AS list_hits,
+       (SELECT count(*) FROM outcomes WHERE target_day = v.target_day AND NOT listed AND warnings >= quorum)
+           AS added_hits,
+       (SELECT count(*) FROM reach WHERE target_day = v.target_day AND victims >= quorum) AS shared_subnets
+FROM volumes v, (VALUES (1), (3), (10)) AS quorums(quorum)"""
+
+EXPERIMENT_SIGNIFICANCE = f"""
+WITH {TYPED_RECORDS}, {ATTACKS}, {ENTRIES}, hits AS (
+    SELECT experiment, target_day, victim_id, {HIT_COUNT}
+    FROM entries LEFT JOIN truth USING (target_day, victim_id, subnet) GROUP BY ALL
+), differences AS (
+    SELECT a.experiment AS experiment_a, b.experiment AS experiment_b, victim_id, sum(a.hit_count - b.hit_count) AS d
+    FROM hits a JOIN hits b USING (target_day, victim_id) WHERE a.experiment < b.experiment GROUP BY ALL
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY experiment_a, experiment_b, d = 0 ORDER BY abs(d)) AS place
+    FROM differences
+), signed AS (SELECT *, sign(d) * avg(place) OVER (PARTITION BY experiment_a, experiment_b, abs(d)) AS r FROM numbered)
+SELECT experiment_a, experiment_b, count(*) AS victims, count(*) FILTER (d > 0) AS wins,
+       count(*) FILTER (d < 0) AS losses, count(*) FILTER (d = 0) AS ties, avg(d) AS mean_difference,
+       sum(r) / nullif(sqrt(sum(r * r)), 0) AS z
+FROM signed GROUP BY experiment_a, experiment_b"""
+
+RANKING_QUALITY = f"""
+WITH {TYPED_RECORDS}, {ATTACKS}, {ENTRIES}, attacked AS (
+    SELECT target_day, victim_id, count(*) AS n FROM truth GROUP BY ALL
+), judged AS (
+    SELECT *, CAST(blocked IS NOT NULL AS INT) AS hit,
+           count(blocked) OVER (PARTITION BY experiment, target_day, victim_id ORDER BY rank) AS j
+    FROM ranked_entries JOIN attacked USING (target_day, victim_id)
+    LEFT JOIN truth USING (target_day, victim_id, subnet)
+), measured AS (
+    SELECT experiment, target_day, max(hit / rank) AS rr, sum(hit * j / rank) / n AS ap,
+           sum(hit / log2(rank + 1)) / list_sum([1 / log2(i + 1) FOR i IN range(1, n + 1)]) AS gain
+    FROM judged GROUP BY experiment, target_day, victim_id, n
+)
+SELECT experiment, target_day, count(rr) AS cases, avg(rr) AS mrr, avg(ap) AS mean_ap, avg(gain) AS ndcg
+FROM (FROM experiments, target_days) LEFT JOIN measured USING (experiment, target_day) GROUP BY ALL"""

@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foreblock.operators.evaluation import subnet_truth
 from foreblock.operators.keys import PAIR
-from foreblock.operators.records import best_ratings, clean_entries, sightings, usable_records
+from foreblock.operators.records import (
+    best_ratings,
+    clean_entries,
+    counted_sightings,
+    distinct_attacks,
+    sightings,
+    usable_records,
+)
+from foreblock.schedule import DEFAULT_SCHEDULE
 from foreblock.sources.day_files import write_day_files
 from foreblock.sources.tables import read_table
 from foreblock.sources.workspace import materialize, scratch_path
@@ -22,6 +31,10 @@ def stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(records(spark, data_dir).select(*PAIR).distinct())
 
 
+def truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subnet_truth(counted_sightings(distinct_attacks(records(spark, data_dir))), DEFAULT_SCHEDULE)
+
+
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_ratings(read_table(spark, data_dir, "ratings"))
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foreblock.operators import evaluation, statistics, windows
+from foreblock.operators import evaluation, services, statistics, windows
 from foreblock.operators.keys import SIGHTING
-from foreblock.operators.records import parse_log_lines, rejected_log_lines
+from foreblock.operators.records import parse_log_lines, parse_service_records, rejected_log_lines
 from foreblock.plans import ingestion
 from foreblock.plans.histories import PairHistory
 from foreblock.queries import inputs
@@ -110,3 +110,8 @@ def victim_reporting_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_warning_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which contributors see attackers before the others do, and so make shared lists worth having."""
     return statistics.early_warnings(inputs.records(spark, data_dir))
+
+
+def service_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each protocol and port's attackers per raw file, beside their mean over the five files before."""
+    return services.service_trends(parse_service_records(read_table(spark, data_dir, "log_lines")), DEFAULT_SCHEDULE)

@@ -136,3 +136,18 @@ SELECT own.victim_id, count(DISTINCT own.subnet) AS subnets,
        count(warned.victim_id) AS warnings, avg(warned.days_behind) AS mean_lead_days
 FROM met own LEFT JOIN met warned ON warned.subnet = own.subnet AND own.days_behind = 0 AND warned.days_behind > 0
 GROUP BY own.victim_id"""
+
+SERVICE_TRENDS = f"""
+WITH {RAW_RECORDS}, aimed AS (
+    SELECT day_idx, victim_id, attacker_ip, split_part(line, ',', 9)[2:-2] AS protocol,
+           split_part(line, ',', 8)[2:-2] AS target_port
+    FROM checked_lines WHERE reason IS NULL
+)
+SELECT target_day AS day_idx, protocol, target_port,
+       count(DISTINCT attacker_ip) FILTER (a.day_idx = target_day) AS sources,
+       count(DISTINCT victim_id) FILTER (a.day_idx = target_day) AS victims,
+       count(DISTINCT attacker_ip) - count(DISTINCT attacker_ip) FILTER (a.day_idx < target_day) AS new_sources,
+       count(DISTINCT (a.day_idx, attacker_ip)) FILTER (a.day_idx < target_day) / 5 AS baseline,
+       sources / nullif(baseline, 0) AS trend
+FROM aimed a JOIN target_days ON a.day_idx BETWEEN target_day - 5 AND target_day
+GROUP BY target_day, protocol, target_port"""
