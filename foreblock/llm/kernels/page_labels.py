@@ -24,7 +24,7 @@ BOILERPLATE_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article articlebody body content entry main post story text".split())
 
 _NAME_WORD = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+|([a-z]+)")
-_LEGAL_NOTICE = re.compile(r"©|all rights reserved|privacy policy|terms of (?:use|service)|uses? cookies", re.IGNORECASE)
+_LEGAL_NOTICE = re.compile(r"(?i)©|all rights reserved|privacy policy|terms of (?:use|service)|uses? cookies")
 _SENTENCE_ENDS = tuple(".!?:\"”»。！？")
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 _BOILERPLATE_CUES = frozenset(["in_landmark", "in_boilerplate_name"])

@@ -108,7 +108,8 @@ def test_a_fitted_classifier_learns_a_site_that_misleads_the_default(spark):
     examples = spark.createDataFrame([*pages, (60, None, None)], "page_id int, html string, text string")
     held_out = examples.where("page_id < 20")
     model = fit_block_model(examples.where("page_id >= 20"), max_pages=30)
-    assert rows(extract_main_text(held_out, model, ["page_id"]).select("page_id", "text")) == rows(held_out.drop("html"))
+    result = extract_main_text(held_out, model, keep=["page_id"])
+    assert rows(result.select("page_id", "text")) == rows(held_out.drop("html"))
     assert extracted(pages[0][1]) != pages[0][2]
     assert fit_block_model(examples.limit(0)) == BlockModel()
 

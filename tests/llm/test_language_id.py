@@ -25,7 +25,8 @@ def test_code_lengths_equal_brute_force_however_the_trees_are_divided(spark, ord
     labelled, rng = training_texts(), random.Random(1)
     texts = [*(made_up.prose(rng, lang, count) for lang in ("de", "en") for count in (1, 5, 40)), *made_up.ODD_TEXTS]
     models = fit_language_models(spark.createDataFrame(labelled, LABELLED), order)
-    result = by_id(identify_languages(documents(spark, list(enumerate(texts))), models, counts_per_pass=counts_per_pass))
+    docs = documents(spark, list(enumerate(texts)))
+    result = by_id(identify_languages(docs, models, counts_per_pass=counts_per_pass))
     slow = {
         lang: brute_force.PartialMatching([text for own, text in labelled if own == lang and text], order)
         for lang in ("de", "en")

@@ -33,9 +33,10 @@ def as_unigram_file(model: PieceModel) -> bytes:
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
+    special_kinds = {2: source.is_unknown, 3: source.is_control, 6: source.is_byte}
     scores, entries = dict(model.pieces.values()), []
     for piece_id in range(source.get_piece_size()):
-        kind = 2 if source.is_unknown(piece_id) else 3 if source.is_control(piece_id) else 1 + 5 * source.is_byte(piece_id)
+        kind = next((code for code, is_kind in special_kinds.items() if is_kind(piece_id)), 1)
         score_and_kind = struct.pack("<BfBB", 0x15, scores.get(piece_id, 0), 0x18, kind)
         entries.append(field(1, field(1, source.id_to_piece(piece_id).encode()) + score_and_kind))
     unigram_with_byte_fallback, keeping_white_space = b"\x18\x01\x98\x02\x01", b"\x18\x01\x20\x00"
