@@ -6,19 +6,17 @@ Documents stream through the automaton word by word where they lie, so the corpu
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreblock.llm.documents import INTERVALS, boxed, total_bytes, unboxed
 from foreblock.llm.kernels.suffix_automaton import ItemAutomaton
-from foreblock.llm.kernels.texts import ALPHANUMERIC
-from foreblock.llm.kernels.word_windows import cut_words
-from foreblock.llm.mapping import map_columns, map_in_passes
+from foreblock.llm.mapping import map_in_passes
 
-_MATCHES = f"n_words bigint, n_hit bigint, hits {INTERVALS}, item_ids array<string>, longest_match bigint"
+_MATCHES = f"""n_words bigint, n_hit bigint, hits {INTERVALS}, item_ids array<string>, longest_match bigint,
+    hit_bytes {INTERVALS}"""
 
 
 @dataclass(frozen=True)
@@ -48,8 +46,8 @@ def find_contamination(
     it lies in ``window_words`` consecutive words of an item, or in the whole of a shorter item.
 
     Returns ``doc_id``, ``n_words``, ``n_hit``, the maximal intervals of word numbers ``hits``, the distinct
-    ``item_ids`` with a match as sorted strings, the words of the ``longest_match`` (0 if none counts), and
-    ``contaminated``.
+    ``item_ids`` with a match as sorted strings, the words of the ``longest_match`` (0 if none counts),
+    ``hit_bytes``: where each interval lies in the text, and ``contaminated``.
 
     A null text has no words. Each row is judged alone, whether its id is null or repeats. An item without words
     matches nothing; one without an id hits words but isn't listed. With an empty benchmark nothing is hit.
@@ -68,17 +66,33 @@ def decontaminate(
     matched = _matched(boxed(docs), benchmark, rule, keep=["box", "text"])
     if drop:
         matched = matched.where(~F.col("contaminated"))
-    excessive = F.filter("hits", lambda hit: F.col("contaminated") | (hit["end"] - hit["start"] >= rule.span_words))
-    schema = f"text string, n_words bigint, n_removed bigint, removed {INTERVALS}"
-    marked = matched.withColumn("hits", excessive)
-    cut = map_columns(marked, partial(cut_words, ALPHANUMERIC), ["text", "hits"], schema, keep=["box"])
-    return unboxed(cut, docs, changed=F.col("n_removed") > 0)
+
+    def exceeds(_: Column, number: Column) -> Column:
+        hit = F.col("hits")[number]
+        return F.col("contaminated") | (hit["end"] - hit["start"] >= rule.span_words)
+
+    changed = F.size("removed") > 0
+    remaining = F.when(changed, _without(F.col("text"), F.col("removed"))).otherwise(F.col("text"))
+    cut = matched.withColumn("removed", F.filter("hit_bytes", exceeds)).withColumn("text", remaining)
+    return unboxed(cut, docs, changed)
+
+
+def _without(text: Column, intervals: Column) -> Column:
+    """A text less ordered intervals of its bytes."""
+    starts, ends = F.array_prepend(intervals["end"], 0), F.array_append(intervals["start"], F.octet_length(text))
+
+    def gaps(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string"))
+
+    # Passed through an array of one, so that the bytes are copied once and not for every gap.
+    return F.array_join(F.transform(F.array(text.cast("binary")), gaps)[0], "")
 
 
 def _matched(rows: DataFrame, benchmark: DataFrame, rule: ContaminationRule, keep: list[str]) -> DataFrame:
     if rule.window_words < 1:
         raise ValueError("a window has at least one word")
-    nothing = {"hits": F.array().cast(INTERVALS), "item_ids": F.array().cast("array<string>"), "longest_match": F.lit(0)}
+    empty = F.array()
+    nothing = {"hits": empty.cast(INTERVALS), "item_ids": empty.cast("array<string>"), "longest_match": F.lit(0)}
     scans = (ItemAutomaton(items, rule.window_words).scan for items in _parts(benchmark, rule.automaton_bytes))
     matched = map_in_passes(rows.withColumns(nothing), scans, ["text", *nothing], _MATCHES, keep)
     covered = 100 * F.col("n_hit") >= rule.coverage_percent * F.col("n_words")

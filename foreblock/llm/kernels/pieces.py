@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from foreblock.llm.kernels.arrays import list_column, list_parts, offsets_of
 from foreblock.llm.kernels.chunks import ChunkEncoder
@@ -128,12 +129,25 @@ class PieceEncoder:
         return [struct.pack(f"<{len(ids)}i", *ids) for ids in map(self.viterbi, map(to_characters, chunks))]
 
 
-def decode_pieces(surfaces: pa.Array, unknown_id: int, leading_space: bool, piece_ids: pa.Array) -> tuple[list[str]]:
-    offsets, ids = list_parts(piece_ids)
-    ids = ids.fill_null(UNKNOWN).to_numpy()
-    spelled = Texts.of(surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)))
-    texts = Texts(spelled.data, spelled.offsets[offsets]).values().to_pylist()
-    return ([text.decode(errors="replace").removeprefix(" " * leading_space) for text in texts],)
+class PieceDecoder:
+    def __init__(self, model: PieceModel):
+        self._surfaces, self._unknown_id = pa.array(model.surfaces, pa.large_binary()), model.unknown_id
+        self._prefix = " " if model.leading_space else ""
+
+    def __call__(self, piece_ids: pa.Array) -> tuple[pa.Array]:
+        offsets, ids = list_parts(piece_ids)
+        ids = ids.fill_null(UNKNOWN).to_numpy()
+        known = (ids >= 0) & (ids < len(self._surfaces))
+        spelled = Texts.of(self._surfaces.take(np.where(known, ids, self._unknown_id)))
+        texts = Texts(spelled.data, spelled.offsets[offsets]).values().to_pylist()
+        return (pa.array([text.decode(errors="replace").removeprefix(self._prefix) for text in texts], pa.string()),)
+
+
+def round_trip(encoder: PieceEncoder, decoder: PieceDecoder, text: pa.Array) -> tuple[pa.Array, ...]:
+    """Each text's ids, their number, and whether they decode to it."""
+    (piece_ids,) = encoder(text)
+    (decoded,) = decoder(piece_ids)
+    return piece_ids, pc.list_value_length(piece_ids), pc.equal(decoded, text.fill_null(""))
 
 
 def to_characters(data: bytes) -> str:

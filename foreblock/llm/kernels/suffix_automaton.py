@@ -45,9 +45,11 @@ class ItemAutomaton:
     def scan(self, text: pa.Array, hits: pa.Array, item_ids: pa.Array, longest: pa.Array) -> tuple:
         """Add what these items match in each text to what others have matched.
 
-        Returns the number of words, the number hit, the maximal hit intervals, the items and the longest match.
+        Returns the number of words, the number hit, the maximal hit intervals, the items, the longest match, and
+        the bytes from each interval's first word up to the word after it.
         """
-        words = Texts.of(text).lowered().words(ALPHANUMERIC)
+        texts = Texts.of(text).lowered()
+        words = texts.words(ALPHANUMERIC)
         positions, tokens = self._known_runs(words.values(), words.offsets)
         rows = np.searchsorted(words.offsets, positions, "right") - 1
         ends = positions + 1 - words.offsets[rows]
@@ -63,7 +65,9 @@ class ItemAutomaton:
         ]
         rows, starts, ends = read_intervals(pa.array(found, hits.type), words.offsets)
         covered = np.bincount(rows, ends - starts, len(text)).astype(np.int64)
-        return words.counts(), covered, interval_column(rows, starts, ends, words.offsets), items, longest
+        next_word = np.minimum(np.append(words.starts, len(texts.data))[ends], texts.offsets[rows + 1])
+        in_bytes = interval_column(rows, words.starts[starts], next_word, texts.offsets)
+        return words.counts(), covered, interval_column(rows, starts, ends, words.offsets), items, longest, in_bytes
 
     def _known_runs(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A word that no item has resets the automaton, so only long enough runs between such words are streamed."""

@@ -8,11 +8,9 @@ task searches each distinct part only once. Nothing is shuffled.
 from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foreblock.llm.kernels.pieces import PieceEncoder, PieceModel, decode_pieces
+from foreblock.llm.kernels.pieces import PieceDecoder, PieceEncoder, PieceModel, round_trip
 from foreblock.llm.mapping import map_columns
 
 
@@ -31,14 +29,10 @@ def decode(encoded: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id
     A null list and control ids spell nothing. Null ids and those outside the vocabulary are decoded as the unknown
     piece, and bytes that form no character as U+FFFD.
     """
-    kernel = partial(decode_pieces, pa.array(model.surfaces, pa.large_binary()), model.unknown_id, model.leading_space)
-    return map_columns(encoded, kernel, ["piece_ids"], "text string", keep)
+    return map_columns(encoded, PieceDecoder(model), ["piece_ids"], "text string", keep)
 
 
-def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id``, ``piece_ids``, their number ``n_tokens``, and ``round_trip``: whether they decode to the text."""
-    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
-    encoded = encode(docs.select("doc_id", "text", digest.alias("digest")), model, keep=["doc_id", "digest"])
-    decoded = decode(encoded, model, keep=encoded.columns)
-    count, restored = F.size("piece_ids").cast("bigint"), digest == F.col("digest")
-    return decoded.select("doc_id", "piece_ids", count.alias("n_tokens"), restored.alias("round_trip"))
+def encode_and_verify(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """:func:`encode` with ``n_tokens`` and ``round_trip``: whether the ids decode to the text, in the same pass."""
+    kernel = partial(round_trip, PieceEncoder(model), PieceDecoder(model))
+    return map_columns(docs, kernel, ["text"], "piece_ids array<int>, n_tokens bigint, round_trip boolean", keep)

@@ -20,7 +20,7 @@ def test_the_automaton_finds_every_window_among_few_words(items, texts, width):
     interval = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     nothing = [pa.array([[]] * len(texts), pa.list_(kind)) for kind in (interval, pa.string())]
     automaton = ItemAutomaton(pa.table({"item_id": ids, "text": items}), width)
-    _, _, hits, found, _ = automaton.scan(pa.array(texts), *nothing, pa.array([0] * len(texts)))
+    _, _, hits, found, *_ = automaton.scan(pa.array(texts), *nothing, pa.array([0] * len(texts)))
     expected = brute_force.benchmark_hits(dict(enumerate(texts)), list(zip(ids, items)), width).values()
     assert [pairs(own) for own in hits.to_pylist()] == [brute_force.intervals(words) for words, _ in expected]
     assert found == [sorted(holders) for _, holders in expected]
