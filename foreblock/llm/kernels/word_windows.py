@@ -17,13 +17,13 @@ def enter_windows(contest: Contest, width: int, docs: pa.RecordBatch) -> pa.Tabl
     return contest.enter(keys, hashes, docs["doc_id"].to_numpy()[rows], firsts - words.offsets[rows])
 
 
-def cut_words(alphabet: bytes, text: pa.Array, intervals: pa.Array) -> tuple:
-    """Remove intervals of words, each with all that precedes the next word.
+def cut_words(text: pa.Array, intervals: pa.Array) -> tuple:
+    """Remove intervals of words, each with the white space after it.
 
     Returns the texts, their former number of words, the number removed and the maximal intervals.
     """
     texts = Texts.of(text)
-    words = texts.words(alphabet)
+    words = texts.words()
     rows, firsts, ends = read_intervals(intervals, words.offsets)
     next_word = np.append(words.starts, len(texts.data))[ends]
     kept = texts.without(texts.spans(words.starts[firsts], np.minimum(next_word, texts.offsets[rows + 1])))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from foreblock.llm.documents import INTERVALS, identified, one_row_per_id, total_bytes, unboxed
 from foreblock.llm.exchange import BYTES_PER_WORD, contest_for, later_occurrences, settled
 from foreblock.llm.kernels.parcels import PARCELS
-from foreblock.llm.kernels.texts import NOT_WHITE_SPACE
 from foreblock.llm.kernels.word_windows import cut_words, enter_windows
 from foreblock.llm.mapping import map_columns, map_slices
 from foreblock.llm.sizing import Sizing
@@ -52,6 +51,7 @@ def _cut(docs: DataFrame, width: int, sizing: Sizing) -> DataFrame:
     texts = identified(rows).select("doc_id", "text")
     contest = contest_for(texts, "u8", total_bytes(texts) / BYTES_PER_WORD, within_documents=True, sizing=sizing)
     windows = map_slices(texts, partial(enter_windows, contest, width), "text", PARCELS)
-    marked = rows.join(settled(later_occurrences(windows, contest, width)), "doc_id", "left")
+    # The intervals grow with the corpus, so they are never broadcast.
+    marked = rows.join(settled(later_occurrences(windows, contest, width)).hint("merge"), "doc_id", "left")
     schema = f"text string, n_words bigint, n_removed bigint, removed {INTERVALS}"
-    return map_columns(marked, partial(cut_words, NOT_WHITE_SPACE), ["text", "intervals"], schema, ["doc_id", "box"])
+    return map_columns(marked, cut_words, ["text", "intervals"], schema, ["doc_id", "box"])
