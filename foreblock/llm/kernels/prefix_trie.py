@@ -1,5 +1,7 @@
 """Counting the pieces of pre-tokens in a trie, which scores every shared prefix once."""
 
+from collections import deque
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,15 +16,17 @@ class PrefixTrie:
     """Each node is a prefix of a pre-token, with its best forward score and the number of pieces that reach it.
 
     A prefix's values depend only on the nodes above it, so a new pre-token costs one step for each node that it
-    adds. The trie lasts as long as its task, or until it has ``max_nodes``.
+    adds. The trie lasts as long as its task, or until it has ``max_nodes``. A pre-token that fills it is finished
+    without further nodes.
     """
 
     def __init__(self, model: PieceModel, max_nodes: int):
         self._automaton, self._max_nodes = PieceAutomaton(model), max_nodes
+        self._longest_piece = max(map(len, model.pieces))
         self._clear()
 
     def __len__(self) -> int:
-        return len(self._scores)
+        return 1 + len(self._children)
 
     def __call__(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of pre-tokens and of pieces in each text."""
@@ -35,22 +39,24 @@ class PrefixTrie:
 
     def insert(self, pre_token: bytes) -> int:
         """Add a pre-token and return its number of pieces."""
-        if len(self) > self._max_nodes:
+        if len(self) >= self._max_nodes:
             self._clear()
-        children, scores, counts = self._children, self._scores, self._counts
-        node, path, path_scores = 0, [0], [0.0]
+        children, node, state, count = self._children, 0, 0, 0
+        scores, counts = deque([0.0], self._longest_piece), deque([0], self._longest_piece)
         for character in to_characters(pre_token):
-            parent, node = node, children.setdefault(node * _EDGES_PER_NODE + ord(character), len(scores))
-            if node == len(scores):
-                state, score, last = self._automaton.advance(self._states[parent], character, path_scores)
-                self._states.append(state)
-                scores.append(score)
-                counts.append(counts[path[-last[0]]] + (len(to_bytes(character)) if last[2] == UNKNOWN else 1))
-            path.append(node)
-            path_scores.append(scores[node])
-        self._terminal_counts[pre_token] = counts[node]
-        return counts[node]
+            edge = node * _EDGES_PER_NODE + ord(character)
+            if edge in children:
+                node, state, score, count = children[edge]
+            else:
+                state, score, (length, _, piece_id, _) = self._automaton.advance(state, character, scores)
+                count = counts[-length] + (len(to_bytes(character)) if piece_id == UNKNOWN else 1)
+                node = len(children) + 1
+                if node < self._max_nodes:
+                    children[edge] = node, state, score, count
+            scores.append(score)
+            counts.append(count)
+        self._terminal_counts[pre_token] = count
+        return count
 
     def _clear(self) -> None:
         self._children, self._terminal_counts = {}, {}
-        self._states, self._scores, self._counts = [0], [0.0], [0]

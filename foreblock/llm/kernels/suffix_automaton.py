@@ -55,8 +55,11 @@ class ItemAutomaton:
         ends = positions + 1 - words.offsets[rows]
         found, longest, windows = hits.to_pylist(), longest.to_pylist(), [set() for _ in range(len(text))]
         for at, matched, window in self._stream(tokens.tolist()):
-            row, end = rows[at], ends[at]
-            found[row].append({"start": end - min(self._longest[window], self._width), "end": end})
+            row, start, end = rows[at], ends[at] - min(self._longest[window], self._width), ends[at]
+            if found[row] and found[row][-1]["start"] <= start <= found[row][-1]["end"] <= end:
+                found[row][-1]["end"] = end
+            else:
+                found[row].append({"start": start, "end": end})
             longest[row] = max(longest[row], matched)
             windows[row].add(window)
         items = [

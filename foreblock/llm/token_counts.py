@@ -22,7 +22,7 @@ def count_tokens(
     """For each row, the columns ``keep``, ``n_pre_tokens`` and ``n_tokens``: the number of ids that encode ``text``.
 
     A null or empty text has none. Rows are counted alone, whether their ids are null or repeat. ``trie_nodes``
-    bounds a task's memory, at about 200 bytes each, and doesn't change the counts.
+    bounds a task's memory, at about 250 bytes each, and doesn't change the counts.
     """
     return map_columns(docs, PrefixTrie(model, trie_nodes), ["text"], "n_pre_tokens bigint, n_tokens bigint", keep)
 

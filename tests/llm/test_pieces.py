@@ -100,6 +100,7 @@ def test_the_trie_has_one_node_for_each_distinct_prefix():
     trie = PrefixTrie(small_model({"a": -2, "b": -2, "ab": -1, "bab": -1.5}), max_nodes=100)
     assert [trie.insert(word) for word in (b"abab", b"aba", b"abb", b"bab", b"abab")] == [2, 2, 2, 1, 2]
     assert len(trie) == len({"", "a", "ab", "aba", "abab", "abb", "b", "ba", "bab"})
+    assert (trie.insert(b"ab" * 5000), len(trie)) == (5000, 100)
 
 
 def test_totals_are_grouped_and_include_null_groups(spark):
