@@ -28,6 +28,8 @@ from foreblock.session import parallelism
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
+_SIZE_CLASSES_PER_DOUBLING = 32
+
 
 class JaccardJoin:
     """Two documents are linked if their sets' intersection is at least ``percent`` of their union.
@@ -67,7 +69,7 @@ class JaccardJoin:
         A group of near copies has links in the square of its size. :meth:`components` doesn't list them.
         """
         tiles = self._in_tiles(self._members.withColumn("pending", F.lit(True)))
-        return self._join(tiles.drop("pending"), all_links, LINKS).distinct().withColumnRenamed("other", "other_id")
+        return self._join(tiles, all_links, LINKS).distinct().withColumnRenamed("other", "other_id")
 
     def components(self) -> DataFrame:
         """Each ``doc_id`` with its ``n_shingles`` and ``component_id``: the smallest id that its links reach."""
@@ -80,7 +82,7 @@ class JaccardJoin:
         """Edges that connect what the links connect, found in linear time for a group of near copies of one text.
 
         A large cell is split into parts, each of which also gets the cell's most typical set, its pivot. Sets that
-        their part connects to the pivot needn't meet each other. Only the others are compared with the whole cell.
+        their part connects to the pivot needn't meet each other. Only the others go on to meet the rest of the cell.
         """
         pivot = F.max_by("doc_id", F.struct("commonness", "doc_id")).alias("pivot")
         cells = self._members.groupBy("cell").agg(self._parts(self._sizing.cell_sets).alias("parts"), pivot)
@@ -94,6 +96,7 @@ class JaccardJoin:
             "doc_id",
             "n_shingles",
             (F.col("indexed") | is_pivot).alias("indexed"),
+            F.lit(True).alias("probing"),
             F.col("doc_id").alias("label"),
             F.coalesce("pivot", "cell").alias("pivot"),
         )
@@ -103,24 +106,45 @@ class JaccardJoin:
             pending = ~is_pivot & ~F.col("other").eqNullSafe(F.col("pivot"))
             labelled = members.withColumns({"pending": pending, "label": F.coalesce("other", "doc_id")})
             tiles = self._in_tiles(settled(labelled.drop("other", "parts")))
-            edges = edges.unionByName(self._join(tiles.drop("pending"), merges, MERGES))
+            edges = edges.unionByName(self._join(tiles, merges, MERGES))
         return edges.drop("cell").distinct()
 
     def _in_tiles(self, members: DataFrame) -> DataFrame:
-        """Repeat members in tiles such that each ``pending`` one meets every other member of its cell.
+        """Repeat members in tiles such that every pair that could link, and has a ``pending`` member, is in one.
 
-        The pending members and the others are divided into strips, and a tile is a pair of strips.
+        Both sides of each grid are cut into strips, and a tile is a strip of each. Wider strips repeat members less
+        often, so they are as wide as still leaves a tile for every task.
         """
-        pending, limit = F.col("pending"), self._sizing.tile_sets
-        counts = self._parts(limit, pending).alias("pending_strips"), self._parts(limit, ~pending).alias("other_strips")
-        cells = members.groupBy("cell").agg(*counts).where(F.col("pending_strips") > 0)
-        strips, salt = F.col("pending_strips") + F.col("other_strips"), F.xxhash64("doc_id")
-        strip = F.when(pending, F.pmod(salt, "pending_strips")).otherwise(strips - 1 - F.pmod(salt, "other_strips"))
-        partner = each_between(0, F.when(pending, strips).otherwise(F.col("pending_strips")) - 1)
-        paired = members.join(broadcast_if_small(cells), "cell").withColumns({"strip": strip, "partner": partner})
-        tile = F.least("strip", "partner") * strips + F.greatest("strip", "partner")
-        needed = (F.col("strip") != F.col("partner")) | (strips == 1)
-        return paired.where(needed).select(*members.columns, tile.alias("tile"))
+        sides, grid, probing = self._in_grids(members), ["cell", "size_class", "of_pending"], F.col("probing")
+        pairs = sides.groupBy(*grid).agg((F.count_if(probing).cast("double") * F.count_if(~probing)).alias("pairs"))
+        per_task = (pairs.agg(F.sum("pairs")).first()[0] or 0) / parallelism(members.sparkSession)
+        width = min(self._sizing.tile_sets, max(self._sizing.cell_sets, int(per_task**0.5)))
+        shape = self._parts(width, probing).alias("rows"), self._parts(width, ~probing).alias("columns")
+        grids = sides.groupBy(*grid).agg(*shape).where(F.least("rows", "columns") > 0)
+
+        strip, partner = F.pmod(F.xxhash64("doc_id"), F.expr("if(probing, rows, columns)")), F.col("partner")
+        place = F.when(probing, F.array(strip, partner)).otherwise(F.array(partner, strip))
+        return (
+            sides.join(broadcast_if_small(grids), grid)
+            .withColumn("partner", each_between(0, F.expr("if(probing, columns, rows)") - 1))
+            .withColumns({"tile": F.xxhash64(*grid, place), "indexed": ~probing})
+            .select(*members.drop("pending", "commonness", "remaining").columns, "probing", "tile")
+        )
+
+    def _in_grids(self, members: DataFrame) -> DataFrame:
+        """Each member in its two roles: ``probing`` for smaller sets, and indexed as one, by that set's size class.
+
+        A set that has lost much to rare shingles can link only to much smaller ones. So documents of one template,
+        or heavily edited copies, find their classes empty and are never paired up.
+        """
+        size, percent = F.col("n_shingles"), self._percent
+        smallest = F.ceil(size * percent / 100)
+        largest = F.least(size, F.floor(F.col("remaining") * (100 + percent) / percent) - size)
+        probes = members.withColumn("size_class", each_between(_size_class(smallest), _size_class(largest)))
+        probes = probes.withColumns({"of_pending": F.col("pending"), "probing": F.lit(True)})
+        seekers = F.explode(F.when(F.col("pending"), F.lit([True, False])).otherwise(F.lit([True])))
+        index = members.where("indexed").withColumns({"size_class": _size_class(size), "probing": F.lit(False)})
+        return probes.unionByName(index.withColumn("of_pending", seekers))
 
     def _parts(self, most_sets: int, counted: Column | None = None) -> Column:
         """The number of parts in which a cell's ``counted`` members keep to the limits on sets and shingles."""
@@ -150,3 +174,7 @@ def without_near_duplicates(
     components = JaccardJoin(rows, width, percent, sizing).components()
     later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return unboxed(rows.join(broadcast_if_small(later), "doc_id", "left_anti"), docs)
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(_SIZE_CLASSES_PER_DOUBLING * F.log2(size))

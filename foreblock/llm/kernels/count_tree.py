@@ -71,11 +71,12 @@ class Tile:
 
 
 def all_links(percent: int, members: pa.Table) -> pa.Table:
-    """Every link within each tile, from its greater ``doc_id`` to the ``other``."""
+    """Every link of a ``probing`` member to a smaller ``indexed`` one of its tile, with the greater id first."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for tile, columns in _tiles(members, percent):
         doc_ids, sizes = columns["doc_id"], columns["n_shingles"]
-        for member, (doc_id, size) in enumerate(zip(doc_ids, sizes)):
+        for member in np.flatnonzero(columns["probing"]):
+            doc_id, size = doc_ids[member], sizes[member]
             smaller = (sizes < size) | (sizes == size) & (doc_ids < doc_id)
             linked, similarities = tile.verify(member, tile.candidates(member, smaller))
             found.append((np.maximum(doc_ids[linked], doc_id), np.minimum(doc_ids[linked], doc_id), similarities))
@@ -91,7 +92,7 @@ def merges(percent: int, members: pa.Table) -> pa.Table:
     found = [(np.empty(0, np.int64),) * 3]
     for tile, columns in _tiles(members, percent):
         labels, pivot = columns["label"].copy(), columns["pivot"][0]
-        for member in range(len(labels)):
+        for member in np.flatnonzero(columns["probing"]):
             apart = labels != labels[member]
             if not apart.any():
                 break

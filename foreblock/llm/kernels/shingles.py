@@ -8,8 +8,8 @@ from foreblock.llm.kernels.arrays import distinct, list_column, mix, offsets_of,
 from foreblock.llm.kernels.census import Census
 from foreblock.llm.kernels.texts import Texts, rolling_hashes
 
-SETS = """doc_id bigint, n_shingles bigint, shared array<bigint>, cells array<struct<cell: bigint, indexed: boolean>>,
-    commonness double, digest binary"""
+SETS = """doc_id bigint, n_shingles bigint, shared array<bigint>,
+    cells array<struct<cell: bigint, indexed: boolean, remaining: bigint>>, commonness double, digest binary"""
 
 
 def shingle_keys(width: int, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -30,7 +30,8 @@ def describe_sets(width: int, percent: int, census: Census, docs: pa.Table, answ
 
     With shingles ordered rarest first, two similar sets have one in common among the first few of the larger and
     the still fewer first of the smaller (Bayardo, Ma and Srikant, 2007). That shingle's cell is the first document
-    that has it, and a set is ``indexed`` in the cells where it can be the smaller one.
+    that has it, and a set is ``indexed`` in the cells where it can be the smaller one. Its overlap there is at most
+    what is ``remaining`` of it from the cell's first shingle on.
     """
     rows, shingles = shingle_keys(width, docs)
     sizes = np.bincount(rows, minlength=len(docs))
@@ -49,7 +50,8 @@ def describe_sets(width: int, percent: int, census: Census, docs: pa.Table, answ
     prefix = np.flatnonzero(ranks < probe_prefix[rows])
     entries = prefix[distinct(distinct(cells[prefix])[0] * np.int64(len(docs)) + rows[prefix])[1]]
     indexed = ranks[entries] < index_prefix[rows[entries]]
-    memberships = pa.StructArray.from_arrays([cells[entries], indexed], ["cell", "indexed"])
+    remaining = offsets[rows[entries] + 1] - entries
+    memberships = pa.StructArray.from_arrays([cells[entries], indexed, remaining], ["cell", "indexed", "remaining"])
     copyable = (private == 0) & (sizes > 0)
     digests = [
         xxhash.xxh3_128_digest(shingles[start:end]) if may_have_copies else None

@@ -48,20 +48,28 @@ def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     assert rows(kept) == [(0, "a b c"), (3, "A b c d"), (5, " "), (6, " "), (9, "a b e")]
 
 
-def test_a_large_group_of_near_copies_is_split_and_never_paired_up(spark, monkeypatch):
-    original = made_up.words(random.Random(2), 100)
-    corpus = {n: " ".join([*original[: n % 100], f"edit{n}", *original[n % 100 + 1 :]]) for n in range(600)}
-    tile_sizes, join = [], JaccardJoin._join
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """Gathers the number of sets in every tile that is joined."""
+    sizes, join = [], JaccardJoin._join
 
     def recording(self, tiles, *arguments):
-        tile_sizes.extend(tile["count"] for tile in tiles.groupBy("cell", "tile").count().collect())
+        sizes.extend(tile["count"] for tile in tiles.groupBy("cell", "tile").count().collect())
         return join(self, tiles, *arguments)
 
     monkeypatch.setattr(JaccardJoin, "_join", recording)
-    components = JaccardJoin(documents(spark, corpus), sizing=TINY).components()
-    assert rows(components.select("component_id").distinct()) == [(0,)]
+    return sizes
+
+
+def test_large_groups_of_near_copies_and_of_one_template_are_split_and_never_paired_up(spark, tile_sizes):
+    rng = random.Random(2)
+    original, template = made_up.words(rng, 100), made_up.words(rng, 84)
+    copies = {n: " ".join([*original[: n % 100], f"edit{n}", *original[n % 100 + 1 :]]) for n in range(600)}
+    filled_in = {n: " ".join([*template, *(f"field{n}-{field}" for field in range(20))]) for n in range(600, 1200)}
+    components = JaccardJoin(documents(spark, copies | filled_in), sizing=TINY).components()
+    assert rows(components.drop("n_shingles")) == [*((n, 0) for n in copies), *((n, n) for n in filled_in)]
     assert max(tile_sizes) <= 3 * TINY.cell_sets
-    assert sum(tile_sizes) <= 8 * len(corpus)
+    assert sum(tile_sizes) <= 8 * len(copies)
 
 
 def test_the_report_equals_brute_force(spark, data_dir):
