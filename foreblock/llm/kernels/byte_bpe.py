@@ -1,6 +1,7 @@
 """Encoding texts with the ``tokenizers`` library, which is called only for chunks that a task hasn't seen."""
 
 import json
+import re
 import struct
 from functools import partial
 
@@ -13,6 +14,11 @@ from foreblock.llm.kernels.texts import Spans, Texts, byte_table
 
 _VISIBLE = byte_table(lambda byte: 0x20 < byte < 0x7F)
 _ASCII_LETTER = byte_table(lambda byte: bytes([byte]).isalpha())
+# One pre-token under the byte-level split pattern: Latin, Greek or Cyrillic letters, perhaps after a space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ϵЀ-ҁ]+")
+# A byte-level vocabulary spells the bytes that aren't printable in Latin-1 as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 class BpeEncoder:
@@ -20,7 +26,7 @@ class BpeEncoder:
 
     def __init__(self, definition: str):
         self._divisible = _is_divisible(json.loads(definition))
-        self._chunks = ChunkEncoder(partial(_encode_all, Tokenizer.from_str(definition)))
+        self._chunks = ChunkEncoder(partial(_encode_all, Tokenizer.from_str(definition), self._divisible))
 
     def __call__(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of each text's ids, and all ids."""
@@ -28,9 +34,17 @@ class BpeEncoder:
         return self._chunks(_chunks(texts) if self._divisible else texts.split(np.zeros(len(texts.data), bool)))
 
 
-def _encode_all(tokenizer: Tokenizer, chunks: list[bytes]) -> list[bytes]:
-    encodings = (tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids for chunk in chunks)
-    return [struct.pack(f"<{len(ids)}i", *ids) for ids in encodings]
+def _encode_all(tokenizer: Tokenizer, byte_level: bool, chunks: list[bytes]) -> list[bytes]:
+    """A plain word needs no splitting and goes straight to the tokenizer's model, which takes half the time."""
+    packed, merge = [], tokenizer.model.tokenize
+    for chunk in chunks:
+        text = chunk.decode(errors="replace")
+        if byte_level and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in merge(chunk.decode("latin-1").translate(_BYTE_SPELLING))]
+        else:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        packed.append(struct.pack(f"<{len(ids)}i", *ids))
+    return packed
 
 
 def _chunks(texts: Texts) -> Spans:
@@ -48,11 +62,11 @@ def _chunks(texts: Texts) -> Spans:
 
 
 def _is_divisible(definition: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level one, none of whose added tokens reaches across a cut."""
+    """Whether the tokenizer is a plain byte-level one, with no added token that crosses a cut or lies in a word."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
         and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
-        and not any(character in token["content"] for token in added for character in " \n,.")
+        and not any(token["content"].isalpha() or set(token["content"]) & set(" \n,.") for token in added)
     )

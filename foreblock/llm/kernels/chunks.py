@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from foreblock.llm.kernels.arrays import distinct
 from foreblock.llm.kernels.texts import Spans, Texts
 
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 160
+_CACHE_BYTES = 64 << 20
+_ENTRIES = pa.schema({"chunk": pa.large_binary(), "ids": pa.large_binary()})
 
 
 class ChunkEncoder:
@@ -19,18 +20,25 @@ class ChunkEncoder:
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
-        self._encode, self._known, self._size = encode, {}, 0
+        self._encode, self._known = encode, []
 
     def __call__(self, chunks: Spans) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of each text's ids, and all ids."""
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
-        values, known = chunks.values(), self._known
+        if sum(part.nbytes for part in self._known) > _CACHE_BYTES:
+            self._known = []
+        values = chunks.values()
         codes, firsts = distinct(values)
-        present = values.take(firsts).to_numpy(zero_copy_only=False).tolist()
-        new = [chunk for chunk in present if chunk not in known]
-        encoded = self._encode(new)
-        known.update(zip(new, encoded))
-        self._size += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        packed = Texts.of(pa.array([known[chunk] for chunk in present], pa.large_binary()).take(codes))
+        packed = Texts.of(self._look_up(values.take(firsts)).take(codes))
         return packed.offsets[chunks.offsets] // 4, np.frombuffer(packed.data, "<i4")
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct chunks. Those not yet known are encoded and remembered."""
+        known = pa.Table.from_batches(self._known, _ENTRIES)
+        places = pc.index_in(known["chunk"], chunks)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(chunks)), old)
+        unknown = chunks.take(new)
+        added = pa.record_batch([unknown, self._encode(unknown.to_numpy(zero_copy_only=False).tolist())], _ENTRIES)
+        self._known.append(added)
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, added["ids"]])
+        return ids.take(np.argsort(np.concatenate([old, new])))

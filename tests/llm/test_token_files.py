@@ -22,7 +22,7 @@ from tests.llm import made_up
 from tests.llm.support import documents, stored_corpus
 from tests.support import rows
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　aZ7é語🙂.,'!", "'s", "'ll", " the", "\n\n", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　aZ7é×я語🙂.,'!", "'s", "'ll", " the", "\n\n", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -110,7 +110,8 @@ def test_only_requested_frames_are_decompressed(spark, library, tmp_path):
     (file,) = tmp_path.glob("*.zst")
     # Deliberately damage the first document's frame.
     file.write_bytes(file.read_bytes()[:12] + b"??" + file.read_bytes()[14:])
-    assert rows(read_documents(spark.range(2, 4).toDF("doc_id"), str(tmp_path))) == expected_rows(library, corpus, 2)[1:]
+    wanted = spark.range(2, 4).toDF("doc_id")
+    assert rows(read_documents(wanted, str(tmp_path))) == expected_rows(library, corpus, 2)[1:]
     with pytest.raises(PythonException, match="checksum of frame 0"):
         read_token_files(spark, str(tmp_path)).collect()
     with pytest.raises(FileExistsError):
