@@ -53,6 +53,13 @@ def swept_entries(pairs: DataFrame, rate: Callable[[DataFrame], DataFrame], k: i
     return rate(short).unionByName(swept_blacklists(long, rate, k, by).drop("rank"))
 
 
+def packed(lists: DataFrame) -> DataFrame:
+    """One row per list with its ``entries`` in rank order, for ranked lists of bounded length."""
+    entry = ("rank", "subnet", "score")
+    entries = F.sort_array(F.collect_list(F.struct(*entry))).alias("entries")
+    return lists.groupBy(*lists.drop(*entry).columns).agg(entries)
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, across: str = "subnet") -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``. The order must have no ties.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foreblock.functions.recency import ewma, linear_weight
 from foreblock.operators.keys import ENTRY, LIST, PAIR, SIGHTING, VICTIM
-from foreblock.operators.ranking import top_k, worst_first
+from foreblock.operators.ranking import packed, top_k, worst_first
 from foreblock.operators.records import sightings, union_all, usable_records
 from foreblock.operators.skew import broadcast_if_small
 from foreblock.plans.experiments import DEFAULT_ALPHA, LIST_LENGTH
@@ -125,6 +125,5 @@ class LinearBlacklists(StreamJob):
     def _ranked(self, seen: DataFrame, target_day: int, anchor: date, batch_id: int) -> DataFrame:
         weight = linear_weight(F.datediff(F.lit(anchor), "log_date"), self._window)
         ratings = seen.select(*PAIR, "log_date").distinct().groupBy(*PAIR).agg(F.sum(weight).alias("score"))
-        lists = top_k(ratings, [VICTIM], worst_first("score"), self._k).groupBy(VICTIM)
-        entries = F.sort_array(F.collect_list(F.struct("rank", "subnet", "score"))).alias("entries")
-        return lists.agg(F.lit(batch_id).cast("bigint").alias("batch"), F.lit(target_day).alias("target_day"), entries)
+        lists = packed(top_k(ratings, [VICTIM], worst_first("score"), self._k))
+        return lists.withColumns({"batch": F.lit(batch_id).cast("bigint"), "target_day": F.lit(target_day)})
