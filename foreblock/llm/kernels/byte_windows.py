@@ -14,6 +14,7 @@ from foreblock.llm.kernels.arrays import (
     offsets_of,
     owners,
     ranges,
+    run_starts,
     run_sums,
 )
 from foreblock.llm.kernels.census import Census
@@ -34,14 +35,18 @@ def anchor_keys(width: int, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows, anchors
 
 
-def shared_passages(width: int, census: Census, docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """The maximal runs of windows whose anchors other documents share, and first occur in one ``source`` document."""
+def shared_passages(width: int, limit: int, census: Census, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """The runs of windows whose anchors other documents share, and first occur in one ``source`` document.
+
+    A new run begins about every ``limit`` bytes of a text, so that a very long one can be divided among shards.
+    """
     texts = Texts.of(docs["text"])
     rows, starts, ends, anchors = _anchor_runs(texts, width)
     shared, _, sources = census.look_up(anchors, answers)
     rows, starts, ends = rows[shared], starts[shared], ends[shared]
     opens = np.ones(len(shared), bool)
     opens[1:] = (starts[1:] != ends[:-1]) | (sources[1:] != sources[:-1])
+    opens[run_starts((starts - texts.offsets[rows]) // limit)] = True
     rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)] + width - 1
     columns = {
         "doc_id": docs["doc_id"].take(rows),

@@ -56,7 +56,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WINDOW_BYTES, sizing: Si
     if width < MIN_WIDTH:
         raise ValueError(f"a window has at least {MIN_WIDTH} bytes")
     rows = one_row_per_id(docs.select("doc_id", "text")).drop("box")
-    keys, cut = partial(anchor_keys, width), partial(shared_passages, width)
+    keys, cut = partial(anchor_keys, width), partial(shared_passages, width, sizing.shard_bytes)
     passages = with_census(identified(rows), keys, cut, PASSAGES, bytes_per_key=width / 6, sizing=sizing)
     findings = settled(_search_shards(passages, width, sizing))
     marked = rows.join(settled(_repeated_intervals(findings, width, sizing)), "doc_id", "left")
