@@ -40,6 +40,8 @@ from foreblock.session import parallelism
 
 WINDOW_BYTES = 50
 
+_BYTES_PER_ROW = 64
+
 
 def remove_repeated_bytes(docs: DataFrame, width: int = WINDOW_BYTES, sizing: Sizing = Sizing()) -> DataFrame:
     """Remove each UTF-8 byte that is in a string of ``width`` bytes which also occurs in a smaller ``doc_id``.
@@ -59,16 +61,18 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WINDOW_BYTES, sizing: Si
     keys, cut = partial(anchor_keys, width), partial(shared_passages, width, sizing.shard_bytes)
     passages = with_census(identified(rows), keys, cut, PASSAGES, bytes_per_key=width / 6, sizing=sizing)
     findings = settled(_search_shards(passages, width, sizing))
-    marked = rows.join(settled(_repeated_intervals(findings, width, sizing)), "doc_id", "left")
+    # The intervals grow with the corpus, so they are never broadcast.
+    marked = rows.join(settled(_repeated_intervals(findings, width, sizing)).hint("merge"), "doc_id", "left")
     schema = f"kept binary, n_bytes bigint, n_removed bigint, removed {INTERVALS}"
     return map_columns(marked, cut_bytes, ["text", "intervals"], schema, ["doc_id"])
 
 
 def _search_shards(passages: DataFrame, width: int, sizing: Sizing) -> DataFrame:
-    """Small sources share shards. Each part of a divided source is a shard of its own."""
-    spark = passages.sparkSession
-    shards = groups_for(spark, passages.agg(F.sum("size")).first()[0] or 0, sizing.shard_bytes)
-    sources = passages.groupBy("source").agg(F.ceil(F.sum("size") / sizing.shard_bytes).alias("parts"))
+    """Small sources share shards. One that is larger than the mean shard is divided into shards of its own."""
+    spark, weight = passages.sparkSession, F.sum(F.col("size") + _BYTES_PER_ROW)
+    total = passages.agg(weight).first()[0] or 1
+    shards = groups_for(spark, total, sizing.shard_bytes)
+    sources = passages.groupBy("source").agg(F.ceil(weight / (total / shards)).alias("parts"))
     sized = passages.join(broadcast_if_small(sources.where(F.col("parts") > 1)), "source", "left")
 
     divided = F.col("parts").isNotNull()
