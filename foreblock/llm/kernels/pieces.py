@@ -3,6 +3,8 @@
 import math
 import struct
 from collections import deque
+from collections.abc import Sequence
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -11,12 +13,18 @@ import pyarrow.compute as pc
 
 from foreblock.llm.kernels.arrays import list_column, list_parts, offsets_of
 from foreblock.llm.kernels.chunks import ChunkEncoder
+from foreblock.llm.kernels.merges import MergeOrder
 from foreblock.llm.kernels.texts import Spans, Texts
 
 UNKNOWN = -1
 
-# A piece that ends at some position: its length, score and id, and the next shorter piece that ends there too.
-Match = tuple[int, float, int, "Match | None"]
+# A piece that ends at some position: its text, score and id, and the next shorter piece that ends there too.
+Match = tuple[str, float, int, "Match | None"]
+# The best division of a prefix: its score, the text and id of its last piece, and the automaton's state after it.
+Step = tuple[float, str, int, int]
+
+START: Step = (0.0, "", UNKNOWN, 0)
+_UNREACHED: Step = (-math.inf, "", UNKNOWN, 0)
 
 
 class PieceModel(NamedTuple):
@@ -28,6 +36,8 @@ class PieceModel(NamedTuple):
         byte_ids: By byte, the id that spells it in a character that no piece covers.
         unknown_id: What an id outside the vocabulary decodes as.
         leading_space: Whether a space is put before each text, so that its first word looks like the others.
+        merge_ranks: For a BPE model, each piece's place in the order of merges. Only pieces that the merges would
+            leave side by side may then follow each other.
     """
 
     pieces: dict[str, tuple[int, float]]
@@ -35,6 +45,11 @@ class PieceModel(NamedTuple):
     byte_ids: list[int]
     unknown_id: int
     leading_space: bool
+    merge_ranks: dict[str, float] | None = None
+
+    def as_unigram(self) -> "PieceModel":
+        """The same pieces and probabilities, where any piece may follow any other."""
+        return self._replace(merge_ranks=None)
 
     def unknown_score(self) -> float:
         return min(score for _, score in self.pieces.values()) - 10
@@ -45,6 +60,7 @@ class PieceAutomaton:
 
     def __init__(self, model: PieceModel):
         self._leading_space = model.leading_space
+        self._merges = MergeOrder(model.merge_ranks) if model.merge_ranks else None
         self._moves, ending = [{}], {}
         for piece, (piece_id, score) in model.pieces.items():
             state = 0
@@ -52,10 +68,10 @@ class PieceAutomaton:
                 state = self._moves[state].setdefault(character, len(self._moves))
                 if state == len(self._moves):
                     self._moves.append({})
-            ending[state] = (len(piece), score, piece_id)
+            ending[state] = (piece, score, piece_id)
 
         self._failures = [0] * len(self._moves)
-        self._outputs: list[Match] = [(1, model.unknown_score(), UNKNOWN, None)] * len(self._moves)
+        self._outputs: list[Match] = [("", model.unknown_score(), UNKNOWN, None)] * len(self._moves)
         queue = deque([0])
         while queue:
             state = queue.popleft()
@@ -80,19 +96,26 @@ class PieceAutomaton:
             texts = Texts(data.tobytes(), offsets_of(texts.lengths() + filled))
         return texts.split(self._never_joined.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data])
 
-    def advance(self, state: int, character: str, scores: list[float]) -> tuple[int, float, Match]:
-        """Read one more character, given the best scores of all prefixes so far.
+    def advance(self, steps: Sequence[Step], character: str) -> Step:
+        """The best division of a prefix with one more character, given those of the prefixes so far.
 
-        Returns the next state, the longer prefix's best score and its last piece. Ties go to the longer piece.
+        Ties go to the longer piece. Merges admit exactly one piece at each position, so under them the first that
+        is admitted is final, and the last in the chain needs no test.
         """
+        state = steps[-1][3]
         state = self._moves[state].get(character) or self._follow(state, character)
-        best, choice, match = -math.inf, None, self._outputs[state]
+        best, match, merges = _UNREACHED, self._outputs[state], self._merges
         while match:
-            score = scores[-match[0]] + match[1]
-            if score > best:
-                best, choice = score, match
-            match = match[3]
-        return state, best, choice
+            piece, score, piece_id, match = match
+            piece = piece or character
+            before, previous, _, _ = steps[-len(piece)]
+            if merges and match and not merges.keeps_apart(previous, piece):
+                continue
+            if before + score > best[0]:
+                best = before + score, piece, piece_id, state
+            if merges:
+                break
+        return best
 
     def _follow(self, state: int, character: str) -> int:
         while state and character not in self._moves[state]:
@@ -108,25 +131,32 @@ class PieceEncoder:
     def __call__(self, text: pa.Array) -> tuple[pa.Array]:
         return (list_column(*self._chunks(self._automaton.pre_tokens(text))),)
 
-    def viterbi(self, text: str) -> list[int]:
-        """One pass forward that relaxes the best score at each position, and one back along the chosen pieces."""
-        state, scores, choices = 0, [0.0], [None]
-        for character in text:
-            state, score, choice = self._automaton.advance(state, character, scores)
-            scores.append(score)
-            choices.append(choice)
+    def _viterbi(self, text: str, steps: list[Step]) -> list[int]:
+        """One pass forward that relaxes the best score at each position, and one back along the chosen pieces.
+
+        The forward pass goes on from the ``steps`` of a prefix of the text, and adds to them.
+        """
+        for character in text[len(steps) - 1 :]:
+            steps.append(self._automaton.advance(steps, character))
         backwards, end = [], len(text)
         while end:
-            length, _, piece_id, _ = choices[end]
-            end -= length
+            _, piece, piece_id, _ = steps[end]
+            end -= len(piece)
             if piece_id == UNKNOWN:
-                backwards.extend(self._byte_ids[byte] for byte in reversed(to_bytes(text[end])))
+                backwards.extend(self._byte_ids[byte] for byte in reversed(to_bytes(piece)))
             else:
                 backwards.append(piece_id)
         return backwards[::-1]
 
     def _encode_all(self, chunks: list[bytes]) -> list[bytes]:
-        return [struct.pack(f"<{len(ids)}i", *ids) for ids in map(self.viterbi, map(to_characters, chunks))]
+        """In sorted order, each chunk takes over the steps of what it has in common with the one before."""
+        packed, steps, text = {}, [START], ""
+        for chunk in sorted(chunks):
+            previous, text = text, to_characters(chunk)
+            del steps[1 + len(commonprefix([previous, text])) :]
+            ids = self._viterbi(text, steps)
+            packed[chunk] = struct.pack(f"<{len(ids)}i", *ids)
+        return [packed[chunk] for chunk in chunks]
 
 
 class PieceDecoder:

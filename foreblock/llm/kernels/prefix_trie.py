@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from foreblock.llm.kernels.arrays import distinct, run_sums
-from foreblock.llm.kernels.pieces import UNKNOWN, PieceAutomaton, PieceModel, to_bytes, to_characters
+from foreblock.llm.kernels.pieces import START, UNKNOWN, PieceAutomaton, PieceModel, to_bytes, to_characters
 
 # Above every code point, and odd so that the keys of edges spread over a hash table.
 _EDGES_PER_NODE = 0x110001
@@ -41,19 +41,19 @@ class PrefixTrie:
         """Add a pre-token and return its number of pieces."""
         if len(self) >= self._max_nodes:
             self._clear()
-        children, node, state, count = self._children, 0, 0, 0
-        scores, counts = deque([0.0], self._longest_piece), deque([0], self._longest_piece)
+        children, node, count = self._children, 0, 0
+        steps, counts = deque([START], self._longest_piece), deque([0], self._longest_piece)
         for character in to_characters(pre_token):
             edge = node * _EDGES_PER_NODE + ord(character)
             if edge in children:
-                node, state, score, count = children[edge]
+                node, step, count = children[edge]
             else:
-                state, score, (length, _, piece_id, _) = self._automaton.advance(state, character, scores)
-                count = counts[-length] + (len(to_bytes(character)) if piece_id == UNKNOWN else 1)
+                _, piece, piece_id, _ = step = self._automaton.advance(steps, character)
+                count = counts[-len(piece)] + (len(to_bytes(piece)) if piece_id == UNKNOWN else 1)
                 node = len(children) + 1
                 if node < self._max_nodes:
-                    children[edge] = node, state, score, count
-            scores.append(score)
+                    children[edge] = node, step, count
+            steps.append(step)
             counts.append(count)
         self._terminal_counts[pre_token] = count
         return count

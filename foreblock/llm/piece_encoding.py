@@ -1,8 +1,9 @@
 """SentencePiece encoding by Viterbi search, and decoding.
 
 An Aho-Corasick automaton reads a text once. At each character its output links list the pieces that end there, and
-each of them relaxes the best score of that position. Texts are first divided where no piece can cross, so that a
-task searches each distinct part only once. Nothing is shuffled.
+each of them relaxes the best score of that position. Under a BPE model, a piece takes part only if the merges would
+leave it beside the piece before it, so the search gives that model's own ids. Texts are first divided where no piece
+can cross, so that a task searches each distinct part only once. Nothing is shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,10 +16,11 @@ from foreblock.llm.mapping import map_columns
 
 
 def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """For each row, the columns ``keep`` and ``piece_ids``: the most probable division of its whole ``text``.
+    """For each row, the columns ``keep`` and ``piece_ids``: the model's division of its whole ``text``.
 
-    A character that no piece covers is spelled in bytes, so :func:`decode` restores every text exactly. A null or
-    empty text has no ids. Rows are encoded alone, whether their ids are null or repeat.
+    A character that no piece covers is spelled in bytes, and so is U+2581, which SentencePiece would take for a
+    space. Thus :func:`decode` restores every text exactly. A null or empty text has no ids. Rows are encoded alone,
+    whether their ids are null or repeat.
     """
     return map_columns(docs, PieceEncoder(model), ["text"], "piece_ids array<int>", keep)
 

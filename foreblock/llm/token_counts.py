@@ -1,7 +1,8 @@
-"""Exact token counts under a unigram model, without producing the tokens.
+"""Exact token counts under a SentencePiece model, without producing the tokens.
 
 Each task inserts its distinct pre-tokens in a trie. Forward scores are computed once per node, however many
-pre-tokens share that prefix, and a pre-token's count is stored where it ends.
+pre-tokens share that prefix, and a pre-token's count is stored where it ends. Under a BPE model, a score is passed on
+only between pieces that the merges would leave side by side.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,7 @@ def count_tokens(
     """For each row, the columns ``keep``, ``n_pre_tokens`` and ``n_tokens``: the number of ids that encode ``text``.
 
     A null or empty text has none. Rows are counted alone, whether their ids are null or repeat. ``trie_nodes``
-    bounds a task's memory, at about 250 bytes each, and doesn't change the counts.
+    bounds a task's memory, at about 300 bytes each, and doesn't change the counts.
     """
     return map_columns(docs, PrefixTrie(model, trie_nodes), ["text"], "n_pre_tokens bigint, n_tokens bigint", keep)
 

@@ -21,10 +21,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def load_piece_model(path: str | Path) -> PieceModel:
-    """A SentencePiece model with byte fallback, as a unigram model. Its normalisation rules aren't applied.
+    """A SentencePiece model with byte fallback. Normalisation rules and user-defined symbols aren't applied.
 
-    A unigram file holds log probabilities, which are used as they are. A BPE file holds only the order of its
-    merges, so its pieces get probabilities by Zipf's law: in inverse proportion to their place in the file.
+    A unigram file holds log probabilities, which are used as they are. A BPE file holds the order of its merges,
+    which decides its ids. Its pieces also get probabilities, for :meth:`PieceModel.as_unigram`, by Zipf's law: in
+    inverse proportion to their place in the file.
     """
     file = sentencepiece.SentencePieceProcessor(model_file=str(path))
     ids = range(file.get_piece_size())
@@ -35,7 +36,9 @@ def load_piece_model(path: str | Path) -> PieceModel:
     special = (file.is_byte, file.is_control, file.is_unknown, file.is_unused)
     ordinary = [piece_id for piece_id in ids if not any(test(piece_id) for test in special)]
     scores = [file.get_score(piece_id) for piece_id in ordinary]
+    merge_ranks = None
     if all(score.is_integer() for score in scores):
+        merge_ranks = {texts[piece_id]: -score for piece_id, score in zip(ordinary, scores)}
         scores = _zipf_scores(len(ordinary))
 
     surfaces = [b"" if file.is_control(piece_id) else texts[piece_id].encode() for piece_id in ids]
@@ -43,7 +46,8 @@ def load_piece_model(path: str | Path) -> PieceModel:
     for byte, piece_id in enumerate(byte_ids):
         surfaces[piece_id] = bytes([byte])
     pieces = {texts[piece_id]: (piece_id, score) for piece_id, score in zip(ordinary, scores)}
-    return PieceModel(pieces, surfaces, byte_ids, file.unk_id(), file.normalize("a").startswith(_SPACE_MARK))
+    leading_space = file.normalize("a").startswith(_SPACE_MARK)
+    return PieceModel(pieces, surfaces, byte_ids, file.unk_id(), leading_space, merge_ranks)
 
 
 def _zipf_scores(count: int) -> list[float]:

@@ -2,9 +2,9 @@
 
 import struct
 from functools import cache
+from itertools import pairwise
 
 import pyarrow as pa
-import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,8 +66,34 @@ def test_the_search_finds_the_best_of_all_divisions_and_the_trie_counts_it(score
     assert PrefixTrie(model, max_nodes=5)(pa.array([text]))[1].tolist() == [len(best(text)[1])]
 
 
+@settings(deadline=None, max_examples=400)
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(0, 6), min_size=1, max_size=40),
+    st.lists(st.integers(0, 40), max_size=8),
+)
+def test_under_any_order_of_merges_the_search_finds_what_merging_gives(ranks, picks):
+    parts = [*ranks, "語"]
+    text = "".join(parts[pick % len(parts)] for pick in picks)
+    model, symbols = small_model(dict.fromkeys(ranks, -1))._replace(merge_ranks=ranks), list(text)
+    while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]:
+        _, at = min(merges)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    ids = [n for symbol in symbols for n in (model.pieces[symbol][:1] if symbol in ranks else symbol.encode())]
+
+    assert PieceEncoder(model)(pa.array([text]))[0].to_pylist() == [ids]
+    assert PrefixTrie(model, max_nodes=5)(pa.array([text]))[1].tolist() == [len(ids)]
+
+
+def test_ids_of_odd_and_long_texts_equal_those_of_the_library(spark, piece_model):
+    texts = [*made_up.corpus().values(), *(" " * run + "x" + "=" * run for run in range(70)), *piece_model.pieces]
+    corpus = dict(enumerate((text or "").replace("▁", "") for text in [*texts, "".join(piece_model.pieces)]))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL_FILE)))
+    expected = library.encode(list(corpus.values()), num_threads=1)
+    assert rows(encode(documents(spark, corpus), piece_model)) == list(enumerate(expected))
+
+
 def test_ids_equal_those_of_the_library_under_the_same_scores(spark, piece_model, data_dir, tmp_path):
-    file = tmp_path / "unigram.model"
+    file, piece_model = tmp_path / "unigram.model", piece_model.as_unigram()
     file.write_bytes(as_unigram_file(piece_model))
     assert load_piece_model(file) == piece_model
     # The library adds in single precision, which is exact only for short texts, and reads its own mark as a space.
@@ -110,11 +136,11 @@ def test_totals_are_grouped_and_include_null_groups(spark):
     assert rows(token_totals(docs.limit(0), small_model({"ab": -1}))) == [(0, 0, 0)]
 
 
-def test_the_reports_agree_with_each_other_and_are_as_compact_as_the_merges(spark, data_dir):
+def test_the_reports_agree_with_each_other_and_with_the_library(spark, data_dir):
     encoded, corpus = by_id(queries.sentencepiece_round_trip(spark, data_dir)), stored_corpus(data_dir)
     library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL_FILE)))
     assert {doc_id: library.decode(row["piece_ids"]) for doc_id, row in encoded.items()} == corpus
     assert all(row["round_trip"] for row in encoded.values())
     counts = dict(rows(queries.document_token_counts(spark, data_dir).select("doc_id", "n_tokens")))
     assert counts == {doc_id: row["n_tokens"] for doc_id, row in encoded.items()}
-    assert sum(counts.values()) == pytest.approx(sum(len(library.encode(text)) for text in corpus.values()), rel=0.05)
+    assert all(encoded[doc_id]["piece_ids"] == library.encode(text) for doc_id, text in corpus.items())
