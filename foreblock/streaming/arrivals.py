@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -10,11 +10,12 @@ def arrivals(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFra
     """In each batch, its distinct keys with their running ``totals``, and whether each ``is_new`` to the stream.
 
     ``dropDuplicates`` would shuffle every copy of a key to one task. This is an aggregation, so copies are combined
-    where they are read. A key is new if it has met only one batch, told by the time that Spark fixes for each batch
-    and reuses when it repeats one.
+    where they are read. A key is new if it has met only one batch, told by a mark that each batch leaves in its
+    state. A repeated batch starts from the state before it, so it needn't have the same mark again.
     """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new.alias("is_new"), *totals)
+    is_new = F.min("_batch") == F.max("_batch")
+    marked = stream.withColumn("_batch", _batch_mark(stream.sparkSession))
+    return marked.groupBy(*keys).agg(is_new.alias("is_new"), *totals)
 
 
 def member_arrivals(
@@ -30,3 +31,12 @@ def member_arrivals(
 def new_members(kind: str) -> Column:
     """The aggregate, over a batch of :func:`member_arrivals`, by which a key's distinct count of a kind grows."""
     return F.count_if(F.col("is_new") & (F.col("kind") == kind)).alias(kind)
+
+
+def _batch_mark(spark: SparkSession) -> Column:
+    """64 random bits, drawn once before each batch, so that all its tasks and their retries get the same.
+
+    A clock can show one time twice, and Spark's own ``uuid`` would keep the seed that it got when it was planned.
+    """
+    drawn = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    return spark.range(0, 1, numPartitions=1).select(F.xxhash64(drawn)).scalar()

@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moment still count every row once."""
 
+import re
 from datetime import date, datetime
 from functools import partial
 from itertools import count
@@ -66,6 +67,26 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, odd_dir, t
     assert batches == [0, 1, 1, 2]
 
 
+def test_two_batches_that_start_at_the_same_time_count_a_key_once(spark, tmp_path, deliver, monkeypatch):
+    job, day = DailyPresence(spark, f"{tmp_path}/out"), date(2024, 3, 10)
+    job.run(deliver("attack_logs", [(15, day, 1, "a.1", None)]), partitions=2)
+    feed = deliver("attack_logs", [(15, day, 1, "a.2", None), (15, day, 2, "a.1", None)])
+
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job, "apply_batch", stop)
+        job.run(feed)
+
+    # The second batch is logged but not done. Give it the time of the first, as a clock that was set back could.
+    first, second = (tmp_path / "out/checkpoint/offsets" / batch for batch in "01")
+    started = re.compile(r'"batchTimestampMs":\d+')
+    second.write_text(started.sub(started.search(first.read_text())[0], second.read_text()))
+    second.with_name(".1.crc").unlink()
+    assert rows(job.run(feed)) == [(1, "a", day), (2, "a", day)]
+
+
 def test_ingestion_picks_up_new_files_and_adds_no_copies(spark, tmp_path):
     # Made-up lines, one of them deliberately broken.
     good = made_up.log_line("2024-02-25", 1, "1.2.3.4")
