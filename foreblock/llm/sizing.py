@@ -33,7 +33,10 @@ class Sizing:
     tile_shingles: int = 1_000_000
 
 
-def groups_for(spark: SparkSession, total: float, per_group: int) -> int:
-    """Enough groups to hold ``per_group`` each, and one for every task unless that makes them tiny."""
-    needed = total / per_group
-    return max(1, math.ceil(needed), min(parallelism(spark), math.ceil(needed / _SMALLEST_USEFUL_SHARE)))
+def groups_for(spark: SparkSession, total: float, per_group: int, tasks: int | None = None) -> int:
+    """Enough groups to hold ``per_group`` each, and one for each of ``tasks`` unless that makes them tiny.
+
+    By default, there are as many tasks as a shuffle has partitions.
+    """
+    needed, tasks = total / per_group, tasks or parallelism(spark)
+    return max(1, math.ceil(needed), min(tasks, math.ceil(needed / _SMALLEST_USEFUL_SHARE)))

@@ -7,7 +7,6 @@ stream. The Parquet table ``manifest`` describes them; it is written last, and o
 Executors open the files through PyArrow, which knows local and mounted folders, HDFS, S3 and GCS.
 """
 
-import math
 import re
 from collections.abc import Iterator
 from itertools import pairwise
@@ -25,6 +24,7 @@ from foreblock.llm.exchange import settled
 from foreblock.llm.kernels.arrays import ranges, run_starts
 from foreblock.llm.kernels.token_shards import FILES, STORED_DOCUMENTS, id_width, read_shard, write_shard
 from foreblock.llm.mapping import map_partitions
+from foreblock.llm.sizing import groups_for
 from foreblock.session import parallelism
 from foreblock.sources.filesystem import Location
 from foreblock.sources.tables import read_parquet
@@ -58,7 +58,7 @@ def write_token_files(
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("tie"))
     # No more files than their size and the cores call for: the longer a task, the more of its words it has seen.
-    count = max(math.ceil(total_bytes(rows) / text_bytes_per_file), spark.sparkContext.defaultParallelism)
+    count = groups_for(spark, total_bytes(rows), text_bytes_per_file, spark.sparkContext.defaultParallelism)
     order = [F.asc_nulls_last("doc_id"), "tie"]
     ordered = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
     files = settled(map_partitions(ordered, write, FILES))
