@@ -11,7 +11,7 @@ from foreblock.llm.html_extraction import extract_main_text
 from foreblock.llm.kernels.pieces import PieceModel
 from foreblock.llm.language_id import fit_language_models, identify_languages
 from foreblock.llm.piece_encoding import decode, encode
-from foreblock.llm.quality import QualityRules, without_junk
+from foreblock.llm.quality import QualityRules, fit_references, without_junk
 from foreblock.llm.token_counts import count_tokens
 from foreblock.llm.token_files import read_documents, write_token_files
 from foreblock.llm.vocabularies import BYTE_BPE_FILE, PIECE_MODEL_FILE, load_piece_model, tokenizer_file
@@ -64,10 +64,15 @@ def label_languages(docs: DataFrame, options: Options) -> DataFrame:
     return identify_languages(docs, models, keep=docs.drop("lang").columns).withColumnRenamed("lang_pred", "lang")
 
 
-@_command(min_words=_number(QualityRules.min_words, "words of the shortest document to keep"))
+@_command(
+    min_words=_number(QualityRules.min_words, "words of the shortest document to keep"),
+    examples=dict(help="Parquet table of text and lang to learn the languages from (default: the input)"),
+)
 def drop_junk(docs: DataFrame, options: Options) -> DataFrame:
     """Drop documents that are short, repetitive or unlike their language."""
-    return without_junk(docs, QualityRules(min_words=options.min_words))
+    rules = QualityRules(min_words=options.min_words)
+    examples = docs.sparkSession.read.parquet(options.examples) if options.examples else docs
+    return without_junk(docs, rules, fit_references(examples, rules))
 
 
 @_command(

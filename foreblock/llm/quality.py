@@ -1,8 +1,8 @@
 """Quality rules: a document is junk if it is too short, repeats itself, or diverges from its language.
 
 Divergence is the Jensen-Shannon distance, from 0 to 1, between two of a document's histograms and those of a
-reference: one over character classes, and one over the language's most common words. The references come from the
-corpus itself, so no word lists are needed.
+reference: one over character classes, and one over the language's most common words. The references are learned from
+the corpus itself or from a trusted one, so no word lists are needed. Texts are judged where they lie, never shuffled.
 """
 
 from dataclasses import dataclass
@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foreblock.llm.documents import languages_of
+from foreblock.llm.documents import boxed, languages_of, unboxed
 from foreblock.llm.exchange import settled
 from foreblock.llm.kernels.profiles import CLASSES, PROFILES, WORD_COUNTS, Profiler, count_words
 from foreblock.llm.mapping import map_columns, map_slices
-from foreblock.operators.skew import broadcast_if_small
 
 _BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # Shares are whole multiples of one over this, which keeps their medians small and their sums exact.
@@ -43,23 +42,64 @@ class QualityRules:
     min_reference_docs: int = 10
 
 
-def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Judge every row of a table with ``doc_id``, ``text`` and ``lang``. Words are separated by ASCII white space.
+@dataclass(frozen=True)
+class LanguageReferences:
+    """What ordinary text looks like in each language.
+
+    Attributes:
+        common_words: Each language's most frequent words, of which it has ``word_bins`` at most.
+        histograms: One row for each language with enough documents. Their number was checked, so it is broadcast.
+    """
+
+    common_words: dict[str, list[bytes]]
+    word_bins: int
+    histograms: DataFrame
+
+
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> LanguageReferences:
+    """Learn from the whole ``text`` of every row that has a ``lang``. An empty table gives no references."""
+    labelled = docs.select(_string("text"), _string("lang")).dropna()
+    words = _common_words(labelled, rules.common_words)
+    profiles = _profiles(labelled, words, rules.common_words, rules, keep=["lang"])
+    return LanguageReferences(words, rules.common_words, settled(_histograms(profiles, rules)))
+
+
+def assess_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), references: LanguageReferences | None = None
+) -> DataFrame:
+    """Judge every row of a table with ``doc_id`` and ``text``. Words are separated by ASCII white space.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols`` (those of markup), ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept``, ``reference_lang``, ``class_distance`` and ``word_distance``.
 
-    ``lang`` serves only to learn the references. Each text is compared with the language whose common words cover
-    most of it, so a null or wrong label doesn't count against it. Without a reference the distances are null and
-    only the base rules apply. A null text has no words. Each row gets a result, whether its id is null or repeats.
+    Unless ``references`` are given, they are learned from ``docs``, and only that needs a column ``lang``. Each text
+    is compared with the language whose common words cover most of it, so a null or wrong label doesn't count against
+    it. Without a reference the distances are null and only the base rules apply. A null text has no words. Each row
+    gets a result, whether its id is null or repeats.
     """
-    return _assessed(docs, rules).drop("digest")
-
-
-def without_junk(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`assess_quality` keeps."""
-    rejected = broadcast_if_small(_assessed(docs, rules).where(~F.col("kept")).select("digest").distinct())
-    return docs.join(rejected, _digest(docs) == rejected["digest"], "left_anti")
+    if references:
+        rows, histograms = docs.select("doc_id", _string("text")), references.histograms
+        profiles = _profiles(rows, references.common_words, references.word_bins, rules, keep=["doc_id"])
+    else:
+        # The profiles are small, so storing them saves reading the texts a third time.
+        rows = docs.select("doc_id", _string("text"), _string("lang"))
+        words = _common_words(rows, rules.common_words)
+        profiles = settled(_profiles(rows, words, rules.common_words, rules, keep=["doc_id", "lang"]))
+        histograms = _histograms(profiles, rules)
+    verdicts = ["base_failed", "kept", "reference_lang", "class_distance", "word_distance"]
+    return _judged(profiles, histograms, rules).select("doc_id", *_BASE_COUNTS, *verdicts)
+
+
+def without_junk(
+    docs: DataFrame, rules: QualityRules = QualityRules(), references: LanguageReferences | None = None
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`assess_quality` keeps.
+
+    With given ``references`` this is one pass without state, so ``docs`` may be a stream.
+    """
+    references = references or fit_references(docs, rules)
+    profiles = _profiles(boxed(docs), references.common_words, references.word_bins, rules, keep=["box", "text"])
+    return unboxed(_judged(profiles, references.histograms, rules).where("kept"), docs)
 
 
 def jensen_shannon(counts: Column, reference: Column) -> Column:
@@ -77,33 +117,35 @@ def with_total(counts: Column) -> Column:
     return F.array_prepend(counts.cast("array<double>"), F.aggregate(counts, F.lit(0.0), lambda a, b: a + b))
 
 
-def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    texts = (F.col(name).cast("string") for name in ("text", "lang"))
-    rows = docs.select("doc_id", *texts, _digest(docs).alias("digest"))
-    vocabulary = _common_words(rows, rules.common_words)
-    profiler = Profiler(list(vocabulary.values()), rules.common_words)
+def _string(name: str) -> Column:
+    return F.col(name).cast("string")
+
+
+def _profiles(
+    rows: DataFrame, words: dict[str, list[bytes]], word_bins: int, rules: QualityRules, keep: list[str]
+) -> DataFrame:
+    """Each row's columns ``keep``, base counts and histograms, and the language whose ``words`` cover most of it."""
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     derived = {
         "base_failed": (n_words < rules.min_words) | repetitive,
-        "reference_lang": F.get(F.lit(list(vocabulary)).cast("array<string>"), "language"),
+        "reference_lang": F.get(F.lit(list(words)).cast("array<string>"), "language"),
         "classes": with_total(F.col("classes")),
         "common": with_total(F.col("common")),
     }
-    profiles = map_columns(rows, profiler, ["text"], PROFILES, keep=["doc_id", "lang", "digest"])
-    profiles = settled(profiles.withColumns(derived))
+    return map_columns(rows, Profiler(list(words.values()), word_bins), ["text"], PROFILES, keep).withColumns(derived)
+
 
-    compared = profiles.join(F.broadcast(_references(profiles, rules)), "reference_lang", "left").withColumns(
+def _judged(profiles: DataFrame, histograms: DataFrame, rules: QualityRules) -> DataFrame:
+    compared = profiles.join(F.broadcast(histograms), "reference_lang", "left").withColumns(
         {
             "class_distance": jensen_shannon(F.col("classes"), F.col("reference_classes")),
             "word_distance": jensen_shannon(F.col("common"), F.col("reference_common")),
         }
     )
-    limit = F.sqrt(rules.max_distance**2 + F.try_divide(F.lit(rules.noise), n_words))
+    limit = F.sqrt(rules.max_distance**2 + F.try_divide(F.lit(rules.noise), F.col("n_words")))
     divergent = F.hypot("class_distance", F.coalesce("word_distance", F.lit(1.0))) > limit
-    kept = (~F.col("base_failed") & ~divergent.eqNullSafe(True)).alias("kept")
-    distances = ["reference_lang", "class_distance", "word_distance"]
-    return compared.select("doc_id", *_BASE_COUNTS, "base_failed", kept, *distances, "digest")
+    return compared.withColumn("kept", ~F.col("base_failed") & ~divergent.eqNullSafe(True))
 
 
 def _common_words(rows: DataFrame, count: int) -> dict[str, list[bytes]]:
@@ -118,7 +160,7 @@ def _common_words(rows: DataFrame, count: int) -> dict[str, list[bytes]]:
     return words
 
 
-def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+def _histograms(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """One row for each language, from its documents that pass the base rules and read like it.
 
     Copies count once and long documents no more than short ones. Junk moves character classes a lot, so they take
@@ -134,8 +176,3 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     histograms = histogram("classes", len(CLASSES), F.median), histogram("common", rules.common_words + 1, F.avg)
     references = sample.groupBy("reference_lang").agg(*histograms, F.count("*").alias("docs"))
     return references.where(F.col("docs") >= rules.min_reference_docs).drop("docs")
-
-
-def _digest(docs: DataFrame) -> Column:
-    """Tells apart the rows that can get different verdicts. With the id in it, copies don't pile up in a join."""
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"].cast("string")).alias("text"))

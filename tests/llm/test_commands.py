@@ -24,7 +24,7 @@ def test_each_command_s_output_feeds_the_next_from_pages_to_tokens(spark, tmp_pa
 
     run("pages", "extract-text")
     run("extract-text", f"label-languages --examples {tmp_path}/examples")
-    run("label-languages", "drop-junk")
+    run("label-languages", f"drop-junk --examples {tmp_path}/examples")
     run("drop-junk", "drop-near-duplicates")
     run("drop-near-duplicates", "cut-repeated-words")
     clean = run("cut-repeated-words", f"remove-benchmark --benchmark {tmp_path}/benchmark --drop")

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from foreblock.llm import queries
-from foreblock.llm.quality import assess_quality, jensen_shannon, with_total, without_junk
+from foreblock.llm.quality import assess_quality, fit_references, jensen_shannon, with_total, without_junk
+from foreblock.session import temporary_settings
 from tests.llm import brute_force, made_up
 from tests.llm.support import by_id, documents, stored_rows
-from tests.support import rows
+from tests.support import plan_of, rows
 
 DOCS = "doc_id bigint, text string, lang string"
 
@@ -63,6 +64,31 @@ def test_copies_of_junk_do_not_become_the_reference_and_ids_play_no_part(spark):
     assert rows(without_junk(docs).fillna(-1)) == sorted([*clean, clean[0], (-1, *clean[1][1:])])
 
 
+def test_given_references_judge_as_those_learned_on_the_way(spark):
+    clean, junk = clean_and_junk()
+    docs = spark.createDataFrame([*clean, *junk, (99, None, None)], DOCS)
+    assert by_id(assess_quality(docs.drop("lang"), references=fit_references(docs))) == by_id(assess_quality(docs))
+
+
+def test_the_filter_shuffles_no_text_even_where_nothing_counts_as_small(spark):
+    clean, junk = clean_and_junk()
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(without_junk(spark.createDataFrame(clean + junk, DOCS)))
+    assert "LeftAnti" not in plan
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
+
+
+def test_references_from_a_trusted_corpus_filter_a_stream_that_is_mostly_junk(spark, tmp_path):
+    clean, junk = clean_and_junk()
+    references = fit_references(spark.createDataFrame(clean[2:], DOCS))
+    arriving = spark.createDataFrame([*clean[:2], *junk], DOCS).drop("lang")
+    arriving.write.parquet(f"{tmp_path}/arriving")
+    kept = without_junk(spark.readStream.schema(arriving.schema).parquet(f"{tmp_path}/arriving"), references=references)
+    writer = kept.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/kept").awaitTermination()
+    assert rows(spark.read.parquet(f"{tmp_path}/kept")) == [doc[:2] for doc in clean[:2]]
+
+
 def test_the_report_agrees_with_labels_that_it_never_reads(spark, data_dir):
     result, labels = by_id(queries.quality_verdicts(spark, data_dir)), stored_rows(data_dir, "labels")
     judged = [label for label in labels if not result[label["doc_id"]]["base_failed"]]
