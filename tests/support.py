@@ -1,6 +1,7 @@
 """Helpers for comparing results, reading output folders and interrupting jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foreblock.session import ROWS_PER_SHARD, VECTORS_PER_BLOCK
 from foreblock.sources.tables import SCHEMAS
@@ -58,6 +59,23 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def task_totals(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Afterwards holds the ``bytes`` and ``rows`` that the block shuffled, and the ``memory`` of its sorts and maps."""
+    context, totals = spark.sparkContext._jsc.sc(), {}
+    first = context.dagScheduler().numTotalJobs()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    # In a long session, Spark forgets skipped stages at once.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(context.statusStore().lastStageAttempt, known))
+    totals["bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
+    totals["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    totals["memory"] = sum(stage.peakExecutionMemory() for stage in stages)
+
+
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, read in name order."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").splitlines()]
