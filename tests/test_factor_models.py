@@ -14,8 +14,10 @@ from foreblock.operators.mllib_als import fit_mllib
 from foreblock.plans import factor_models
 from foreblock.queries import inputs, models
 from foreblock.queries.inputs_sql import FILED_RATINGS, TYPED_RECORDS, WINDOWS
+from foreblock.session import temporary_settings
 from foreblock.sources.stores import SnapshotTable
 from foreblock.sources.tables import read_table
+from foreblock.sources.workspace import materialize
 from tests import brute_force
 from tests.brute_force import FEATURES
 from tests.support import Stopped, assert_ranked, assert_same_table, frame, rows, sql_frame, stop_at_call, text_lines
@@ -283,3 +285,16 @@ def test_implicit_lists_keep_up_with_the_common_list(spark, folder):
 def test_impossible_parameters_are_refused(wrong):
     with pytest.raises(ValueError):
         AlsParams(**wrong)
+
+
+def test_a_model_that_fits_a_task_sends_one_row_per_victim(spark):
+    days = spark.sparkContext.defaultParallelism
+    pairs = ("int(id DIV 25000) AS target_day", "id % 7 AS victim_id", "string(id DIV 2) AS subnet")
+    ratings = materialize(spark.range(25_000 * days).selectExpr(*pairs, "double(id % 11) AS score"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2 * days}):
+        (step,) = als.iterate(ratings, AlsParams(iterations=1, init="constant"))
+    assert step.gains.count() == 7 * days
+    expected = constant_start_scales(frame(ratings.where("target_day = 0")), 1)
+    for vectors, scales in zip((step.model.victims, step.model.subnets), expected):
+        fitted = frame(vectors.where("target_day = 0")).set_index(scales.index.name).features.str[0]
+        np.testing.assert_allclose(fitted[scales.index], scales)
