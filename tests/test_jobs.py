@@ -25,7 +25,17 @@ from foreblock.sources.filesystem import Location
 from foreblock.sources.list_files import store_list_sets
 from foreblock.sources.tables import SCHEMAS, read_table, table_path
 from tests.made_up import DAY_ZERO, log_line
-from tests.support import Stopped, assert_same_table, rows, run_sql, sql_frame, stop_at_call, text_lines, write_lines
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    rows,
+    run_sql,
+    sql_frame,
+    stop_at_call,
+    task_totals,
+    text_lines,
+    write_lines,
+)
 
 # Made-up (victim, attacker) pairs of three daily files. With a window of two, day 3 is the only target day.
 DAYS = {
@@ -290,3 +300,24 @@ def test_command_writes_its_output(run, odd_dir, log_dir, tmp_path, out, command
         shutil.copy(tables[name], tmp_path / name)
     run(command.format(logs=log_dir, landing=tmp_path, data=odd_dir, **tables) + f" --output {out}")
     assert data_files(out / written)
+
+
+def test_the_chain_counts_the_hits_of_its_written_lists_without_shuffling_them(spark, tmp_path, out):
+    # Made-up attacks. Each victim has three subnets to itself, so that most lists end within a tie.
+    def attack(day: int, victim: int, number: int) -> str:
+        return log_line(f"2024-03-0{day}", victim, f"10.{number // 200}.{number % 200}.1")
+
+    victims, k = range(600), 800
+    for day in (1, 2):
+        own = [attack(day, victim, 3 * victim + i) for victim in victims[::day] for i in range(3)]
+        write_lines(tmp_path / f"logs/{day}", own + [attack(day, victim, 2000 + victim % 9) for victim in victims])
+    attacks = {(victim, (victim + 60 * i) % 1800) for victim in victims for i in range(30)}
+    write_lines(tmp_path / "logs/3", [attack(3, *pair) for pair in attacks])
+    settings = (Schedule(last_day=3, window=2), AlsParams(Objective.WEIGHTED, iterations=1), k)
+    with task_totals(spark) as totals:
+        (report,) = chain.logs_to_factor_backtest(spark, str(tmp_path / "logs"), str(out), *settings).collect()
+    lists = spark.read.parquet(str(out / "factor_lists")).toArrow().to_pydict()
+    listed = set(zip(lists["victim_id"], lists["subnet"]))
+    hits = sum((victim, f"10.{number // 200}.{number % 200}") in listed for victim, number in attacks)
+    assert (report.als_predictions, report.als_hits) == (len(victims) * k, hits) and 0 < hits < len(attacks)
+    assert totals["rows"] < len(listed) / 2
