@@ -20,7 +20,17 @@ from foreblock.sources.tables import read_table
 from foreblock.sources.workspace import materialize
 from tests import brute_force
 from tests.brute_force import FEATURES
-from tests.support import Stopped, assert_ranked, assert_same_table, frame, rows, sql_frame, stop_at_call, text_lines
+from tests.support import (
+    Stopped,
+    assert_ranked,
+    assert_same_table,
+    frame,
+    rows,
+    sql_frame,
+    stop_at_call,
+    task_totals,
+    text_lines,
+)
 
 ENTRY = ["target_day", "victim_id", "subnet"]
 
@@ -298,3 +308,13 @@ def test_a_model_that_fits_a_task_sends_one_row_per_victim(spark):
     for vectors, scales in zip((step.model.victims, step.model.subnets), expected):
         fitted = frame(vectors.where("target_day = 0")).set_index(scales.index.name).features.str[0]
         np.testing.assert_allclose(fitted[scales.index], scales)
+
+
+def test_the_lists_of_two_starts_are_compared_without_shuffling_them(spark):
+    pairs = ("6 AS target_day", "id % 4000 AS victim_id", "string(id % 1499) AS subnet", "sqrt(id % 997) AS score")
+    ratings = materialize(spark.range(12_000).selectExpr(*pairs))
+    saved = spark.range(4000).selectExpr("id AS victim_id", "array(sin(id), cos(id)) AS features")
+    with task_totals(spark) as totals:
+        (day,) = collaborative.compare_starts(ratings, saved, AlsParams(rank=2, iterations=1), 1000).collect()
+    assert day.entries == 4000 * 1000 > day.shared_entries >= 4000 * 501
+    assert totals["bytes"] < 4 * day.entries
