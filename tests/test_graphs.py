@@ -14,7 +14,7 @@ from foreblock.operators.similarity import SetJoin, Threshold
 from foreblock.session import ROWS_PER_SHARD, temporary_settings
 from foreblock.sources.tables import SCHEMAS
 from foreblock.sources.workspace import materialize
-from tests.support import rows
+from tests.support import rows, task_totals
 
 
 def as_pairs(spark, sets: dict[int, set[str]]):
@@ -122,3 +122,14 @@ def test_the_core_is_trimmed_to_any_depth(spark):
     ratings = [(6, *pair, 1.0) for pair in square + tail] + [(7, *pair, 1.0) for pair in tail]
     core = rating_core(spark.createDataFrame(ratings, SCHEMAS["ratings"]), minimum=2)
     assert rows(core) == [(6, *pair, 1.0) for pair in square]
+
+
+@pytest.mark.parametrize("result", ["pairs", "links"])
+def test_sets_that_meet_by_chance_are_not_shuffled_as_pairs(spark, result):
+    rng = random.Random(0)
+    sets = {victim: set(map(str, rng.sample(range(250), 12))) for victim in range(4000)}
+    sets[-1] = sets[0] | {"more"}
+    join = SetJoin(as_pairs(spark, sets), "victim_id", Threshold(5, 0.6))
+    with task_totals(spark) as totals:
+        assert rows(getattr(join, result)()) == [(-1, 0, 12, 12 / 13)]
+    assert totals["rows"] < 3 * sum(map(len, sets.values()))
