@@ -318,3 +318,11 @@ def test_the_lists_of_two_starts_are_compared_without_shuffling_them(spark):
         (day,) = collaborative.compare_starts(ratings, saved, AlsParams(rank=2, iterations=1), 1000).collect()
     assert day.entries == 4000 * 1000 > day.shared_entries >= 4000 * 501
     assert totals["bytes"] < 4 * day.entries
+
+
+def test_the_loss_curve_is_read_without_going_through_the_ratings_again(spark):
+    pairs = ("6 AS target_day", "id % 7 AS victim_id", "string(id DIV 2) AS subnet", "sqrt(id) AS score")
+    curve = als.ridge_loss_curve(materialize(spark.range(20_000).selectExpr(*pairs)), AlsParams(iterations=2))
+    with task_totals(spark) as totals:
+        first, second = (objective for *_, objective in rows(curve))
+    assert first > second > 0 and totals["bytes"] < 20_000
