@@ -326,3 +326,13 @@ def test_the_loss_curve_is_read_without_going_through_the_ratings_again(spark):
     with task_totals(spark) as totals:
         first, second = (objective for *_, objective in rows(curve))
     assert first > second > 0 and totals["bytes"] < 20_000
+
+
+def test_further_iterations_do_not_move_the_ratings_again(spark):
+    pairs = ("6 AS target_day", "id % 7 AS victim_id", "string(id DIV 2) AS subnet", "sqrt(id) AS score")
+    ratings, shuffled = materialize(spark.range(50_000).selectExpr(*pairs)), []
+    for iterations in (1, 4):
+        with task_totals(spark) as totals:
+            als.fit(ratings, AlsParams(Objective.WEIGHTED, iterations=iterations))
+        shuffled.append(totals["bytes"])
+    assert shuffled[1] - shuffled[0] < 50_000
