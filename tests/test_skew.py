@@ -11,9 +11,9 @@ from foreblock.operators.scoring import linear_scores
 from foreblock.operators.skew import Salting, broadcast_if_small, heavy_keys, in_tiles, salted_join, tiled_join
 from foreblock.queries import inputs, logs
 from foreblock.schedule import DEFAULT_SCHEDULE
-from foreblock.session import temporary_settings
+from foreblock.session import ROWS_PER_SHARD, temporary_settings
 from foreblock.sources.workspace import materialize
-from tests.support import assert_same_table, plan_of, rows
+from tests.support import assert_same_table, plan_of, rows, task_totals
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +101,17 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir):
         plan = plan_of(logs.ground_truth(spark, odd_dir))
     assert "GreaterThanOrEqual(day_idx,6)" in plan
     assert "seen_at" not in plan
+
+
+def test_one_heavy_list_does_not_make_a_sweep_shuffle_the_lists_of_every_run(spark):
+    columns = ("6 AS target_day", "if(id < 2000, -1, id) AS victim_id", "md5(string(id)) AS subnet", "id")
+    pairs, runs = materialize(spark.range(22_000).selectExpr(*columns)), 8
+
+    def rate(some):
+        return some.withColumn("run", each_of(range(runs))).withColumn("score", F.hash("id", "run") % 50).drop("id")
+
+    with temporary_settings(spark, {ROWS_PER_SHARD: 1000}), task_totals(spark) as totals:
+        lists = materialize(ranking.packed(ranking.swept_blacklists(pairs, rate, 5, ["run"])))
+    expected = blacklists(rate(pairs), 5, ["run"])
+    assert_same_table(lists.select("*", F.inline("entries")).select(*expected.columns), expected)
+    assert totals["rows"] < runs / 2 * pairs.count()
