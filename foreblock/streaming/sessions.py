@@ -45,6 +45,8 @@ class AttackSessions(StreamJob):
         )
 
     def _join_up(self, bursts: DataFrame) -> DataFrame:
-        runs = with_run_start(bursts, PAIR, "started", "ended", F.make_dt_interval(mins=F.lit(self._gap_minutes)))
+        gap = F.make_dt_interval(mins=F.lit(self._gap_minutes))
+        # Laid out by pair, the rows needn't move again to be grouped by host or by session.
+        runs = with_run_start(bursts.repartition(*PAIR), PAIR, "started", "ended", gap)
         hosts = runs.groupBy(*PAIR, "attacker_ip", F.col("run_start").alias("started"))
         return hosts.agg(F.max("ended").alias("ended"), F.sum("records").alias("records"))

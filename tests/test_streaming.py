@@ -23,7 +23,7 @@ from foreblock.streaming.ingest import DailyPresence, LogIngestion
 from foreblock.streaming.scores import EwmaScores, LinearBlacklists
 from foreblock.streaming.sessions import AttackSessions
 from tests import brute_force, made_up
-from tests.support import Stopped, assert_ranked, assert_same_table, frame, rows, run_sql, write_lines
+from tests.support import Stopped, assert_ranked, assert_same_table, frame, rows, run_sql, task_totals, write_lines
 
 JOBS = {
     DailyPresence: live_sql.STREAM_DAILY_PRESENCE,
@@ -213,3 +213,13 @@ def test_online_updates_list_more_real_attackers_than_the_saved_model(spark, odd
     ratings = brute_force.best_ratings(odd_dir)
     rated = set(zip(ratings.victim_id, ratings.subnet))
     assert len(after & rated) > len(before & rated)
+
+
+def test_stored_sessions_move_once_when_they_are_read(spark, tmp_path):
+    seen_at = "timestamp_ntz'2024-03-01' + make_dt_interval(0, id DIV 100) AS seen_at"
+    batch = spark.range(1000).selectExpr("id % 100 AS victim_id", "'1.2' AS subnet", "'1.2.3' AS attacker_ip", seen_at)
+    job = AttackSessions(spark, str(tmp_path))
+    job.apply_batch(batch, 0)
+    with task_totals(spark) as totals:
+        assert [session[-2:] for session in rows(job.read())] == [(1, 1)] * 1000
+    assert totals["rows"] == 1000
