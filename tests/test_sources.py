@@ -15,7 +15,7 @@ from foreblock.sources.filesystem import Location
 from foreblock.sources.list_files import write_list_files, write_packed_list_files
 from foreblock.sources.stores import SnapshotTable, UpsertTable, combining
 from foreblock.sources.tables import read_table
-from tests.support import Stopped, assert_same_table, rows, stop_at_call, text_lines, write_lines
+from tests.support import Stopped, assert_same_table, rows, stop_at_call, task_totals, text_lines, write_lines
 
 
 def test_a_day_is_a_file_or_a_folder(spark, tmp_path):
@@ -108,3 +108,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_DIR):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_table_is_divided_by_day_without_being_sorted(spark):
+    table, settings = spark.range(5000).selectExpr("id", "int(id % 17) AS day_idx"), spark.conf.getAll
+    with task_totals(spark) as totals:
+        divided = workspace.materialize(table, "day_idx")
+    assert_same_table(divided, table)
+    assert totals["memory"] == 0 and spark.conf.getAll == settings
