@@ -24,9 +24,10 @@ from foreblock.operators.offenders import global_worst_offenders, local_worst_of
 from foreblock.operators.ranking import blacklists, swept_entries
 from foreblock.operators.records import clean_entries, counted_sightings, distinct_attacks, union_labelled, with_subnet
 from foreblock.operators.scoring import ewma_scores, linear_scores, linear_scores_by_window, ratings_by_window
-from foreblock.operators.skew import salted_join
+from foreblock.operators.skew import partitions_for, salted_join
 from foreblock.operators.windows import pair_ages, window_members
 from foreblock.schedule import DEFAULT_SCHEDULE, Schedule
+from foreblock.session import temporary_settings
 from foreblock.sources.workspace import materialize
 
 
@@ -172,7 +173,11 @@ def prefix_length_backtest(records: DataFrame, schedule: Schedule, prefix_bits:
     attacks = distinct_attacks(records).select(*ATTACK, F.inline(F.array(*blocks)))
     by = ["prefix_bits"]
     seen = materialize(counted_sightings(attacks, by))
-    entries = with_attacks(blacklists(linear_scores(seen, schedule, by), k, by), subnet_truth(seen, schedule, by))
+    # The scores are left partitioned by pair. With the truth laid out alike, they are joined where they lie.
+    truth = subnet_truth(seen.repartition(partitions_for(seen), *PAIR), schedule, by)
+    with temporary_settings(records.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        pairs = materialize(with_attacks(linear_scores(seen, schedule, by), truth))
+    entries = swept_entries(pairs, lambda rated: rated, k, by)
     return hit_counts(entries, runs_of(records.sparkSession, prefix_bits=prefix_bits), schedule)
 
 

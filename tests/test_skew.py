@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from foreblock.functions.sequences import each_of
-from foreblock.operators import ranking
+from foreblock.operators import ranking, studies
 from foreblock.operators.ranking import blacklists, number_rows, running_totals, top_k, worst_first
 from foreblock.operators.scoring import linear_scores
 from foreblock.operators.skew import Salting, broadcast_if_small, heavy_keys, in_tiles, salted_join, tiled_join
@@ -115,3 +115,11 @@ def test_one_heavy_list_does_not_make_a_sweep_shuffle_the_lists_of_every_run(spa
     expected = blacklists(rate(pairs), 5, ["run"])
     assert_same_table(lists.select("*", F.inline("entries")).select(*expected.columns), expected)
     assert totals["rows"] < runs / 2 * pairs.count()
+
+
+def test_prefix_lengths_are_tested_without_shuffling_their_short_lists(spark):
+    attack = ("8 AS day_idx", "date'2024-03-03' AS log_date", "id % 10 AS victim_id", "id || '.1.2.3' AS attacker_ip")
+    records = spark.range(3000).selectExpr(*attack)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), task_totals(spark) as totals:
+        report = studies.prefix_length_backtest(records, DEFAULT_SCHEDULE, (16, 24, 32), 2000).collect()
+    assert totals["rows"] < sum(day.predictions for day in report) == 3000 * 3 * 5
