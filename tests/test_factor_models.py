@@ -336,3 +336,15 @@ def test_further_iterations_do_not_move_the_ratings_again(spark):
             als.fit(ratings, AlsParams(Objective.WEIGHTED, iterations=iterations))
         shuffled.append(totals["bytes"])
     assert shuffled[1] - shuffled[0] < 50_000
+
+
+@pytest.mark.parametrize("mllib", [False, True])
+def test_published_lists_are_not_shuffled(spark, tmp_path, mllib):
+    lines = spark.range(6000).selectExpr("concat_ws(',', id % 2000, id % 499, sqrt(id)) AS line")
+    lines.write.text(str(tmp_path / "ratings_6"))
+    settings = (str(tmp_path), str(tmp_path / "out"), AlsParams(Objective.WEIGHTED, iterations=1), 499)
+    with task_totals(spark) as totals:
+        factor_models.publish_factor_lists(spark, *settings, mllib=mllib)
+    written = [int(line.partition(",")[0]) for line in text_lines(tmp_path / "out/lists/target_day=6")]
+    assert written == np.repeat(range(2000), 499).tolist()
+    assert totals["bytes"] < 4 * len(written)
