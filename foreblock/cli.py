@@ -67,6 +67,7 @@ _OPTIONS = {
     "seed": dict(type=int, default=AlsParams.seed, help="seed of the starting vectors"),
     "init": dict(choices=[init.value for init in Init], default=Init.SEEDED.value, help="the starting vectors"),
     "mllib": dict(action="store_true", help="fit with MLlib"),
+    "gzip": dict(action="store_true", help="compress the list files"),
     "strict": dict(action="store_true", help="fail on an invalid line instead of leaving it out"),
     "feed": dict(choices=ingestion.FEEDS, required=True, help="the feed that the records came from"),
     "job": dict(choices=_FEED_JOBS, required=True, help="what to keep up to date"),
@@ -146,13 +147,13 @@ def linear_lists(spark: SparkSession, options: Options) -> None:
     recency_lists.publish_linear_lists(spark, options.logs, options.output, *settings)
 
 
-@_command("ratings", "output", *_SCHEDULE, "prefix", *_MODEL, "length", length=experiments.RIDGE_LIST_LENGTH)
+@_command("ratings", "output", *_SCHEDULE, "prefix", *_MODEL, "length", "gzip", length=experiments.RIDGE_LIST_LENGTH)
 def ridge_als_lists(spark: SparkSession, options: Options) -> None:
     """Write blacklists from a ridge factor model of rating files."""
     _publish_factor_lists(spark, options, Objective.RIDGE)
 
 
-@_command("ratings", "output", *_SCHEDULE, "prefix", *_MODEL, "length", "mllib")
+@_command("ratings", "output", *_SCHEDULE, "prefix", *_MODEL, "length", "mllib", "gzip")
 def weighted_als_lists(spark: SparkSession, options: Options) -> None:
     """Write blacklists from a factor model whose penalty grows with an entity's ratings."""
     _publish_factor_lists(spark, options, Objective.WEIGHTED, options.mllib)
@@ -283,7 +284,7 @@ def _entries(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _publish_factor_lists(spark: SparkSession, options: Options, objective: Objective, mllib: bool = False) -> None:
-    settings = (_params(options, objective), options.length, _schedule(options), options.prefix, mllib)
+    settings = (_params(options, objective), options.length, _schedule(options), options.prefix, mllib, options.gzip)
     factor_models.publish_factor_lists(spark, options.ratings, options.output, *settings)
 
 

@@ -24,3 +24,7 @@ def assert_stored_compressed(spark, report, folder: Path, monkeypatch) -> None:
 
 def test_the_lists_of_mllib_are_stored_compressed(spark, tmp_path, monkeypatch):
     assert_stored_compressed(spark, models.mllib_als_blacklists, tmp_path, monkeypatch)
+
+
+def test_the_weighted_lists_are_stored_compressed(spark, tmp_path, monkeypatch):
+    assert_stored_compressed(spark, models.weighted_als_blacklists, tmp_path, monkeypatch)
