@@ -14,9 +14,10 @@ from foreblock.queries import backtests, graph, inputs, models
 from foreblock.queries.inputs_sql import EWMA_LISTS, TYPED_RECORDS, WINDOWS
 from foreblock.queries.logs_sql import RECURRENCE_BY_HISTORY
 from foreblock.schedule import Schedule
+from foreblock.session import RATINGS_PER_SHARD, temporary_settings
 from foreblock.sources.tables import SCHEMAS
 from tests import brute_force, made_up
-from tests.support import assert_ranked, assert_same_table, frame, rows, sql_frame
+from tests.support import assert_ranked, assert_same_table, frame, rows, sql_frame, task_totals
 
 ENTRY = ["target_day", "victim_id", "subnet"]
 TWO_TARGET_DAYS = Schedule(last_day=7)
@@ -166,3 +167,27 @@ def test_equal_vectors_share_a_cluster(spark):
     victims = spark.createDataFrame(vectors, SCHEMAS["victim_factors"])
     clusters = frame(clustering.victim_clusters(victims, rank=2))
     assert (clusters.cluster_id == clusters.victim_id % 3).all()
+
+
+def overlapping_groups(spark):
+    """Four groups of 40 victims and 40 subnets, with a tenth of their links missing and a few between them."""
+    pairs = spark.range(160 * 160).selectExpr("5 AS day_idx", "id div 160 AS victim_id", "string(id % 160) AS subnet")
+    return pairs.where("pmod(hash(victim_id, subnet), 100) < if(victim_id div 40 = int(subnet) div 40, 90, 3)")
+
+
+def test_a_turn_of_the_coclusters_does_not_move_the_links(spark):
+    records = overlapping_groups(spark)
+    window = coclusters._WindowGraph(records, Schedule(last_day=6), min_links=3)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), task_totals(spark) as totals:
+        victims, _ = window._blocks()
+    blocks = set(frame(victims).groupby("block").victim_id.agg(frozenset))
+    assert blocks == {frozenset(range(first, first + 40)) for first in range(0, 160, 40)}
+    assert totals["rows"] < 4 * records.count()
+
+
+def test_blocks_are_the_same_in_many_shards_and_with_entities_too_large_for_one(spark):
+    window = coclusters._WindowGraph(overlapping_groups(spark), Schedule(last_day=6), min_links=3)
+    with temporary_settings(spark, {RATINGS_PER_SHARD: 80}):
+        sharded = window._blocks()
+    for actual, expected in zip(sharded, window._blocks()):
+        assert_same_table(actual, expected)
