@@ -26,3 +26,11 @@ def test_an_implicit_fit_does_not_store_its_partial_sums(spark, ratings, monkeyp
         sharded = als.fit(ratings, params)
     assert "features" in stored and "sums" not in stored
     assert_same_table(sharded.as_table(), als.fit(ratings, params).as_table(), tolerance=1e-6)
+
+
+def test_a_victim_sends_sums_from_few_of_many_shards(spark, ratings):
+    params = AlsParams(iterations=1)
+    with temporary_settings(spark, SIXTEEN_SHARDS):
+        (step,) = als.iterate(ratings, params)
+    assert 200 < step.gains.count() <= 2 * 200
+    assert_same_table(step.model.as_table(), als.fit(ratings, params).as_table(), tolerance=1e-6)
