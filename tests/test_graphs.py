@@ -133,3 +133,12 @@ def test_sets_that_meet_by_chance_are_not_shuffled_as_pairs(spark, result):
     with task_totals(spark) as totals:
         assert rows(getattr(join, result)()) == [(-1, 0, 12, 12 / 13)]
     assert totals["rows"] < 3 * sum(map(len, sets.values()))
+
+
+def test_similar_sets_are_not_shuffled_once_for_every_common_token(spark):
+    pairs = materialize(spark.range(60 * 400).selectExpr("id % 60 AS victim_id", "string(id div 60) AS subnet"))
+    join = SetJoin(pairs, "victim_id", Threshold(3, 0.2))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), task_totals(spark) as totals:
+        found = rows(join.pairs())
+    assert found == [(a, b, 400, 1.0) for a in range(60) for b in range(a + 1, 60)]
+    assert totals["rows"] < 5 * pairs.count()
