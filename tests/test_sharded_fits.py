@@ -1,7 +1,10 @@
 """A model that needs several shards is the same as in one, and costs little more to fit."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from foreblock.kernels.als import ShardKernel
 from foreblock.operators import als
 from foreblock.operators.als import AlsParams, Objective
 from foreblock.session import RATINGS_PER_SHARD, temporary_settings
@@ -34,3 +37,18 @@ def test_a_victim_sends_sums_from_few_of_many_shards(spark, ratings):
         (step,) = als.iterate(ratings, params)
     assert 200 < step.gains.count() <= 2 * 200
     assert_same_table(step.model.as_table(), als.fit(ratings, params).as_table(), tolerance=1e-6)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+@pytest.mark.parametrize("counts", [(1, 9, 2, 4, 3), (1, 2), (5, 6)])
+def test_a_victim_sends_no_more_from_a_shard_than_its_ratings_there(counts, implicit):
+    kernel, vectors = ShardKernel([], 5, 1.0, False, implicit), np.random.default_rng(0).normal(size=(9, 5))
+    pairs = [(victim, subnet) for subnet in range(9) for victim in counts if subnet < victim]
+    rated = [{"shard": 0, "victim_id": v, "subnet": str(s), "score": float(v + s)} for v, s in pairs]
+    subnets = pa.table({"subnet": list(map(str, range(9))), "features": vectors.tolist()})
+    sent = kernel.partial_sums(kernel.pack(pa.Table.from_pylist(rated)), subnets, "subnet", "victim_id")
+    assert [len(sums) for sums in sent["sums"].to_pylist()] == [8 * min(6 * count, 21) for count in counts]
+    for count, features in zip(counts, kernel.combine(sent, "victim_id")["features"].to_pylist()):
+        x, scores = vectors[:count], count + np.arange(count)
+        weights, targets = (scores, scores + 1) if implicit else (1, scores)
+        np.testing.assert_allclose(features, np.linalg.solve(x.T * weights @ x + np.eye(5), x.T @ targets))
