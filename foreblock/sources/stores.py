@@ -5,13 +5,14 @@ stopped halfway therefore leaves the table as it was. Folders are reused in rota
 and gives running readers time to finish. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foreblock.operators.skew import in_bounded_tasks
 from foreblock.sources.filesystem import Location
 from foreblock.sources.tables import empty_table, read_parquet, replacing
 
@@ -25,6 +26,14 @@ class _Snapshot(NamedTuple):
     version: int
 
 
+class _Combining(NamedTuple):
+    keys: Sequence[str]
+    aggregates: Mapping[str, Callable[[str], Column]]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(combine(name).alias(name) for name, combine in self.aggregates.items()))
+
+
 class SnapshotTable:
     """A table that is replaced as a whole. Readers see the old version or the new one, never a mixture."""
 
@@ -128,7 +137,11 @@ class UpsertTable:
         if not pending:
             return select(base)
         changes = self.spark.read.schema(self.schema).parquet(*map(self._change_path, pending))
-        return self.merge(select(base.unionByName(changes))).select(*base.columns)
+        stored = base.unionByName(changes)
+        rows = select(stored)
+        if isinstance(self.merge, _Combining):
+            rows = in_bounded_tasks(rows, self.merge.keys, stored)
+        return self.merge(rows).select(*base.columns)
 
     def last_change(self) -> DataFrame:
         """The rows of the most recent upsert."""
@@ -156,7 +169,7 @@ class UpsertTable:
 
 def combining(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
     """A ``merge`` that combines each column of a key's rows by its own aggregate, such as a sum or a maximum."""
-    return lambda rows: rows.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in aggregates.items()))
+    return _Combining(keys, aggregates)
 
 
 def newest_wins(keys: Sequence[str], version: str, *values: str) -> Callable[[DataFrame], DataFrame]:
